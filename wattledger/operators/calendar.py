@@ -71,6 +71,11 @@ class Calendar:
         months = portfolios.select("billing_month").where(is_month(F.col("billing_month")))
         return cls(portfolios.sparkSession, [row[0] for row in months.distinct().collect()], zone)
 
+    @property
+    def latest_month(self) -> str | None:
+        """The last month, if there is any."""
+        return self.months[-1] if self.months else None
+
     @shared_property
     def _bounds(self) -> DataFrame:
         months = self.spark.range(1, numPartitions=1).select(

@@ -177,6 +177,19 @@ def grid_violations(series: DataFrame, calendar: Calendar) -> DataFrame:
     return expected.where("NOT labels <=> half_hours").select(*SERIES, "labels", "half_hours")
 
 
+def with_month(series: DataFrame, meters: DataFrame, month: str | None, calendar: Calendar) -> DataFrame:
+    """All series of ``meters``, with a wholly missing one for those that have none in ``month``."""
+    own = series.join(meters, "meter_id", "left_semi").select(*SERIES, "kwh", "flags")
+    wanted = meters.select(F.lit(month).cast("string").alias("billing_month"), "meter_id").distinct()
+    completed = wanted.join(own, list(SERIES), "full").join(calendar.bounds(), "billing_month")
+    return completed.select(
+        *SERIES,
+        "month_start",
+        F.expr("coalesce(kwh, array_repeat(double(NULL), half_hours)) AS kwh"),
+        F.coalesce("flags", F.array_repeat(Flag.MISSING.code, F.col("half_hours"))).alias("flags"),
+    )
+
+
 def list_resends(feed_series: DataFrame) -> DataFrame:
     """One row per reading that was sent more than once: its ``copies``, ``kind`` and ``kept_kwh``."""
     return feed_series.select("feed", *SERIES, F.inline("resends"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from wattledger.session import concurrently, work_folder
 from wattledger.sources import files
 
+log = logging.getLogger(__name__)
+
 # The month folder of rows that belong to no month.
 NO_MONTH = "none"
 
@@ -105,6 +108,7 @@ class OutputFolder:
                 self.write(name, rows)
             else:
                 self.write_months(name, rows, months)
+            log.info("published %s", self.table_path(name))
 
         concurrently(self.spark, *[partial(publish_one, name) for name in tables])
 
