@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from wattledger.functions.cells import is_blank
 from wattledger.operators.scaling import running_total
 from wattledger.operators.staging import raw_cells, with_label_instant
 from wattledger.session import checkpoint
-from wattledger.sources.contracts import FeedContract
+from wattledger.sources.contracts import FeedContract, contract_table
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -18,7 +20,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 _SKETCH_BITS = 15
 
 
-def infer_conventions(feed: DataFrame, contract: FeedContract, zone: str, max_age_days: int = 90) -> DataFrame:
+def observe_conventions(feed: DataFrame, contract: FeedContract, zone: str, max_age_days: int = 90) -> DataFrame:
     """Tell from each file's first and last label whether labels begin or end their intervals.
 
     A file of whole local days starts at midnight if they begin them, and stops at midnight if they
@@ -40,19 +42,21 @@ def infer_conventions(feed: DataFrame, contract: FeedContract, zone: str, max_ag
     def at_midnight(label: str, shift: int = 0) -> Column:
         return (clock.wall_time(label, zone) + shift) % clock.DAY == 0
 
-    def contradicts(claim: str | None) -> Column:
-        return F.lit(False) if claim is None else ~F.col("observed").isin("unclear", claim)
-
     observed = (
         F.when(at_midnight("first_label") & at_midnight("last_label", step), "beginning")
         .when(at_midnight("first_label", -step) & at_midnight("last_label"), "ending")
         .otherwise("unclear")
     )
-    return spans.withColumn("observed", observed).withColumns(
-        {
-            "against_contract": contradicts(contract.convention),
-            "against_documentation": contradicts(contract.documented_convention),
-        }
+    return spans.withColumn("observed", observed)
+
+
+def compare_conventions(observed: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
+    """Mark the files whose ``observed`` convention contradicts the contract or the provider's word."""
+    claims = contract_table(observed.sparkSession, contracts).withColumnRenamed("provider", "feed")
+    return observed.join(F.broadcast(claims), "feed").selectExpr(
+        *observed.columns,
+        "observed NOT IN ('unclear', convention) AS against_contract",
+        "coalesce(observed NOT IN ('unclear', documented_convention), false) AS against_documentation",
     )
 
 

@@ -71,7 +71,8 @@ def pick_cells(lines: DataFrame) -> DataFrame:
 def inspect_uploads(uploads: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
     """Give each upload its ``provider`` and a ``status`` that says whether its lines can be read."""
     name = F.col("file_name")
-    fitting = F.array_compact(F.array(*[F.when(name.rlike(one.name_pattern), one.provider) for one in contracts]))
+    tried = F.array(*[F.when(name.rlike(contract.name_pattern), contract.provider) for contract in contracts])
+    fitting = F.array_compact(tried.cast("array<string>"))
     files = evaluate_once(uploads, fitting=fitting, lines=delimited.body_lines(F.col("body"))).selectExpr(
         "*", "if(size(fitting) = 1, fitting[0], NULL) AS provider", "get(lines, 0) AS header_line"
     )

@@ -10,6 +10,7 @@ from wattledger.operators import quality
 from wattledger.operators.series import actual_readings, list_resends
 from wattledger.plans.run import Assessment
 from wattledger.session import checkpoint, written
+from wattledger.sources.contracts import contract_table
 
 
 def weekday_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def resend_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each conflicting re-send looks more like the usual load than the value it replaced."""
     run = Assessment.of(spark, data_dir, audited=True)
     conflicts = written(list_resends(run.feed_series).where("kind = 'conflict'"))
-    lengths = F.broadcast(run.contracts.selectExpr("provider AS feed", "interval_minutes"))
-    replaced = meters.replaced_values(run.staged, conflicts).join(lengths, "feed")
+    lengths = contract_table(spark, run.feeds).selectExpr("provider AS feed", "interval_minutes")
+    replaced = meters.replaced_values(run.staged, conflicts).join(F.broadcast(lengths), "feed")
     return meters.judge_resends(replaced, run.screened, run.calendar)
 
 

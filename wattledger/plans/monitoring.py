@@ -8,19 +8,16 @@ from wattledger.analytics import feeds
 from wattledger.operators.scaling import union_all
 from wattledger.operators.series import actual_readings
 from wattledger.operators.staging import raw_cells
-from wattledger.plans.run import Ingestion, asserted_feeds
-from wattledger.policy import DEFAULT_POLICY
+from wattledger.plans.run import Ingestion
 from wattledger.sources.contracts import FEEDS
 from wattledger.sources.tables import Tables
 
 
 def label_convention_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's labels begin or end their intervals, and whom that contradicts."""
-    tables = Tables(spark, data_dir)
-    return union_all(
-        feeds.infer_conventions(tables[contract.table], contract, DEFAULT_POLICY.zone)
-        for contract in asserted_feeds(tables)
-    )
+    run = Ingestion.of(spark, data_dir)
+    observed = run.each_feed(lambda feed: feeds.observe_conventions(run.tables[feed.table], feed, run.policy.zone))
+    return feeds.compare_conventions(union_all(observed.values()), run.asserted)
 
 
 def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:

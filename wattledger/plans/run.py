@@ -7,6 +7,7 @@ fewer, never one per reading.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -26,11 +27,7 @@ from wattledger.sources.contracts import FEEDS, FeedContract, collect_contracts,
 from wattledger.sources.sinks import NO_MONTH, OutputFolder
 from wattledger.sources.tables import CONFIGURATION_KEYS, Tables
 
-
-def asserted_feeds(tables: Tables) -> list[FeedContract]:
-    """The contracts of the three billed feeds as the ``provider_contracts`` table asserts them."""
-    asserted = {contract.provider: contract for contract in collect_contracts(tables["provider_contracts"])}
-    return [asserted.get(feed.provider, feed) for feed in FEEDS]
+log = logging.getLogger(__name__)
 
 
 class Ingestion:
@@ -164,9 +161,15 @@ class Ingestion:
         return findings.ingest_findings(self.line_counts, self.feed_series, self.feeds)
 
     @shared_property
-    def contracts(self) -> DataFrame:
-        """The contracts that the feeds were read by."""
-        return contract_table(self.spark, self.feeds)
+    def asserted(self) -> list[FeedContract]:
+        """The feeds' contracts as reports show them: from ``provider_contracts``, where it has them."""
+        if "provider_contracts" not in self.tables:
+            return self.feeds
+        listed = {contract.provider: contract for contract in collect_contracts(self.tables["provider_contracts"])}
+        asserted = [listed.get(feed.provider, feed) for feed in self.feeds]
+        for contract in set(asserted) - set(self.feeds):
+            log.warning("the %s feed is not read exactly as provider_contracts describes it", contract.provider)
+        return asserted
 
 
 class Assessment(Ingestion):
@@ -236,7 +239,7 @@ class Assessment(Ingestion):
     def report_tables(self) -> dict[str, Callable[[], DataFrame]]:
         """The tables of the quality report, each as a function that works it out."""
         return {
-            "feed_contracts": lambda: self.contracts,
+            "feed_contracts": lambda: contract_table(self.spark, self.asserted),
             "interval_reconciliation": lambda: self.reconciliation,
             "findings": lambda: self.ranked_findings,
         }

@@ -159,8 +159,8 @@ FEEDS = (ENERGY, POWER, GENERATION)
 def collect_contracts(table: DataFrame) -> list[FeedContract]:
     """The rows of a ``provider_contracts`` table, in order of provider."""
     rows = table.orderBy("provider").take(MAX_PROVIDERS + 1)
-    if not 0 < len(rows) <= MAX_PROVIDERS:
-        raise ConfigurationError(f"expected from 1 to {MAX_PROVIDERS} provider contracts")
+    if len(rows) > MAX_PROVIDERS:
+        raise ConfigurationError(f"there are more than {MAX_PROVIDERS} provider contracts")
     return [FeedContract(**row.asDict()) for row in rows]
 
 
@@ -168,7 +168,7 @@ def contract_rows(contracts: Iterable[FeedContract], *names: str) -> Column:
     """Contracts as an array of structs of the named fields and properties, by default all fields."""
     names = names or tuple(field.name for field in fields(FeedContract))
     rows = [{name: getattr(contract, name) for name in names} for contract in contracts]
-    schema = ", ".join(f"{name} {_SQL_TYPES.get(type(value), 'string')}" for name, value in rows[0].items())
+    schema = ", ".join(f"{name} {_SQL_TYPES.get(type(getattr(ENERGY, name)), 'string')}" for name in names)
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
 
 
