@@ -77,10 +77,11 @@ def _about_series() -> list[Column | str]:
     return ["billing_month", F.col("meter_id").alias("subject")]
 
 
-def count_lines(lines: DataFrame) -> DataFrame:
-    """Per feed, how many classified lines were read, unreadable, and outside the months."""
+def count_lines(deliveries: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per feed, how many lines were delivered, were unreadable, and lay outside the months."""
+    lines = union_all([deliveries.select("feed"), quarantine.select("feed", "reason")])
     return lines.groupBy("feed").agg(
-        F.count("*").alias("lines"),
+        F.count_if(F.isnull("reason")).alias("lines"),
         F.count_if(F.col("reason") == "unreadable_label").alias("unreadable"),
         F.count_if(F.col("reason") == "outside_months").alias("outside"),
     )

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.keys import ARRIVAL, READING, SERIES
 
 _REJECTIONS = ("unreadable_label", "outside_months", "no_meter", "off_grid")
 
+# Whether the copies of a reading hold several distinct numbers, one, or none.
+_KIND = "CASE WHEN min(kwh) < max(kwh) THEN 'conflict' WHEN min(kwh) = max(kwh) THEN 'exact' ELSE 'blank' END"
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """The row of each key that is greatest in ``order``."""
@@ -23,29 +26,22 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL)
     return winners.select(*[name if name in key else f"winner.{name}" for name in rows.columns])
 
 
-def _kind() -> Column:
-    """Aggregate: ``blank``, ``exact`` or ``conflict`` for no, one or several distinct numbers."""
-    low, high = F.min("kwh"), F.max("kwh")
-    return F.when(low < high, "conflict").when(low == high, "exact").otherwise("blank")
-
-
 def resolve_resends(
     staged: DataFrame, last_arrival_wins: bool = True, series_key: Sequence[str] = SERIES
 ) -> DataFrame:
     """One row per reading: the winning copy, even if unknown, with its ``copies`` and ``kind``."""
-    pick = F.max_by if last_arrival_wins else F.min_by
-    arrival = F.struct(*ARRIVAL)
+    pick, arrival = "max_by" if last_arrival_wins else "min_by", f"struct({', '.join(ARRIVAL)})"
     # The instant leads because the sort behind this aggregate is quickest on a numeric first key.
     return staged.groupBy("interval_end", *reversed(series_key), "feed").agg(
-        *[pick(name, arrival).alias(name) for name in ("kwh", "cap_kwh", "file_name", *ARRIVAL)],
+        *[F.expr(f"{pick}({name}, {arrival}) AS {name}") for name in ("kwh", "cap_kwh", "file_name", *ARRIVAL)],
         F.count("*").alias("copies"),
-        _kind().alias("kind"),
+        F.expr(_KIND).alias("kind"),
     )
 
 
 def as_resolved(readings: DataFrame) -> DataFrame:
-    """Give rows that are already one per reading the shape of ``resolve_resends``, without a shuffle."""
-    return readings.selectExpr("*", "1L AS copies", "string(NULL) AS kind")
+    """Give stored readings, which are one per key already, the shape of ``resolve_resends``."""
+    return readings.selectExpr("*", "string(NULL) AS file_name", "1L AS copies", "string(NULL) AS kind")
 
 
 def repeated_readings(resolved: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into the filters, join keys and lambdas that use it.
     It never does so with the output of a generator, which is what these columns become.
     """
-    kept = [name for name in frame.columns if name not in columns]
+    replaced = ", ".join(name for name in frame.columns if name in columns)
     row = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return frame.select(*kept, F.inline(F.array(row)))
+    return frame.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(row)))
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:

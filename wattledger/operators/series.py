@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.functions import clock
-from wattledger.functions.arrays import count_where
 from wattledger.operators.calendar import Calendar
 from wattledger.operators.keys import ARRIVAL, SERIES
 from wattledger.operators.scaling import evaluate_once
@@ -56,7 +55,7 @@ def flag_label(code: Column) -> Column:
 
 def count_flag(flag: Flag) -> Column:
     """How many half-hours of a series carry ``flag``."""
-    return count_where("flags", lambda code: code == flag.code)
+    return F.expr(f"bigint(size(flags) - size(array_remove(flags, {flag.value}Y)))")
 
 
 def feed_rank(feeds: Sequence[FeedContract]) -> Column:

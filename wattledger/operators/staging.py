@@ -56,11 +56,14 @@ def raw_cells(feed: DataFrame, contract: FeedContract) -> DataFrame:
 def with_label_instant(cells: DataFrame, contract: FeedContract, column: str = "label_text") -> DataFrame:
     """Add ``label_at``, null if the label is unreadable, and whether it is ``ambiguous``."""
     label, wall = F.col(column), F.col("wall")
-    return evaluate_once(
-        evaluate_once(cells, wall=labels.label_wall_time(label, contract.label_layout)),
-        label_at=labels.label_instant(label, wall, contract.zone_name),
-        ambiguous=labels.label_is_ambiguous(label, wall, contract.zone_name),
-    ).drop("wall")
+    zone = contract.zone_name
+    if contract.label_layout != "iso":
+        label_at, ambiguous = clock.to_instant(wall, zone), clock.is_ambiguous(wall, zone)
+    else:
+        label_at = labels.label_instant(label, wall, zone)
+        ambiguous = F.lit(False) if zone == "UTC" else labels.label_is_ambiguous(label, wall, zone)
+    read = evaluate_once(cells, wall=labels.label_wall_time(label, contract.label_layout))
+    return evaluate_once(read, label_at=label_at, ambiguous=ambiguous).drop("wall")
 
 
 def _expected_labels(contract: FeedContract, calendar: Calendar) -> DataFrame:
@@ -68,7 +71,9 @@ def _expected_labels(contract: FeedContract, calendar: Calendar) -> DataFrame:
     zone = "UTC" if contract.label_layout == "iso" else contract.zone_name
     label_at = clock.shift("interval_end", -contract.seconds_to_end)
     steps = evaluate_once(calendar.steps(contract.interval_minutes * 60), wall=clock.wall_time(label_at, zone))
-    return steps.where(~clock.is_ambiguous(F.col("wall"), zone)).select(
+    if zone != "UTC":
+        steps = steps.where(~clock.is_ambiguous(F.col("wall"), zone))
+    return steps.select(
         labels.usual_label(F.col("wall"), contract.label_layout).alias("label_text"),
         F.col("interval_end").alias("expected_end"),
         F.col("first_day").alias("expected_first_day"),
@@ -119,26 +124,24 @@ def classify_lines(
     else:
         lines = lines.withColumn("cap_kwh", F.lit(None).cast("double"))
 
-    reason = (
-        F.when(F.isnull("interval_end"), "unreadable_label")
-        .when(F.isnull("billing_month"), "outside_months")
-        .when(F.col("ambiguous"), "ambiguous_time")
-        .when(is_blank("meter_id"), "no_meter")
-    )
-    if not contract.is_subdivided:
-        into_month = F.unix_seconds("interval_end") - F.unix_seconds("month_start")
-        reason = reason.when(into_month % clock.HALF_HOUR != 0, "off_grid")
-
+    on_grid = f"(unix_seconds(interval_end) - unix_seconds(month_start)) % {clock.HALF_HOUR} = 0"
+    reason = f"""CASE
+        WHEN interval_end IS NULL THEN 'unreadable_label'
+        WHEN billing_month IS NULL THEN 'outside_months'
+        WHEN ambiguous THEN 'ambiguous_time'
+        WHEN unmetered THEN 'no_meter'
+        WHEN NOT ({contract.is_subdivided} OR {on_grid}) THEN 'off_grid'
+    END AS reason"""
     mark = None if contract.decimal_mark == "." else F.lit(contract.decimal_mark)
     kwh = to_number(F.col("value_text"), mark) * contract.kwh_per_unit
-    return lines.withColumns({"kwh": kwh, "reason": reason}).select(
-        *STAGED_COLUMNS, "cap_kwh", "reason", "label_text", "value_text"
+    return lines.withColumns({"kwh": kwh, "unmetered": is_blank("meter_id")}).selectExpr(
+        *STAGED_COLUMNS, "cap_kwh", reason, "label_text", "value_text"
     )
 
 
 def placed(lines: DataFrame) -> DataFrame:
     """The *staged* lines: those of ``classify_lines`` that fit the grid, repeats included."""
-    return lines.where("reason IS NULL").select(*STAGED_COLUMNS, "cap_kwh")
+    return lines.where("reason IS NULL").selectExpr(*STAGED_COLUMNS, "cap_kwh")
 
 
 def quarantined(lines: DataFrame) -> DataFrame:

@@ -125,10 +125,12 @@ class Ingestion:
         """The staged lines of all feeds."""
         return union_all(self.staged_by_feed.values())
 
-    @property
+    @shared_property
     def quarantine(self) -> DataFrame:
         """The lines of all feeds that do not fit the grid."""
-        return staging.quarantined(self.lines)
+        rejected = staging.quarantined(self.lines)
+        # A run over a few chosen months rejects most lines, and only needs to count them.
+        return written(rejected) if self._audited and self._months is None else rejected
 
     @property
     def resolved(self) -> DataFrame:
@@ -152,7 +154,7 @@ class Ingestion:
     @shared_property
     def line_counts(self) -> DataFrame:
         """How many lines of each feed were read and rejected."""
-        return checkpoint(findings.count_lines(self.lines))
+        return checkpoint(findings.count_lines(self.deliveries, self.quarantine))
 
     @shared_property
     def feed_findings(self) -> DataFrame:
@@ -257,19 +259,25 @@ class Settlement(Assessment):
         policy: Policy | None = None,
         portfolios: DataFrame | None = None,
         staged_by_feed: dict[str, DataFrame] | None = None,
+        resolved_by_feed: dict[str, DataFrame] | None = None,
         series_key: Sequence[str] | None = None,
     ) -> Settlement:
         """Another settlement of the same configuration, whose checks it reuses.
 
-        It may follow another policy, cover fewer ``portfolios``, or start from other staged lines.
-        A ``series_key`` with a further column of both the portfolios and the lines lets each
-        portfolio-month see its own version of a meter.
+        It may follow another policy, cover fewer ``portfolios``, or start from other lines or
+        readings. A ``series_key`` with a further column of both the portfolios and the lines
+        lets each portfolio-month see its own version of a meter.
         """
         other = Settlement(self.tables, policy or self.policy, feeds=self.feeds, months=self._months)
         other.configuration = self.configuration
         if other.policy.zone == self.policy.zone:
             other.calendar = self.calendar
-        stages = {"portfolios": portfolios, "staged_by_feed": staged_by_feed, "series_key": series_key}
+        stages = {
+            "portfolios": portfolios,
+            "staged_by_feed": staged_by_feed,
+            "resolved_by_feed": resolved_by_feed,
+            "series_key": series_key,
+        }
         vars(other).update({name: value for name, value in stages.items() if value is not None})
         return other
 
@@ -286,10 +294,10 @@ class Settlement(Assessment):
     @shared_property
     def members(self) -> DataFrame:
         """One row per site of each soundly configured portfolio-month, with its prices."""
-        sound = self.portfolios.join(self.violations, list(PORTFOLIO_MONTH), "left_anti")
-        terms = sound.select(*PORTFOLIO_MONTH, "tariff_id", "generator_meter", "invoiced_at")
-        priced = terms.join(self.configuration.prices, "tariff_id")
-        return checkpoint(priced.join(self.tables["sites"], "portfolio_id"))
+        everyone = self.configuration.members
+        if self.portfolios is self.configuration.portfolio_months:
+            return everyone
+        return everyone.join(self.portfolios, list(PORTFOLIO_MONTH), "left_semi")
 
     @shared_property
     def popular_series(self) -> DataFrame:
@@ -353,6 +361,7 @@ class Settlement(Assessment):
     @shared_property
     def site_totals(self) -> DataFrame:
         """All month totals of each billed site."""
+        self.prepare("status", "members")
         return billing.total_by_site(self.bucket_totals, self.billed(self.members))
 
     @shared_property
@@ -376,6 +385,7 @@ class Settlement(Assessment):
     @shared_property
     def account(self) -> DataFrame:
         """The generation account of each billed portfolio-month."""
+        self.prepare("status", "pool_totals")
         return billing.account_for_generation(self.billed(self.pool_totals))
 
     def report_tables(self) -> dict[str, Callable[[], DataFrame]]:
@@ -399,11 +409,11 @@ class Settlement(Assessment):
 
 
 class ConfigurationChecks:
-    """The sound tariffs and the faulty portfolio-months. Neither depends on any reading."""
+    """What the configuration alone decides. It is worked out while the feeds are being read."""
 
     def __init__(self, tables: Tables, portfolio_months: DataFrame) -> None:
         self._tables = tables
-        self._portfolio_months = portfolio_months
+        self.portfolio_months = portfolio_months
 
     @shared_property
     def prices(self) -> DataFrame:
@@ -413,4 +423,11 @@ class ConfigurationChecks:
     @shared_property
     def violations(self) -> DataFrame:
         """One row per portfolio-month and broken rule."""
-        return checkpoint(portfolios.find_violations(self._portfolio_months, self._tables["sites"], self.prices))
+        return checkpoint(portfolios.find_violations(self.portfolio_months, self._tables["sites"], self.prices))
+
+    @shared_property
+    def members(self) -> DataFrame:
+        """One row per site of each portfolio-month without violations, with its tariff's prices."""
+        sound = self.portfolio_months.join(self.violations, list(PORTFOLIO_MONTH), "left_anti")
+        terms = sound.select(*PORTFOLIO_MONTH, "tariff_id", "generator_meter", "invoiced_at")
+        return checkpoint(terms.join(self.prices, "tariff_id").join(self._tables["sites"], "portfolio_id"))

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.errors import ConfigurationError, IntegrityError
 
-_SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+_RUNTIME_DEFAULTS = {
     # Split a skewed join even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feed lines compress to a few bytes each, so even a small Parquet file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+}
+
+_START_UP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A settlement generates a few hundred classes, and a stream uses them again in every batch.
@@ -36,7 +39,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("wattledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    return tuned(builder.config(map={**_START_UP_DEFAULTS, **(conf or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session the two settings that these jobs like, unless someone has chosen others."""
+    for name, value in _RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

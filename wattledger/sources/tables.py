@@ -6,11 +6,9 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
-from wattledger.functions.cells import finite
-from wattledger.session import concurrently
+from wattledger.session import concurrently, tuned
 from wattledger.sources import files
 
 _ARRIVAL = {"line_id": "bigint", "file_name": "string", "received_at": "timestamp"}
@@ -97,17 +95,15 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
 
     Extra columns are dropped. NaN and infinite numbers become null, which means unknown.
     """
-    found = dict(frame.dtypes)
-    absent = [column for column in SCHEMAS[name] if column not in found]
+    absent = [column for column in SCHEMAS[name] if column not in frame.columns]
     if absent:
         raise InputError(f"{name} lacks the required column(s) {', '.join(absent)}")
 
-    def typed(column: str, kind: str):
-        if kind == "double":
-            return finite(F.col(column).cast(kind)).alias(column)
-        return column if found[column] == kind else F.col(column).cast(kind)
+    def typed(column: str, kind: str) -> str:
+        value = f"CAST({column} AS {kind})"
+        return f"if(abs({value}) < double('inf'), {value}, NULL)" if kind == "double" else value
 
-    return frame.select(*[typed(column, kind) for column, kind in SCHEMAS[name].items()])
+    return frame.selectExpr(*[f"{typed(column, kind)} AS {column}" for column, kind in SCHEMAS[name].items()])
 
 
 class Tables:
@@ -123,7 +119,7 @@ class Tables:
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        self.spark = spark
+        self.spark = tuned(spark)
         self._folder = folder
         self._frames = dict(frames or {})
 

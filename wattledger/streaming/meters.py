@@ -23,17 +23,18 @@ from wattledger.streaming.job import FeedJob
 class _ScopedJob(FeedJob):
     """Keeps a table derived from the current readings, redoing each ``scope`` that a batch touches.
 
-    A scope is one meter on one ``local_day`` or in one ``billing_month``, which also partitions the table.
+    A scope is one meter on one ``local_day`` or in one ``billing_month``.
     """
 
     name: str
     schema: str
+    partition: str
     scope: tuple[str, str] = ("local_day", "meter_id")
 
     @cached_property
     def table(self) -> StoredTable:
         """The derived table."""
-        return self.stored(self.name, self.schema, self.scope[0])
+        return self.stored(self.name, self.schema, self.partition)
 
     @abstractmethod
     def derive(self, readings: DataFrame) -> DataFrame:
@@ -52,6 +53,7 @@ class DailyEnergy(_ScopedJob):
     feeds = (ENERGY,)
     name = "daily_energy"
     schema = "meter_id string, local_day date, measured bigint, total_kwh double, peak_kw double"
+    partition = "trunc(local_day, 'month')"
 
     def derive(self, readings: DataFrame) -> DataFrame:
         return readings.groupBy("meter_id", "local_day").agg(
@@ -68,6 +70,7 @@ class PowerHalfHours(_ScopedJob):
     feeds = (POWER,)
     name = "power_half_hours"
     schema = "meter_id string, interval_end timestamp, quarters bigint, kwh double, flag string, local_day date"
+    partition = "local_day"
 
     def derive(self, readings: DataFrame) -> DataFrame:
         calendar = self.run.calendar
@@ -93,6 +96,7 @@ class FrozenRuns(_ScopedJob):
     name = "frozen_runs"
     schema = """meter_id string, span_start timestamp, span_end timestamp, intervals bigint, kwh double, kind string,
         billing_month string"""
+    partition = "billing_month"
     scope = SERIES
 
     def derive(self, readings: DataFrame) -> DataFrame:

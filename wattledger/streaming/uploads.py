@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators import uploads
+from wattledger.operators.resends import latest
 from wattledger.session import concurrently, written
 from wattledger.sources.contracts import collect_contracts
+from wattledger.sources.store import StoredTable
 from wattledger.sources.tables import Tables
 from wattledger.streaming.job import StreamJob
 
 _CONTENT = ["provider", "content_hash"]
+_READING = ["interval_end", "series_id", "provider"]
 
 
 class UploadIngest(StreamJob):
@@ -31,7 +35,8 @@ class UploadIngest(StreamJob):
         schema = """provider string, series_id string, interval_end timestamp, kwh double, upload_id bigint,
             line_no bigint, received_at timestamp"""
         week = "floor(unix_seconds(interval_end) / (7 * 86400))"
-        self.table = self.stored("upload_readings", schema, week)
+        winners = partial(latest, key=_READING, order=[*uploads.UPLOAD_ARRIVAL, "line_no"])
+        self.table = StoredTable(self.spark, self.out.table_path("upload_readings"), schema, week, winners)
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         inspected = uploads.inspect_uploads(streams["raw_uploads"], self.contracts)
@@ -45,10 +50,9 @@ class UploadIngest(StreamJob):
         counted = batch.join(seen.select("upload_id"), "upload_id", "left_semi")
         lines = written(uploads.normalize_lines(uploads.scan_lines(counted, self.contracts), self.contracts))
         readings = lines.where("outcome = 'ok'").withColumn("series_id", F.coalesce("meter_id", "file_name"))
-        key, order = ["interval_end", "series_id", "provider"], [*uploads.UPLOAD_ARRIVAL, "line_no"]
         concurrently(
             self.spark,
-            lambda: self.table.upsert(readings, key, order),
+            lambda: self.table.upsert(readings),
             lambda: self.out.append_new("rejected_uploads", uploads.rejected_uploads(batch), ["upload_id"]),
             lambda: self.out.append_new("rejected_lines", uploads.rejected_lines(lines), ["upload_id", "line_no"]),
         )
