@@ -129,11 +129,11 @@ class Inputs:
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
         return pa.Table.from_pylist(self.rows[name], schema)
 
-    def write(self, folder: Path) -> str:
+    def write(self, folder: Path, **options) -> str:
         """Write every table as a Parquet file, and return the folder."""
         folder.mkdir(parents=True, exist_ok=True)
         for name in SCHEMAS:
-            pq.write_table(self.arrow(name), folder / f"{name}.parquet")
+            pq.write_table(self.arrow(name), folder / f"{name}.parquet", **options)
         return str(folder)
 
     def tables(self, spark: SparkSession, folder: Path) -> Tables:

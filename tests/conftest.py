@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tests.builders import Inputs
 from tests.expected import Expected
 from wattledger.session import build_session
 
@@ -34,3 +35,26 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def expected(data_dir) -> Expected:
     return Expected(data_dir)
+
+
+@pytest.fixture
+def inputs() -> Inputs:
+    """Input tables with only a tariff in them."""
+    started = Inputs()
+    started.tariff()
+    return started
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(conf: dict[str, str]) -> None:
+        for name, value in conf.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -196,3 +196,29 @@ def judge_resends(replaced: DataFrame, screened: DataFrame, calendar: Calendar)
         .select("meter_id", F.inline(F.transform("all", with_expectation)))
         .selectExpr(*READING, "kept_kwh", "replaced_kwh", "expected_kwh", verdict)
     )
+
+
+def compare_unused_series(feed_series: DataFrame, configured: DataFrame) -> DataFrame:
+    """Compare each series that billing ignores with the configured one that it probably belongs to.
+
+    It is ignored because another feed supplies the meter (``rival_feed``), or because its serial
+    differs in case or white space (``misspelt_serial``). ``recoverable`` counts the half-hours that
+    only it has, and ``mean_difference_kwh`` over the ``shared`` ones shows whether to believe it.
+    """
+    folded = F.upper(F.regexp_replace("meter_id", r"\s", "")).alias("folded")
+    unused = feed_series.join(configured, ["feed", *SERIES], "left_anti").select("feed", *SERIES, "kwh", folded)
+    billed = configured.groupBy("billing_month", folded).agg(
+        F.min("meter_id").alias("billed_meter_id"), F.min_by("kwh", "meter_id").alias("billed_kwh")
+    )
+    cells = F.inline(F.arrays_zip("kwh", "billed_kwh"))
+    kind = F.expr("if(meter_id = billed_meter_id, 'rival_feed', 'misspelt_serial') AS kind")
+    return (
+        unused.join(billed, ["billing_month", "folded"])
+        .select("feed", *SERIES, "billed_meter_id", kind, cells)
+        .groupBy("feed", *SERIES, "billed_meter_id", "kind")
+        .agg(
+            F.expr("count_if(kwh IS NOT NULL AND billed_kwh IS NULL) AS recoverable"),
+            F.expr("count(kwh - billed_kwh) AS shared"),
+            F.expr("avg(abs(kwh - billed_kwh)) AS mean_difference_kwh"),
+        )
+    )

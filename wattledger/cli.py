@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from wattledger import __version__
 from wattledger.catalog import jobs
 from wattledger.errors import WattledgerError
@@ -34,25 +36,29 @@ STREAMS = {
 }
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _policy(args: argparse.Namespace) -> Policy:
     return Policy(args.zone, args.interpolate_max, args.estimate_max, args.run_min)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Settle from providers' CSV files and a JSON configuration, into CSV and Markdown reports."""
-    spark = build_session()
+    spark = _session()
     feeds = read_contracts(spark, args.contracts) if args.contracts else FEEDS
     settle_landing(spark, args.config, args.data, args.out, feeds, _policy(args))
 
 
 def _settle(args: argparse.Namespace) -> None:
     """Settle from a folder of Parquet tables, into the seven report tables."""
-    settle_month(build_session(), args.data, args.out, args.months, _policy(args), args.format)
+    settle_month(_session(), args.data, args.out, args.months, _policy(args), args.format)
 
 
 def _job(args: argparse.Namespace) -> None:
     """Run any one job over a folder of Parquet tables, and write or show its result."""
-    spark, job = build_session(), jobs()[args.name]
+    spark, job = _session(), jobs()[args.name]
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data, **options)
     if args.out:
@@ -63,7 +69,7 @@ def _job(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in an inbox."""
-    job = STREAMS[args.name](Tables(build_session(), args.data), args.out)
+    job = STREAMS[args.name](Tables(_session(), args.data), args.out)
     job.start(args.inbox, args.every, args.max_files).awaitTermination()
 
 

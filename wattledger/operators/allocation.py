@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.amounts import lesser, sum_known, sums_known, without_noise
 from wattledger.functions.clock import slot_end
 from wattledger.operators.keys import PORTFOLIO_MONTH, SERIES, SITE_MONTH
-from wattledger.operators.scaling import hot_keys, salted_join
+from wattledger.operators.scaling import hot_keys, salted_join, union_all
 from wattledger.operators.series import ASSESSED_FLAGS, flag_label
 from wattledger.operators.tariffs import price_slot
 from wattledger.policy import TOLERANCE
@@ -179,3 +179,26 @@ def check_invariants(bucket_totals: DataFrame, pool_totals: DataFrame) -> DataFr
         .unpivot(key, [*SITE_RULES, *POOL_RULES], "rule", "violations")
         .withColumn("passed", F.col("violations") == 0)
     )
+
+
+def locate_breaches(allocation: DataFrame) -> DataFrame:
+    """Per portfolio-month, broken ``rule`` and site: how often, from when and until when.
+
+    The rules of the pool concern no single site, and have no ``meter_id``.
+    """
+
+    def broken(rules: dict[str, str]) -> Column:
+        return F.explode(F.array(*[F.when(F.expr(breach), rule) for rule, breach in rules.items()])).alias("rule")
+
+    of_sites = allocation.select(*SITE_MONTH, "interval_end", broken(SITE_RULES))
+    of_pool = pool(allocation).select(*PORTFOLIO_MONTH, "interval_end", broken(POOL_RULES))
+    return (
+        union_all([of_sites, of_pool])
+        .where("rule IS NOT NULL")
+        .groupBy(*PORTFOLIO_MONTH, "rule", "meter_id")
+        .agg(
+            F.count("*").alias("violations"),
+            F.min("interval_end").alias("first_end"),
+            F.max("interval_end").alias("last_end"),
+        )
+    )

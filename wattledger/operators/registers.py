@@ -11,7 +11,6 @@ from wattledger.functions.cells import is_blank, to_number
 from wattledger.functions.clock import DAY, HALF_HOUR
 from wattledger.operators.keys import ARRIVAL
 from wattledger.operators.resends import latest
-from wattledger.operators.scaling import evaluate_once
 from wattledger.operators.staging import raw_cells, with_label_instant
 from wattledger.sources.contracts import ENERGY
 
@@ -35,13 +34,17 @@ def register_differences(readings: DataFrame, wraps_at: float = 1_000_000) -> Da
     A fall from the top tenth of the register to its bottom tenth is a rollover. Any other fall is
     a reset, after which the energy is unknown. Nothing is spread over holes.
     """
-    # Readings are put in order day by day. Only one row per day then passes through a meter's window.
-    days = readings.groupBy(F.floor(F.unix_seconds("label_at") / DAY).alias("day"), "meter_id").agg(
-        F.sort_array(F.collect_list(F.struct("label_at", "value"))).alias("now")
+    # Readings are put in order day by day, and only each day's first and last meet those of other days.
+    daily = readings.select(
+        "meter_id", F.floor(F.unix_seconds("label_at") / DAY).alias("day"), F.struct("label_at", "value").alias("now")
     )
-    carried_over = F.lag(F.element_at("now", -1)).over(Window.partitionBy("meter_id").orderBy("day"))
-    shifted = evaluate_once(days.withColumn("carried", carried_over), before=F.concat(F.array("carried"), "now"))
-    pairs = shifted.select("meter_id", F.inline(F.arrays_zip("before", "now"))).dropna(subset=["before", "now"])
+    within_days = daily.withColumn("before", F.lag("now").over(Window.partitionBy("day", "meter_id").orderBy("now")))
+    across_days = (
+        daily.groupBy("day", "meter_id")
+        .agg(F.min("now").alias("now"), F.max("now").alias("before"))
+        .withColumn("before", F.lag("before").over(Window.partitionBy("meter_id").orderBy("day")))
+    )
+    pairs = within_days.unionByName(across_days).where("before IS NOT NULL")
 
     before, now = F.col("before.value"), F.col("now.value")
     wrapped = (before >= wraps_at * 9 / 10) & (now < wraps_at / 10)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.analytics import commercial, outages, shares
 from wattledger.operators import allocation, tariffs
+from wattledger.operators.corrections import compare_invoices
 from wattledger.plans.run import Settlement
-from wattledger.session import checkpoint, written
+from wattledger.session import checkpoint, concurrently, written
 
 
 def customer_savings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def zero_run_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = allocation.pair_series(run.members, run.assessed.where("is_site"), supposed, run.popular_series)
     exposure = outages.total_exposure(supposed, run.portfolios, allocation.allocate(paired, run.policy.zone))
     return run.billed_summary(exposure)
+
+
+def label_override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site would pay if labels were read as their provider documents them.
+
+    A contract may override the provider's word on whether a label begins or ends its interval. That
+    moves every reading by one interval, and this is the money that rests on the decision.
+    """
+    run = Settlement.of(spark, data_dir)
+    trusting = [replace(feed, convention=feed.documented_convention or feed.convention) for feed in run.feeds]
+    documented, asserted = concurrently(spark, lambda: run.variant(feeds=trusting).invoices, lambda: run.invoices)
+    return compare_invoices(documented=documented, asserted=asserted)

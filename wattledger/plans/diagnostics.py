@@ -62,3 +62,9 @@ def zero_runs_against_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Assessment.of(spark, data_dir)
     zero_runs = checkpoint(outages.plant_zero_runs(run.screened_plants, run.portfolios))
     return outages.match_log(zero_runs, run.tables["outage_log"], run.calendar)
+
+
+def recoverable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps that could be closed with readings that came under a misspelt serial or in another feed."""
+    run = Assessment.of(spark, data_dir, audited=True)
+    return meters.compare_unused_series(run.feed_series, run.configured)

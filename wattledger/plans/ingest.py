@@ -89,4 +89,5 @@ def canonical_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def register_to_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy per interval from cumulative registers, through rollovers, resets and holes."""
-    return registers.register_differences(registers.register_readings(Tables(spark, data_dir)["register_feed"]))
+    readings = written(registers.register_readings(Tables(spark, data_dir)["register_feed"]))
+    return registers.register_differences(readings)

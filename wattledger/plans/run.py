@@ -36,7 +36,7 @@ class Ingestion:
     Args:
         tables: The feeds, each named ``<provider>_feed``, and the configuration tables.
         policy: The zone and the rules of the run.
-        feeds: The contracts of the feeds to read. Local labels are read in the policy's zone.
+        feeds: The contracts of the feeds to read. Those in the default zone follow the policy's zone.
         months: Restricts the run to these billing months; by default, all configured ones.
         audited: Keep each feed's series, so that findings need no second pass over the lines.
         traced: Keep the name of the file behind each half-hour.
@@ -55,10 +55,7 @@ class Ingestion:
         self.spark = tables.spark
         self.tables = tables
         self.policy = policy
-        self.feeds = [
-            feed if feed.label_layout == "iso" else replace(feed, zone_name=policy.zone)
-            for feed in feeds
-        ]
+        self.feeds = [self._localised(feed) for feed in feeds]
         self.series_key: Sequence[str] = SERIES
         self._months = months
         self._audited = audited
@@ -69,6 +66,9 @@ class Ingestion:
         """A run over the Parquet tables in ``data_dir``."""
         return cls(Tables(spark, data_dir), policy, **options)
 
+    def _localised(self, feed: FeedContract) -> FeedContract:
+        return replace(feed, zone_name=self.policy.zone) if feed.zone_name == DEFAULT_POLICY.zone else feed
+
     def prepare(self, *stages: str) -> None:
         """Work out independent stages side by side."""
         concurrently(self.spark, *[partial(getattr, self, stage) for stage in stages])
@@ -168,7 +168,7 @@ class Ingestion:
         if "provider_contracts" not in self.tables:
             return self.feeds
         listed = {contract.provider: contract for contract in collect_contracts(self.tables["provider_contracts"])}
-        asserted = [listed.get(feed.provider, feed) for feed in self.feeds]
+        asserted = [self._localised(listed.get(feed.provider, feed)) for feed in self.feeds]
         for contract in set(asserted) - set(self.feeds):
             log.warning("the %s feed is not read exactly as provider_contracts describes it", contract.provider)
         return asserted
@@ -257,6 +257,7 @@ class Settlement(Assessment):
         self,
         *,
         policy: Policy | None = None,
+        feeds: Sequence[FeedContract] | None = None,
         portfolios: DataFrame | None = None,
         staged_by_feed: dict[str, DataFrame] | None = None,
         resolved_by_feed: dict[str, DataFrame] | None = None,
@@ -264,11 +265,11 @@ class Settlement(Assessment):
     ) -> Settlement:
         """Another settlement of the same configuration, whose checks it reuses.
 
-        It may follow another policy, cover fewer ``portfolios``, or start from other lines or
-        readings. A ``series_key`` with a further column of both the portfolios and the lines
-        lets each portfolio-month see its own version of a meter.
+        It may follow another policy or other contracts, cover fewer ``portfolios``, or start from
+        other lines or readings. A ``series_key`` with a further column of both the portfolios and
+        the lines lets each portfolio-month see its own version of a meter.
         """
-        other = Settlement(self.tables, policy or self.policy, feeds=self.feeds, months=self._months)
+        other = Settlement(self.tables, policy or self.policy, feeds=feeds or self.feeds, months=self._months)
         other.configuration = self.configuration
         if other.policy.zone == self.policy.zone:
             other.calendar = self.calendar

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cached_property
 from typing import Any
 
@@ -14,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.errors import ConfigurationError, IntegrityError
+from wattledger.sources import files
 
 _RUNTIME_DEFAULTS = {
     # Split a skewed join even where that costs the next operator a shuffle of its own.
@@ -25,6 +28,8 @@ _RUNTIME_DEFAULTS = {
 _START_UP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark drops a checkpoint once nothing uses it, which matters to a stream that runs for months.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A settlement generates a few hundred classes, and a stream uses them again in every batch.
@@ -32,6 +37,7 @@ _START_UP_DEFAULTS = {
 }
 
 _folder_lock = threading.Lock()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,7 +75,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's work folders in one new folder, which is removed when the block ends."""
+    with files.new_temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -100,7 +117,7 @@ def require_empty(violations: DataFrame, what: str) -> None:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, and return their results in the order given."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def new_temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name inside ``parent``, and remove just that one afterwards."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, own_folder = _resolve(spark, path)
+    file_system.mkdirs(own_folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
