@@ -6,6 +6,7 @@ import json
 import random
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from tests.builders import HALF_HOUR, LOCAL, QUARTER, Inputs, at, half_hour_ends
 from wattledger.sources.contracts import ENERGY, FEEDS, POWER
@@ -30,7 +31,8 @@ class _Fleet(Inputs):
     def values(self, count: int, level: float, gaps: tuple[int, ...]) -> list[float | None]:
         """Noisy values with spikes, runs on both sides of the limit, and gaps of the given lengths."""
         values = [round(level * self.random.uniform(0.8, 1.2), 2) for _ in range(count)]
-        patches = [[0.0] * n for n in (5, 6, 30)] + [[level] * n for n in (5, 6, 14)] + [[level * 5] * n for n in (1, 2)]
+        patches = [[0.0] * n for n in (5, 6, 30)] + [[level] * n for n in (5, 6, 14)]
+        patches += [[level * 5] * n for n in (1, 2)]
         for patch in patches + [[None] * n for n in gaps]:
             start = self.random.choice([0, count - len(patch), *self.random.sample(range(count - 30), 12)])
             values[start : start + len(patch)] = patch
@@ -49,19 +51,19 @@ class _Fleet(Inputs):
     def energy_meter(self, meter: str, month: str, level: float) -> None:
         ends = half_hour_ends(month)
         for end, value in zip(ends, self.values(len(ends), level, (1, 2, 3, 12, 13)), strict=True):
-            self.deliver(lambda kwh, end=end, **arrival: self.energy(meter, end, kwh, **arrival), end, value)
+            self.deliver(partial(self.energy, meter, end), end, value)
 
     def power_meter(self, meter: str, month: str, days: int = 31) -> None:
         ends = [end - offset for end in half_hour_ends(month)[: days * 48] for offset in (QUARTER, timedelta())]
         for end, value in zip(ends, self.values(len(ends), 200, (1, 2, 5, 30)), strict=True):
             begins = f"{(end - QUARTER).astimezone(LOCAL):%d/%m/%Y %H:%M}"
-            self.deliver(lambda kw, begins=begins, **arrival: self.power(meter, begins, kw, **arrival), end, value)
+            self.deliver(partial(self.power, meter, begins), end, value)
 
     def plant(self, portfolio: int, month: str, level: float, gaps: tuple[int, ...] = (1, 2, 3)) -> None:
         ends = half_hour_ends(month)
         for end, value in zip(ends, self.values(len(ends), level, gaps), strict=True):
             label = f"{(end - HALF_HOUR).astimezone(LOCAL):%Y-%m-%d %H:%M}"
-            self.deliver(lambda kwh, label=label, **arrival: self.generation(portfolio, label, kwh, **arrival), end, value)
+            self.deliver(partial(self.generation, portfolio, label), end, value)
 
 
 def _configure(fleet: _Fleet) -> None:
@@ -139,14 +141,15 @@ def _keep_log(fleet: _Fleet) -> None:
 
 def _fill_inbox(fleet: _Fleet) -> None:
     header = "meter_serial,reading_timestamp_utc,consumption_kwh"
-    lines = ['"a,""b""",2026-02-01T00:30:00Z," 5 "', "m,2026-02-01T00:30:00Z,1,140.5", 'm,"2026-02-01T01:00:00Z,2', "m", " "]
-    lines += [",2026-02-01T01:00:00Z,3", '"",,""', "m,0001-01-01T00:30:00Z,-1", "m,2026-02-01T03:00:00+02:00,1\r2"]
+    lines = ['"a,""b""",2026-02-01T00:30:00Z," 5 "', "m,2026-02-01T00:30:00Z,1,140.5", 'm,"2026-02-01T01:00:00Z,2']
+    lines += ["m", " ", ",2026-02-01T01:00:00Z,3", '"",,""']
+    lines += ["m,0001-01-01T00:30:00Z,-1", "m,2026-02-01T03:00:00+02:00,1\r2"]
     berlin = ["z;29/3/2026;1:45;4,0", "z;29/3/2026;2:15;4,0", "z;25/10/2026;2:15;4", "z;25/10/2026;3:00;4.5"]
     bodies = {
-        "energy_a.csv": "﻿\r\n" + "\r\n\n".join([header, *lines]),
+        "energy_a.csv": "\ufeff\r\n" + "\r\n\n".join([header, *lines]),
         "energy_b.csv": f'extra,"consumption_kwh",{header}\nx,7,m,2026-02-01T01:00:00Z,8\nx,9,m,2026-02-01T01:00:00Z\n',
         "energy_.csv": "",
-        "energy_mark.csv": "﻿",
+        "energy_mark.csv": "\ufeff",
         "energy_header.csv": header,
         "energy_case.csv": header.upper() + "\r",
         "Energy_c.csv": f"{header}\n",
@@ -186,9 +189,11 @@ def _submit_documents(fleet: _Fleet) -> None:
         *({"timezone": zone} for zone in ("", "africa/johannesburg", "UTC+2", ["UTC"])),
         *({"generator": plant} for plant in ("G1", {"name": "W", "meter": None, "capacity_mw": 1})),
         *({"generator": {"name": "W", "meter": "G", "capacity_mw": mw}} for mw in (0, "five", True, "NaN")),
-        *({"sites": sites} for sites in ([], "none", site, [site, site], [site, None], [site | {"allocation_pct": 101}])),
+        *({"sites": sites} for sites in ([], "none", site, [site, site], [site, None])),
+        {"sites": [site | {"allocation_pct": 101}]},
         *({"tou_periods_sast": periods} for periods in ({}, [], {"peak": "7:00-9:00 8:00-10:00", "anytime": ""})),
-        *({"wheeling_rates_zar_per_kwh": rates} for rates in (None, {"Peak": 1, "anytime": 1}, {"peak": None, "anytime": 1})),
+        *({"wheeling_rates_zar_per_kwh": rates} for rates in (None, {"Peak": 1, "anytime": 1})),
+        {"wheeling_rates_zar_per_kwh": {"peak": None, "anytime": 1}},
         {"wheeling_rates_zar_per_kwh": {"peak": 1, "anytime": 1, "note": 1}},
     ]
     whole = json.dumps(sound_document())

@@ -94,7 +94,8 @@ class Inputs:
         """A generation line for each half-hour for which ``kwh(slot)`` is not None."""
         for slot, end in enumerate(half_hour_ends(month)):
             if kwh(slot) is not None:
-                self.generation(portfolio, f"{(end - HALF_HOUR).astimezone(LOCAL):%Y-%m-%d %H:%M}", kwh(slot), **arrival)
+                begins = (end - HALF_HOUR).astimezone(LOCAL)
+                self.generation(portfolio, f"{begins:%Y-%m-%d %H:%M}", kwh(slot), **arrival)
 
     def tariff(self, tariff_id: int = 1, **buckets: tuple[str | None, float | None]) -> None:
         """A tariff from ``bucket=(prose, rate)``; by default one with three buckets."""
@@ -104,10 +105,11 @@ class Inputs:
             "offpeak": ("The rest", 1.1),
         }
         for place, (tou, (text, rate)) in enumerate(buckets.items()):
-            self.add("tariff_periods", tariff_id=tariff_id, tou=tou, period_text=text)
-            self.add("tariff_rates", tariff_id=tariff_id, tou_ord=place, tou=tou, rate_zar_per_kwh=rate, grid_zar_per_kwh=4)
+            bucket = {"tariff_id": tariff_id, "tou": tou}
+            self.add("tariff_periods", **bucket, period_text=text)
+            self.add("tariff_rates", **bucket, tou_ord=place, rate_zar_per_kwh=rate, grid_zar_per_kwh=4)
 
-    def portfolio(self, portfolio_id: int, shares: dict[str, float] | None = None, month: str = JUNE, **changes) -> None:
+    def portfolio(self, portfolio_id: int, shares: dict | None = None, month: str = JUNE, **changes) -> None:
         """A 5 MW plant with meter ``G<id>`` on tariff 1, and a site for each meter in ``shares``."""
         plant = {"tariff_id": 1, "generator_name": "Weir", "generator_meter": f"G{portfolio_id}", "capacity_mw": 5.0}
         self.add("portfolios", portfolio_id=portfolio_id, billing_month=month, **plant | changes)

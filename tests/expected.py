@@ -26,6 +26,10 @@ class Expected:
     def query(self, sql: str) -> pa.Table:
         """The result of any statement, which may name relations in a ``-- uses:`` line."""
         self._make(crosscheck.uses(sql))
+        return self.run(sql)
+
+    def run(self, sql: str) -> pa.Table:
+        """The result of a statement as it stands."""
         return pa.table(self._db.sql(sql))
 
     def _make(self, names: list[str]) -> None:
@@ -39,7 +43,7 @@ class Expected:
 
 def as_frame(table: pa.Table) -> pd.DataFrame:
     """A table in pandas, with instants as naive UTC and integers that stay exact next to nulls."""
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = [one.with_type(pa.timestamp("us")) if pa.types.is_timestamp(one.type) else one for one in table.schema]
     return table.cast(pa.schema(naive)).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
 
 

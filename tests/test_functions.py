@@ -78,7 +78,8 @@ def test_stretches_are_overlaid_where_they_lie(apply):
         spans = arrays.stretches(positions.cast("array<int>"))
         return arrays.overlay(F.array_repeat(F.lit(0), 7), spans, lambda s: F.array_repeat(s["length"], s["length"]))
 
-    assert apply(mark_lengths, [[], [0, 1, 3, 5, 6], [2, 3, 4]]) == [[0] * 7, [2, 2, 0, 1, 0, 2, 2], [0, 0, 3, 3, 3, 0, 0]]
+    marked = apply(mark_lengths, [[], [0, 1, 3, 5, 6], [2, 3, 4]])
+    assert marked == [[0] * 7, [2, 2, 0, 1, 0, 2, 2], [0, 0, 3, 3, 3, 0, 0]]
 
 
 def test_the_lesser_of_a_number_and_an_unknown_is_unknown(apply):

@@ -47,7 +47,7 @@ def test_energy_is_cut_at_local_month_edges_and_the_last_arrival_wins(spark, inp
     out = tmp_path / "out"
     readings = ingest.ingest_energy_feed(spark, inputs.write(tmp_path), str(out))
 
-    assert [end for end, in records(readings, "interval_end")] == half_hour_ends()
+    assert [end for (end,) in records(readings, "interval_end")] == half_hour_ends()
     assert [kwh for _, kwh, _ in present(readings)] == [2, 7, None, 3]
     assert records(readings.where("kwh = 7"), "source") == [("energy:fix.csv",)]
 
@@ -56,7 +56,8 @@ def test_energy_is_cut_at_local_month_edges_and_the_last_arrival_wins(spark, inp
 
     assert written("readings", *readings.columns) == records(readings)
     assert written("conflicts", "interval_end", "kwh_values") == [(corrected, [3, 7])]
-    assert written("quarantine", "value_text", "reason") == [("1", "outside_months"), ("4", "outside_months"), ("6", "off_grid")]
+    reasons = written("quarantine", "value_text", "reason")
+    assert reasons == [("1", "outside_months"), ("4", "outside_months"), ("6", "off_grid")]
     assert written("findings", "check_name", "severity", "n") == [
         ("duplicates", "info", 1),
         ("duplicates", "warning", 2),
@@ -105,7 +106,8 @@ def test_one_feed_supplies_a_whole_month_and_the_rivalry_is_reported(spark, inpu
     inputs.load_month("M", lambda slot: slot)
     inputs.power("M", "5/6/2026 10:00", 4)
     readings = ingest.canonical_readings(spark, inputs.write(tmp_path), str(tmp_path / "out"))
-    assert records(readings.groupBy("feed", "feed_count", "kwh").count()) == [("power", 2, None, 1439), ("power", 2, 2, 1)]
+    counts = records(readings.groupBy("feed", "feed_count", "kwh").count())
+    assert counts == [("power", 2, None, 1439), ("power", 2, 2, 1)]
     assert records(spark.read.parquet(f"{tmp_path}/out/rival_feeds"), "subject", "severity") == [("M", "warning")]
 
 

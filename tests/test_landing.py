@@ -33,10 +33,11 @@ def command(spark, tmp_path) -> list[str]:
     data = tmp_path / "data"
     begins = [f"{(end - HALF_HOUR).astimezone(LOCAL):%Y-%m-%d %H:%M},1000" for end in half_hour_ends()]
     write(data / "weir_generation_202606.csv", "timestamp_sast,generation_kwh", *begins)
-    write(data / "energy_202606.csv", ",".join(ENERGY.columns), "E1,2026-06-01T06:00:00Z,100", "E1,soon,1", "E1,,1,140.5")
+    energy = ["E1,2026-06-01T06:00:00Z,100", "E1,soon,1", "E1,,1,140.5"]
+    write(data / "energy_202606.csv", ",".join(ENERGY.columns), *energy)
     write(
         data / "a folder" / "energy_202606_fix.csv",
-        '﻿"consumption_kwh",state,meter_serial,reading_timestamp_utc',
+        '\ufeff"consumption_kwh",state,meter_serial,reading_timestamp_utc',
         "",
         '700,"ok, revised",E1,2026-06-01T06:00:00Z',
     )
@@ -48,8 +49,10 @@ def command(spark, tmp_path) -> list[str]:
 def test_one_document_and_three_dialects_become_reports(command, tmp_path):
     assert main(command) == 0
     out = tmp_path / "out"
-    assert {row["site"]: float(row["invoice_zar"]) for row in report(out / "site_totals")} == {"Mill Süd": 1500, "Dairy": 380}
-    assert sorted((row["line_no"], row["tou"]) for row in report(out / "monthly_summary"))[:2] == [("1", "peak"), ("2", "anytime")]
+    invoices = {row["site"]: float(row["invoice_zar"]) for row in report(out / "site_totals")}
+    assert invoices == {"Mill Süd": 1500, "Dairy": 380}
+    lines = sorted((row["line_no"], row["tou"]) for row in report(out / "monthly_summary"))
+    assert lines[:2] == [("1", "peak"), ("2", "anytime")]
     assert [row["label_text"] for row in report(out / "quarantine")] == ["soon"]
     assert [row["line"] for row in report(out / "malformed_lines")] == ["E1,,1,140.5"]
 
@@ -81,7 +84,9 @@ def test_an_invalid_document_is_refused_with_its_fault(command, tmp_path, caplog
     assert "IANA zone" in caplog.text
 
 
-@pytest.mark.parametrize("second", ['{"tariff_id": 1, "tou": "a"}', '{"tariff_id": "one", "tou": "b"}', '{"tou": "b"}', "{"])
+@pytest.mark.parametrize(
+    "second", ['{"tariff_id": 1, "tou": "a"}', '{"tariff_id": "one", "tou": "b"}', '{"tou": "b"}', "{"]
+)
 def test_a_faulty_configuration_record_is_refused(spark, tmp_path, second):
     path = write(tmp_path / "tariff_periods.json", '{"tariff_id": 1, "tou": "a"}', second)
     with pytest.raises(ConfigurationError, match="tariff_periods.json"):

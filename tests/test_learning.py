@@ -55,7 +55,7 @@ def test_a_meter_that_has_fallen_silent_is_still_forecast(spark, inputs, tmp_pat
 @pytest.mark.parametrize("distinct", [1, 3, 6, 7])
 def test_there_are_six_clusters_unless_shapes_are_fewer(spark, distinct):
     sites = spark.range(200).selectExpr("string(id) AS meter_id", f"array(exp(least(id, {distinct - 1})), 1D) AS shape")
-    assert {number for number, in records(shapes.cluster_shapes(sites), "cluster_no")} == set(range(min(distinct, 6)))
+    assert {number for (number,) in records(shapes.cluster_shapes(sites), "cluster_no")} == set(range(min(distinct, 6)))
 
 
 @pytest.mark.parametrize(("label", "probability", "cause"), [(None, 0.5, "plant"), ("telemetry", 0, "telemetry")])
@@ -86,6 +86,5 @@ def test_a_clock_change_in_the_labels_gives_the_zone_away(spark, inputs, tmp_pat
     inputs.upload("new_0001.txt", "\n".join(["from;kW", *(f"{wall:%Y-%m-%d %H:%M};1,5" for wall in begins)]))
     known = [replace(POWER, zone_name=zone) for zone in ("Europe/London", "Europe/Berlin", "Europe/Athens")]
     proposal = propose_contracts(inputs.tables(spark, tmp_path)["raw_uploads"], known, "UTC")
-    assert records(proposal, "file_glob", "zone_name", "zone_basis", "interval_minutes", "convention", "meter_column") == [
-        ("new_*.txt", "Europe/Berlin", "clock_change", 15, "beginning", None)
-    ]
+    terms = records(proposal, "file_glob", "zone_name", "zone_basis", "interval_minutes", "convention", "meter_column")
+    assert terms == [("new_*.txt", "Europe/Berlin", "clock_change", 15, "beginning", None)]

@@ -104,10 +104,8 @@ def test_a_run_takes_six_measured_values(run):
 
 def test_the_limits_are_policy(run):
     strict = quality.assess(run.configured, run.calendar, Policy(interpolate_max=1, estimate_max=2, run_min=5))
-    assert records(quality.list_gaps(strict.where("meter_id IN ('gap of 2', 'gap of 3')")), "intervals", "decision") == [
-        (2, "estimated"),
-        (3, "refused"),
-    ]
+    gaps = quality.list_gaps(strict.where("meter_id IN ('gap of 2', 'gap of 3')"))
+    assert records(gaps, "intervals", "decision") == [(2, "estimated"), (3, "refused")]
     assert records(quality.list_runs(of(strict, "runs")), "intervals") == [(5,), (6,), (8,)]
 
 

@@ -186,7 +186,8 @@ def test_learned_estimates_beat_the_billing_profile_on_held_out_days(table, rows
     truth = expected.query(
         """-- uses: assess_readings, half_hour_grid
         SELECT meter_id, interval_end,
-               CASE WHEN kwh IS NULL THEN 'refused' WHEN flag = 'actual' AND day(local_day) = 17 THEN 'holdout' END AS kind,
+               CASE WHEN kwh IS NULL THEN 'refused'
+                    WHEN flag = 'actual' AND day(local_day) = 17 THEN 'holdout' END AS kind,
                kwh AS actual_kwh,
                if(kwh IS NULL, NULL, avg(if(flag = 'actual' AND day(local_day) != 17, kwh, NULL))
                    OVER (PARTITION BY billing_month, meter_id, weekday, slot_min)) AS baseline_kwh

@@ -87,7 +87,7 @@ def test_a_bad_portfolio_is_withheld_and_the_others_are_billed(run):
         (6, "site_balance", 13),
         (7, "negative_allocation", 1),
     ]
-    assert {portfolio for portfolio, in records(run.invoices, "portfolio_id")} == {1, 2, 3, 5, 8}
+    assert {portfolio for (portfolio,) in records(run.invoices, "portfolio_id")} == {1, 2, 3, 5, 8}
 
 
 def test_statement_lines_follow_the_order_of_sites_and_rates(run):
@@ -107,7 +107,8 @@ def test_the_total_adds_up_rounded_invoices(run):
 
 
 def test_an_idle_plant_has_no_unallocated_percentage(run):
-    assert records(run.account.where("portfolio_id IN (1, 3)"), "portfolio_id", "unallocated_pct") == [(1, 5), (3, None)]
+    accounts = run.account.where("portfolio_id IN (1, 3)")
+    assert records(accounts, "portfolio_id", "unallocated_pct") == [(1, 5), (3, None)]
 
 
 def test_unused_entitlement_can_pass_to_a_hungry_site(run):
@@ -124,7 +125,7 @@ def test_a_rerun_replaces_its_months_even_with_nothing(spark, inputs, tmp_path):
     out = tmp_path / "out"
 
     def months_in(table: str) -> list[str]:
-        return [month for month, in records(spark.read.parquet(f"{out}/{table}"), "billing_month")]
+        return [month for (month,) in records(spark.read.parquet(f"{out}/{table}"), "billing_month")]
 
     settle_month(spark, inputs.write(tmp_path / "first"), str(out))
     assert {path.name for path in out.iterdir()} == {*CONTROL_COLUMNS, "withheld"}

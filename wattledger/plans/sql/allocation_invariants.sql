@@ -20,5 +20,6 @@ WITH by_site AS (
 SELECT portfolio_id, billing_month, rule, violations, violations = 0 AS passed
 FROM (FROM by_site JOIN by_pool USING (portfolio_id, billing_month))
 UNPIVOT (violations FOR rule IN (
-    over_consumption, over_entitlement, negative_allocation, negative_residual, site_balance, negative_pool, pool_balance
+    over_consumption, over_entitlement, negative_allocation, negative_residual, site_balance, negative_pool,
+    pool_balance
 ))

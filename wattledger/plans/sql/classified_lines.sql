@@ -10,7 +10,8 @@ WITH walls AS (
 ), ended AS (
     SELECT l.*, t.ambiguous,
            coalesce(l.wall - to_minutes(offset_minutes), t.instant)
-               + to_minutes(CASE feed WHEN 'power' THEN 15 WHEN 'generation' THEN plant_shift ELSE 0 END) AS interval_end
+               + to_minutes(CASE feed WHEN 'power' THEN 15 WHEN 'generation' THEN plant_shift
+                   ELSE 0 END) AS interval_end
     FROM (FROM labelled_lines, settlement_rules) l
     LEFT JOIN local_times t ON t.wall = if(l.offset_minutes IS NULL, l.wall, NULL)
     WHERE feed != 'register'

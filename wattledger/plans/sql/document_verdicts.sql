@@ -18,9 +18,11 @@ WITH sound_sites AS (
 SELECT document_id, CASE
     WHEN doc IS NULL THEN 'json'
     WHEN regexp_full_match(doc ->> '$.billing_month', '[0-9]{4}-(0[1-9]|1[0-2])') IS NOT TRUE THEN 'month'
-    WHEN (regexp_extract(doc ->> '$.timezone', '\S+') IN (SELECT name FROM pg_timezone_names())) IS NOT TRUE THEN 'timezone'
+    WHEN (regexp_extract(doc ->> '$.timezone', '\S+') IN (SELECT name FROM pg_timezone_names())) IS NOT TRUE
+        THEN 'timezone'
     WHEN (doc ->> '$.generator.name') IS NULL OR (doc ->> '$.generator.meter') IS NULL
-        OR (try_cast(doc ->> '$.generator.capacity_mw' AS DOUBLE) BETWEEN 5e-324 AND 1.7e308) IS NOT TRUE THEN 'generator'
+        OR (try_cast(doc ->> '$.generator.capacity_mw' AS DOUBLE) BETWEEN 5e-324 AND 1.7e308) IS NOT TRUE
+            THEN 'generator'
     WHEN document_id NOT IN (FROM sound_sites) THEN 'sites'
     WHEN json_type(doc, '$.tou_periods_sast') IS DISTINCT FROM 'OBJECT' OR document_id IN (FROM document_period_faults)
         OR document_id NOT IN (SELECT tariff_id FROM document_buckets) THEN 'periods'

@@ -1,5 +1,6 @@
 -- uses: upload_manifest
-SELECT *, CASE WHEN files_ok = 0 THEN 'error' WHEN overridden OR files_ok < files THEN 'warning' ELSE 'info' END AS severity
+SELECT *, CASE WHEN files_ok = 0 THEN 'error' WHEN overridden OR files_ok < files THEN 'warning'
+       ELSE 'info' END AS severity
 FROM (
     SELECT provider, zone_name, interval_minutes, unit, convention, register_kind, sign_rule, field_delimiter,
            decimal_mark, coalesce(documented_convention != convention, false) AS overridden, count(upload_id) AS files,

@@ -2,7 +2,8 @@
 WITH totals AS (
     SELECT feed,
            (SELECT count(*) FROM classified_lines l WHERE l.feed = f.feed) AS lines,
-           (SELECT count(*) FROM classified_lines l WHERE l.feed = f.feed AND reason = 'unreadable_label') AS unreadable,
+           (SELECT count(*) FROM classified_lines l WHERE l.feed = f.feed
+               AND reason = 'unreadable_label') AS unreadable,
            (SELECT count(*) FROM classified_lines l WHERE l.feed = f.feed AND reason = 'outside_months') AS outside,
            (SELECT count(*) FROM duplicate_audit d WHERE d.feed = f.feed) AS repeated,
            (SELECT count(*) FROM duplicate_audit d WHERE d.feed = f.feed AND kind = 'exact') AS exact
@@ -16,7 +17,8 @@ FROM duplicate_audit
 JOIN winning_lines USING (feed, meter_id, interval_end)
 WHERE kind = 'conflict'
 UNION ALL SELECT feed, NULL, feed, 'feed_read', 'info', NULL, NULL, lines FROM totals
-UNION ALL SELECT feed, NULL, feed, 'unparseable_timestamp', 'warning', NULL, NULL, unreadable FROM totals WHERE unreadable > 0
+UNION ALL SELECT feed, NULL, feed, 'unparseable_timestamp', 'warning', NULL, NULL, unreadable FROM totals
+WHERE unreadable > 0
 UNION ALL SELECT feed, NULL, feed, 'window', 'info', NULL, NULL, outside FROM totals WHERE outside > 0
 UNION ALL SELECT feed, NULL, feed, 'duplicates', 'info', NULL, NULL, exact FROM totals WHERE exact > 0 OR repeated = 0
 UNION ALL SELECT 'generation', billing_month, meter_id, 'contract_override', 'warning', NULL, NULL, NULL FROM plants

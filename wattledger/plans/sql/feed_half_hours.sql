@@ -1,6 +1,7 @@
 -- uses: half_hour_grid, winning_lines
 WITH present AS (
-    SELECT feed, meter_id, interval_end, kwh, if(kwh < 0 AND feed = 'generation' OR kwh > cap_kwh, 'suspect', 'actual') AS flag,
+    SELECT feed, meter_id, interval_end, kwh,
+           if(kwh < 0 AND feed = 'generation' OR kwh > cap_kwh, 'suspect', 'actual') AS flag,
            file_name
     FROM winning_lines
     WHERE feed != 'power'

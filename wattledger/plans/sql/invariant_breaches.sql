@@ -5,7 +5,8 @@ SELECT portfolio_id, billing_month, rule, meter_id, count(*) AS violations, min(
 FROM (
     SELECT *, 'negative_allocation' AS rule FROM allocate_generation WHERE allocated_kwh < -1e-9
     UNION ALL BY NAME
-    SELECT *, 'site_balance' AS rule FROM allocate_generation WHERE generation_kwh IS NULL AND consumption_kwh IS NOT NULL
+    SELECT *, 'site_balance' AS rule FROM allocate_generation WHERE generation_kwh IS NULL
+           AND consumption_kwh IS NOT NULL
     UNION ALL BY NAME
     SELECT *, 'negative_pool' AS rule FROM unallocated_pool WHERE unallocated_kwh < -1e-9
 )

@@ -5,7 +5,8 @@ WITH spans AS (
         SELECT *, wall - to_minutes(coalesce(offset_minutes, 120)) AS instant, if(feed = 'power', 900, 1800) AS step
         FROM labelled_lines
     )
-    WHERE feed != 'register' AND epoch(instant) % step = 0 AND instant BETWEEN received_at - INTERVAL 90 DAY AND received_at
+    WHERE feed != 'register' AND epoch(instant) % step = 0
+        AND instant BETWEEN received_at - INTERVAL 90 DAY AND received_at
     GROUP BY ALL
 ), clocks AS (
     SELECT *, (epoch(first_label) + 7200) % 86400 AS opens, (epoch(last_label) + 7200) % 86400 AS closes FROM spans

@@ -3,7 +3,8 @@ SELECT billing_month, meter_id AS subject, 'completeness' AS check_name, severit
        expected - measured AS n
 FROM completeness
 JOIN (
-    SELECT billing_month, min(interval_end) AS span_start, max(interval_end) AS span_end FROM half_hour_grid GROUP BY ALL
+    SELECT billing_month, min(interval_end) AS span_start, max(interval_end) AS span_end
+    FROM half_hour_grid GROUP BY ALL
 ) USING (billing_month)
 UNION ALL
 SELECT billing_month, meter_id, 'month_boundary', if(first_present AND last_present, 'info', 'warning'), NULL, NULL,

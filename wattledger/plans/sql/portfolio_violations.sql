@@ -14,7 +14,8 @@ WITH members AS (
     FROM settled_portfolios
     UNION ALL
     SELECT portfolio_id, billing_month, unnest([
-        if(trim(site, ' ') != '' AND trim(meter_id, ' ') != '' AND trim(provider, ' ') != '', NULL, 'missing_site_field'),
+        if(trim(site, ' ') != '' AND trim(meter_id, ' ') != ''
+            AND trim(provider, ' ') != '', NULL, 'missing_site_field'),
         if(allocation_pct BETWEEN 0 AND 100, NULL, 'bad_share'),
         if(listings > 1 AND trim(meter_id, ' ') != '', 'duplicate_meter', NULL)
     ])

@@ -9,6 +9,7 @@ FROM (
     UNION ALL SELECT 'generation_account', billing_month, generation_kwh FROM generation_account
     UNION ALL SELECT 'billed_by_flag', billing_month, actual_kwh FROM billed_by_flag
     UNION ALL
-    SELECT 'feed_contracts', NULL, interval_minutes FROM provider_contracts WHERE provider IN ('energy', 'power', 'generation')
+    SELECT 'feed_contracts', NULL, interval_minutes FROM provider_contracts
+    WHERE provider IN ('energy', 'power', 'generation')
 )
 GROUP BY 1, 2

@@ -7,11 +7,13 @@ WITH takers AS (
     WHERE consumption_kwh IS NOT NULL AND allocation_pct > 0
 ), judged AS (
     SELECT *, sum(consumption_kwh) OVER (rising ROWS UNBOUNDED PRECEDING) + own_level
-        * coalesce(sum(allocation_pct) OVER (rising ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) <= pot AS satisfied
+        * coalesce(sum(allocation_pct) OVER (rising ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING),
+            0) <= pot AS satisfied
     FROM takers
     WINDOW rising AS (PARTITION BY portfolio_id, interval_end ORDER BY own_level, meter_id)
 ), served AS (
-    SELECT *, if(satisfied, consumption_kwh, allocation_pct * (pot - sum(if(satisfied, consumption_kwh, 0)) OVER together)
+    SELECT *, if(satisfied, consumption_kwh,
+           allocation_pct * (pot - sum(if(satisfied, consumption_kwh, 0)) OVER together)
         / sum(if(satisfied, 0, allocation_pct)) OVER together) AS received
     FROM judged
     WINDOW together AS (PARTITION BY portfolio_id, interval_end)

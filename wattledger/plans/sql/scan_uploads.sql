@@ -8,7 +8,8 @@ WITH lines AS (
     JOIN upload_cells l ON l.upload_id = m.upload_id AND l.line_no > 0
     WHERE status = 'ok'
 ), valued AS (
-    SELECT *, translate(sound_cells[list_position(header, value_column)], decimal_mark || '.', '.' || decimal_mark) AS text
+    SELECT *, translate(sound_cells[list_position(header, value_column)], decimal_mark || '.',
+           '.' || decimal_mark) AS text
     FROM lines
 )
 SELECT upload_id, line_no, provider, provider || ':' || file_name AS source,

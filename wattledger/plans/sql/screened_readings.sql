@@ -6,7 +6,8 @@ WITH keyed AS (
     JOIN half_hour_grid USING (billing_month, interval_end)
     SEMI JOIN configured_meters USING (billing_month, meter_id)
 ), marked AS (
-    SELECT *, coalesce(actual_kwh = lag(actual_kwh) OVER series, kwh IS NULL AND lag(kwh) OVER series IS NULL) AS goes_on
+    SELECT *, coalesce(actual_kwh = lag(actual_kwh) OVER series, kwh IS NULL
+           AND lag(kwh) OVER series IS NULL) AS goes_on
     FROM keyed
     WINDOW series AS (PARTITION BY billing_month, meter_id ORDER BY interval_end)
 ), numbered AS (

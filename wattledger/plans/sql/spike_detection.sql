@@ -9,7 +9,8 @@ WITH centred AS (
     FROM centred
     QUALIFY abs(kwh - median_kwh) - greatest(8 * mad_kwh, 0.75 * abs(median_kwh)) > 1e-9
 )
-SELECT meter_id, interval_end, billing_month, kwh, median_kwh, mad_kwh, if(kwh > median_kwh, 'high', 'low') AS direction,
+SELECT meter_id, interval_end, billing_month, kwh, median_kwh, mad_kwh,
+       if(kwh > median_kwh, 'high', 'low') AS direction,
        count(*) OVER (PARTITION BY billing_month, meter_id ORDER BY interval_end
                       RANGE BETWEEN INTERVAL 30 MINUTE PRECEDING AND INTERVAL 30 MINUTE FOLLOWING) = 1 AS isolated
 FROM spikes

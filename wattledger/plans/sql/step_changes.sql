@@ -12,7 +12,8 @@ WITH days AS (
     HAVING sum(o.n) FILTER (o.local_day < d.local_day) >= 224 AND sum(o.n) FILTER (o.local_day >= d.local_day) >= 224
        AND before_kwh > 0 AND after_kwh > 0 AND strength >= 1.5
 ), stretches AS (
-    SELECT *, change_day - row_number() OVER (PARTITION BY meter_id ORDER BY change_day)::INTEGER AS stretch FROM candidates
+    SELECT *, change_day - row_number() OVER (PARTITION BY meter_id ORDER BY change_day)::INTEGER AS stretch
+    FROM candidates
 )
 SELECT * EXCLUDE (stretch), count(*) OVER (PARTITION BY meter_id, stretch) AS candidate_days
 FROM stretches

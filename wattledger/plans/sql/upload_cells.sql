@@ -3,7 +3,8 @@
 WITH cut AS (
     SELECT upload_id, line_no, string_split(line, '"') AS pieces,
            string_split(array_to_string(
-               list_transform(pieces, lambda piece, i: if(i % 2 = 1, replace(piece, field_delimiter, chr(10)), piece)), '"'
+               list_transform(pieces, lambda piece, i: if(i % 2 = 1, replace(piece, field_delimiter, chr(10)), piece)),
+               '"'
            ), chr(10)) AS raw
     FROM upload_lines
     JOIN upload_providers USING (upload_id)

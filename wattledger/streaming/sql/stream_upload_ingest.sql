@@ -9,4 +9,5 @@ SELECT provider, coalesce(meter_id, file_name) AS series_id, interval_end, kwh,
 FROM normalize_uploads
 JOIN counted USING (upload_id)
 WHERE outcome = 'ok'
-QUALIFY row_number() OVER (PARTITION BY provider, series_id, interval_end ORDER BY received_at DESC, upload_id DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY provider, series_id, interval_end
+    ORDER BY received_at DESC, upload_id DESC, line_no DESC) = 1
