@@ -15,6 +15,8 @@ from wattledger.session import build_session
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "6g",
+        # Tests run many short jobs, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import records
 from tests.expected import assert_same_rows
-from wattledger.operators import allocation, quality
-from wattledger.operators.scaling import hot_keys, running_total, salted_join
+from wattledger.catalog import jobs
+from wattledger.operators import allocation, quality, scaling, uploads
+from wattledger.operators.scaling import Lookup, hot_keys, running_total, salted_join
 from wattledger.plans.run import Settlement
-from wattledger.sources.contracts import GENERATION
+from wattledger.sources.contracts import ENERGY, FEEDS
 
 # How Spark behaves when nothing is small.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -23,6 +24,10 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task(frame) -> int:
+    return max(rows for _, rows in records(frame.groupBy(F.spark_partition_id()).count()))
+
+
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have key 0; the other keys have one row each."""
@@ -39,7 +44,7 @@ def test_a_salted_join_is_the_plain_join(spark, lopsided, how):
 def test_a_salted_join_spreads_its_hot_key_evenly(spark, lopsided, settings):
     settings(AT_SCALE)
     joined = salted_join(lopsided, spark.range(3000).toDF("key"), hot_keys(lopsided, ["key"], 10), ["id"])
-    assert max(n for _, n in records(joined.groupBy(F.spark_partition_id()).count())) < 1.5 * 3000 / 8
+    assert largest_task(joined) < 1.5 * 3000 / 8
 
 
 @pytest.mark.parametrize("within", [[], ["key"]])
@@ -50,23 +55,38 @@ def test_a_running_total_is_that_of_a_window(lopsided, settings, within):
     assert records(running_total(rows, "total", F.col("id"), ["place"], within)) == records(windowed)
 
 
-def test_invoices_are_the_same_with_every_join_shuffled_and_salted(spark, data_dir, expected, settings):
-    settings(AT_SCALE | {"spark.sql.shuffle.partitions": "5"})
+@pytest.fixture
+def nothing_is_small(settings, monkeypatch):
+    settings(AT_SCALE)
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", -1)
+
+
+def test_a_lookup_that_is_too_large_to_broadcast_spreads_a_flood_of_lines(spark, lopsided, nothing_is_small):
+    lines, table = lopsided.withColumnRenamed("id", "line_id"), spark.range(0, 3000, 2).selectExpr("id AS key", "-id")
+    joined = Lookup(table, ["key"]).join(lines, "left")
+    assert records(joined) == records(lines.join(table, "key", "left"))
+    assert "Broadcast" not in physical_plan(joined)
+    assert largest_task(joined) < 1.5 * 3000 / 8
+
+
+def test_invoices_are_the_same_with_every_join_shuffled_and_salted(spark, data_dir, expected, nothing_is_small):
     run = Settlement.of(spark, data_dir, audited=True)
     run.popular_series = allocation.popular_series(run.members, sites_per_salt=1)
     assert_same_rows(run.summary.toArrow(), expected["monthly_summary"])
     assert_same_rows(run.ranked_findings.drop("detail", "action").toArrow(), expected["ranked_findings"])
 
 
-def test_a_flooded_plant_folder_is_split_when_portfolios_cannot_be_broadcast(spark, inputs, tmp_path, settings):
-    tiny = dict.fromkeys(("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"), "1k")
-    settings(AT_SCALE | {f"spark.sql.adaptive.{name}": size for name, size in tiny.items()})
-    settings({"spark.sql.files.maxPartitionBytes": "16k"})
-    inputs.portfolio(1)
-    inputs.plant_month(1, lambda slot: slot)
-    readings = Settlement.of(spark, inputs.write(tmp_path, row_group_size=100), feeds=[GENERATION]).resolved
-    assert len(readings.collect()) == 1440
-    assert "skew=true" in physical_plan(readings)
+@pytest.mark.parametrize("job", ["duplicate_audit", "invoices_as_issued", "stream_correction_alerts"])
+def test_corrections_are_the_same_without_broadcasts(spark, data_dir, expected, nothing_is_small, job):
+    assert_same_rows(jobs()[job](spark, data_dir).toArrow(), expected[job])
+
+
+def test_a_large_upload_is_read_by_several_tasks_and_keeps_its_order(spark, inputs, tmp_path, settings):
+    settings(AT_SCALE)
+    inputs.upload("energy_1.csv", "\n".join([",".join(ENERGY.columns), *(f"M,,{n}" for n in range(1, 40_001))]))
+    lines = uploads.scan_lines(uploads.inspect_uploads(inputs.tables(spark, tmp_path)["raw_uploads"], FEEDS), FEEDS)
+    assert records(lines, "line_no", "reading") == [(n, n) for n in range(1, 40_001)]
+    assert largest_task(lines) <= 20_000
 
 
 def test_the_way_to_assessed_series_does_nothing_twice(spark, data_dir, settings):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock, delimited, labels
 from wattledger.functions.cells import is_blank, to_number
 from wattledger.operators.scaling import evaluate_once
-from wattledger.operators.uploads import pick_cells, sniff_dialect
+from wattledger.operators.uploads import data_lines, pick_cells, sniff_dialect
 from wattledger.session import written
 from wattledger.sources.contracts import FeedContract, contract_rows
 
@@ -136,13 +136,12 @@ def propose_contracts(uploads: DataFrame, known: Sequence[FeedContract], default
     """
     names = delimited.split_cells(F.get("lines", 0), F.col("delimiter"))
     sniffed = sniff_dialect(uploads).where("delimiter IS NOT NULL")
-    about = ["upload_id", "file_name", "delimiter", "header"]
     files = written(
-        evaluate_once(sniffed, header=F.transform(names, delimited.unquote)).selectExpr(
-            "md5(to_json(struct(delimiter, header))) AS family", *about, "lines"
-        )
+        evaluate_once(sniffed, header=F.transform(names, delimited.unquote))
+        .select("upload_id", "file_name", "delimiter", "header", "lines")
+        .withColumn("family", F.expr("md5(to_json(struct(delimiter, header)))"))
     )
-    lines = files.select("family", *about, F.posexplode("lines").alias("line_no", "line")).where("line_no > 0")
+    lines = data_lines(files, "family", "delimiter", "header")
     chosen = written(_choose_columns(lines).where("label IS NOT NULL AND value IS NOT NULL"))
     zones = sorted({default_zone, *(contract.zone_name for contract in known)})
     rhythm = _measure_rhythm(_read_labels(lines, chosen), zones)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.keys import ARRIVAL, READING, SERIES
+from wattledger.operators.scaling import lines_of
 
 _REJECTIONS = ("unreadable_label", "outside_months", "no_meter", "off_grid")
 
@@ -56,9 +57,8 @@ def audit_duplicates(staged: DataFrame, repeated: DataFrame) -> DataFrame:
 
     Only the copies of conflicts are gathered; harmless replays, however many, are just counted.
     """
-    conflicts = repeated.where("kind = 'conflict'").select(*READING)
+    disputed = lines_of(staged, repeated.where("kind = 'conflict'"), READING)
     copies = F.sort_array(F.collect_list(F.struct(*ARRIVAL, "kwh")))
-    disputed = staged.join(conflicts, list(READING), "left_semi")
     values = disputed.groupBy(*READING).agg(copies["kwh"].alias("kwh_values"))
     return repeated.join(values, list(READING), "left")
 

@@ -14,6 +14,12 @@ from wattledger.session import checkpoint
 _MAX_SALTED_KEYS = 1000
 _MAX_SALTS = 4096
 
+# The most that a lookup table may measure, written as JSON, and still be broadcast.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# A table with a row per series, copied this often, is still a small fraction of the series' lines.
+_LOOKUP_SALTS = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that some lack is null there."""
@@ -31,6 +37,32 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(row)))
 
 
+class Lookup:
+    """A table to join raw lines with, which may be a stream and may largely share one key.
+
+    The table is measured once. If it is small it is broadcast, and the lines are not shuffled at
+    all. Otherwise the join is salted by ``line_id``.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._table, self._keys = table, list(keys)
+        size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        self._is_small = size <= MAX_BROADCAST_BYTES
+
+    def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``lines`` with the table, by any join that keeps no unmatched row of the table."""
+        if self._is_small:
+            return lines.join(F.broadcast(self._table), self._keys, how)
+        spread = lines.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(_LOOKUP_SALTS)))
+        copied = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
+        return spread.join(copied.hint("merge"), [*self._keys, "salt"], how).drop("salt")
+
+
+def lines_of(lines: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``lines`` whose ``keys`` occur in ``wanted``."""
+    return Lookup(wanted.select(*keys), keys).join(lines, "left_semi")
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The keys with more than ``rows_per_salt`` rows, and into how many ``salts`` to split each."""
     counts = frame.groupBy(*keys).count().where(F.col("count") > rows_per_salt)

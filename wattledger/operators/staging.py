@@ -9,7 +9,7 @@ from wattledger.functions import clock, labels
 from wattledger.functions.cells import is_blank, to_number
 from wattledger.operators.calendar import Calendar
 from wattledger.operators.keys import PORTFOLIO_MONTH
-from wattledger.operators.scaling import evaluate_once
+from wattledger.operators.scaling import Lookup, evaluate_once
 from wattledger.sources.contracts import FeedContract
 
 STAGED_COLUMNS = (
@@ -114,13 +114,12 @@ def classify_lines(
     lines = lines.join(calendar.bounds(), "first_day", "left")
 
     if contract.is_plant:
-        # Spark broadcasts the plants while they are few, and otherwise splits a flooded folder.
         plants = portfolios.select(
             *PORTFOLIO_MONTH,
             F.col("generator_meter").alias("meter_id"),
             nameplate_kwh().alias("cap_kwh"),
         )
-        lines = lines.join(plants, list(PORTFOLIO_MONTH), "left")
+        lines = Lookup(plants, PORTFOLIO_MONTH).join(lines, "left")
     else:
         lines = lines.withColumn("cap_kwh", F.lit(None).cast("double"))
 

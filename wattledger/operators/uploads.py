@@ -1,6 +1,6 @@
 """Whole files from the inbox: match them to a provider, check their header, read their lines.
 
-Contracts are joined to the files as data, so every dialect is handled in one pass with no shuffle.
+Contracts are joined to the files as data, so every dialect is handled in one pass.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
 
 _ROLES = ("meter", "label", "clock", "value")
 
+_LINES_PER_CHUNK = 5000
+
 
 def with_terms(rows: DataFrame, contracts: Sequence[FeedContract], *names: str) -> DataFrame:
     """Add the named terms of the contract of each row's ``provider``."""
@@ -98,17 +100,28 @@ def inspect_uploads(uploads: DataFrame, contracts: Sequence[FeedContract]) -> Da
     )
 
 
+def data_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``line`` after the header in each upload's ``lines``, with ``line_no`` from 1.
+
+    Files are dealt out in chunks, so that many tasks share the work of reading a large one.
+    """
+    chunks = (
+        files.withColumn("skipped", F.expr(f"explode(sequence(0, size(lines), {_LINES_PER_CHUNK}))"))
+        .selectExpr("upload_id", *carried, "skipped", f"slice(lines, skipped + 1, {_LINES_PER_CHUNK}) AS lines")
+        .repartition("upload_id", "skipped")
+    )
+    lines = chunks.selectExpr("upload_id", *carried, "skipped", "posexplode(lines) AS (position, line)")
+    return lines.selectExpr("upload_id", *carried, "bigint(skipped + position) AS line_no", "line").where("line_no > 0")
+
+
 def scan_lines(inspected: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
     """One row per data line of each readable upload, with its cells and its raw ``line``."""
-    about = ["upload_id", "file_name", "received_at", "provider"]
-    lines = (
-        inspected.where("status = 'ok'")
-        .select(*about, "layout", F.posexplode("lines").alias("line_no", "line"))
-        .where("line_no > 0")
-    )
+    about = ["file_name", "received_at", "provider"]
+    lines = data_lines(inspected.where("status = 'ok'"), *about, "layout")
     return with_terms(pick_cells(lines), contracts, "decimal_mark").select(
+        "upload_id",
+        "line_no",
         *about,
-        F.col("line_no").cast("long"),
         F.expr("concat(provider, ':', file_name) AS source"),
         F.col("meter_cell").alias("meter_id"),
         F.expr("if(layout.clock IS NULL, label_cell, concat(label_cell, ' ', clock_cell)) AS label_text"),

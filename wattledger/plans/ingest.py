@@ -42,8 +42,7 @@ def ingest_feed(tables: Tables, contract: FeedContract, out: OutputFolder) -> Da
     run = Ingestion(tables, feeds=[contract], audited=True, traced=True)
 
     def conflicts() -> DataFrame:
-        found = written(list_resends(run.feed_series).where("kind = 'conflict'"))
-        return resends.audit_duplicates(run.staged, found)
+        return resends.audit_duplicates(run.staged, written(list_resends(run.feed_series).where("kind = 'conflict'")))
 
     outputs = {
         "readings": lambda: unpack_series(run.feed_series),

@@ -19,7 +19,7 @@ from wattledger.operators import allocation, billing, findings, portfolios, qual
 from wattledger.operators.calendar import Calendar
 from wattledger.operators.keys import PORTFOLIO_MONTH, SERIES
 from wattledger.operators.resends import resolve_resends
-from wattledger.operators.scaling import union_all
+from wattledger.operators.scaling import Lookup, union_all
 from wattledger.operators.series import actual_readings, one_feed_per_series, pack_series, to_half_hours
 from wattledger.policy import DEFAULT_POLICY, Policy
 from wattledger.session import checkpoint, concurrently, shared_property, written
@@ -209,12 +209,10 @@ class Assessment(Ingestion):
     @shared_property
     def screened_plants(self) -> DataFrame:
         """``screened`` for plants alone. Other meters' lines are dropped before any shuffle."""
-        plants = written(self.claims.where("NOT is_site").select(*SERIES).distinct())
+        plants = Lookup(self.portfolios.selectExpr("billing_month", "generator_meter AS meter_id"), SERIES)
         narrowed = Assessment(self.tables, self.policy, feeds=self.feeds, months=self._months)
         narrowed.calendar = self.calendar
-        narrowed.staged_by_feed = {
-            feed: rows.join(plants, list(SERIES), "left_semi") for feed, rows in self.staged_by_feed.items()
-        }
+        narrowed.staged_by_feed = {feed: plants.join(rows, "left_semi") for feed, rows in self.staged_by_feed.items()}
         return narrowed.screened
 
     @shared_property
