@@ -89,17 +89,17 @@ def test_a_large_upload_is_read_by_several_tasks_and_keeps_its_order(spark, inpu
     assert largest_task(lines) <= 20_000
 
 
-def test_the_way_to_assessed_series_does_nothing_twice(spark, data_dir, settings):
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.provider)
+def test_the_way_from_lines_to_assessed_series_does_nothing_twice(spark, data_dir, settings, feed):
     settings({"spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "1000"})
     run = Settlement.of(spark, data_dir)
-    plan = physical_plan(quality.assess(run.series, run.calendar))
-
-    feed_scans = re.findall(r"FileScan .*_feed\.parquet.*ReadSchema: (.*)", plan)
-    assert len(feed_scans) == 3
-    assert not any("file_name" in columns for columns in feed_scans)
-    # Per feed one label and one number are parsed, and copies collapse before their shuffle.
-    assert plan.count("RLIKE") == 6
-    assert len(re.findall(r"Exchange hashpartitioning.*\n.*partial_max_by", plan)) == 3
-    # The two other shuffles pair quarter-hours and gather series; the checks and repairs add none.
-    assert plan.count("Exchange hashpartitioning") == 5
+    plan = physical_plan(quality.assess(run.land(feed), run.calendar))
+
+    (scanned_columns,) = re.findall(r"FileScan .*_feed\.parquet.*ReadSchema: (.*)", plan)
+    assert "file_name" not in scanned_columns
+    # One label and one number are parsed, and copies collapse before their shuffle.
+    assert plan.count("RLIKE") == 2
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plan)
+    # The only other shuffle gathers the series; pairing, checks and repairs add none.
+    assert plan.count("Exchange hashpartitioning") == 2
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)

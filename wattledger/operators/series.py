@@ -90,8 +90,9 @@ def to_half_hours(
     if remainder:
         raise ConfigurationError(f"{contract.provider}: its intervals do not add up to half-hours")
 
-    key = ["feed", *series_key]
-    readings = resolved.join(calendar.bounds(), "billing_month").selectExpr(
+    # This one shuffle serves both the summing of parts and ``pack_series``.
+    key, by_series = ["feed", *series_key], resolved.repartition(*series_key)
+    readings = by_series.join(calendar.bounds(), "billing_month").selectExpr(
         "*",
         f"int((unix_seconds(interval_end) - unix_seconds(month_start) - 1) div {clock.HALF_HOUR}) AS slot",
         "concat(feed, ':', file_name) AS source",
@@ -127,11 +128,8 @@ def pack_series(
 
     # Gathering sorts by its keys, and each array is then sorted by slot. One radix sort on a hash
     # with the slot in its low bits leaves both with nothing to do.
-    clustered = (
-        half_hourly.repartition(*series_key)
-        .withColumn("series_hash", F.shiftleft(F.xxhash64("feed", *series_key), _SLOT_BITS))
-        .sortWithinPartitions(F.expr("series_hash + slot"))
-    )
+    hashed = half_hourly.withColumn("series_hash", F.shiftleft(F.xxhash64("feed", *series_key), _SLOT_BITS))
+    clustered = hashed.sortWithinPartitions(F.expr("series_hash + slot"))
     gathered = clustered.groupBy("series_hash", "feed", *series_key).agg(
         F.collect_list(F.struct("slot", *absent)).alias("cells"),
         F.flatten(F.collect_list("resends")).alias("resends"),

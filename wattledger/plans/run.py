@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class Ingestion:
         policy: The zone and the rules of the run.
         feeds: The contracts of the feeds to read. Those in the default zone follow the policy's zone.
         months: Restricts the run to these billing months; by default, all configured ones.
-        audited: Keep each feed's series, so that findings need no second pass over the lines.
+        audited: Keep track of re-sent readings, which ``feed_findings`` and the reports need.
         traced: Keep the name of the file behind each half-hour.
     """
 
@@ -62,7 +63,7 @@ class Ingestion:
         self._traced = traced
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, **options):
+    def of(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, **options) -> Self:
         """A run over the Parquet tables in ``data_dir``."""
         return cls(Tables(spark, data_dir), policy, **options)
 
@@ -137,14 +138,16 @@ class Ingestion:
         """One row per reading of any feed."""
         return union_all(self.resolved_by_feed.values())
 
+    def land(self, feed: FeedContract) -> DataFrame:
+        """One feed's readings on the grid, as one series per meter and month."""
+        half_hourly = to_half_hours(self.resolved_by_feed[feed.provider], feed, self.calendar, self.series_key)
+        packed = pack_series(half_hourly, self.calendar, self.series_key, self._traced)
+        return packed if self._audited else packed.drop("resends")
+
     @shared_property
     def feed_series(self) -> DataFrame:
-        """One series per feed, meter and month."""
-        half_hourly = self.each_feed(
-            lambda feed: to_half_hours(self.resolved_by_feed[feed.provider], feed, self.calendar, self.series_key)
-        )
-        packed = pack_series(union_all(half_hourly.values()), self.calendar, self.series_key, self._traced)
-        return checkpoint(packed) if self._audited else packed
+        """The series of all feeds. Each feed is a job of its own, so none waits for another's stages."""
+        return union_all(self.each_feed(lambda feed: checkpoint(self.land(feed))).values())
 
     @shared_property
     def series(self) -> DataFrame:
@@ -225,9 +228,7 @@ class Assessment(Ingestion):
         """What the quality checks found, and which meters nobody configures."""
         observed = self.feed_series.select(*SERIES).distinct()
         strangers = observed.join(self.claims.select(*SERIES).distinct(), list(SERIES), "left_anti")
-        return union_all(
-            [findings.assessment_findings(self.assessed), findings.stranger_findings(strangers)]
-        )
+        return union_all([findings.assessment_findings(self.assessed), findings.stranger_findings(strangers)])
 
     @shared_property
     def ranked_findings(self) -> DataFrame:

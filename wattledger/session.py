@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cached_property
@@ -122,10 +122,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 class shared_property(cached_property):
-    """A ``cached_property`` that is computed once even if concurrent actions all ask for it."""
+    """A ``cached_property`` whose one computation, or failure, is shared by concurrent actions."""
 
     def __get__(self, instance: Any, owner: type | None = None) -> Any:
         if instance is None:
             return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
+        slot, own = f"_{self.attrname}_outcome", Future()
+        outcome = vars(instance).setdefault(slot, own)
+        if outcome is own:
+            try:
+                own.set_result(super().__get__(instance, owner))
+            except BaseException as failure:
+                del vars(instance)[slot]
+                own.set_exception(failure)
+        return outcome.result()
