@@ -89,9 +89,9 @@ def test_a_stored_settlement_resumes_and_redoes_only_what_is_touched(spark, befo
     assert len(list(tmp_path.glob("out/current_status/versions/*.json"))) == 2
 
 
-def test_any_past_state_of_a_reading_can_be_queried(spark, after, tmp_path):
-    for _ in range(2):
-        history = corrections.reading_versions(spark, after, str(tmp_path))
+def test_any_past_state_of_a_reading_can_be_queried(spark, before, after, tmp_path):
+    for data_dir in (after, before):
+        history = corrections.reading_versions(spark, data_dir, f"{tmp_path}/out")
     versions = history.where((history.meter_id == "M1") & history.interval_end.isin(ENDS[10:12]))
     assert records(versions, "version_no", "kwh", "known_to") == [(1, 1, None), (1, 1, LATE), (2, 51, None)]
     assert records(known_at(versions, INVOICED.isoformat()), "kwh") == [(1,), (1,)]

@@ -90,6 +90,4 @@ def is_workday(day: Column | str) -> Column:
 def wall_text(wall: Column) -> Column:
     """A wall time written as ``yyyy-MM-dd HH:mm``."""
     minute = minute_of_day(wall)
-    return F.format_string(
-        "%s %02d:%02d", date_of(wall).cast("string"), (minute / 60).cast("int"), minute % 60
-    )
+    return F.format_string("%s %02d:%02d", date_of(wall).cast("string"), (minute / 60).cast("int"), minute % 60)

@@ -57,9 +57,7 @@ def total_by_site(bucket_totals: DataFrame, members: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in _COUNT_COLUMNS],
     )
     described = members.select(*SITE_MONTH, "site_ord", "site", "allocation_pct", "tariff_id", "invoiced_at")
-    return described.join(totals, list(SITE_MONTH)).withColumn(
-        "invoice_zar", to_invoice(F.col("wheeling_zar"))
-    )
+    return described.join(totals, list(SITE_MONTH)).withColumn("invoice_zar", to_invoice(F.col("wheeling_zar")))
 
 
 def number_sites(sites: DataFrame) -> DataFrame:

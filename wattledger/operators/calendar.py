@@ -29,9 +29,7 @@ def with_month_bounds(months: DataFrame) -> DataFrame:
         for day in (first_day, F.add_months(first_day, 1))
     )
     half_hours = F.ceil((F.unix_seconds(end) - F.unix_seconds(start)) / clock.HALF_HOUR)
-    return months.withColumns(
-        {"first_day": first_day, "month_start": start, "half_hours": half_hours.cast("int")}
-    )
+    return months.withColumns({"first_day": first_day, "month_start": start, "half_hours": half_hours.cast("int")})
 
 
 def with_half_hours(bounds: DataFrame) -> DataFrame:

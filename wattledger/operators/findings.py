@@ -164,9 +164,7 @@ def _series_ingest_findings(feed_series: DataFrame, contracts: Sequence[FeedCont
     )
 
 
-def ingest_findings(
-    line_counts: DataFrame, feed_series: DataFrame, contracts: Sequence[FeedContract]
-) -> DataFrame:
+def ingest_findings(line_counts: DataFrame, feed_series: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
     """What ingestion found in each feed as a whole (these have no month) and in each series."""
     parts = [
         _series_ingest_findings(feed_series, contracts),

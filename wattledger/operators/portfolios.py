@@ -17,9 +17,7 @@ def claimed_meters(portfolios: DataFrame, sites: DataFrame) -> DataFrame:
     """A row for the plant's meter and for each site's meter of every portfolio-month, if not blank."""
     months = portfolios.select(*PORTFOLIO_MONTH, "invoiced_at", "generator_meter")
     plants = months.withColumns({"meter_id": F.col("generator_meter"), "is_site": F.lit(False)})
-    loads = months.join(
-        sites.select("portfolio_id", "meter_id", F.lit(True).alias("is_site")), "portfolio_id"
-    )
+    loads = months.join(sites.select("portfolio_id", "meter_id", F.lit(True).alias("is_site")), "portfolio_id")
     return plants.unionByName(loads).where(~is_blank("meter_id")).drop("generator_meter")
 
 

@@ -65,9 +65,7 @@ def flag_runs(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     series = evaluate_once(series, repeats=arrays.positions_where(kwh, is_repeated))
     runs = F.transform(arrays.stretches(F.col("repeats")), as_run)
     series = evaluate_once(series, runs=F.filter(runs, lambda run: run["length"] >= policy.run_min))
-    flags = arrays.overlay(
-        F.col("flags"), F.col("runs"), lambda run: F.array_repeat(Flag.SUSPECT.code, run["length"])
-    )
+    flags = arrays.overlay(F.col("flags"), F.col("runs"), lambda run: F.array_repeat(Flag.SUSPECT.code, run["length"]))
     return evaluate_once(series.drop("repeats"), flags=flags)
 
 
@@ -77,9 +75,7 @@ def _decide_gaps(gaps: Column, policy: Policy) -> Column:
     def with_candidates(gap: Column) -> Column:
         first, length = gap["first"], gap["length"]
         before, after = F.get("kwh", first - 1), F.get("kwh", first + length)
-        line = F.transform(
-            F.sequence(F.lit(1), length), lambda step: before + (after - before) * step / (length + 1)
-        )
+        line = F.transform(F.sequence(F.lit(1), length), lambda step: before + (after - before) * step / (length + 1))
         profile = F.transform(F.sequence(first, first + length - 1), typical_kwh)
         bridged = (length <= policy.interpolate_max) & before.isNotNull() & after.isNotNull()
         fill = F.when(bridged, line).when(length <= policy.estimate_max, profile)

@@ -27,9 +27,7 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL)
     return winners.select(*[name if name in key else f"winner.{name}" for name in rows.columns])
 
 
-def resolve_resends(
-    staged: DataFrame, last_arrival_wins: bool = True, series_key: Sequence[str] = SERIES
-) -> DataFrame:
+def resolve_resends(staged: DataFrame, last_arrival_wins: bool = True, series_key: Sequence[str] = SERIES) -> DataFrame:
     """One row per reading: the winning copy, even if unknown, with its ``copies`` and ``kind``."""
     pick, arrival = "max_by" if last_arrival_wins else "min_by", f"struct({', '.join(ARRIVAL)})"
     # The instant leads because the sort behind this aggregate is quickest on a numeric first key.

@@ -101,9 +101,7 @@ def running_total(
     an ``amount`` of 1 this numbers the rows.
     """
     # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
-    ranged = checkpoint(
-        frame.repartitionByRange(*within, *order).withColumn("range_no", F.spark_partition_id())
-    )
+    ranged = checkpoint(frame.repartitionByRange(*within, *order).withColumn("range_no", F.spark_partition_id()))
     block = [*within, "range_no"]
 
     def earlier_rows(partition: Sequence[Column | str], ordering: Sequence[str]) -> Window:

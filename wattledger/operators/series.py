@@ -141,15 +141,13 @@ def pack_series(
     dense = gathered.join(calendar.bounds(), "billing_month").withColumn(
         "cells", F.sort_array(F.concat("cells", holes))
     )
-    return evaluate_once(dense, **arrays).select(
-        "feed", *series_key, "month_start", *arrays, "resends"
-    )
+    return evaluate_once(dense, **arrays).select("feed", *series_key, "month_start", *arrays, "resends")
 
 
 def one_feed_per_series(
     series: DataFrame, feeds: Sequence[FeedContract] = FEEDS, series_key: Sequence[str] = SERIES
 ) -> DataFrame:
-    """Keep whole the series of the last of ``feeds`` to have one, and note in ``feed_count`` how many there were.
+    """Of a meter-month's ``feed_count`` series, keep the one whose feed comes last in ``feeds``.
 
     Feeds are never mixed within a month: two providers may not be measuring the same thing.
     """

@@ -98,9 +98,7 @@ def _with_interval_end(cells: DataFrame, contract: FeedContract, calendar: Calen
     )
 
 
-def classify_lines(
-    feed: DataFrame, contract: FeedContract, portfolios: DataFrame, calendar: Calendar
-) -> DataFrame:
+def classify_lines(feed: DataFrame, contract: FeedContract, portfolios: DataFrame, calendar: Calendar) -> DataFrame:
     """Read every line of a feed, which may be a stream, by its contract.
 
     Each line gets its meter, the instant at which its interval ends, that instant's billing month,

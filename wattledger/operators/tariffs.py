@@ -57,12 +57,8 @@ def parse_windows(periods: DataFrame) -> DataFrame:
 
 def period_violations(periods: DataFrame) -> DataFrame:
     """One row per impossible, empty or overlapping window, and per wrong number of catch-alls."""
-    own_fault = F.when(F.col("bad_clock"), "bad_clock").when(
-        F.expr("start_min >= end_min"), "empty_window"
-    )
-    in_order = Window.partitionBy("tariff_id", own_fault).orderBy(
-        "start_min", "end_min", "tou", "window_no"
-    )
+    own_fault = F.when(F.col("bad_clock"), "bad_clock").when(F.expr("start_min >= end_min"), "empty_window")
+    in_order = Window.partitionBy("tariff_id", own_fault).orderBy("start_min", "end_min", "tou", "window_no")
     overlap = F.when(F.col("start_min") < F.lag("end_min").over(in_order), "overlap")
     faulty_windows = (
         parse_windows(periods)

@@ -92,7 +92,9 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where losing an executor cannot harm it."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # A checkpoint keeps the identities of its source's columns, which a later join of the two can
+    # fail to tell apart. Naming the columns again gives them new ones.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 def written(frame: DataFrame) -> DataFrame:

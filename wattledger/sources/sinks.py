@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,9 +38,7 @@ class OutputFolder:
     Without a ``path``, a new folder in the cluster's shared folder is used.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str | None = None, file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path or work_folder(spark, "output")
         self.file_format = file_format
@@ -94,9 +92,7 @@ class OutputFolder:
         writer = texts.write.partitionBy(*key, "kind").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(self.table_path("documents"))
 
-    def publish(
-        self, months: Sequence[str] | None = None, **tables: DataFrame | Callable[[], DataFrame]
-    ) -> None:
+    def publish(self, months: Sequence[str] | None = None, **tables: DataFrame | Callable[[], DataFrame]) -> None:
         """Write several tables at once: by month if ``months`` are given, otherwise whole.
 
         A table may be given as a function, so that the work of preparing it overlaps too.
@@ -134,7 +130,7 @@ class OutputFolder:
         reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
         return reader.schema(schema).load(path).select(*schema.names)
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
 
 
