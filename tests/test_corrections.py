@@ -154,3 +154,10 @@ def test_batches_may_come_in_the_wrong_order(spark, after, tmp_path, name):
         deliver(after, tmp_path, job.inputs, received)
         job.start(str(tmp_path)).awaitTermination()
     assert_same_rows(job.result().toArrow(), Expected(after)[f"stream_{name.replace('-', '_')}"])
+
+
+@pytest.mark.parametrize("name", ["meter-silences", "correction-alerts"])
+def test_a_repeated_backfill_delivers_only_what_is_new(spark, before, after, tmp_path, name):
+    for data_dir in (before, after, after):
+        result = STREAMS[name](Tables(spark, data_dir), f"{tmp_path}/state").backfill()
+    assert_same_rows(result.toArrow(), Expected(after)[f"stream_{name.replace('-', '_')}"])

@@ -51,7 +51,7 @@ def test_one_document_and_three_dialects_become_reports(command, tmp_path):
     out = tmp_path / "out"
     invoices = {row["site"]: float(row["invoice_zar"]) for row in report(out / "site_totals")}
     assert invoices == {"Mill Süd": 1500, "Dairy": 380}
-    lines = sorted((row["line_no"], row["tou"]) for row in report(out / "monthly_summary"))
+    lines = [(row["line_no"], row["tou"]) for row in report(out / "monthly_summary")]
     assert lines[:2] == [("1", "peak"), ("2", "anytime")]
     assert [row["label_text"] for row in report(out / "quarantine")] == ["soon"]
     assert [row["line"] for row in report(out / "malformed_lines")] == ["E1,,1,140.5"]
@@ -106,3 +106,10 @@ def test_any_job_can_be_listed_and_run(spark, inputs, tmp_path, capsys):
     assert "tariff_windows" in capsys.readouterr().out
     assert main(["job", "tariff_windows", "--data", inputs.write(tmp_path), "--out", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out/results/tariff_windows").count() == 6
+
+
+def test_the_example_files_are_valid(spark):
+    examples = Path(__file__).parents[1] / "examples"
+    tables, zone = landing.read_document(spark, str(examples / "portfolio.json"))
+    assert (tables["sites"].count(), zone) == (2, "Africa/Johannesburg")
+    assert landing.read_contracts(spark, str(examples / "contracts.json")) == [ENERGY, POWER, GENERATION]

@@ -12,7 +12,8 @@ from tests.builders import QUARTER, at, half_hour_ends, records
 from wattledger.analytics.inference import propose_contracts
 from wattledger.models import outages, shapes
 from wattledger.plans import learning
-from wattledger.sources.contracts import POWER, collect_contracts
+from wattledger.plans.uploads import infer_feed_contracts, normalize_uploads
+from wattledger.sources.contracts import POWER, FeedContract, collect_contracts
 from wattledger.sources.tables import Tables
 
 
@@ -88,3 +89,18 @@ def test_a_clock_change_in_the_labels_gives_the_zone_away(spark, inputs, tmp_pat
     proposal = propose_contracts(inputs.tables(spark, tmp_path)["raw_uploads"], known, "UTC")
     terms = records(proposal, "file_glob", "zone_name", "zone_basis", "interval_minutes", "convention", "meter_column")
     assert terms == [("new_*.txt", "Europe/Berlin", "clock_change", 15, "beginning", None)]
+
+
+def test_a_proposal_can_be_put_in_force_as_it_is(spark, inputs, tmp_path):
+    lines = [f"ok|S-{meter}|{hour}:00|2/6/2026|{meter},5" for hour in range(1, 24) for meter in (1, 2)]
+    inputs.upload("hourly-0602.dat", "\n".join(["state|unit|time|date|mean kW", *lines]))
+    inputs.upload("power_0602.csv", "start;kWh\n2026-06-02 00:00;1\n2026-06-02 00:30;2")
+    data_dir = inputs.write(tmp_path / "before")
+    free, taken = infer_feed_contracts(spark, data_dir).orderBy("file_glob").collect()
+    assert (free.glob_is_taken, taken.glob_is_taken) == (False, True)
+
+    terms = {name: value for name, value in free.asDict().items() if hasattr(POWER, name)}
+    inputs.add("provider_contracts", **asdict(FeedContract(provider="hourly", **terms)))
+    readings = records(normalize_uploads(spark, inputs.write(tmp_path / "after")), "interval_end", "meter_id", "kwh")
+    assert len(readings) == 46
+    assert readings[:2] == [(at("2026-06-02 01:00"), "S-1", 1.5), (at("2026-06-02 01:00"), "S-2", 2.5)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,7 +12,7 @@ import pytest
 from tests.builders import at, records
 from wattledger.errors import ConfigurationError
 from wattledger.operators.resends import latest
-from wattledger.session import shared_folder
+from wattledger.session import concurrently, shared_folder, shared_property, temporary_work, written
 from wattledger.sources import files
 from wattledger.sources.sinks import OutputFolder
 from wattledger.sources.store import StoredTable
@@ -81,3 +82,27 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert Path(shared_folder(session_on("local[2]", None))).is_dir()
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", None))
+
+
+def test_temporary_work_removes_its_own_tables_and_no_others(spark):
+    lasting = written(spark.range(3))
+    with temporary_work(spark):
+        (passing,) = concurrently(spark, lambda: written(spark.range(3)).inputFiles()[0])
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing)
+    assert lasting.count() == 3
+
+
+def test_concurrent_actions_share_one_computation_and_a_failure_is_not_kept(spark):
+    class Run:
+        outcomes = Mock(side_effect=[OSError, "done"])
+
+        @shared_property
+        def stage(self):
+            time.sleep(0.2)
+            return self.outcomes()
+
+    run = Run()
+    with pytest.raises(OSError):
+        concurrently(spark, lambda: run.stage)
+    assert concurrently(spark, *[lambda: run.stage] * 3) == ["done"] * 3

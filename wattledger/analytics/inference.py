@@ -115,14 +115,21 @@ def _measure_rhythm(read: DataFrame, zones: Sequence[str]) -> DataFrame:
     )
 
 
-def _describe_files(files: DataFrame) -> DataFrame:
-    """Per family, how many files it has and the glob that fits most of their names."""
-    glob = F.regexp_replace("file_name", r"[0-9][^.]*", "*")
+def _describe_files(files: DataFrame, known: Sequence[FeedContract]) -> DataFrame:
+    """Per family, its number of files, the glob that fits most of their names, and if that is taken."""
+    name = F.col("file_name")
+    claimed = F.array_contains(F.array(F.lit(False), *[name.rlike(contract.name_pattern) for contract in known]), True)
     return (
-        files.groupBy("family", glob.alias("glob"))
-        .count()
+        files.groupBy("family", F.regexp_replace(name, r"[0-9][^.]*", "*").alias("file_glob"))
+        .agg(F.count("*").alias("files"), F.bool_or(claimed).alias("claimed"))
         .groupBy("family")
-        .agg(F.expr("max(struct(count, glob)).glob AS file_glob"), F.sum("count").alias("files"))
+        .agg(F.expr("max(struct(files, file_glob, claimed)) AS usual"), F.sum("files").alias("files"))
+        .selectExpr(
+            "family",
+            "files",
+            "usual.file_glob",
+            "usual.claimed OR count(*) OVER (PARTITION BY usual.file_glob) > 1 AS glob_is_taken",
+        )
     )
 
 
@@ -132,7 +139,8 @@ def propose_contracts(uploads: DataFrame, known: Sequence[FeedContract], default
     Not everything shows in a file. ``resembles`` names a ``known`` provider with the same label
     column, whose terms fill in what the content leaves open. ``zone_basis`` says whether the zone
     comes from the labels' own offset, a clock change seen in them, that provider, or is only the
-    default. ``readable_pct`` is the share of lines that the proposal reads.
+    default. Where ``glob_is_taken`` by a known provider or another family, the files need new
+    names first. ``readable_pct`` is the share of lines that the proposal reads.
     """
     names = delimited.split_cells(F.get("lines", 0), F.col("delimiter"))
     sniffed = sniff_dialect(uploads).where("delimiter IS NOT NULL")
@@ -159,7 +167,7 @@ def propose_contracts(uploads: DataFrame, known: Sequence[FeedContract], default
     END"""
     return (
         chosen.join(rhythm, "family")
-        .join(_describe_files(files), "family")
+        .join(_describe_files(files, known), "family")
         .withColumns({"similar": similar, "named_unit": named_unit})
         .withColumn("zone", F.coalesce(F.expr(zone), F.lit([default_zone, "default"])))
         .selectExpr(
@@ -179,6 +187,7 @@ def propose_contracts(uploads: DataFrame, known: Sequence[FeedContract], default
             "value.name AS value_column",
             "similar.provider AS resembles",
             "zone[1] AS zone_basis",
+            "glob_is_taken",
             "files",
             "data_rows",
             "readable_pct",

@@ -32,7 +32,7 @@ def working_day_shapes(readings: DataFrame, zone: str) -> DataFrame:
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Run k-means until nothing moves, starting afresh in the rare case that a cluster ends up empty."""
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed + attempt, initSteps=3 + attempt, maxIter=500, tol=0.0).fit(points)
+        model = KMeans(k=clusters, seed=seed + attempt, initSteps=3 + attempt, maxIter=500, tol=1e-9).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model

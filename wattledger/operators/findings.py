@@ -108,10 +108,8 @@ def _whole_feed_findings(
         return _finding(check, severity, F.format_string(f"%d {what}", count), action, n=F.col(count))
 
     read = counted("feed_read", "info", "lines", "lines received", "read by the feed's contract")
-    unreadable = counted(
-        "unparseable_timestamp", "warning", "unreadable", "lines with an unreadable label", "quarantined"
-    )
-    outside = counted("window", "info", "outside", "lines outside the billing months", "quarantined")
+    unreadable = counted("unparseable_timestamp", "warning", "unreadable", "unreadable labels", "not used")
+    outside = counted("window", "info", "outside", "lines outside the billing months", "not used")
     exact = counted("duplicates", "info", "exact", "readings re-sent unchanged", "each counts once")
     return _emit(
         totals,
@@ -133,8 +131,9 @@ def _series_ingest_findings(feed_series: DataFrame, contracts: Sequence[FeedCont
 
     def conflict(resend: Column) -> Column:
         detail = F.format_string("sent %d times with differing values", resend["copies"])
-        end = resend["interval_end"]
-        return _finding("duplicates", "warning", detail, "decided by arrival order", end, end, resend["copies"])
+        kept = F.coalesce(F.concat(resend["kept_kwh"].cast("string"), F.lit(" kWh")), F.lit("no value"))
+        action, end = F.format_string("%s kept, by order of arrival", kept), resend["interval_end"]
+        return _finding("duplicates", "warning", detail, action, end, end, resend["copies"])
 
     def partial_pair(slot: Column) -> Column:
         detail, action = "only part of the half-hour has a value", "scaled up and flagged as estimated"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.session import checkpoint
@@ -101,14 +101,16 @@ def running_total(
     an ``amount`` of 1 this numbers the rows.
     """
     # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
-    ranged = checkpoint(frame.repartitionByRange(*within, *order).withColumn("range_no", F.spark_partition_id()))
-    block = [*within, "range_no"]
+    ranges = frame.repartitionByRange(*within, *order)
+    ranged = checkpoint(ranges.selectExpr("*", "true AS everything", "spark_partition_id() AS range_no"))
+    group = list(within) or ["everything"]
+    block = [*group, "range_no"]
 
-    def earlier_rows(partition: Sequence[Column | str], ordering: Sequence[str]) -> Window:
+    def earlier_rows(partition: Sequence[str], ordering: Sequence[str]) -> WindowSpec:
         window = Window.partitionBy(*partition).orderBy(*ordering)
         return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    through_block = F.sum("subtotal").over(earlier_rows(within, ["range_no"]))
+    through_block = F.sum("subtotal").over(earlier_rows(group, ["range_no"]))
     offsets = (
         ranged.groupBy(*block)
         .agg(F.sum(amount).alias("subtotal"))

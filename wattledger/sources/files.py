@@ -62,14 +62,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must not exist yet."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise FileExistsError(target)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, which appears whole or not at all. It must not exist yet."""
-    file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)

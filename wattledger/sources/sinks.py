@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 # The month folder of rows that belong to no month.
 NO_MONTH = "none"
 
+# Within a file, rows are sorted by those of these columns that the table has.
+_FILE_ORDER = ("billing_month", "position", "portfolio_id", "line_no")
+
 # CSV as in RFC 4180. Spaces are data, and an empty text stays distinct from a null.
 _CSV = {
     "header": "true",
@@ -64,7 +67,8 @@ class OutputFolder:
         present = files.list_names(self.spark, path)
         earlier = {month for month in months if f"billing_month={month}" in present}
 
-        writer = self._writer(rows).partitionBy("billing_month")
+        order = [column for column in _FILE_ORDER if column in rows.columns]
+        writer = self._writer(rows.sortWithinPartitions(*order)).partitionBy("billing_month")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
         # That replaced only the months with rows. A month that has lost all of its rows, such as
