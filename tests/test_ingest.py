@@ -55,7 +55,7 @@ def test_energy_is_cut_at_local_month_edges_and_the_last_arrival_wins(spark, inp
         return records(spark.read.parquet(f"{out}/energy_{name}"), *columns)
 
     assert written("readings", *readings.columns) == records(readings)
-    assert written("conflicts", "interval_end", "kwh_values") == [(corrected, [3, 7])]
+    assert written("conflicts", "interval_end", "kwh", "kept_kwh") == [(corrected, 3, 7), (corrected, 7, 7)]
     reasons = written("quarantine", "value_text", "reason")
     assert reasons == [("1", "outside_months"), ("4", "outside_months"), ("6", "off_grid")]
     assert written("findings", "check_name", "severity", "n") == [

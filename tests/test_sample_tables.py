@@ -61,13 +61,7 @@ def test_documents_have_whole_tables_and_show_their_total(rows):
 
 @of("approx_distinct_readings")
 def test_distinct_counts_are_within_five_percent(rows, expected):
-    exact = expected.query(
-        """-- uses: stage_readings
-        SELECT feed, coalesce(day, 'all') AS period, count(*) AS true_lines, count(DISTINCT meter_id) AS true_meters,
-               count(DISTINCT (meter_id, interval_end)) AS true_readings
-        FROM (SELECT *, strftime(received_at + INTERVAL 2 HOUR, '%Y-%m-%d') AS day FROM stage_readings)
-        GROUP BY feed, ROLLUP (day)"""
-    )
+    exact = expected["exact_feed_volumes"]
     both = rows.merge(as_frame(exact), validate="1:1")
     assert len(both) == len(rows) == len(exact)
     assert (both.lines == both.true_lines).all()
@@ -77,24 +71,13 @@ def test_distinct_counts_are_within_five_percent(rows, expected):
 
 @of("approx_heavy_senders")
 def test_heavy_senders_are_those_with_one_percent_of_the_lines(table, expected):
-    exact = expected.query(
-        """-- uses: labelled_lines
-        SELECT feed, serial AS meter_id, (sum(count(*)) OVER (PARTITION BY feed))::BIGINT AS feed_lines,
-               count(*) AS estimated_lines
-        FROM labelled_lines WHERE feed IN ('energy', 'power') AND trim(serial, ' ') != ''
-        GROUP BY feed, serial QUALIFY 100 * estimated_lines >= feed_lines"""
-    )
+    exact = expected["exact_heavy_senders"]
     assert_same_rows(table, exact)
 
 
 @of("approx_load_quantiles")
 def test_quantiles_are_close_in_rank(rows, expected):
-    exact = expected.query(
-        """-- uses: canonical_readings, half_hour_grid
-        SELECT feed, billing_month, start_minute // 60 AS local_hour, list(kwh ORDER BY kwh) AS ordered
-        FROM canonical_readings JOIN half_hour_grid USING (billing_month, interval_end)
-        WHERE flag = 'actual' AND kwh IS NOT NULL GROUP BY ALL"""
-    )
+    exact = expected["ordered_hourly_loads"]
     both = rows.merge(as_frame(exact), validate="1:1")
     assert len(both) == len(rows) == len(exact)
     for row in both.itertuples():
@@ -142,39 +125,16 @@ def error_against_baseline(rows: pd.DataFrame, estimate: str, scale: pd.Series |
     return own / naive
 
 
-_LAST_WEEK = "week AS (SELECT billing_month, interval_end FROM half_hour_grid ORDER BY interval_end DESC LIMIT 336)"
-
-
 @of("forecast_site_load")
 def test_load_forecast_beats_repeating_last_week(table, rows, expected):
-    truth = expected.query(
-        f"""-- uses: canonical_readings, half_hour_grid, configured_meters
-        WITH {_LAST_WEEK}, known AS (FROM canonical_readings WHERE flag = 'actual' AND kwh IS NOT NULL)
-        SELECT m.meter_id, w.interval_end, a.kwh AS actual_kwh, b.kwh AS baseline_kwh
-        FROM (SELECT DISTINCT billing_month, meter_id FROM configured_meters WHERE is_site) m
-        JOIN week w USING (billing_month)
-        LEFT JOIN known a ON a.meter_id = m.meter_id AND a.interval_end = w.interval_end
-        LEFT JOIN known b ON b.meter_id = m.meter_id AND b.interval_end = w.interval_end - INTERVAL 7 DAY
-        WHERE m.meter_id IN (
-            SELECT meter_id FROM known ANTI JOIN week USING (interval_end) GROUP BY ALL HAVING count(*) >= 336)"""
-    )
+    truth = expected["site_load_last_week"]
     assert_same_rows(table.drop_columns("forecast_kwh"), truth)
     assert error_against_baseline(rows, "forecast_kwh") < 0.9
 
 
 @of("forecast_generation")
 def test_generation_forecast_beats_repeating_yesterday(table, rows, expected):
-    truth = expected.query(
-        f"""-- uses: ingest_generation_feed, half_hour_grid, stored_portfolios
-        WITH {_LAST_WEEK}, known AS (FROM ingest_generation_feed WHERE flag = 'actual' AND kwh IS NOT NULL)
-        SELECT portfolio_id, w.interval_end, a.kwh AS actual_kwh, b.kwh AS baseline_kwh, capacity_mw
-        FROM stored_portfolios
-        JOIN week w USING (billing_month)
-        LEFT JOIN known a ON a.meter_id = generator_meter AND a.interval_end = w.interval_end
-        LEFT JOIN known b ON b.meter_id = generator_meter AND b.interval_end = w.interval_end - INTERVAL 1 DAY
-        WHERE capacity_mw > 0 AND generator_meter IN (
-            SELECT meter_id FROM known ANTI JOIN week USING (interval_end) GROUP BY ALL HAVING count(*) >= 336)"""
-    )
+    truth = expected["generation_last_week"]
     assert_same_rows(table.drop_columns("forecast_kwh"), truth.drop_columns("capacity_mw"))
     rows = rows.merge(as_frame(truth.select(["portfolio_id", "interval_end", "capacity_mw"])))
     assert (rows.forecast_kwh <= rows.capacity_mw * 500).all()
@@ -183,31 +143,14 @@ def test_generation_forecast_beats_repeating_yesterday(table, rows, expected):
 
 @of("learned_gap_estimates")
 def test_learned_estimates_beat_the_billing_profile_on_held_out_days(table, rows, expected):
-    truth = expected.query(
-        """-- uses: assess_readings, half_hour_grid
-        SELECT meter_id, interval_end,
-               CASE WHEN kwh IS NULL THEN 'refused'
-                    WHEN flag = 'actual' AND day(local_day) = 17 THEN 'holdout' END AS kind,
-               kwh AS actual_kwh,
-               if(kwh IS NULL, NULL, avg(if(flag = 'actual' AND day(local_day) != 17, kwh, NULL))
-                   OVER (PARTITION BY billing_month, meter_id, weekday, slot_min)) AS baseline_kwh
-        FROM assess_readings
-        JOIN half_hour_grid USING (billing_month, interval_end)
-        SEMI JOIN (FROM configured_meters WHERE is_site) USING (billing_month, meter_id)
-        QUALIFY kind IS NOT NULL AND count_if(flag = 'actual') OVER (PARTITION BY billing_month, meter_id) >= 336"""
-    )
+    truth = expected["gap_estimate_targets"]
     assert_same_rows(table.drop_columns("estimate_kwh"), truth)
     assert error_against_baseline(rows, "estimate_kwh") < 0.9
 
 
 @of("cluster_load_shapes")
 def test_every_site_is_nearest_to_the_mean_shape_of_its_cluster(rows, expected):
-    means = expected.query(
-        """-- uses: trusted_site_readings
-        SELECT meter_id, list(kwh ORDER BY start_minute) AS day
-        FROM (SELECT meter_id, start_minute, avg(kwh) AS kwh FROM trusted_site_readings WHERE workday GROUP BY ALL)
-        GROUP BY meter_id HAVING count(*) = 48 AND avg(kwh) > 0 ORDER BY meter_id"""
-    )
+    means = expected["working_day_means"].sort_by("meter_id")
     rows, days = rows.sort_values("meter_id"), np.array(means["day"].to_pylist())
     shapes = np.stack(rows["shape"])
     assert list(rows.meter_id) == means["meter_id"].to_pylist()

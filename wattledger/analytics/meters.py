@@ -13,7 +13,7 @@ from wattledger.operators.allocation import SITES_PER_SALT
 from wattledger.operators.calendar import Calendar
 from wattledger.operators.keys import ARRIVAL, PORTFOLIO_MONTH, READING, SERIES
 from wattledger.operators.quality import trusted_kwh, warning_if
-from wattledger.operators.scaling import Lookup, evaluate_once, hot_keys, salted_join
+from wattledger.operators.scaling import evaluate_once, hot_keys, salted_join
 from wattledger.policy import TOLERANCE
 
 
@@ -160,9 +160,9 @@ def check_site_bounds(series: DataFrame, portfolios: DataFrame, sites: DataFrame
     return counted.withColumn("severity", warning_if(F.expr("over_limit > 0 OR negative > 0")))
 
 
-def replaced_values(staged: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Add to each conflict with a ``kept_kwh`` the ``replaced_kwh``: the last other number sent."""
-    rivals = Lookup(conflicts.select(*READING, "kept_kwh"), READING).join(staged).where("kwh != kept_kwh")
+def replaced_values(conflicting_lines: DataFrame) -> DataFrame:
+    """Per conflict with a ``kept_kwh``, the ``replaced_kwh``: the last other number that was sent."""
+    rivals = conflicting_lines.where("kwh != kept_kwh")
     return rivals.groupBy(*READING, "billing_month", "kept_kwh").agg(
         F.max_by("kwh", F.struct(*ARRIVAL)).alias("replaced_kwh")
     )

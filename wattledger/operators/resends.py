@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.keys import ARRIVAL, READING, SERIES
-from wattledger.operators.scaling import lines_of
+from wattledger.operators.scaling import Lookup
 
 _REJECTIONS = ("unreadable_label", "outside_months", "no_meter", "off_grid")
 
@@ -50,14 +50,18 @@ def repeated_readings(resolved: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_lines(staged: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Every line of each ``repeated`` reading whose copies conflict, with the ``kept_kwh``."""
+    return Lookup(repeated.where("kind = 'conflict'").select(*READING, "kept_kwh"), READING).join(staged)
+
+
 def audit_duplicates(staged: DataFrame, repeated: DataFrame) -> DataFrame:
     """``repeated_readings`` with the ``kwh_values`` of each conflict.
 
     Only the copies of conflicts are gathered; harmless replays, however many, are just counted.
     """
-    disputed = lines_of(staged, repeated.where("kind = 'conflict'"), READING)
     copies = F.sort_array(F.collect_list(F.struct(*ARRIVAL, "kwh")))
-    values = disputed.groupBy(*READING).agg(copies["kwh"].alias("kwh_values"))
+    values = conflicting_lines(staged, repeated).groupBy(*READING).agg(copies["kwh"].alias("kwh_values"))
     return repeated.join(values, list(READING), "left")
 
 

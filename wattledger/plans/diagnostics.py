@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.analytics import meters, outages
 from wattledger.operators import quality
+from wattledger.operators.resends import conflicting_lines
 from wattledger.operators.series import actual_readings, list_resends
 from wattledger.plans.run import Assessment
 from wattledger.session import checkpoint
@@ -51,9 +52,9 @@ def site_load_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each conflicting re-send looks more like the usual load than the value it replaced."""
     run = Assessment.of(spark, data_dir, audited=True)
-    conflicts = list_resends(run.feed_series).where("kind = 'conflict'")
+    conflicts = conflicting_lines(run.staged, list_resends(run.feed_series))
     lengths = contract_table(spark, run.feeds).selectExpr("provider AS feed", "interval_minutes")
-    replaced = meters.replaced_values(run.staged, conflicts).join(F.broadcast(lengths), "feed")
+    replaced = meters.replaced_values(conflicts).join(F.broadcast(lengths), "feed")
     return meters.judge_resends(replaced, run.screened, run.calendar)
 
 

@@ -40,14 +40,10 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed(tables: Tables, contract: FeedContract, out: OutputFolder) -> DataFrame:
     """Land one feed on the grid, and write its readings, quarantine, conflicts and findings."""
     run = Ingestion(tables, feeds=[contract], audited=True, traced=True)
-
-    def conflicts() -> DataFrame:
-        return resends.audit_duplicates(run.staged, written(list_resends(run.feed_series).where("kind = 'conflict'")))
-
     outputs = {
         "readings": lambda: unpack_series(run.feed_series),
         "quarantine": lambda: run.quarantine,
-        "conflicts": conflicts,
+        "conflicts": lambda: resends.conflicting_lines(run.staged, list_resends(run.feed_series)).drop("cap_kwh"),
         "findings": lambda: run.feed_findings,
     }
     out.publish(run.calendar.months, **{f"{contract.provider}_{name}": rows for name, rows in outputs.items()})
