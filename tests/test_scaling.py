@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import records
-from tests.expected import assert_same_rows
+from tests.builders import RECEIVED, at, records
+from tests.expected import Expected, assert_same_rows
 from wattledger.catalog import jobs
 from wattledger.operators import allocation, quality, scaling, uploads
 from wattledger.operators.scaling import Lookup, hot_keys, running_total, salted_join
@@ -81,6 +83,17 @@ def test_corrections_are_the_same_without_broadcasts(spark, data_dir, expected,
     assert_same_rows(jobs()[job](spark, data_dir).toArrow(), expected[job])
 
 
+@pytest.mark.parametrize("job", ["duplicate_audit", "reading_versions", "stream_correction_alerts"])
+def test_one_reading_that_never_stops_changing(spark, inputs, tmp_path, nothing_is_small, job):
+    inputs.portfolio(1, {"M": 100}, invoiced_at=RECEIVED + timedelta(hours=1))
+    rng = random.Random(3)
+    for _ in range(5000):
+        received = RECEIVED + timedelta(minutes=20 * rng.randrange(12))
+        inputs.energy("M", at("2026-06-05 10:00"), rng.choice([5, 5, 7, None]), received=received)
+    folder = inputs.write(tmp_path)
+    assert_same_rows(jobs()[job](spark, folder).toArrow(), Expected(folder)[job])
+
+
 def test_a_large_upload_is_read_by_several_tasks_and_keeps_its_order(spark, inputs, tmp_path, settings):
     settings(AT_SCALE)
     inputs.upload("energy_1.csv", "\n".join([",".join(ENERGY.columns), *(f"M,,{n}" for n in range(1, 40_001))]))

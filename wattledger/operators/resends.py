@@ -58,10 +58,17 @@ def conflicting_lines(staged: DataFrame, repeated: DataFrame) -> DataFrame:
 def audit_duplicates(staged: DataFrame, repeated: DataFrame) -> DataFrame:
     """``repeated_readings`` with the ``kwh_values`` of each conflict.
 
-    Only the copies of conflicts are gathered; harmless replays, however many, are just counted.
+    Only the copies of conflicts are gathered; harmless replays, however many, are just counted. They
+    are sorted hour by hour, which leaves one task nothing to do but join up the bare numbers.
     """
-    copies = F.sort_array(F.collect_list(F.struct(*ARRIVAL, "kwh")))
-    values = conflicting_lines(staged, repeated).groupBy(*READING).agg(copies["kwh"].alias("kwh_values"))
+    hour = F.floor(F.unix_seconds("received_at") / 3600).alias("hour")
+    values = (
+        conflicting_lines(staged, repeated)
+        .groupBy(*READING, hour)
+        .agg(F.sort_array(F.collect_list(F.struct(*ARRIVAL, "kwh")))["kwh"].alias("sent"))
+        .groupBy(*READING)
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("hour", "sent")))["sent"]).alias("kwh_values"))
+    )
     return repeated.join(values, list(READING), "left")
 
 

@@ -1,4 +1,4 @@
-"""Joins and running totals that stay parallel when one key holds much of the data."""
+"""Joins and windows that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -91,30 +91,46 @@ def salted_join(
     return spread.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+class SplitWindow:
+    """Window functions over groups that may be too large for one task.
+
+    A plain window sorts a whole group in one task. Here the rows are cut into ranges in ``order``,
+    each range is windowed alone, and only one summary row per range passes through a window over
+    its ``within`` group. The methods take ``rows``, or any frame filtered or extended from it.
+    """
+
+    def __init__(self, frame: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> None:
+        # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
+        ranges = frame.repartitionByRange(*within, *order)
+        self.rows = checkpoint(ranges.withColumns({"everything": F.lit(True), "range_no": F.spark_partition_id()}))
+        group = list(within) or ["everything"]
+        self._range = [*group, "range_no"]
+        self._in_range = Window.partitionBy(*self._range).orderBy(*order)
+        self._across_ranges = Window.partitionBy(*group).orderBy("range_no")
+
+    def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
+        """Add the sum of ``amount`` up to and including each row. With 1, this numbers the rows."""
+
+        def so_far(value: Column, window: WindowSpec) -> Column:
+            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+        earlier = so_far(F.col("summary"), self._across_ranges) - F.col("summary")
+        return self._extend(rows, name, F.sum(amount), earlier, F.col("carried") + so_far(amount, self._in_range))
+
+    def with_neighbour(self, rows: DataFrame, name: str, value: Column, after: bool = False) -> DataFrame:
+        """Add the ``value`` of the row before or ``after``. It must not be null, and must rise with the order."""
+        edge, step = (F.min, F.lead) if after else (F.max, F.lag)
+        neighbour = F.coalesce(step(value).over(self._in_range), F.col("carried"))
+        return self._extend(rows, name, edge(value), step("summary").over(self._across_ranges), neighbour)
+
+    def _extend(self, rows: DataFrame, name: str, summary: Column, carried: Column, result: Column) -> DataFrame:
+        ranges = rows.groupBy(*self._range).agg(summary.alias("summary")).withColumn("carried", carried)
+        return rows.join(ranges, self._range).select(*rows.columns, result.alias(name))
+
+
 def running_total(
     frame: DataFrame, name: str, amount: Column, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the running total of ``amount`` in ``order``, restarting in each ``within`` group.
-
-    A plain window would sort a whole group in one task. Here rows are cut into ranges, each range
-    is totalled alone, and only one subtotal per range goes through a window over the group. With
-    an ``amount`` of 1 this numbers the rows.
-    """
-    # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
-    ranges = frame.repartitionByRange(*within, *order)
-    ranged = checkpoint(ranges.selectExpr("*", "true AS everything", "spark_partition_id() AS range_no"))
-    group = list(within) or ["everything"]
-    block = [*group, "range_no"]
-
-    def earlier_rows(partition: Sequence[str], ordering: Sequence[str]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    through_block = F.sum("subtotal").over(earlier_rows(group, ["range_no"]))
-    offsets = (
-        ranged.groupBy(*block)
-        .agg(F.sum(amount).alias("subtotal"))
-        .select(*block, (through_block - F.col("subtotal")).alias("offset"))
-    )
-    running = F.col("offset") + F.sum(amount).over(earlier_rows(block, order))
-    return ranged.join(offsets, block).select(*frame.columns, running.alias(name))
+    """Add the running total of ``amount`` in ``order``, restarting in each ``within`` group of any size."""
+    window = SplitWindow(frame, order, within)
+    return window.with_running_total(window.rows, name, amount).select(*frame.columns, name)

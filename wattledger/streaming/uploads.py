@@ -34,7 +34,8 @@ class UploadIngest(StreamJob):
         self.contracts = collect_contracts(tables["provider_contracts"])
         schema = """provider string, series_id string, interval_end timestamp, kwh double, upload_id bigint,
             line_no bigint, received_at timestamp"""
-        week = "floor(unix_seconds(interval_end) / (7 * 86400))"
+        # Weeks wrap around after some ten years, so that wrong clocks cannot add partitions without end.
+        week = "pmod(floor(unix_seconds(interval_end) / (7 * 86400)), 512)"
         winners = partial(latest, key=_READING, order=[*uploads.UPLOAD_ARRIVAL, "line_no"])
         self.table = StoredTable(self.spark, self.out.table_path("upload_readings"), schema, week, winners)
 
