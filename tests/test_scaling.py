@@ -16,6 +16,7 @@ from wattledger.catalog import jobs
 from wattledger.operators import allocation, quality, scaling, uploads
 from wattledger.operators.scaling import Lookup, hot_keys, running_total, salted_join
 from wattledger.plans.run import Settlement
+from wattledger.plans.stored import settle_only
 from wattledger.sources.contracts import ENERGY, FEEDS
 
 # How Spark behaves when nothing is small.
@@ -116,3 +117,10 @@ def test_the_way_from_lines_to_assessed_series_does_nothing_twice(spark, data_di
     # The only other shuffle gathers the series; pairing, checks and repairs add none.
     assert plan.count("Exchange hashpartitioning") == 2
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_resettling_a_few_portfolios_drops_other_meters_before_any_shuffle(spark, data_dir):
+    run = Settlement.of(spark, data_dir)
+    touched = run.portfolios.where("portfolio_id % 2 = 0")
+    plan = physical_plan(settle_only(run, touched, run.resolved_by_feed).land(ENERGY))
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
