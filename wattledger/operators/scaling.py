@@ -63,22 +63,31 @@ def lines_of(lines: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return Lookup(wanted.select(*keys), keys).join(lines, "left_semi")
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The keys with more than ``rows_per_salt`` rows, and into how many ``salts`` to split each."""
-    counts = frame.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
+def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_salt: int, counted_in: str | None = None) -> DataFrame:
+    """The keys with more than ``rows_per_salt`` rows, and into how many ``salts`` to split each.
+
+    With ``counted_in``, ``frame`` has one row per key and that column holds the key's number of rows.
+    """
+    counted = frame.select(*keys, F.col(counted_in).alias("count")) if counted_in else frame.groupBy(*keys).count()
+    counts = counted.where(F.col("count") > rows_per_salt)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS)).cast("int")
     largest = counts.orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS)
     return largest.select(*keys, salts.alias("salts"))
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, hot: DataFrame, spread_by: Sequence[str], how: str = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    hot: DataFrame,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hint: str | None = None,
 ) -> DataFrame:
     """Join on the keys of ``hot_keys``, spreading each hot key over several tasks.
 
     Rows of ``many`` pick a salt by the hash of ``spread_by``, and rows of ``few`` are copied to
     every salt of their key. Other keys have one salt, so the result is that of the plain join.
-    ``how`` may be any join that keeps no unmatched row of ``few``.
+    ``how`` may be any join that keeps no unmatched row of ``few``, and ``hint`` is a join hint for it.
     """
     keys = [name for name in hot.columns if name != "salts"]
     salts = F.coalesce("salts", F.lit(1))
@@ -88,7 +97,7 @@ def salted_join(
 
     spread = salted(many, F.pmod(F.hash(*spread_by), salts))
     copied = salted(few, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "salt"], how).drop("salt")
+    return spread.join(copied.hint(hint) if hint else copied, [*keys, "salt"], how).drop("salt")
 
 
 class SplitWindow:
