@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +64,25 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
 
     def root(node):
         while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
+            node = parent[node]
         return node
 
     for one, other in links:
         low, high = sorted([root(one), root(other)])
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def shingles(text: str | None, length: int = 5) -> frozenset[tuple[bytes, ...]]:
+    """The lower-case word shingles of ``text``; one for a shorter text, and none for one without words."""
+    words = (text or "").lower().encode().split()
+    return frozenset(tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1)) if words)
+
+
+def similar_pairs(sets: Sequence[frozenset], threshold: float = 0.8) -> list[tuple[int, int]]:
+    """The indexes of all pairs of ``sets`` whose Jaccard similarity reaches ``threshold``."""
+    return [
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if (shared := len(sets[one] & sets[other])) and shared / len(sets[one] | sets[other]) >= threshold
+    ]
