@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from wattledger.llm import bpe
 from wattledger.llm.bytenet import Network
+from wattledger.llm.embedding_dedup import near_duplicate_vectors
+from wattledger.llm.jaccard import jaccard_join
 from wattledger.llm.licenses import scan_licenses
 from wattledger.llm.mixing import Mix, cycled_weights
 from wattledger.llm.quality import fit_quality, score_quality
 from wattledger.llm.sharding import assign_shards
+from wattledger.llm.substrings import remove_repeats
+from wattledger.llm.top_k import quantized, top_k
 from wattledger.llm.url_filter import judge_urls
 
 SHARDS = 40
@@ -116,3 +120,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and prediction, and whether its label was held out of the fit."""
     scored = score_quality(read_table(spark, data_dir, "documents"), production_classifier(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without what earlier documents have too, and the spans that it lost."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "removed_words", "removed_spans", "text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products, among all quantised vectors, of each whose id is divisible by 20."""
+    candidates = quantized(read_table(spark, data_dir, "embeddings"), scale=64)
+    return top_k(candidates.where("vec_id % 20 = 0"), candidates, k=20)
+
+
+NEAREST_VECTORS_SQL = """
+WITH candidates AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM candidates q JOIN candidates c ON c.vec_id <> q.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 20
+"""
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's component and number of links at a cosine of 0.95, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
