@@ -7,11 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.errors import IntegrityError
 from wattledger.functions import arrays, clock
 from wattledger.functions.cells import finite
 from wattledger.session import checkpoint
 
 _ATTEMPTS = 10
+_MAX_ITERATIONS = 500
 
 
 def working_day_shapes(readings: DataFrame, zone: str) -> DataFrame:
@@ -30,12 +32,14 @@ def working_day_shapes(readings: DataFrame, zone: str) -> DataFrame:
 
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Run k-means until nothing moves, starting afresh in the rare case that a cluster ends up empty."""
+    """Run k-means until nothing moves, starting afresh if a cluster ends up empty or they do not settle."""
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed + attempt, initSteps=3 + attempt, maxIter=500, tol=1e-9).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+        k_means = KMeans(k=clusters, seed=seed + attempt, initSteps=3 + attempt, maxIter=_MAX_ITERATIONS, tol=1e-9)
+        model = k_means.fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == clusters and model.summary.numIter < _MAX_ITERATIONS:
+            return model
+    raise IntegrityError(f"{_ATTEMPTS} runs of k-means gave no {clusters} settled clusters with a meter in each")
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
