@@ -26,14 +26,21 @@ def slot_end(slot: Column, month_start: Column | str = "month_start") -> Column:
     return shift(month_start, (slot + 1) * HALF_HOUR)
 
 
+def _known_to_java(zone: Column | str) -> Column | str:
+    """``zone`` under a name that Java has. It lacks only ROC, the old name of Asia/Taipei."""
+    if isinstance(zone, str):
+        return "Asia/Taipei" if zone == "ROC" else zone
+    return F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)
+
+
 def wall_time(instant: Column | str, zone: Column | str) -> Column:
     """What the clocks of ``zone`` show at ``instant``."""
-    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.unix_seconds(F.from_utc_timestamp(instant, _known_to_java(zone)))
 
 
 def to_instant(wall: Column, zone: Column | str) -> Column:
     """When the clocks of ``zone`` show ``wall``; only a best guess where it ``is_ambiguous``."""
-    return F.to_utc_timestamp(F.timestamp_seconds(wall), zone)
+    return F.to_utc_timestamp(F.timestamp_seconds(wall), _known_to_java(zone))
 
 
 def is_ambiguous(wall: Column, zone: Column | str) -> Column:

@@ -14,8 +14,8 @@ TOLERANCE = 1e-9
 
 @cache
 def zone_names() -> frozenset[str]:
-    """The IANA zone names that can be settled in; the JVM has no rules for the three left out."""
-    return frozenset(zoneinfo.available_timezones() - {"Factory", "ROC", "localtime"})
+    """The IANA zone names, without the two placeholders that stand for no zone."""
+    return frozenset(zoneinfo.available_timezones() - {"Factory", "localtime"})
 
 
 @dataclass(frozen=True)

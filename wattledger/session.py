@@ -23,6 +23,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Feed lines compress to a few bytes each, so even a small Parquet file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # JSON allows a key to repeat, and like most readers we take its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _START_UP_DEFAULTS = {
@@ -41,7 +43,7 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. No result depends on any of its settings."""
+    """Start a session tuned for these jobs."""
     builder = SparkSession.builder.appName("wattledger")
     if master:
         builder = builder.master(master)
@@ -49,7 +51,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give a running session the two settings that these jobs like, unless someone has chosen others."""
+    """Give a running session the settings that these jobs like, unless someone has chosen others."""
     for name, value in _RUNTIME_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -97,15 +99,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint().toDF(*frame.columns)
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint it has a known size, so Spark can decide before any shuffle whether it is
-    small enough to broadcast, and readers can skip its columns.
+    small enough to broadcast, and readers can skip its columns and the folders of ``partition_by``.
     """
     spark = frame.sparkSession
     path = work_folder(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
