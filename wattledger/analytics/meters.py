@@ -198,22 +198,26 @@ def judge_resends(replaced: DataFrame, screened: DataFrame, calendar: Calendar)
     )
 
 
-def compare_unused_series(feed_series: DataFrame, configured: DataFrame) -> DataFrame:
-    """Compare each series that billing ignores with the configured one that it probably belongs to.
+def compare_unused_series(feed_series: DataFrame, claims: DataFrame, configured: DataFrame) -> DataFrame:
+    """Compare each series that billing ignores with the claimed meter that it probably belongs to.
 
     It is ignored because another feed supplies the meter (``rival_feed``), or because its serial
-    differs in case or white space (``misspelt_serial``). ``recoverable`` counts the half-hours that
-    only it has, and ``mean_difference_kwh`` over the ``shared`` ones shows whether to believe it.
+    differs in case or white space (``misspelt_serial``); a serial that resembles several meters
+    and is none of them gets a row for each. ``recoverable`` counts the half-hours that only it has,
+    which is all of them if the meter has no series, and ``mean_difference_kwh`` over the ``shared``
+    ones shows whether to believe it.
     """
     folded = F.upper(F.regexp_replace("meter_id", r"\s", "")).alias("folded")
     unused = feed_series.join(configured, ["feed", *SERIES], "left_anti").select("feed", *SERIES, "kwh", folded)
-    billed = configured.groupBy("billing_month", folded).agg(
-        F.min("meter_id").alias("billed_meter_id"), F.min_by("kwh", "meter_id").alias("billed_kwh")
-    )
-    cells = F.inline(F.arrays_zip("kwh", "billed_kwh"))
+    spellings = claims.groupBy("billing_month", folded).agg(F.collect_set("meter_id").alias("claimed"))
+    owners = F.expr("explode(if(array_contains(claimed, meter_id), array(meter_id), claimed))")
+    billed = configured.selectExpr("billing_month", "meter_id AS billed_meter_id", "kwh AS billed_kwh")
+    cells = F.inline(F.arrays_zip("kwh", F.coalesce("billed_kwh", F.array()).alias("billed_kwh")))
     kind = F.expr("if(meter_id = billed_meter_id, 'rival_feed', 'misspelt_serial') AS kind")
     return (
-        unused.join(billed, ["billing_month", "folded"])
+        unused.join(spellings, ["billing_month", "folded"])
+        .withColumn("billed_meter_id", owners)
+        .join(billed, ["billing_month", "billed_meter_id"], "left")
         .select("feed", *SERIES, "billed_meter_id", kind, cells)
         .groupBy("feed", *SERIES, "billed_meter_id", "kind")
         .agg(

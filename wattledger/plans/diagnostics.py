@@ -68,4 +68,4 @@ def zero_runs_against_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def recoverable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps that could be closed with readings that came under a misspelt serial or in another feed."""
     run = Assessment.of(spark, data_dir, audited=True)
-    return meters.compare_unused_series(run.feed_series, run.configured)
+    return meters.compare_unused_series(run.feed_series, run.claims, run.configured)
