@@ -121,10 +121,9 @@ class Inputs:
         site = {"site_ord": 3 * len(self.rows["sites"]), "site": f"Site {meter}", "provider": "energy"}
         self.add("sites", portfolio_id=portfolio_id, meter_id=meter, allocation_pct=share, **site | changes)
 
-    def upload(self, file_name: str, body: str, received: datetime = RECEIVED) -> None:
-        """A whole file in the inbox, after all that are there."""
-        upload_id = len(self.rows["raw_uploads"]) + 1
-        self.add("raw_uploads", upload_id=upload_id, file_name=file_name, received_at=received, body=body)
+    def upload(self, file_name: str, body: str, received: datetime = RECEIVED, inbox: str = "raw_uploads") -> None:
+        """A whole file in an inbox, after all that are there."""
+        self.add(inbox, upload_id=len(self.rows[inbox]) + 1, file_name=file_name, received_at=received, body=body)
 
     def arrow(self, name: str) -> pa.Table:
         """One table."""

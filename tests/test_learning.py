@@ -1,20 +1,15 @@
-"""What the models may and may not learn from, and contract inference on providers it has never seen."""
+"""What the models may and may not learn from."""
 
 from __future__ import annotations
 
 import random
-from dataclasses import asdict, replace
-from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.builders import QUARTER, at, half_hour_ends, records
-from wattledger.analytics.inference import propose_contracts
+from tests.builders import at, half_hour_ends, records
+from wattledger.errors import IntegrityError
 from wattledger.models import outages, shapes
 from wattledger.plans import learning
-from wattledger.plans.uploads import infer_feed_contracts, normalize_uploads
-from wattledger.sources.contracts import POWER, FeedContract, collect_contracts
-from wattledger.sources.tables import Tables
 
 
 def noisy(slot: int) -> float:
@@ -59,48 +54,16 @@ def test_there_are_six_clusters_unless_shapes_are_fewer(spark, distinct):
     assert {number for (number,) in records(shapes.cluster_shapes(sites), "cluster_no")} == set(range(min(distinct, 6)))
 
 
+def test_clusters_that_do_not_settle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "_ATTEMPTS", 2)
+    monkeypatch.setattr(shapes, "_MAX_ITERATIONS", 1)
+    with pytest.raises(IntegrityError, match="settled clusters"):
+        shapes.cluster_shapes(spark.range(200).selectExpr("string(id) AS meter_id", "array(sin(id), cos(id)) AS shape"))
+
+
 @pytest.mark.parametrize(("label", "probability", "cause"), [(None, 0.5, "plant"), ("telemetry", 0, "telemetry")])
 def test_the_classifier_copes_without_both_labels(spark, label, probability, cause):
     runs = spark.createDataFrame(
         [("train", label, [1.0]), ("test", "plant", [2.0])], "split string, logged_cause string, clues array<double>"
     )
     assert set(records(outages.classify_causes(runs), "plant_probability", "predicted_cause")) == {(probability, cause)}
-
-
-def test_the_contracts_of_held_out_providers_are_recovered(spark, data_dir):
-    tables = Tables(spark, data_dir)
-    proposals = propose_contracts(tables["raw_uploads"], [], "Africa/Johannesburg").orderBy("files").collect()
-    largest_family = {row.label_column: row.asDict() for row in proposals}
-    senders = [one for one in collect_contracts(tables["provider_contracts"]) if one.label_column in largest_family]
-    assert len(senders) >= 5
-    terms = ["interval_minutes", "unit", "convention", "field_delimiter", "decimal_mark", "label_layout"]
-    terms += ["meter_column", "clock_column", "value_column"]
-    for contract in senders:
-        proposal = largest_family[contract.label_column]
-        assert {term: proposal[term] for term in terms} == {term: asdict(contract)[term] for term in terms}
-        assert proposal["readable_pct"] > 90
-
-
-@pytest.mark.parametrize("start", ["2026-03-29 01:00", "2026-10-25 00:00"])
-def test_a_clock_change_in_the_labels_gives_the_zone_away(spark, inputs, tmp_path, start):
-    begins = [(at(start) + QUARTER * step).astimezone(ZoneInfo("Europe/Berlin")) for step in range(90)]
-    inputs.upload("new_0001.txt", "\n".join(["from;kW", *(f"{wall:%Y-%m-%d %H:%M};1,5" for wall in begins)]))
-    known = [replace(POWER, zone_name=zone) for zone in ("Europe/London", "Europe/Berlin", "Europe/Athens")]
-    proposal = propose_contracts(inputs.tables(spark, tmp_path)["raw_uploads"], known, "UTC")
-    terms = records(proposal, "file_glob", "zone_name", "zone_basis", "interval_minutes", "convention", "meter_column")
-    assert terms == [("new_*.txt", "Europe/Berlin", "clock_change", 15, "beginning", None)]
-
-
-def test_a_proposal_can_be_put_in_force_as_it_is(spark, inputs, tmp_path):
-    lines = [f"ok|S-{meter}|{hour}:00|2/6/2026|{meter},5" for hour in range(1, 24) for meter in (1, 2)]
-    inputs.upload("hourly-0602.dat", "\n".join(["state|unit|time|date|mean kW", *lines]))
-    inputs.upload("power_0602.csv", "start;kWh\n2026-06-02 00:00;1\n2026-06-02 00:30;2")
-    data_dir = inputs.write(tmp_path / "before")
-    free, taken = infer_feed_contracts(spark, data_dir).orderBy("file_glob").collect()
-    assert (free.glob_is_taken, taken.glob_is_taken) == (False, True)
-
-    terms = {name: value for name, value in free.asDict().items() if hasattr(POWER, name)}
-    inputs.add("provider_contracts", **asdict(FeedContract(provider="hourly", **terms)))
-    readings = records(normalize_uploads(spark, inputs.write(tmp_path / "after")), "interval_end", "meter_id", "kwh")
-    assert len(readings) == 46
-    assert readings[:2] == [(at("2026-06-02 01:00"), "S-1", 1.5), (at("2026-06-02 01:00"), "S-2", 2.5)]

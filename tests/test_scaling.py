@@ -18,6 +18,8 @@ from wattledger.operators.scaling import Lookup, hot_keys, running_total, salted
 from wattledger.plans.run import Settlement
 from wattledger.plans.stored import settle_only
 from wattledger.sources.contracts import ENERGY, FEEDS
+from wattledger.sources.deliveries import batch_ends, in_batch
+from wattledger.sources.providers import Providers
 
 # How Spark behaves when nothing is small.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,7 +100,9 @@ def test_one_reading_that_never_stops_changing(spark, inputs, tmp_path, nothing_
 def test_a_large_upload_is_read_by_several_tasks_and_keeps_its_order(spark, inputs, tmp_path, settings):
     settings(AT_SCALE)
     inputs.upload("energy_1.csv", "\n".join([",".join(ENERGY.columns), *(f"M,,{n}" for n in range(1, 40_001))]))
-    lines = uploads.scan_lines(uploads.inspect_uploads(inputs.tables(spark, tmp_path)["raw_uploads"], FEEDS), FEEDS)
+    tables = inputs.tables(spark, tmp_path)
+    providers = Providers(tables["provider_contracts"])
+    lines = uploads.scan_lines(uploads.inspect_uploads(tables["raw_uploads"], providers), providers)
     assert records(lines, "line_no", "reading") == [(n, n) for n in range(1, 40_001)]
     assert largest_task(lines) <= 20_000
 
@@ -124,3 +128,34 @@ def test_resettling_a_few_portfolios_drops_other_meters_before_any_shuffle(spark
     touched = run.portfolios.where("portfolio_id % 2 = 0")
     plan = physical_plan(settle_only(run, touched, run.resolved_by_feed).land(ENERGY))
     assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
+def pushed_filters(frame, table: str) -> list[str]:
+    return re.findall(rf"FileScan .*{table}\.parquet.*PushedFilters: (.*), ReadSchema", physical_plan(frame))
+
+
+@pytest.fixture
+def full_plans(settings):
+    settings({"spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "5000"})
+
+
+def test_an_accounted_run_never_returns_to_the_raw_feeds(spark, data_dir, full_plans):
+    run = Settlement.of(spark, data_dir, accounted=True)
+    for frame in (run.land(ENERGY), run.quarantine, run.conflicts, run.lines):
+        assert "_feed.parquet" not in physical_plan(frame)
+
+
+def test_a_batch_of_arrivals_is_chosen_in_the_scan(spark, data_dir, full_plans):
+    run = Settlement.of(spark, data_dir)
+    ends = batch_ends(run.deliveries, 3)
+    filters = pushed_filters(run.staged.where(in_batch(ends, ends[1])), "_feed")
+    assert len(filters) == 3
+    assert all("GreaterThan(received_at" in pushed and "LessThanOrEqual(received_at" in pushed for pushed in filters)
+
+
+def test_a_rerun_picks_its_month_in_the_scan_and_loses_no_line(spark, data_dir, expected, full_plans):
+    for month in Settlement.of(spark, data_dir).calendar.months:
+        staged = Settlement.of(spark, data_dir, months=[month], pruned=True).staged.drop("cap_kwh")
+        assert all(feed.label_column in pushed_filters(staged, feed.table)[0] for feed in FEEDS)
+        stated = expected.query(f"-- uses: stage_readings\nFROM stage_readings WHERE billing_month = '{month}'")
+        assert_same_rows(staged.toArrow(), stated)

@@ -1,38 +1,54 @@
 """Propose a contract for files that fit none, from their content.
 
-Files with the same delimiter and header form a *family*. Every line of a family has a vote on
-what each column holds and on how far apart the labels are.
+Files with the same delimiter and header form a *family*. Every line of a family has a vote on what
+each column holds and on how far apart the labels are, whatever the order of the lines. The zone, the
+unit and which of several numbers is the reading hardly show in a file. They are taken from a
+parallel run where there is one: the way of reading that best agrees with the meters' present feed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.analytics.parallel_run import READING_RULE, weigh_readings
 from wattledger.functions import clock, delimited, labels
 from wattledger.functions.cells import is_blank, to_number
-from wattledger.operators.scaling import evaluate_once
-from wattledger.operators.uploads import data_lines, pick_cells, sniff_dialect
-from wattledger.session import written
-from wattledger.sources.contracts import FeedContract, contract_rows
+from wattledger.operators.scaling import Lookup, evaluate_once
+from wattledger.operators.uploads import UPLOAD_ARRIVAL, data_lines, sniff_dialect
+from wattledger.policy import zone_names
+from wattledger.session import concurrently, written
+from wattledger.sources.providers import Providers
 
 # Words in a header that suggest a meter's serial, energy, and mean power.
 _METER_WORDS = r"(?iu)meter|serial|device|point|zähler|\bid\b"
 _ENERGY_WORDS = r"(?i)kwh|energy|units"
 _POWER_WORDS = r"(?i)kw(?!h)|power|load|demand"
 
+# Of zones that fit the evidence equally, one of these is named before any other.
+_USUAL_ZONES = ("UTC", "Europe/London", "Europe/Berlin", "America/New_York", "America/Chicago", "America/Denver")
+
+# A parallel run confirms a contract with this many agreeing half-hours, and this share of those compared.
+_LEAST_EVIDENCE, _LEAST_AGREEMENT = 12, 0.3
+
 _HOUR = 3600
 
 
+def sort_into_families(uploads: DataFrame, cells_span_lines: bool = False) -> DataFrame:
+    """Add each upload's ``lines``, its ``header`` line, that line's ``delimiter``, and their hash as ``family``."""
+    return (
+        sniff_dialect(uploads, cells_span_lines)
+        .selectExpr(*uploads.columns, "lines", "get(lines, 0) AS header", "delimiter")
+        .withColumn("family", F.expr("md5(to_json(struct(delimiter, header)))"))
+    )
+
+
 def _cell_kind(cell: Column) -> Column:
     def fits(text: Column, layout: str) -> Column:
         return text.rlike(labels.LAYOUTS[layout])
 
     return (
-        F.when(is_blank(cell), None)
-        .when(fits(cell, "iso"), "iso")
+        F.when(fits(cell, "iso"), "iso")
         .when(fits(cell, "year_first"), "year_first")
         .when(fits(F.concat(cell, F.lit(" 0:00")), "day_first"), "day_first")
         .when(fits(F.concat(F.lit("1/1/2000 "), cell), "day_first"), "clock")
@@ -41,155 +57,278 @@ def _cell_kind(cell: Column) -> Column:
     )
 
 
-def _choose_columns(lines: DataFrame) -> DataFrame:
-    """Per family, its best ``label``, ``clock``, ``value`` and ``meter`` column, by what most cells hold."""
-    raw_cells = delimited.split_cells(F.col("line"), F.col("delimiter"))
-    cells = (
-        lines.select("family", "delimiter", "header", F.posexplode(raw_cells).alias("position", "raw"))
-        .where("position < size(header)")
-        .selectExpr("family", "delimiter", "size(header) AS width", "position", "header[position] AS name", "raw")
-    )
-    cells = evaluate_once(cells, cell=delimited.unquote(F.col("raw")))
-    column = ["family", "delimiter", "width", "position", "name"]
+def _cells_of(line: str) -> Column:
+    return F.transform(delimited.split_cells(F.col(line), F.col("delimiter")), delimited.unquote)
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """The ``cells`` of every data line that has no more of them than its header has ``names``."""
+    headed = evaluate_once(files.where("delimiter IS NOT NULL"), names=_cells_of("header"))
+    lines = data_lines(headed, "received_at", "family", "delimiter", "names")
+    return evaluate_once(lines, cells=_cells_of("line")).where("size(cells) <= size(names)").drop("line")
+
+
+def serial_candidates(files: DataFrame) -> DataFrame:
+    """As ``meter_id``, every cell that recurs within some file, as a serial does."""
+    cells = _split_lines(files).select("upload_id", F.explode("cells").alias("meter_id"))
+    return cells.groupBy("upload_id", "meter_id").count().where("count > 1").select("meter_id").distinct()
+
+
+def _choose_columns(lines: DataFrame, present: DataFrame) -> DataFrame:
+    """Per family, its best ``label``, ``clock`` and ``meter`` column, and its ``values`` with the likeliest first."""
+    column = ["family", "position", "name"]
+    serials = present.select(F.col("meter_id").alias("cell"), F.lit(True).alias("is_serial")).distinct()
+
+    def votes_if(test: str, name: str) -> Column:
+        return F.expr(f"sum(if({test}, count, 0)) AS {name}")
+
     columns = (
-        cells.groupBy(*column, _cell_kind(F.col("cell")).alias("kind"))
+        lines.select("family", "names", F.posexplode("cells").alias("position", "cell"))
+        .where(~is_blank("cell"))
+        .groupBy("family", "position", F.expr("names[position] AS name"), "cell")
+        .count()
+        .join(serials, "cell", "left")
+        .groupBy(*column, _cell_kind(F.col("cell")).alias("kind"))
         .agg(
-            F.count("*").alias("votes"),
-            F.expr("count_if(contains(cell, ',')) AS commas"),
-            F.expr("count_if(contains(cell, '.')) AS points"),
-            F.expr("count_if(cell RLIKE '[0-9]') AS with_digits"),
+            F.sum("count").alias("votes"),
+            votes_if("is_serial", "serials"),
+            votes_if("contains(cell, ',')", "commas"),
+            votes_if("contains(cell, '.')", "points"),
+            votes_if("cell RLIKE '[0-9]'", "with_digits"),
         )
-        .where("kind IS NOT NULL")
         .groupBy(*column)
-        .agg(F.expr("max(struct(votes, kind, commas, points, with_digits)) AS usual"))
-        .select(*column, "usual.*")
+        .agg(F.expr("max(struct(votes, kind, serials, commas, points, with_digits)) AS usual"))
+        .selectExpr(*column, "usual.*", "2 * usual.votes > max(usual.votes) OVER (PARTITION BY family) AS filled")
     )
+    choice = F.expr("struct(position, name, kind, if(commas > points, ',', '.') AS decimal_mark) AS choice")
 
-    def best(role: str, eligible: Column, *merits: Column) -> Column:
-        choice = F.expr("struct(position, name, kind, if(commas > points, ',', '.') AS decimal_mark)")
-        return F.max_by(choice, F.when(eligible, F.struct(*merits, -F.col("position")))).alias(role)
+    def ranked(eligible: Column, *merits: Column | str) -> Column:
+        entry = F.when(eligible, F.struct(*merits, -F.col("position"), choice))
+        return F.sort_array(F.collect_list(entry), asc=False)["choice"]
 
     kind, name = F.col("kind"), F.col("name")
     names_meter, names_unit = name.rlike(_METER_WORDS), name.rlike(_ENERGY_WORDS) | name.rlike(_POWER_WORDS)
-    serial_like = F.expr("kind = 'text' AND 2 * with_digits > votes")
-    return columns.groupBy("family", "delimiter", "width").agg(
-        best("label", kind.isin(*labels.LAYOUTS), F.col("votes")),
-        best("clock", kind == "clock", F.col("votes")),
-        best("value", kind == "number", names_unit, ~names_meter, F.expr("commas + points")),
-        best("meter", serial_like | (kind.isin("text", "number") & names_meter & ~names_unit), names_meter),
+    holds_serials = F.expr("serials > 0 AND (kind = 'text' OR 2 * serials > votes)")
+    serial_like = holds_serials | F.expr("filled AND kind = 'text' AND 2 * with_digits > votes")
+    named_so = kind.isin("text", "number") & names_meter & ~names_unit & F.expr("commas + points = 0")
+    return columns.groupBy("family").agg(
+        F.get(ranked(kind.isin(*labels.LAYOUTS), "votes"), 0).alias("label"),
+        F.get(ranked(kind == "clock", "votes"), 0).alias("clock"),
+        F.get(ranked(serial_like | named_so, holds_serials, names_meter), 0).alias("meter"),
+        ranked(kind == "number", names_unit, ~names_meter, F.expr("commas + points")).alias("values"),
     )
 
 
 def _read_labels(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each line read by the ``chosen`` columns: its label's ``wall`` time, and whether it is ``readable``."""
-    layout = """struct(delimiter, width, meter.position AS meter, label.position AS label, value.position AS value,
-        if(label.kind = 'day_first', clock.position, NULL) AS clock) AS layout"""
-    terms = chosen.selectExpr("family", layout, "label.kind AS label_layout", "value.decimal_mark")
-    cells = pick_cells(lines.select("family", "upload_id", "line_no", "line").join(terms, "family"))
-    labelled = evaluate_once(cells, label=F.concat_ws(" ", "label_cell", "clock_cell"))
-    read = evaluate_once(labelled, wall=labels.label_wall_time(F.col("label"), F.col("label_layout")))
-    readable = F.isnotnull("wall") & to_number(F.col("value_cell"), F.col("decimal_mark")).isNotNull()
-    return read.select("family", "upload_id", "line_no", "meter_cell", "wall", readable.alias("readable"))
-
-
-def _measure_rhythm(read: DataFrame, zones: Sequence[str]) -> DataFrame:
-    """Per family: its usual ``step``, how its files open, and the zone whose clock change it shows."""
-    in_file = Window.partitionBy("upload_id", "meter_cell").orderBy("line_no")
-    wall, step = F.col("wall"), F.col("step")
-    opens_at = F.when(F.col("line_no") == 1, F.pmod(wall, F.lit(clock.DAY)))
-    stepped = read.withColumns({"step": wall - F.lag(wall).over(in_file), "opens_at": opens_at})
-
-    def explains(zone: Column) -> Column:
-        # Labels fall back to the start of a repeated hour, or jump to the end of a skipped one.
-        now, just_before = clock.is_ambiguous(wall, zone), clock.is_ambiguous(wall - 1, zone)
-        return F.when(step < 0, now & ~just_before).otherwise(just_before & ~now)
-
-    about_an_hour_off = step.between(-_HOUR, -1) | step.between(_HOUR + 1, 2 * _HOUR)
-    changing_zone = F.when(about_an_hour_off, F.get(F.filter(F.lit(list(zones)), explains), 0))
+    """Each line by the ``chosen`` columns: its ``meter_id``, its ``numbers`` and its label's ``wall`` time.
+
+    ``offset`` is what a label says of its own distance from UTC, if anything.
+    """
+
+    def cell(column: Column) -> Column:
+        return F.get("cells", column["position"])
+
+    layout, label = F.col("label.kind"), F.col("label_text")
+    text = F.concat_ws(" ", cell(F.col("label")), F.when(layout == "day_first", cell(F.col("clock"))))
+    labelled = evaluate_once(Lookup(chosen, ["family"]).join(lines, spread_by="upload_id"), label_text=text)
+    return evaluate_once(labelled, wall=labels.label_wall_time(label, layout)).select(
+        "family",
+        *UPLOAD_ARRIVAL,
+        "line_no",
+        cell(F.col("meter")).alias("meter_id"),
+        "wall",
+        F.when(F.isnotnull("wall"), labels.label_offset(label)).alias("offset"),
+        F.transform("values", lambda column: to_number(cell(column), column["decimal_mark"])).alias("numbers"),
+    )
+
+
+def _measure_rhythm(read: DataFrame, default_zone: str) -> DataFrame:
+    """Per family: its usual ``step``, the ``convention`` that its files' spans show, and its ``jumps``.
+
+    A jump is a label at which the clock seems to have been put forward or ``back`` by an hour.
+    """
+    series = ["family", "upload_id", "meter_id"]
+    in_time = Window.partitionBy(*series).orderBy("wall")
+    stepped = (
+        read.where("wall IS NOT NULL")
+        .groupBy(*series, "wall")
+        .agg(F.count("*").alias("copies"), F.max("offset").alias("offset"))
+        .withColumn("step", F.col("wall") - F.lag("wall").over(in_time))
+        .withColumn("closes", F.isnull(F.lead("wall").over(in_time)))
+        .withColumn("back", (F.col("copies") > 1) & (F.lag("copies").over(in_time) == 1))
+    )
+    # A file holds a day: its first label is midnight if labels begin intervals, its last if they end
+    # them. The day of labels in UTC may be that of the default zone.
+    local = clock.wall_time(F.timestamp_seconds(F.col("wall") - F.col("offset")), default_zone)
+    at_midnight = (F.col("wall") % clock.DAY == 0) | (local % clock.DAY == 0)
+    shown = F.when(at_midnight & F.isnull("step"), "beginning").when(at_midnight & F.col("closes"), "ending")
+    jumped = F.isnull("offset") & (F.col("back") | F.col("step").between(_HOUR + 1, 2 * _HOUR))
     return stepped.groupBy("family").agg(
-        F.mode(F.when(step.between(60, clock.DAY), step), deterministic=True).alias("step"),
-        F.mode("opens_at", deterministic=True).alias("opens_at"),
-        F.mode(changing_zone, deterministic=True).alias("changing_zone"),
-        F.count("*").alias("data_rows"),
-        F.expr("100 * count_if(readable) / count(*) AS readable_pct"),
+        F.mode(F.when(F.col("step").between(60, clock.DAY), F.col("step")), deterministic=True).alias("step"),
+        F.mode(shown, deterministic=True).alias("convention"),
+        F.expr("2 * count(offset) > count(*) AS absolute"),
+        F.collect_set(F.when(jumped & (F.col("wall") % _HOUR == 0), F.struct("wall", "back"))).alias("jumps"),
     )
 
 
-def _describe_files(files: DataFrame, known: Sequence[FeedContract]) -> DataFrame:
-    """Per family, its number of files, the glob that fits most of their names, and if that is taken."""
-    name = F.col("file_name")
-    claimed = F.array_contains(F.array(F.lit(False), *[name.rlike(contract.name_pattern) for contract in known]), True)
+def _all_zones() -> Column:
+    return F.split(F.lit(" ".join(sorted(zone_names()))), " ")
+
+
+def _zones_by_clock_changes(rhythm: DataFrame) -> DataFrame:
+    """Per family, the ``changing_zones`` whose clock changes explain most of its jumps."""
+    wall, zone = F.col("wall"), F.col("zone")
+    # Labels fall back to the start of a repeated hour, or jump to the end of a skipped one.
+    now, just_before = clock.is_ambiguous(wall, zone), clock.is_ambiguous(wall - 1, zone)
+    return (
+        rhythm.select("family", F.inline("jumps"))
+        .withColumn("zone", F.explode(_all_zones()))
+        .where(F.when(F.col("back"), now & ~just_before).otherwise(just_before & ~now))
+        .groupBy("family", "zone")
+        .count()
+        .groupBy("family", "count")
+        .agg(F.sort_array(F.collect_list("zone")).alias("zones"))
+        .groupBy("family")
+        .agg(F.max_by("zones", "count").alias("changing_zones"))
+    )
+
+
+def _best_fit(read: DataFrame, rhythm: DataFrame, present: DataFrame) -> DataFrame:
+    """Per family that a parallel run confirms, the ``fit``: its reading rule, ``zones`` and ``agreement``.
+
+    Local labels keep the convention that their span shows, since another would only mimic another zone.
+    """
+    conventions = "explode(if(absolute OR convention IS NULL, array('beginning', 'ending'), array(convention)))"
+    ways = rhythm.where("step IS NOT NULL").selectExpr("family", "step", "absolute", f"{conventions} AS convention")
+    readings = (
+        read.where("wall IS NOT NULL AND meter_id IS NOT NULL")
+        .select("*", F.posexplode("numbers").alias("value", "number"))
+        .groupBy("family", "value", "meter_id", F.expr("wall - coalesce(offset, 0) AS wall"))
+        .agg(F.max_by("number", F.struct(*UPLOAD_ARRIVAL, "line_no")).alias("number"))
+    )
+    weighed = written(weigh_readings(Lookup(ways, ["family"]).join(readings, spread_by="wall"), present))
+
+    noon = clock.midnight("day") + clock.DAY // 2
+    zone_days = weighed.select("day").distinct().withColumn("zone", F.explode(_all_zones()))
+    offsets = zone_days.withColumn("offset", noon - F.unix_seconds(clock.to_instant(noon, F.col("zone"))))
+    fit = F.struct("evidence", "unit", (-F.col("value")).alias("first"), "convention", "value", "zones", "agreement")
     return (
-        files.groupBy("family", F.regexp_replace(name, r"[0-9][^.]*", "*").alias("file_glob"))
-        .agg(F.count("*").alias("files"), F.bool_or(claimed).alias("claimed"))
+        weighed.join(offsets, ["day", "offset"])
+        .groupBy(*READING_RULE, "zone")
+        .agg(F.sum(F.col("evidence").cast("decimal(20, 3)")).alias("evidence"), F.sum("compared").alias("compared"))
+        .groupBy(*READING_RULE, "evidence")
+        .agg(F.sort_array(F.collect_list("zone")).alias("zones"), F.max("compared").alias("compared"))
+        .withColumn("agreement", F.try_divide(F.col("evidence").cast("double"), "compared"))
         .groupBy("family")
-        .agg(F.expr("max(struct(files, file_glob, claimed)) AS usual"), F.sum("files").alias("files"))
-        .selectExpr(
-            "family",
-            "files",
-            "usual.file_glob",
-            "usual.claimed OR count(*) OVER (PARTITION BY usual.file_glob) > 1 AS glob_is_taken",
+        .agg(F.max(fit).alias("fit"))
+        .where((F.col("fit.evidence") >= _LEAST_EVIDENCE) & (F.col("fit.agreement") >= _LEAST_AGREEMENT))
+    )
+
+
+def _describe_files(files: DataFrame, known: Providers) -> DataFrame:
+    """Per family, its numbers of files and rows, the glob that fits most of their names, and if that is taken."""
+    family = ["family", "header", "delimiter"]
+    return (
+        files.join(known.fitting(files), "upload_id", "left")
+        .groupBy(*family, F.regexp_replace("file_name", r"[0-9][^.]*", "*").alias("file_glob"))
+        .agg(
+            F.count("*").alias("files"),
+            F.expr("sum(greatest(size(lines) - 1, 0)) AS data_rows"),
+            F.expr("count(fitting) > 0 AS claimed"),
+        )
+        .groupBy(*family)
+        .agg(
+            F.expr("max(struct(files, file_glob, claimed)) AS usual"),
+            *[F.sum(count).alias(count) for count in ("files", "data_rows")],
         )
+        .withColumn("glob_is_taken", F.expr("usual.claimed OR count(*) OVER (PARTITION BY usual.file_glob) > 1"))
     )
 
 
-def propose_contracts(uploads: DataFrame, known: Sequence[FeedContract], default_zone: str) -> DataFrame:
-    """One proposed contract per family of ``uploads`` that has a label and a value column.
+def propose_contracts(files: DataFrame, known: Providers, present: DataFrame, default_zone: str) -> DataFrame:
+    """One row per family of a stored table of ``sort_into_families``, with a contract unless it is unreadable.
 
-    Not everything shows in a file. ``resembles`` names a ``known`` provider with the same label
-    column, whose terms fill in what the content leaves open. ``zone_basis`` says whether the zone
-    comes from the labels' own offset, a clock change seen in them, that provider, or is only the
-    default. Where ``glob_is_taken`` by a known provider or another family, the files need new
-    names first. ``readable_pct`` is the share of lines that the proposal reads.
+    ``status`` is ``confirmed`` where the readings agree with the ``present`` series of the same
+    meters, by ``agreement_pct``. Otherwise it is ``proposed`` or ``unreadable``, with a ``reason``.
+
+    ``zone_basis`` says whether the zone comes from the labels' own ``offset``, the ``parallel_run``, a
+    ``clock_change`` in the labels or a ``similar_provider``, or is only the ``default``. Such evidence
+    seldom singles out one zone, so ``equal_zones`` lists all that fit it as well. ``resembles`` names a
+    ``known`` provider with the same label column, whose terms fill in what nothing else shows. Where
+    ``glob_is_taken`` by a known provider or another family, the files need new names first.
+    ``readable_pct`` is the share of lines that the proposal reads.
     """
-    names = delimited.split_cells(F.get("lines", 0), F.col("delimiter"))
-    sniffed = sniff_dialect(uploads).where("delimiter IS NOT NULL")
-    files = written(
-        evaluate_once(sniffed, header=F.transform(names, delimited.unquote))
-        .select("upload_id", "file_name", "delimiter", "header", "lines")
-        .withColumn("family", F.expr("md5(to_json(struct(delimiter, header)))"))
+    spark, lines = files.sparkSession, written(_split_lines(files))
+    chosen = written(_choose_columns(lines, present))
+    read = written(_read_labels(lines, chosen.where("label IS NOT NULL")))
+    rhythm = written(_measure_rhythm(read, default_zone))
+    fits, changing = concurrently(
+        spark, lambda: written(_best_fit(read, rhythm, present)), lambda: written(_zones_by_clock_changes(rhythm))
     )
-    lines = data_lines(files, "family", "delimiter", "header")
-    chosen = written(_choose_columns(lines).where("label IS NOT NULL AND value IS NOT NULL"))
-    zones = sorted({default_zone, *(contract.zone_name for contract in known)})
-    rhythm = _measure_rhythm(_read_labels(lines, chosen), zones)
 
-    providers = contract_rows(known, "provider", "label_column", "zone_name", "unit", "convention")
-    similar = F.get(F.filter(providers, lambda contract: contract["label_column"] == F.col("label.name")), 0)
-    value_name = F.col("value.name")
+    readable = read.where("wall IS NOT NULL").select("family", F.posexplode("numbers").alias("value_no", "number"))
+    providers = known.table.groupBy("label_column").agg(
+        F.min(F.struct("provider", "zone_name", "unit", "convention")).alias("similar")
+    )
+    families = _describe_files(files, known)
+    for facts in (chosen, rhythm.drop("jumps"), changing, fits):
+        families = families.join(facts, "family", "left")
+    return _contracts(
+        families.withColumns({"label_column": F.col("label.name"), "value_no": F.expr("coalesce(fit.value, 0)")})
+        .join(providers, "label_column", "left")
+        .join(readable.groupBy("family", "value_no").agg(F.count("number").alias("read")), ["family", "value_no"], "left"),
+        default_zone,
+    )
+
+
+def _contracts(families: DataFrame, default_zone: str) -> DataFrame:
+    """Turn all that is known about each family into its proposal."""
+    value_name = F.get("values", F.col("value_no"))["name"]
     named_unit = F.when(value_name.rlike(_POWER_WORDS) & ~value_name.rlike("(?i)kwh"), "kw").when(
         value_name.rlike(_ENERGY_WORDS), "kwh"
     )
-    zone = """CASE
-        WHEN label.kind = 'iso' THEN array('UTC', 'offset')
-        WHEN changing_zone IS NOT NULL THEN array(changing_zone, 'clock_change')
-        WHEN similar IS NOT NULL THEN array(similar.zone_name, 'similar_provider')
+    fault = """CASE
+        WHEN header IS NULL THEN 'the files are empty'
+        WHEN delimiter IS NULL THEN 'the header has a single cell'
+        WHEN label IS NULL THEN 'no column holds time labels'
+        WHEN size(values) = 0 THEN 'no column holds numbers'
+        WHEN step IS NULL THEN 'no file has two labels of a meter within a day'
     END"""
-    return (
-        chosen.join(rhythm, "family")
-        .join(_describe_files(files, known), "family")
-        .withColumns({"similar": similar, "named_unit": named_unit})
-        .withColumn("zone", F.coalesce(F.expr(zone), F.lit([default_zone, "default"])))
-        .selectExpr(
-            "family",
-            "file_glob",
-            "zone[0] AS zone_name",
-            "int(step / 60) AS interval_minutes",
-            "coalesce(named_unit, similar.unit, 'kwh') AS unit",
-            """CASE opens_at WHEN 0 THEN 'beginning' WHEN step THEN 'ending'
-                ELSE coalesce(similar.convention, 'ending') END AS convention""",
-            "delimiter AS field_delimiter",
-            "value.decimal_mark",
-            "label.kind AS label_layout",
-            "meter.name AS meter_column",
-            "label.name AS label_column",
-            "if(label.kind = 'day_first', clock.name, NULL) AS clock_column",
-            "value.name AS value_column",
-            "similar.provider AS resembles",
-            "zone[1] AS zone_basis",
-            "glob_is_taken",
-            "files",
-            "data_rows",
-            "readable_pct",
-        )
+    agreeing = "coalesce(nullif(array_intersect(fit.zones, changing_zones), array()), fit.zones)"
+    zones = f"""CASE
+        WHEN absolute THEN struct('offset' AS basis, array('UTC') AS names)
+        WHEN fit IS NOT NULL THEN struct('parallel_run' AS basis, {agreeing} AS names)
+        WHEN changing_zones IS NOT NULL THEN struct('clock_change' AS basis, changing_zones AS names)
+        WHEN similar IS NOT NULL THEN struct('similar_provider' AS basis, array(similar.zone_name) AS names)
+        ELSE struct('default' AS basis, array('{default_zone}') AS names)
+    END"""
+    preferred = F.concat(F.array("similar.zone_name"), F.lit([default_zone, *_USUAL_ZONES]), "zones.names")
+    terms = {
+        "zone_name": F.get(F.array_intersect(preferred, "zones.names"), 0),
+        "interval_minutes": F.expr("int(step / 60)"),
+        "unit": F.coalesce(F.when(F.col("step") != _HOUR, F.col("fit.unit")), named_unit, "similar.unit", F.lit("kwh")),
+        "convention": F.expr("coalesce(fit.convention, convention, similar.convention, 'ending')"),
+        "decimal_mark": F.expr("get(values, value_no).decimal_mark"),
+        "label_layout": F.col("label.kind"),
+        "meter_column": F.col("meter.name"),
+        "label_column": F.col("label_column"),
+        "clock_column": F.expr("if(label.kind = 'day_first', clock.name, NULL)"),
+        "value_column": value_name,
+        "resembles": F.col("similar.provider"),
+        "zone_basis": F.col("zones.basis"),
+        "equal_zones": F.col("zones.names"),
+    }
+    return evaluate_once(families, fault=F.expr(fault), zones=F.expr(zones)).select(
+        "family",
+        "header",
+        F.col("delimiter").alias("field_delimiter"),
+        F.expr("if(fault IS NOT NULL, 'unreadable', if(fit IS NULL, 'proposed', 'confirmed')) AS status"),
+        F.expr("coalesce(fault, if(fit IS NULL, 'no parallel run bears out its zone and unit', NULL)) AS reason"),
+        "usual.file_glob",
+        *[F.when(F.isnull("fault"), term).alias(name) for name, term in terms.items()],
+        "glob_is_taken",
+        "files",
+        "data_rows",
+        F.expr("try_divide(100 * coalesce(read, 0), data_rows) AS readable_pct"),
+        F.expr("100 * fit.agreement AS agreement_pct"),
     )

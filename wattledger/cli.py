@@ -19,8 +19,10 @@ from wattledger.session import build_session
 from wattledger.sources.contracts import FEEDS
 from wattledger.sources.landing import read_contracts
 from wattledger.sources.sinks import OutputFolder
+from wattledger.sources.store import DEFAULT_BUCKETS
 from wattledger.sources.tables import Tables
 from wattledger.streaming import meters, settlement, uploads
+from wattledger.streaming.job import FeedJob
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +71,8 @@ def _job(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in an inbox."""
-    job = STREAMS[args.name](Tables(_session(), args.data), args.out)
+    options = {"buckets": args.buckets} if issubclass(STREAMS[args.name], FeedJob) else {}
+    job = STREAMS[args.name](Tables(_session(), args.data), args.out, **options)
     job.start(args.inbox, args.every, args.max_files).awaitTermination()
 
 
@@ -108,6 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder with one subfolder of Parquet files per feed")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; by default, catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files per feed in one batch")
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one per 20,000 meters; fixed once written")
 
     command("list", _list)
 

@@ -27,6 +27,7 @@ SEVERITIES = ("error", "warning", "info")
 _SHARE_CHECK = "allocation_pct_total"
 _FEED_CHECKS = (
     "feed_read",
+    "malformed_row",
     "unparseable_timestamp",
     "contract_override",
     "window",
@@ -77,11 +78,11 @@ def _about_series() -> list[Column | str]:
     return ["billing_month", F.col("meter_id").alias("subject")]
 
 
-def count_lines(deliveries: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Per feed, how many lines were delivered, were unreadable, and lay outside the months."""
-    lines = union_all([deliveries.select("feed"), quarantine.select("feed", "reason")])
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Per feed, how many ``lines`` were delivered, and how many have each ``reason`` that gets a finding."""
     return lines.groupBy("feed").agg(
-        F.count_if(F.isnull("reason")).alias("lines"),
+        F.count("*").alias("lines"),
+        F.count_if(F.col("reason") == "malformed").alias("malformed"),
         F.count_if(F.col("reason") == "unreadable_label").alias("unreadable"),
         F.count_if(F.col("reason") == "outside_months").alias("outside"),
     )
@@ -96,7 +97,7 @@ def _whole_feed_findings(
         F.size("resends").alias("repeated"),
         count_where("resends", lambda resend: resend["kind"] == "exact").alias("exact"),
     )
-    measures = ["lines", "unreadable", "outside", "repeated", "exact"]
+    measures = ["lines", "malformed", "unreadable", "outside", "repeated", "exact"]
     totals = (
         union_all([every_feed, line_counts, repeats])
         .groupBy("feed")
@@ -108,6 +109,7 @@ def _whole_feed_findings(
         return _finding(check, severity, F.format_string(f"%d {what}", count), action, n=F.col(count))
 
     read = counted("feed_read", "info", "lines", "lines received", "read by the feed's contract")
+    malformed = counted("malformed_row", "warning", "malformed", "lines with stray cells or quotes", "not used")
     unreadable = counted("unparseable_timestamp", "warning", "unreadable", "unreadable labels", "not used")
     outside = counted("window", "info", "outside", "lines outside the billing months", "not used")
     exact = counted("duplicates", "info", "exact", "readings re-sent unchanged", "each counts once")
@@ -116,6 +118,7 @@ def _whole_feed_findings(
         ["feed", F.col("feed").alias("subject")],
         F.array(
             read,
+            F.when(F.expr("malformed > 0"), malformed),
             F.when(F.expr("unreadable > 0"), unreadable),
             F.when(F.expr("outside > 0"), outside),
             F.when(F.expr("exact > 0 OR repeated = 0"), exact),
@@ -130,7 +133,7 @@ def _series_ingest_findings(feed_series: DataFrame, contracts: Sequence[FeedCont
         return F.col("feed").isin([contract.provider for contract in contracts if getattr(contract, quality)])
 
     def conflict(resend: Column) -> Column:
-        detail = F.format_string("sent %d times with differing values", resend["copies"])
+        detail = F.format_string("sent %d times with differing values, all listed under conflicts", resend["copies"])
         kept = F.coalesce(F.concat(resend["kept_kwh"].cast("string"), F.lit(" kWh")), F.lit("no value"))
         action, end = F.format_string("%s kept, by order of arrival", kept), resend["interval_end"]
         return _finding("duplicates", "warning", detail, action, end, end, resend["copies"])

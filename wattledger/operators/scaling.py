@@ -37,23 +37,30 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(row)))
 
 
+def _is_small(table: DataFrame) -> bool:
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast unless it is too large."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
 class Lookup:
     """A table to join raw lines with, which may be a stream and may largely share one key.
 
     The table is measured once. If it is small it is broadcast, and the lines are not shuffled at
-    all. Otherwise the join is salted by ``line_id``.
+    all. Otherwise the join is salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self._table, self._keys = table, list(keys)
-        size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        self._is_small = size <= MAX_BROADCAST_BYTES
+        self._table, self._keys, self._is_small = table, list(keys), _is_small(table)
 
-    def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, lines: DataFrame, how: str = "inner", spread_by: str = "line_id") -> DataFrame:
         """Join ``lines`` with the table, by any join that keeps no unmatched row of the table."""
         if self._is_small:
             return lines.join(F.broadcast(self._table), self._keys, how)
-        spread = lines.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(_LOOKUP_SALTS)))
+        spread = lines.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_LOOKUP_SALTS)))
         copied = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
         return spread.join(copied.hint("merge"), [*self._keys, "salt"], how).drop("salt")
 

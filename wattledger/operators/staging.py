@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +29,45 @@ STAGED_COLUMNS = (
 )
 
 
+QUARANTINE_COLUMNS = ("feed", "line_id", "reason", "file_name", "label_text", "value_text")
+QUARANTINE_SCHEMA = """feed string, line_id bigint, reason string, file_name string, label_text string,
+    value_text string, received_at timestamp, cells map<string, string>"""
+
+# A label's own offset, the zone and the shift to the interval's end together move it by less than this.
+_LABEL_DRIFT = timedelta(days=2)
+
+
 def nameplate_kwh() -> Column:
     """The most that a plant of ``capacity_mw`` can generate in a half-hour."""
     return F.col("capacity_mw") * 1000 * 0.5
 
 
-def raw_cells(feed: DataFrame, contract: FeedContract) -> DataFrame:
+def near_months(feed: DataFrame, contract: FeedContract, months: Sequence[str]) -> DataFrame:
+    """The lines whose label could fall in ``months``, chosen by tests on its text that reach the scan."""
+    label = F.col(f"`{contract.label_column}`")
+
+    def spellings(number: int) -> set[str]:
+        return {f"{number}", f"{number:02}"}
+
+    def tests(day: date, whole_month: bool) -> Iterator[Column]:
+        for month in spellings(day.month):
+            for number in [""] if whole_month else spellings(day.day):
+                if contract.label_layout == "day_first":
+                    yield label.contains(f"{number}/{month}/{day.year:04}")
+                else:
+                    yield label.startswith(f"{day.year:04}-{month}-{number}")
+
+    def around(month: str) -> Iterator[Column]:
+        first = date.fromisoformat(f"{month}-01")
+        yield from tests(first, whole_month=True)
+        for start in (first - _LABEL_DRIFT, (first + timedelta(days=31)).replace(day=1)):
+            for days in range(_LABEL_DRIFT.days):
+                yield from tests(start + timedelta(days=days), whole_month=False)
+
+    return feed.where(reduce(operator.or_, [reduce(operator.or_, around(month)) for month in months], F.lit(False)))
+
+
+def raw_cells(feed: DataFrame, contract: FeedContract, *carried: Column) -> DataFrame:
     """A provider's lines with common names for their cells, which stay unread.
 
     The cells are ``label_text``, ``value_text`` and ``meter_id``. A feed without a meter column has
@@ -50,6 +88,7 @@ def raw_cells(feed: DataFrame, contract: FeedContract) -> DataFrame:
         "portfolio_id" if contract.is_plant else cell(contract.meter_column).alias("meter_id"),
         label.alias("label_text"),
         cell(contract.value_column).alias("value_text"),
+        *carried,
     )
 
 
@@ -106,9 +145,13 @@ def classify_lines(feed: DataFrame, contract: FeedContract, portfolios: DataFram
     the first thing that prevents it. A value that is no number prevents nothing: it is placed as
     unknown, and so can withdraw an earlier reading.
 
-    A plant's lines take their meter, and ``cap_kwh``, from their portfolio-month.
+    A plant's lines take their meter, and ``cap_kwh``, from their portfolio-month. ``cells`` maps
+    the feed's column names to all the raw cells of a line that has a reason.
     """
-    lines = _with_interval_end(raw_cells(feed, contract), contract, calendar)
+    names = ["portfolio_id", *contract.columns] if contract.is_plant else contract.columns
+    untouched = [F.col(f"`{name}`").alias(f"cell_{place}") for place, name in enumerate(names)]
+    cells = F.map_from_arrays(F.lit(names), F.array(*[F.expr(f"string(cell_{place})") for place in range(len(names))]))
+    lines = _with_interval_end(raw_cells(feed, contract, *untouched), contract, calendar)
     lines = lines.join(calendar.bounds(), "first_day", "left")
 
     if contract.is_plant:
@@ -131,9 +174,15 @@ def classify_lines(feed: DataFrame, contract: FeedContract, portfolios: DataFram
     END AS reason"""
     mark = None if contract.decimal_mark == "." else F.lit(contract.decimal_mark)
     kwh = to_number(F.col("value_text"), mark) * contract.kwh_per_unit
-    return lines.withColumns({"kwh": kwh, "unmetered": is_blank("meter_id")}).selectExpr(
-        *STAGED_COLUMNS, "cap_kwh", reason, "label_text", "value_text"
+    classified = lines.withColumns({"kwh": kwh, "unmetered": is_blank("meter_id"), "cells": cells}).selectExpr(
+        *STAGED_COLUMNS, "cap_kwh", reason, "label_text", "value_text", "cells"
     )
+    return classified.withColumn("cells", F.expr("if(reason IS NULL, NULL, cells)"))
+
+
+def without_placed_cells(lines: DataFrame) -> DataFrame:
+    """``classify_lines`` rows with raw text only where the quarantine needs it."""
+    return lines.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in QUARANTINE_COLUMNS[-2:]})
 
 
 def placed(lines: DataFrame) -> DataFrame:
@@ -142,7 +191,13 @@ def placed(lines: DataFrame) -> DataFrame:
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
-    """The other lines, with their reason and raw cells."""
-    return lines.where("reason IS NOT NULL").select(
-        "feed", "line_id", "reason", "file_name", "label_text", "value_text"
-    )
+    """The other lines, with their reason and all that is needed to read them again."""
+    return lines.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS, "received_at", "cells")
+
+
+def as_delivered(quarantine: DataFrame, contract: FeedContract) -> DataFrame:
+    """A feed's ``quarantined`` lines in the shape of its table again."""
+    cells = [F.col("cells")[name].alias(name) for name in contract.columns]
+    if contract.is_plant:
+        cells.append(F.col("cells")["portfolio_id"].cast("long").alias("portfolio_id"))
+    return quarantine.where(F.col("feed") == contract.provider).select("line_id", "file_name", "received_at", *cells)

@@ -5,21 +5,25 @@ Contracts are joined to the files as data, so every dialect is handled in one pa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import clock, delimited, labels
 from wattledger.functions.cells import is_blank, to_number
+from wattledger.operators.resends import latest
 from wattledger.operators.scaling import evaluate_once
-from wattledger.sources.contracts import TERMS, FeedContract, contract_table
+from wattledger.session import written
+from wattledger.sources.contracts import TERMS
+from wattledger.sources.providers import Providers
 
 MANIFEST_COLUMNS = ("upload_id", "file_name", "provider", "status", "missing_columns", "data_rows")
 
 # The order in which uploads reached us: the greater is the later.
 UPLOAD_ARRIVAL = ("received_at", "upload_id")
 
+# What makes two uploads the same delivery.
+CONTENT = ("provider", "content_hash")
+
 # The delimiters that a file of unknown format may use; a tie goes to the earlier one.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|"}
 
@@ -28,20 +32,14 @@ _ROLES = ("meter", "label", "clock", "value")
 _LINES_PER_CHUNK = 5000
 
 
-def with_terms(rows: DataFrame, contracts: Sequence[FeedContract], *names: str) -> DataFrame:
-    """Add the named terms of the contract of each row's ``provider``."""
-    terms = contract_table(rows.sparkSession, contracts, "provider", *names)
-    return rows.join(F.broadcast(terms), "provider", "left")
-
-
-def read_headers(files: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
+def read_headers(files: DataFrame, providers: Providers) -> DataFrame:
     """Find the contract's columns in the ``header_line`` of each file of a ``provider``.
 
     Adds the names that are ``absent``, and the ``layout`` that ``pick_cells`` needs.
     """
     terms = ["field_delimiter", "columns", *[f"{role}_column" for role in _ROLES]]
     names = delimited.split_cells(F.col("header_line"), F.col("field_delimiter"))
-    headed = evaluate_once(with_terms(files, contracts, *terms), header=F.transform(names, delimited.unquote))
+    headed = evaluate_once(providers.with_terms(files, *terms), header=F.transform(names, delimited.unquote))
     positions = ", ".join(f"int(array_position(header, {role}_column)) - 1 AS {role}" for role in _ROLES)
     return headed.selectExpr(
         *files.columns,
@@ -70,26 +68,29 @@ def pick_cells(lines: DataFrame) -> DataFrame:
     return picked.withColumns({f"{role}_cell": text(F.col(f"{role}_cell")) for role in _ROLES}).drop("cells")
 
 
-def inspect_uploads(uploads: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
+def inspect_uploads(uploads: DataFrame, providers: Providers) -> DataFrame:
     """Give each upload its ``provider`` and a ``status`` that says whether its lines can be read."""
-    name = F.col("file_name")
-    tried = F.array(*[F.when(name.rlike(contract.name_pattern), contract.provider) for contract in contracts])
-    fitting = F.array_compact(tried.cast("array<string>"))
-    files = evaluate_once(uploads, fitting=fitting, lines=delimited.body_lines(F.col("body"))).selectExpr(
+    named = uploads.join(written(providers.fitting(uploads)), "upload_id", "left")
+    return inspect_lines(evaluate_once(named, lines=delimited.body_lines(F.col("body"))), providers)
+
+
+def inspect_lines(uploads: DataFrame, providers: Providers) -> DataFrame:
+    """``inspect_uploads`` for uploads that already have their ``lines`` and their ``fitting`` providers."""
+    files = uploads.selectExpr(
         "*", "if(size(fitting) = 1, fitting[0], NULL) AS provider", "get(lines, 0) AS header_line"
     )
     status = """CASE
-        WHEN size(fitting) = 0 THEN 'unmatched'
+        WHEN fitting IS NULL THEN 'unmatched'
         WHEN size(fitting) > 1 THEN 'ambiguous'
         WHEN size(lines) = 0 THEN 'empty'
         WHEN size(absent) > 0 THEN 'missing_column'
         ELSE 'ok'
     END"""
     return (
-        read_headers(files, contracts)
+        read_headers(files, providers)
         .withColumn("status", F.expr(status))
         .selectExpr(
-            *uploads.columns,
+            *uploads.drop("fitting", "lines").columns,
             "provider",
             "status",
             "if(status = 'missing_column', array_join(absent, ','), NULL) AS missing_columns",
@@ -114,11 +115,11 @@ def data_lines(files: DataFrame, *carried: str) -> DataFrame:
     return lines.selectExpr("upload_id", *carried, "bigint(skipped + position) AS line_no", "line").where("line_no > 0")
 
 
-def scan_lines(inspected: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
+def scan_lines(inspected: DataFrame, providers: Providers) -> DataFrame:
     """One row per data line of each readable upload, with its cells and its raw ``line``."""
     about = ["file_name", "received_at", "provider"]
     lines = data_lines(inspected.where("status = 'ok'"), *about, "layout")
-    return with_terms(pick_cells(lines), contracts, "decimal_mark").select(
+    return providers.with_terms(pick_cells(lines), "decimal_mark").select(
         "upload_id",
         "line_no",
         *about,
@@ -131,12 +132,12 @@ def scan_lines(inspected: DataFrame, contracts: Sequence[FeedContract]) -> DataF
     )
 
 
-def normalize_lines(scanned: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
+def normalize_lines(scanned: DataFrame, providers: Providers) -> DataFrame:
     """Add each line's ``outcome`` and, if that is ``ok``, its ``interval_end`` and ``kwh``."""
     terms = ("label_layout", "zone_name", "is_plant", "seconds_to_end", "kwh_per_unit")
     label, wall, zone = F.col("label_text"), F.col("wall"), F.col("zone_name")
     lines = evaluate_once(
-        with_terms(scanned, contracts, *terms), wall=labels.label_wall_time(label, F.col("label_layout"))
+        providers.with_terms(scanned, *terms), wall=labels.label_wall_time(label, F.col("label_layout"))
     )
     outcome = (
         F.when(F.col("malformed"), "malformed")
@@ -155,6 +156,22 @@ def normalize_lines(scanned: DataFrame, contracts: Sequence[FeedContract]) -> Da
     )
 
 
+def first_carriers(files: DataFrame) -> DataFrame:
+    """For each ``provider`` and ``content_hash``, the ``upload_id`` that brought it first."""
+    earliest = F.min_by("upload_id", F.struct(*UPLOAD_ARRIVAL)).alias("upload_id")
+    return files.groupBy(*CONTENT).agg(earliest)
+
+
+def series_readings(normalized: DataFrame) -> DataFrame:
+    """The lines that give a reading, with their ``series_id``: the meter, or else the file's name."""
+    return normalized.where("outcome = 'ok'").withColumn("series_id", F.coalesce("meter_id", "file_name"))
+
+
+def last_readings(readings: DataFrame) -> DataFrame:
+    """Of the ``series_readings`` of each interval, the last line of the latest upload."""
+    return latest(readings, ["interval_end", "series_id", "provider"], [*UPLOAD_ARRIVAL, "line_no"])
+
+
 def rejected_uploads(inspected: DataFrame) -> DataFrame:
     """The files that cannot be read, whole and with the reason."""
     return inspected.where("status != 'ok'").select(*MANIFEST_COLUMNS, "received_at", "body").drop("data_rows")
@@ -165,7 +182,7 @@ def rejected_lines(normalized: DataFrame) -> DataFrame:
     return normalized.where("outcome != 'ok'").select("upload_id", "line_no", "source", "outcome", "line")
 
 
-def audit_contracts(manifest: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
+def audit_contracts(manifest: DataFrame, providers: Providers) -> DataFrame:
     """Each contract's terms, whether it overrides the provider's word, and what the provider sent."""
     counts = ["files", "files_ok", "data_rows"]
     received = manifest.groupBy("provider").agg(
@@ -175,14 +192,14 @@ def audit_contracts(manifest: DataFrame, contracts: Sequence[FeedContract]) -> D
     )
     severity = "CASE WHEN files_ok = 0 THEN 'error' WHEN overridden OR files_ok < files THEN 'warning' ELSE 'info' END"
     return (
-        contract_table(manifest.sparkSession, contracts, "provider", *TERMS, "overridden")
+        providers.table.select("provider", *TERMS, "overridden")
         .join(received, "provider", "left")
         .fillna(0, counts)
         .withColumn("severity", F.expr(severity))
     )
 
 
-def sniff_dialect(uploads: DataFrame) -> DataFrame:
+def sniff_dialect(uploads: DataFrame, cells_span_lines: bool = False) -> DataFrame:
     """Add each upload's ``lines``, and the ``delimiter`` that its header uses most, if any."""
     header = F.get("lines", 0)
     candidates = [
@@ -194,7 +211,7 @@ def sniff_dialect(uploads: DataFrame) -> DataFrame:
         )
         for place, (name, mark) in enumerate(DELIMITERS.items())
     ]
-    split = evaluate_once(uploads, lines=delimited.body_lines(F.col("body")))
+    split = evaluate_once(uploads, lines=delimited.body_lines(F.col("body"), cells_span_lines))
     return evaluate_once(split, best=F.greatest(*candidates)).selectExpr(
         *split.columns,
         "if(best.cells > 1, best.name, NULL) AS delimiter_name",

@@ -74,6 +74,10 @@ def label_override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     moves every reading by one interval, and this is the money that rests on the decision.
     """
     run = Settlement.of(spark, data_dir)
-    trusting = [replace(feed, convention=feed.documented_convention or feed.convention) for feed in run.feeds]
-    documented, asserted = concurrently(spark, lambda: run.variant(feeds=trusting).invoices, lambda: run.invoices)
+    trusting = [replace(feed, convention=feed.documented_convention) for feed in run.feeds if feed.overridden]
+    # Only the overridden feeds are read a second time.
+    usual, reread = concurrently(spark, lambda: run.series_by_feed, lambda: run.variant(feeds=trusting).series_by_feed)
+    as_documented = run.variant()
+    as_documented.series_by_feed = usual | reread
+    documented, asserted = concurrently(spark, lambda: as_documented.invoices, lambda: run.invoices)
     return compare_invoices(documented=documented, asserted=asserted)

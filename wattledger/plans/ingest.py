@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import findings, quality, registers, resends
-from wattledger.operators.series import grid_violations, list_resends, unpack_series
-from wattledger.operators.staging import STAGED_COLUMNS
+from wattledger.operators.series import grid_violations, unpack_series
+from wattledger.operators.staging import QUARANTINE_COLUMNS, STAGED_COLUMNS
 from wattledger.plans.run import Ingestion
 from wattledger.session import require_empty, written
 from wattledger.sources.contracts import ENERGY, GENERATION, POWER, FeedContract
@@ -21,7 +21,8 @@ def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return every line that cannot be placed, with the reason and its raw cells."""
-    return OutputFolder(spark, out_dir).write("quarantine", Ingestion.of(spark, data_dir).quarantine)
+    quarantine = OutputFolder(spark, out_dir).write("quarantine", Ingestion.of(spark, data_dir).quarantine)
+    return quarantine.select(*QUARANTINE_COLUMNS)
 
 
 def feed_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +40,14 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_feed(tables: Tables, contract: FeedContract, out: OutputFolder) -> DataFrame:
     """Land one feed on the grid, and write its readings, quarantine, conflicts and findings."""
-    run = Ingestion(tables, feeds=[contract], audited=True, traced=True)
+    run = Ingestion(tables, feeds=[contract], accounted=True, traced=True)
     outputs = {
         "readings": lambda: unpack_series(run.feed_series),
         "quarantine": lambda: run.quarantine,
-        "conflicts": lambda: resends.conflicting_lines(run.staged, list_resends(run.feed_series)).drop("cap_kwh"),
+        "conflicts": lambda: run.conflicts,
         "findings": lambda: run.feed_findings,
     }
-    out.publish(run.calendar.months, **{f"{contract.provider}_{name}": rows for name, rows in outputs.items()})
+    out.publish(run.owned_months, **{f"{contract.provider}_{name}": rows for name, rows in outputs.items()})
     return unpack_series(run.feed_series)
 
 

@@ -56,7 +56,7 @@ def interval_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the checks of ingestion found in each feed, passes included."""
-    return Ingestion.of(spark, data_dir, audited=True).feed_findings.select("feed", *findings.FINDING_COLUMNS)
+    return Ingestion.of(spark, data_dir, accounted=True).feed_findings.select("feed", *findings.FINDING_COLUMNS)
 
 
 def meter_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,6 @@ def meter_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three quality tables, and return all findings with the most severe first."""
-    run = Assessment.of(spark, data_dir, audited=True)
-    OutputFolder(spark, out_dir).publish(run.calendar.months, **run.report_tables())
+    run = Assessment.of(spark, data_dir, accounted=True)
+    OutputFolder(spark, out_dir).publish(run.owned_months, **run.report_tables())
     return run.ranked_findings

@@ -1,13 +1,14 @@
 """The operators wired together, from feed lines to invoices.
 
 Each stage is a property that is worked out when first asked for, so a job pays only for what it
-uses. Stages that several results share are checkpointed; all of those have one row per series or
-fewer, never one per reading.
+uses. Stages that several results share are checkpointed, and have one row per series or fewer. Only
+a run that accounts for every line stores its lines.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from wattledger.operators import allocation, billing, findings, portfolios, quality, staging, tariffs
 from wattledger.operators.calendar import Calendar
 from wattledger.operators.keys import PORTFOLIO_MONTH, SERIES
-from wattledger.operators.resends import resolve_resends
-from wattledger.operators.scaling import Lookup, union_all
-from wattledger.operators.series import actual_readings, one_feed_per_series, pack_series, to_half_hours
+from wattledger.operators.resends import conflicting_lines, resolve_resends
+from wattledger.operators.scaling import Lookup, broadcast_if_small, union_all
+from wattledger.operators.series import actual_readings, list_resends, one_feed_per_series, pack_series, to_half_hours
 from wattledger.policy import DEFAULT_POLICY, Policy
 from wattledger.session import checkpoint, concurrently, shared_property, written
 from wattledger.sources.contracts import FEEDS, FeedContract, collect_contracts, contract_table
@@ -39,8 +40,13 @@ class Ingestion:
         policy: The zone and the rules of the run.
         feeds: The contracts of the feeds to read. Those in the default zone follow the policy's zone.
         months: Restricts the run to these billing months; by default, all configured ones.
-        audited: Keep track of re-sent readings, which ``feed_findings`` and the reports need.
+        pruned: Read only the lines labelled in or near ``months``, as a rerun does. What it finds
+            about whole feeds and their rejected lines is incomplete, and is not published.
+        audited: Keep track of re-sent readings.
+        accounted: Be audited, and store the classified lines, so that the series, the quarantine, the
+            conflicts and ``feed_findings`` all come from one pass over each feed.
         traced: Keep the name of the file behind each half-hour.
+        verbatim: Store the raw text of the placed lines too.
     """
 
     def __init__(
@@ -50,8 +56,11 @@ class Ingestion:
         *,
         feeds: Sequence[FeedContract] = FEEDS,
         months: Sequence[str] | None = None,
+        pruned: bool = False,
         audited: bool = False,
+        accounted: bool = False,
         traced: bool = False,
+        verbatim: bool = False,
     ) -> None:
         self.spark = tables.spark
         self.tables = tables
@@ -59,8 +68,11 @@ class Ingestion:
         self.feeds = [self._localised(feed) for feed in feeds]
         self.series_key: Sequence[str] = SERIES
         self._months = months
-        self._audited = audited
+        self._pruned = pruned and months is not None
+        self._audited = audited or accounted
+        self._accounted = accounted
         self._traced = traced
+        self._verbatim = verbatim
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, **options) -> Self:
@@ -87,6 +99,11 @@ class Ingestion:
             return Calendar.configured(self.portfolios, self.policy.zone)
         return Calendar(self.spark, self._months, self.policy.zone)
 
+    @property
+    def owned_months(self) -> list[str]:
+        """The months whose output the run replaces. Rows without a month belong to a run that reads all lines."""
+        return self.calendar.months if self._pruned else [*self.calendar.months, NO_MONTH]
+
     def each_feed(self, step: Callable[[FeedContract], DataFrame]) -> dict[str, DataFrame]:
         """Apply ``step`` to every feed's contract, side by side."""
         frames = concurrently(self.spark, *[partial(step, feed) for feed in self.feeds])
@@ -98,17 +115,39 @@ class Ingestion:
         cells = self.each_feed(lambda feed: staging.raw_cells(self.tables[feed.table], feed))
         return union_all(cells.values()).select("feed", "file_name", "received_at")
 
+    @shared_property
+    def _whole_calendar(self) -> Calendar:
+        if self._months is None or self._pruned:
+            return self.calendar
+        configured = Calendar.configured(self.tables["portfolios"], self.policy.zone)
+        return Calendar(self.spark, [*configured.months, *self._months], self.policy.zone)
+
+    def _classify(self, feed: FeedContract) -> DataFrame:
+        """A feed's classified lines. Their ``shelf`` is their month if they can be placed, else ``NO_MONTH``."""
+        table = self.tables[feed.table]
+        if self._pruned:
+            table = staging.near_months(table, feed, self.calendar.months)
+        lines = staging.classify_lines(table, feed, self.tables["portfolios"], self._whole_calendar)
+        lines = lines.withColumn("shelf", F.expr(f"if(reason IS NULL, billing_month, '{NO_MONTH}')"))
+        if not self._accounted:
+            return lines
+        return written(lines if self._verbatim else staging.without_placed_cells(lines), "shelf")
+
     @shared_property
     def lines_by_feed(self) -> dict[str, DataFrame]:
-        """Each feed's lines, classified."""
-        return self.each_feed(
-            lambda feed: staging.classify_lines(self.tables[feed.table], feed, self.portfolios, self.calendar)
-        )
+        """Each feed's lines, classified. A line of a configured month is no reject, even if the run skips it."""
+        return self.each_feed(self._classify)
+
+    def of_own_months(self, lines: DataFrame) -> DataFrame:
+        """Those of the classified ``lines`` that can be placed in the months of the run."""
+        if self._accounted or self._months is not None:
+            return lines.where(F.col("shelf").isin(self.calendar.months))
+        return lines.where("reason IS NULL")
 
     @shared_property
     def staged_by_feed(self) -> dict[str, DataFrame]:
         """Each feed's lines that fit the grid, repeats included."""
-        return {feed: staging.placed(lines) for feed, lines in self.lines_by_feed.items()}
+        return {feed: staging.placed(self.of_own_months(lines)) for feed, lines in self.lines_by_feed.items()}
 
     @shared_property
     def resolved_by_feed(self) -> dict[str, DataFrame]:
@@ -129,9 +168,7 @@ class Ingestion:
     @shared_property
     def quarantine(self) -> DataFrame:
         """The lines of all feeds that do not fit the grid."""
-        rejected = staging.quarantined(self.lines)
-        # A run over a few chosen months rejects most lines, and only needs to count them.
-        return written(rejected) if self._audited and self._months is None else rejected
+        return staging.quarantined(self.lines.where(F.col("shelf") == NO_MONTH) if self._accounted else self.lines)
 
     @property
     def resolved(self) -> DataFrame:
@@ -144,20 +181,33 @@ class Ingestion:
         packed = pack_series(half_hourly, self.calendar, self.series_key, self._traced)
         return packed if self._audited else packed.drop("resends")
 
+    @shared_property
+    def series_by_feed(self) -> dict[str, DataFrame]:
+        """Each feed's series. Each feed is a job of its own, so none waits for another's stages."""
+        return self.each_feed(lambda feed: checkpoint(self.land(feed)))
+
     @shared_property
     def feed_series(self) -> DataFrame:
-        """The series of all feeds. Each feed is a job of its own, so none waits for another's stages."""
-        return union_all(self.each_feed(lambda feed: checkpoint(self.land(feed))).values())
+        """The series of all feeds."""
+        return union_all(self.series_by_feed.values())
 
     @shared_property
     def series(self) -> DataFrame:
         """The canonical series: one per meter and month, before any repair."""
         return one_feed_per_series(self.feed_series.drop("resends"), self.feeds, self.series_key)
 
+    @shared_property
+    def conflicts(self) -> DataFrame:
+        """Every line of each reading that was sent with differing values, beside the value that was kept."""
+        return conflicting_lines(self.staged, list_resends(self.feed_series)).drop("cap_kwh")
+
     @shared_property
     def line_counts(self) -> DataFrame:
-        """How many lines of each feed were read and rejected."""
-        return checkpoint(findings.count_lines(self.deliveries, self.quarantine))
+        """How many lines of each feed were read and rejected, any table of ``malformed_lines`` included."""
+        outcomes = [self.lines.select("feed", "reason")]
+        if "malformed_lines" in self.tables:
+            outcomes.append(self.tables["malformed_lines"].selectExpr("feed", "'malformed' AS reason"))
+        return checkpoint(findings.count_lines(union_all(outcomes)))
 
     @shared_property
     def feed_findings(self) -> DataFrame:
@@ -170,7 +220,8 @@ class Ingestion:
         """The feeds' contracts as reports show them: from ``provider_contracts``, where it has them."""
         if "provider_contracts" not in self.tables:
             return self.feeds
-        listed = {contract.provider: contract for contract in collect_contracts(self.tables["provider_contracts"])}
+        own = self.tables["provider_contracts"].where(F.col("provider").isin([feed.provider for feed in self.feeds]))
+        listed = {contract.provider: contract for contract in collect_contracts(own)}
         asserted = [self._localised(listed.get(feed.provider, feed)) for feed in self.feeds]
         for contract in set(asserted) - set(self.feeds):
             log.warning("the %s feed is not read exactly as provider_contracts describes it", contract.provider)
@@ -398,14 +449,20 @@ class Settlement(Assessment):
         }
 
     def publish(self, out: OutputFolder, **more: DataFrame | Callable[[], DataFrame]) -> None:
-        """Write the report tables, the ``withheld`` portfolio-months and any ``more`` tables.
+        """Write the report tables, what was ``withheld``, the ``quarantine``, the ``conflicts`` and any ``more``.
 
         Every input is opened first, so that an absent table or column stops the run before it has
-        replaced anything.
+        replaced anything. Each run numbers its own findings, so their key is ``run`` and ``position``.
         """
         self.tables.require(*CONFIGURATION_KEYS, *(feed.table for feed in self.feeds))
-        tables = self.report_tables() | {"withheld": lambda: findings.withheld_findings(self.status)}
-        out.publish([*self.calendar.months, NO_MONTH], **tables, **more)
+        run = "all months" if self._months is None else f"{' '.join(self.calendar.months)} {uuid.uuid4().hex[:8]}"
+        tables = self.report_tables() | {
+            "findings": lambda: self.ranked_findings.withColumn("run", F.lit(run)),
+            "withheld": lambda: findings.withheld_findings(self.status),
+            "quarantine": lambda: self.quarantine.withColumn("cells", F.to_json("cells")),
+            "conflicts": lambda: self.conflicts,
+        }
+        out.publish(self.owned_months, **tables, **more)
 
 
 class ConfigurationChecks:
@@ -417,8 +474,9 @@ class ConfigurationChecks:
 
     @shared_property
     def prices(self) -> DataFrame:
-        """The price list of each sound tariff."""
-        return checkpoint(tariffs.price_lists(self._tables["tariff_periods"], self._tables["tariff_rates"]))
+        """The price list of each sound tariff. A few tariffs serve all portfolios, so it is best broadcast."""
+        lists = tariffs.price_lists(self._tables["tariff_periods"], self._tables["tariff_rates"])
+        return broadcast_if_small(checkpoint(lists))
 
     @shared_property
     def violations(self) -> DataFrame:

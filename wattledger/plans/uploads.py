@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.analytics.inference import propose_contracts
-from wattledger.operators import uploads
+from wattledger.analytics import inference
+from wattledger.analytics.parallel_run import check_meters
+from wattledger.operators import regrid, uploads
+from wattledger.operators.scaling import Lookup, lines_of, union_all
+from wattledger.plans.run import Ingestion
 from wattledger.policy import DEFAULT_POLICY
-from wattledger.session import written
-from wattledger.sources.contracts import FeedContract, collect_contracts
+from wattledger.session import concurrently, written
+from wattledger.sources.contracts import ENERGY, contract_table
+from wattledger.sources.providers import Providers
 from wattledger.sources.sinks import OutputFolder
 from wattledger.sources.tables import Tables
 
 
-def _inspect(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[FeedContract]]:
+def _inspect(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Providers]:
     tables = Tables(spark, data_dir)
-    contracts = collect_contracts(tables["provider_contracts"])
-    return uploads.inspect_uploads(tables["raw_uploads"], contracts), contracts
+    providers = Providers(tables["provider_contracts"])
+    return uploads.inspect_uploads(tables["raw_uploads"], providers), providers
 
 
 def upload_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,8 +34,8 @@ def upload_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def scan_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every dialect's lines by header name; bad files and malformed lines are set aside."""
-    inspected, contracts = _inspect(spark, data_dir)
-    lines = written(uploads.scan_lines(inspected, contracts))
+    inspected, providers = _inspect(spark, data_dir)
+    lines = written(uploads.scan_lines(inspected, providers))
     OutputFolder(spark, out_dir).publish(
         rejected_uploads=uploads.rejected_uploads(inspected),
         malformed_lines=lines.where("malformed").select("upload_id", "line_no", "source", "line"),
@@ -41,8 +45,8 @@ def scan_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def normalize_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert any provider's lines to interval ends and kWh from its contract alone."""
-    inspected, contracts = _inspect(spark, data_dir)
-    lines = written(uploads.normalize_lines(uploads.scan_lines(inspected, contracts), contracts))
+    inspected, providers = _inspect(spark, data_dir)
+    lines = written(uploads.normalize_lines(uploads.scan_lines(inspected, providers), providers))
     about = ["upload_id", "line_no", "provider", "meter_id"]
     OutputFolder(spark, out_dir).publish(
         staged_uploads=lines.where("outcome = 'ok'").select(*about, "interval_end", "kwh", "source", "received_at"),
@@ -83,8 +87,78 @@ def feed_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.audit_contracts(*_inspect(spark, data_dir))
 
 
+def land_on_grid(inspected: DataFrame, providers: Providers, out: OutputFolder, zone: str) -> DataFrame:
+    """Write and return the half-hours of whole months for every provider and series in the ``inspected`` files.
+
+    A content counts once, at its first arrival, and the last reading of an interval wins. Files and
+    lines that give no reading are set aside, and partly covered half-hours are listed.
+    """
+    files = written(inspected.where("status = 'ok'").withColumn("content_hash", uploads.content_hash()).drop("body"))
+    counted = files.join(written(uploads.first_carriers(files).select("upload_id")), "upload_id", "left_semi")
+    lines = written(uploads.normalize_lines(uploads.scan_lines(counted, providers), providers))
+    series = ["series_id", "provider"]
+    needed = uploads.series_readings(lines).select(*series, "interval_end", "kwh", *uploads.UPLOAD_ARRIVAL, "line_no")
+    readings = providers.with_terms(uploads.last_readings(needed), "interval_minutes")
+    spread = regrid.spread_over_half_hours(readings.withColumn("seconds", F.col("interval_minutes") * 60), series)
+
+    half_hours = written(regrid.with_flags(written(spread), ["provider", "series_id"], zone))
+    months = [row[0] for row in half_hours.select("billing_month").distinct().collect()]
+    partly_covered = half_hours.where("flag = 'estimated'")
+    concurrently(
+        out.spark,
+        lambda: out.publish(months, half_hour_readings=half_hours, partly_covered=partly_covered),
+        lambda: out.write("rejected_uploads", uploads.rejected_uploads(inspected)),
+        lambda: out.write("rejected_lines", uploads.rejected_lines(lines)),
+    )
+    return half_hours
+
+
+def regrid_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every provider's files on the monthly half-hour grid, whatever their step and zone."""
+    return land_on_grid(*_inspect(spark, data_dir), OutputFolder(spark, out_dir), DEFAULT_POLICY.zone)
+
+
+def _present_series(tables: Tables, files: DataFrame) -> DataFrame:
+    """The energy feed's series of the meters that ``files`` mention. Other lines are dropped before any shuffle."""
+    run = Ingestion(tables, feeds=[ENERGY])
+    mentioned = written(inference.serial_candidates(files))
+    run.staged_by_feed = {feed: lines_of(rows, mentioned, ["meter_id"]) for feed, rows in run.staged_by_feed.items()}
+    return run.feed_series
+
+
 def infer_feed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed contract for each family of files that no contract in force can read."""
-    inspected, contracts = _inspect(spark, data_dir)
-    unreadable = inspected.where("status != 'ok'").select("upload_id", "file_name", "body")
-    return propose_contracts(unreadable, contracts, DEFAULT_POLICY.zone)
+    """A proposed contract, or the reason for none, for each family of files that no contract in force can read."""
+    tables, (inspected, providers) = Tables(spark, data_dir), _inspect(spark, data_dir)
+    unread = [inference.sort_into_families(inspected.where("status != 'ok'").select(*tables["raw_uploads"].columns))]
+    if "onboarding_uploads" in tables:
+        unread.append(inference.sort_into_families(tables["onboarding_uploads"], cells_span_lines=True))
+    # The two inboxes number their uploads independently.
+    apart = [rows.withColumn("upload_id", F.struct(F.lit(inbox), "upload_id")) for inbox, rows in enumerate(unread)]
+    files = written(union_all(apart).drop("body"))
+    return inference.propose_contracts(files, providers, _present_series(tables, files), DEFAULT_POLICY.zone)
+
+
+def onboard_providers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take on new providers from their files: infer each contract, land the readings, and check every meter.
+
+    A family of files is taken on if a parallel run against the energy feed confirms its contract.
+    The contracts used are written, and the files of other families are set aside with the reason.
+    """
+    tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
+    files = written(inference.sort_into_families(tables["onboarding_uploads"], cells_span_lines=True))
+    present, nobody = _present_series(tables, files), Providers(contract_table(spark, []))
+    proposals = written(inference.propose_contracts(files, nobody, present, DEFAULT_POLICY.zone))
+
+    confirmed = proposals.where("status = 'confirmed'").withColumnRenamed("family", "provider")
+    providers = Providers(out.write("contracts", confirmed.withColumn("documented_convention", F.expr("string(NULL)"))))
+    judged = Lookup(proposals.select("family", "reason"), ["family"]).join(files, spread_by="upload_id")
+    out.write("unconfirmed_uploads", judged.where("reason IS NOT NULL").drop("lines"))
+
+    accepted = judged.where("reason IS NULL").selectExpr(
+        *tables["onboarding_uploads"].columns, "lines", "array(family) AS fitting"
+    )
+    half_hours = land_on_grid(uploads.inspect_lines(accepted, providers), providers, out, DEFAULT_POLICY.zone)
+    checked = check_meters(half_hours.withColumnRenamed("series_id", "meter_id"), present)
+    figures = checked.drop("provider").columns
+    named = providers.with_terms(checked.select(*figures, "provider"), "header", "field_delimiter")
+    return named.select("header", "field_delimiter", *figures)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass, fields
 
@@ -13,9 +12,6 @@ from pyspark.sql import functions as F
 from wattledger.errors import ConfigurationError
 from wattledger.functions.labels import LAYOUTS
 
-# Contracts are parameters of a job and are compiled into its plan, which bounds their number.
-MAX_PROVIDERS = 1000
-
 # The fields that say what a provider's numbers mean, as shown in reports.
 TERMS = (
     "zone_name",
@@ -28,8 +24,6 @@ TERMS = (
     "decimal_mark",
 )
 
-_SQL_TYPES = {bool: "boolean", int: "int", float: "double", list: "array<string>"}
-
 _CHOICES = {
     "unit": ("kwh", "kw"),
     "convention": ("beginning", "ending"),
@@ -103,11 +97,6 @@ class FeedContract:
         """Whether labels are read otherwise than the provider documents them."""
         return self.documented_convention not in (None, self.convention)
 
-    @property
-    def name_pattern(self) -> str:
-        """``file_glob`` as a regular expression for Spark; only ``*`` is special in it."""
-        return "(?s)^" + ".*".join(map(re.escape, self.file_glob.split("*"))) + r"\z"
-
 
 ENERGY = FeedContract(
     provider="energy",
@@ -157,18 +146,15 @@ FEEDS = (ENERGY, POWER, GENERATION)
 
 
 def collect_contracts(table: DataFrame) -> list[FeedContract]:
-    """The rows of a ``provider_contracts`` table, in order of provider."""
-    rows = table.orderBy("provider").take(MAX_PROVIDERS + 1)
-    if len(rows) > MAX_PROVIDERS:
-        raise ConfigurationError(f"there are more than {MAX_PROVIDERS} provider contracts")
-    return [FeedContract(**row.asDict()) for row in rows]
+    """The contracts of the feeds that a run reads one by one, in order of provider. See also ``Providers``."""
+    return [FeedContract(**row.asDict()) for row in sorted(table.collect(), key=lambda row: row.provider)]
 
 
 def contract_rows(contracts: Iterable[FeedContract], *names: str) -> Column:
-    """Contracts as an array of structs of the named fields and properties, by default all fields."""
+    """Contracts as an array of structs of the named fields, by default all."""
     names = names or tuple(field.name for field in fields(FeedContract))
     rows = [{name: getattr(contract, name) for name in names} for contract in contracts]
-    schema = ", ".join(f"{name} {_SQL_TYPES.get(type(getattr(ENERGY, name)), 'string')}" for name in names)
+    schema = ", ".join(f"{name} {'int' if name == 'interval_minutes' else 'string'}" for name in names)
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.session import concurrently, work_folder
+from wattledger.session import concurrently, work_folder, written
 from wattledger.sources import files
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,11 @@ class OutputFolder:
         """Where table ``name`` is kept."""
         return f"{self.path}/{name}"
 
+    def months_of(self, name: str) -> set[str]:
+        """The months, ``NO_MONTH`` included, for which a table has a folder."""
+        names = files.list_names(self.spark, self.table_path(name))
+        return {one.removeprefix("billing_month=") for one in names if one.startswith("billing_month=")}
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back."""
         self._writer(rows).mode("overwrite").save(self.table_path(name))
@@ -58,14 +64,15 @@ class OutputFolder:
     def write_months(self, name: str, rows: DataFrame, months: Sequence[str]) -> DataFrame:
         """Make ``rows`` the content of ``months`` in a table kept by month; other months stay.
 
-        Returns those months as read back. Rows without a month are kept under ``NO_MONTH``.
+        Returns those months as read back. Rows without a month are kept under ``NO_MONTH``, and are
+        left out unless ``months`` lists it.
         """
         if "billing_month" not in rows.columns:
             rows = rows.withColumn("billing_month", F.lit(NO_MONTH))
         rows = rows.fillna(NO_MONTH, ["billing_month"])
-        path = self.table_path(name)
-        present = files.list_names(self.spark, path)
-        earlier = {month for month in months if f"billing_month={month}" in present}
+        if NO_MONTH not in months:
+            rows = rows.where(F.col("billing_month") != NO_MONTH)
+        path, earlier = self.table_path(name), self.months_of(name).intersection(months)
 
         order = [column for column in _FILE_ORDER if column in rows.columns]
         writer = self._writer(rows.sortWithinPartitions(*order)).partitionBy("billing_month")
@@ -74,11 +81,15 @@ class OutputFolder:
         # That replaced only the months with rows. A month that has lost all of its rows, such as
         # one whose invoices are now all withheld, must not keep showing the old ones.
         if earlier:
-            written = {row[0] for row in rows.select("billing_month").distinct().collect()}
-            for month in earlier - written:
+            filled = {row[0] for row in rows.select("billing_month").distinct().collect()}
+            for month in earlier - filled:
                 self.write(f"{name}/billing_month={month}", rows.drop("billing_month").limit(0))
         return self.read_months(name, rows.schema, months)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Make a folder hold one text file with ``text``."""
+        self.spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(self.table_path(name))
+
     def write_documents(self, documents: DataFrame, kinds: Sequence[str]) -> None:
         """Write each document as a text file in a folder of its month, portfolio and ``kind``.
 
@@ -112,13 +123,26 @@ class OutputFolder:
 
         concurrently(self.spark, *[partial(publish_one, name) for name in tables])
 
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the rows whose ``key`` a ledger lacks, and return the ledger. Nothing is rewritten."""
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str], rising: str | None = None) -> DataFrame:
+        """Add the rows whose ``key`` a ledger lacks, and return the ledger. Nothing is rewritten.
+
+        If a column of the key is mostly ``rising`` over time, files outside the rows' range are skipped.
+        """
         known = self.read(name, rows.schema).select(*key)
+        if rising:
+            rows = written(rows)
+            known = known.where(F.col(rising).between(*rows.agg(F.min(rising), F.max(rising)).first()))
         fresh = rows.join(known, list(key), "left_anti").select(*rows.columns)
         self._writer(fresh).mode("append").save(self.table_path(name))
         return self.read(name, rows.schema)
 
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows to a ledger, whole and once, without reading the ledger."""
+        target, draft = f"{self.table_path(name)}/batch={batch_id}", f"{self.table_path(name)}/_{uuid.uuid4().hex}"
+        if not files.exists(self.spark, target):
+            self._writer(rows).save(draft)
+            files.rename(self.spark, draft, target)
+
     def read_months(self, name: str, schema: StructType, months: Sequence[str] | None = None) -> DataFrame:
         """Some or all months of a table kept by month."""
         if "billing_month" not in schema.names:

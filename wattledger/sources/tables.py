@@ -12,6 +12,7 @@ from wattledger.session import concurrently, tuned
 from wattledger.sources import files
 
 _ARRIVAL = {"line_id": "bigint", "file_name": "string", "received_at": "timestamp"}
+_UPLOAD = {"upload_id": "bigint", "file_name": "string", "received_at": "timestamp", "body": "string"}
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -61,12 +62,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         **_text("field_delimiter", "decimal_mark", "label_layout"),
         **_text("meter_column", "label_column", "clock_column", "value_column"),
     },
-    "raw_uploads": {
-        "upload_id": "bigint",
-        "file_name": "string",
-        "received_at": "timestamp",
-        "body": "string",
-    },
+    "raw_uploads": _UPLOAD,
+    "onboarding_uploads": _UPLOAD,
     "outage_log": {
         "entry_id": "bigint",
         "portfolio_id": "bigint",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from wattledger.operators.keys import SERIES
 from wattledger.operators.resends import as_resolved
 from wattledger.session import concurrently, written
 from wattledger.sources.contracts import ENERGY, POWER
-from wattledger.sources.store import StoredTable
+from wattledger.sources.store import StoredTable, by_bucket
 from wattledger.sources.tables import Tables
 from wattledger.streaming.job import FeedJob
 
@@ -23,28 +23,30 @@ from wattledger.streaming.job import FeedJob
 class _ScopedJob(FeedJob):
     """Keeps a table derived from the current readings, redoing each ``scope`` that a batch touches.
 
-    A scope is one meter on one ``local_day`` or in one ``billing_month``.
+    A scope is one meter on one ``local_day`` or in one ``billing_month``. The table is kept by
+    ``period`` and bucket of meters.
     """
 
     name: str
     schema: str
-    partition: str
+    period: str
     scope: tuple[str, str] = ("local_day", "meter_id")
 
     @cached_property
     def table(self) -> StoredTable:
         """The derived table."""
-        return self.stored(self.name, self.schema, self.partition)
+        return self.stored(self.name, self.schema, by_bucket("meter_id", self.buckets, self.period))
 
     @abstractmethod
     def derive(self, readings: DataFrame) -> DataFrame:
         """The table's rows for whole scopes of current readings."""
 
     def update(self, staged: DataFrame, batch_id: int) -> None:
-        touched = self.readings.with_day(staged).select(*self.scope).distinct()
-        scopes, _ = concurrently(self.spark, lambda: written(touched), lambda: self.readings.merge(staged))
-        around = self.readings.on_days_of if "local_day" in self.scope else self.readings.in_months_of
-        self.table.replace_where(scopes, self.derive(around(scopes).join(scopes, scopes.columns, "left_semi")))
+        touched = self.readings.with_day(staged).select("feed", *SERIES, "local_day").distinct()
+        touched, _ = concurrently(self.spark, partial(written, touched), partial(self.readings.merge, staged))
+        around = self.readings.on_days_of if "local_day" in self.scope else self.readings.table.near
+        scopes = touched.select(*self.scope)
+        self.table.replace_where(scopes, self.derive(around(touched).join(scopes, scopes.columns, "left_semi")))
 
 
 class DailyEnergy(_ScopedJob):
@@ -53,7 +55,7 @@ class DailyEnergy(_ScopedJob):
     feeds = (ENERGY,)
     name = "daily_energy"
     schema = "meter_id string, local_day date, measured bigint, total_kwh double, peak_kw double"
-    partition = "trunc(local_day, 'month')"
+    period = "trunc(local_day, 'month')"
 
     def derive(self, readings: DataFrame) -> DataFrame:
         return readings.groupBy("meter_id", "local_day").agg(
@@ -70,7 +72,7 @@ class PowerHalfHours(_ScopedJob):
     feeds = (POWER,)
     name = "power_half_hours"
     schema = "meter_id string, interval_end timestamp, quarters bigint, kwh double, flag string, local_day date"
-    partition = "local_day"
+    period = "trunc(local_day, 'week')"
 
     def derive(self, readings: DataFrame) -> DataFrame:
         calendar = self.run.calendar
@@ -96,7 +98,7 @@ class FrozenRuns(_ScopedJob):
     name = "frozen_runs"
     schema = """meter_id string, span_start timestamp, span_end timestamp, intervals bigint, kwh double, kind string,
         billing_month string"""
-    partition = "billing_month"
+    period = "billing_month"
     scope = SERIES
 
     def derive(self, readings: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ class MeterSilences(FeedJob):
     def table(self) -> StoredTable:
         """The spells so far."""
         schema = "meter_id string, first_end timestamp, last_end timestamp, lines bigint"
-        return self.stored("spells", schema, "pmod(xxhash64(meter_id), 16)")
+        return self.stored("spells", schema, by_bucket("meter_id", self.buckets))
 
     def update(self, staged: DataFrame, batch_id: int) -> None:
         # Counts would double if a batch were merged twice, so its id is stored with them.

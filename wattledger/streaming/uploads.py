@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattledger.operators import uploads
-from wattledger.operators.resends import latest
 from wattledger.session import concurrently, written
-from wattledger.sources.contracts import collect_contracts
+from wattledger.sources.providers import Providers
 from wattledger.sources.store import StoredTable
 from wattledger.sources.tables import Tables
 from wattledger.streaming.job import StreamJob
 
-_CONTENT = ["provider", "content_hash"]
-_READING = ["interval_end", "series_id", "provider"]
-
 
 class UploadIngest(StreamJob):
     """Keeps the current reading of every provider, series and interval from files as they arrive.
@@ -31,31 +25,29 @@ class UploadIngest(StreamJob):
 
     def __init__(self, tables: Tables, folder: str | None = None) -> None:
         super().__init__(tables, folder)
-        self.contracts = collect_contracts(tables["provider_contracts"])
+        self.providers = Providers(tables["provider_contracts"])
         schema = """provider string, series_id string, interval_end timestamp, kwh double, upload_id bigint,
             line_no bigint, received_at timestamp"""
         # Weeks wrap around after some ten years, so that wrong clocks cannot add partitions without end.
         week = "pmod(floor(unix_seconds(interval_end) / (7 * 86400)), 512)"
-        winners = partial(latest, key=_READING, order=[*uploads.UPLOAD_ARRIVAL, "line_no"])
-        self.table = StoredTable(self.spark, self.out.table_path("upload_readings"), schema, week, winners)
+        path = self.out.table_path("upload_readings")
+        self.table = StoredTable(self.spark, path, schema, week, uploads.last_readings)
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        inspected = uploads.inspect_uploads(streams["raw_uploads"], self.contracts)
-        return inspected.withColumn("content_hash", uploads.content_hash())
+        return streams["raw_uploads"].withColumn("content_hash", uploads.content_hash())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        files = uploads.inspect_uploads(batch, self.providers)
         # The ledger names the upload that first brought each content. A batch that is run again
         # finds its own uploads there, and so counts the same files as before.
-        earliest = F.min_by("upload_id", F.struct(*uploads.UPLOAD_ARRIVAL)).alias("upload_id")
-        seen = self.out.append_new("contents", batch.where("status = 'ok'").groupBy(*_CONTENT).agg(earliest), _CONTENT)
-        counted = batch.join(seen.select("upload_id"), "upload_id", "left_semi")
-        lines = written(uploads.normalize_lines(uploads.scan_lines(counted, self.contracts), self.contracts))
-        readings = lines.where("outcome = 'ok'").withColumn("series_id", F.coalesce("meter_id", "file_name"))
+        seen = self.out.append_new("contents", uploads.first_carriers(files.where("status = 'ok'")), uploads.CONTENT)
+        counted = files.join(seen.select("upload_id"), "upload_id", "left_semi")
+        lines = written(uploads.normalize_lines(uploads.scan_lines(counted, self.providers), self.providers))
         concurrently(
             self.spark,
-            lambda: self.table.upsert(readings),
-            lambda: self.out.append_new("rejected_uploads", uploads.rejected_uploads(batch), ["upload_id"]),
-            lambda: self.out.append_new("rejected_lines", uploads.rejected_lines(lines), ["upload_id", "line_no"]),
+            lambda: self.table.upsert(uploads.series_readings(lines)),
+            lambda: self.out.append_batch("rejected_uploads", uploads.rejected_uploads(files), batch_id),
+            lambda: self.out.append_batch("rejected_lines", uploads.rejected_lines(lines), batch_id),
         )
 
     def result(self) -> DataFrame:
