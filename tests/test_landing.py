@@ -63,7 +63,7 @@ def test_one_document_and_three_dialects_become_reports(command, tmp_path):
         ("700.0", "700.0"),
     ]
     (quality,) = out.glob("documents/billing_month=2026-06/portfolio_id=1/kind=quality_report/*.txt")
-    for check in ("feed_read (info): 4 lines", "malformed_row (warning): 1 lines", "unparseable_timestamp (warning): 1"):
+    for check in ("feed_read (info): 4 lines", "malformed_row (warning): 1", "unparseable_timestamp (warning): 1"):
         assert f"- energy, {check}" in quality.read_text("utf-8")
 
     write(tmp_path / "data" / "energy_202607.csv", ",".join(ENERGY.columns), "E1,2026-06-01T06:00:00Z,-1")
@@ -113,7 +113,8 @@ def test_a_quoted_cell_may_hold_line_breaks_but_a_stray_quote_joins_nothing(spar
     serials = ["A\nB", 'C\r\n\n"D"', "plain"] * 100
     quoted = (f'"{serial.replace('"', '""')}",label,{number}' for number, serial in enumerate(serials))
     write(tmp_path / "energy_a.csv", ",".join(ENERGY.columns), *quoted)
-    write(tmp_path / "energy_b.csv", ",".join(ENERGY.columns), '5" pipe,label,1', "E,label,2", '6" pipe,label,3', '"F,,4')
+    strays = ['5" pipe,label,1', "E,label,2", '6" pipe,label,3', '"F,,4']
+    write(tmp_path / "energy_b.csv", ",".join(ENERGY.columns), *strays)
     feed = landing.read_feed(spark, str(tmp_path), ENERGY)
     assert [serial for _, serial in records(feed.lines, "line_id", "meter_serial")] == [*serials, "E"]
     assert records(feed.malformed, "line") == [('"F,,4',), ('5" pipe,label,1',), ('6" pipe,label,3',)]

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.builders import at, half_hour_ends, records
+from tests.builders import half_hour_ends, records
 from wattledger.errors import IntegrityError
 from wattledger.models import outages, shapes
 from wattledger.plans import learning

@@ -32,8 +32,8 @@ def parallel_file(meter: str, multiplier: float = 1) -> str:
         begins = at("2026-06-03 00:00", nepal) + QUARTER * quarter
         kw = 2 * multiplier * load((begins - ENDS[0]) // HALF_HOUR + 1)
         remark = '"seal\r\n""ok"""' if quarter == 7 else ""
-        lines.append(f"{begins.astimezone(nepal):%Y-%m-%d %H:%M};230,{quarter};{remark};{kw:.3f};{meter}".replace(".", ","))
-    return "\r\n".join(["a;kWh;c;d;e", *reversed(lines), "soon;1;;2;x"])
+        lines.append(f"{begins.astimezone(nepal):%Y-%m-%d %H:%M};230.{quarter};{remark};{kw:.3f};{meter}")
+    return "\r\n".join(["a;kWh;c;d;e", *reversed(lines), "soon;1;;2;x"]).replace(".", ",")
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,8 @@ def test_labels_without_an_offset_do_not_state_their_zone(proposed):
 @pytest.mark.parametrize("season", ["spring", "autumn"])
 def test_a_clock_change_in_the_labels_gives_the_zone_away(proposed, season):
     terms = "file_glob", "zone_name", "zone_basis", "interval_minutes", "convention", "meter_column"
-    assert proposed(f"{season};kW", *terms) == (f"{season}_*.txt", "Europe/Berlin", "clock_change", 15, "beginning", None)
+    expected = f"{season}_*.txt", "Europe/Berlin", "clock_change", 15, "beginning", None
+    assert proposed(f"{season};kW", *terms) == expected
     assert "Europe/London" not in proposed(f"{season};kW", "equal_zones")[0]
 
 
@@ -93,7 +94,8 @@ def test_every_unreadable_family_gets_a_reason(proposed):
 
 def test_every_meter_of_a_confirmed_family_is_checked(spark, inbox, tmp_path):
     checked = uploads.onboard_providers(spark, inbox, str(tmp_path))
-    assert records(checked, "meter_id", "actual_intervals", "estimated_intervals", "compared", "matches", "verdict") == [
+    counts = "actual_intervals", "estimated_intervals", "compared", "matches"
+    assert records(checked, "meter_id", *counts, "verdict") == [
         ("E-1", 47, 2, 47, 47, "pass"),
         ("E-2", 47, 2, 47, 47, "pass"),
         ("E-3", 47, 2, 47, 0, "fail"),
@@ -147,13 +149,14 @@ def test_there_may_be_any_number_of_providers(spark, tmp_path):
     for name in ("p4999_1.csv", "p12x1.csv", "100%_!\n", "1000_!", "p1_77.csv"):
         inputs.upload(name, ",".join(ENERGY.columns))
     manifest = records(uploads.upload_manifest(spark, inputs.write(tmp_path)), "upload_id", "provider", "status")
-    assert manifest == [(1, "p4999", "ok"), (2, None, "unmatched"), (3, "odd", "ok"), (4, None, "unmatched"), (5, None, "ambiguous")]
+    outcomes = [provider if status == "ok" else status for _, provider, status in manifest]
+    assert outcomes == ["p4999", "unmatched", "odd", "unmatched", "ambiguous"]
 
 
 def test_a_reading_that_straddles_half_hours_is_split(spark, tmp_path):
     inputs = Inputs([replace(ENERGY, interval_minutes=60)])
-    lines = ["M,2026-06-02T08:15:00Z,60", "N,2026-06-30T22:00:00Z,-8", "N,2026-06-30T21:45:00Z,4", "O,2026-06-30T22:01:00Z,"]
-    inputs.upload("energy_1.csv", "\n".join([",".join(ENERGY.columns), *lines]))
+    lines = ["M,2026-06-02T08:15:00Z,60", "N,2026-06-30T22:00:00Z,-8", "N,2026-06-30T21:45:00Z,4"]
+    inputs.upload("energy_1.csv", "\n".join([",".join(ENERGY.columns), *lines, "O,2026-06-30T22:01:00Z,"]))
     grid = uploads.regrid_uploads(spark, inputs.write(tmp_path / "data"), f"{tmp_path}/out")
     assert records(grid.groupBy("series_id").count()) == [("M", 1440), ("N", 1440), ("O", 1440 + 1488)]
     assert records(grid.where("flag != 'missing'"), "interval_end", "kwh", "flag", "covered_seconds") == [

@@ -266,7 +266,8 @@ def propose_contracts(files: DataFrame, known: Providers, present: DataFrame, de
         spark, lambda: written(_best_fit(read, rhythm, present)), lambda: written(_zones_by_clock_changes(rhythm))
     )
 
-    readable = read.where("wall IS NOT NULL").select("family", F.posexplode("numbers").alias("value_no", "number"))
+    numbers = read.where("wall IS NOT NULL").select("family", F.posexplode("numbers").alias("value_no", "number"))
+    readable = numbers.groupBy("family", "value_no").agg(F.count("number").alias("read"))
     providers = known.table.groupBy("label_column").agg(
         F.min(F.struct("provider", "zone_name", "unit", "convention")).alias("similar")
     )
@@ -276,7 +277,7 @@ def propose_contracts(files: DataFrame, known: Providers, present: DataFrame, de
     return _contracts(
         families.withColumns({"label_column": F.col("label.name"), "value_no": F.expr("coalesce(fit.value, 0)")})
         .join(providers, "label_column", "left")
-        .join(readable.groupBy("family", "value_no").agg(F.count("number").alias("read")), ["family", "value_no"], "left"),
+        .join(readable, ["family", "value_no"], "left"),
         default_zone,
     )
 

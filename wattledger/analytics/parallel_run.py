@@ -61,7 +61,9 @@ def weigh_readings(readings: DataFrame, present: DataFrame) -> DataFrame:
     )
 
 
-def check_meters(half_hours: DataFrame, present: DataFrame, tolerance_pct: float = 1, pass_pct: float = 90) -> DataFrame:
+def check_meters(
+    half_hours: DataFrame, present: DataFrame, tolerance_pct: float = 1, pass_pct: float = 90
+) -> DataFrame:
     """Per ``provider`` and ``meter_id`` of regridded half-hours: what it read, and how that compares.
 
     A meter passes if at least ``pass_pct`` of its actual half-hours that the ``present`` series

@@ -111,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder with one subfolder of Parquet files per feed")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; by default, catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files per feed in one batch")
-    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one per 20,000 meters; fixed once written")
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one per 20,000 meters; cannot change")
 
     command("list", _list)
 

@@ -23,6 +23,7 @@ WITH spans AS (
 )
 SELECT provider, series_id, opens + INTERVAL 30 MINUTE AS interval_end, billing_month,
        energy * 1800 / least(covered_seconds, 1800) AS kwh,
-       CASE WHEN covered_seconds >= 1800 THEN 'actual' WHEN covered_seconds > 0 THEN 'estimated' ELSE 'missing' END AS flag,
+       CASE WHEN covered_seconds >= 1800 THEN 'actual' WHEN covered_seconds > 0 THEN 'estimated'
+           ELSE 'missing' END AS flag,
        covered_seconds
 FROM summed
