@@ -1,7 +1,11 @@
 """From raw documents to training tokens, in five stages that each work on all that the one before kept.
 
 Every stage takes the session, the documents so far and the folder of tables. All but the last
-return the columns of the documents.
+return the columns of the documents, further ones included.
+
+A null text is scored and tokenised as an empty one, has no duplicates, and gives the mix no words.
+Null is a source like any other, and a null id comes after all others. Of identical rows, only one
+passes the second stage. An empty table stays empty.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ FRAGMENTS = [" ", " ", "\n", "\t", "\r", "a", "A", "é", "É", "\x00", " ", "ei
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1), by_line=st.booleans())
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1), st.booleans())
 def test_hashed_shingles_are_equal_exactly_when_their_words_are(texts, by_line):
     units = [(at, unit) for at, text in enumerate(texts) for unit in (text.split("\n") if by_line else [text])]
     expected = [(at, shingles(unit, 3)) for at, unit in units if shingles(unit)]

@@ -42,7 +42,7 @@ def test_notices_are_found_however_they_are_written(spark):
 
 
 def test_several_licences_are_listed_once_each_with_ties_in_name_order(spark):
-    lines = ["Released under the MIT License.", "Licensed under the ISC License.", "Licensed under the MIT License too."]
+    lines = [f"Licensed under the {name}." for name in ("MIT License", "ISC License", "MIT License too")]
     (row,) = found(spark, ["\n".join(lines)])
     assert [tuple(match) for match in row.matches] == [
         ("ISC", "permissive", 1.0, lines[1]),
@@ -90,7 +90,8 @@ def test_odd_rows_pass_through(spark):
 
 def test_the_sample_documents_are_scanned_without_python(spark, data_dir):
     scanned = queries.license_scan(spark, data_dir)
-    mentions = queries.read_table(spark, data_dir, "documents").where("text RLIKE '(?m)^Released under the MIT License.$'")
+    docs = queries.read_table(spark, data_dir, "documents")
+    mentions = docs.where("text RLIKE '(?m)^Released under the MIT License.$'")
     assert not runs_python(scanned)
     rows = scanned.join(mentions, "doc_id").collect()
     assert rows and all("MIT" in [match.license for match in row.matches] for row in rows)

@@ -5,16 +5,25 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENT, edited, table
+from tests.llm.corpus import CLASHING, DOCUMENT, cluttered, documents, edited, table
 from wattledger.llm import bpe, queries
 from wattledger.session import written
 
 PLANTED = 10**9
 
 
+def staged(docs: DataFrame, data_dir: str) -> list[DataFrame]:
+    """``docs`` and what each stage makes of them."""
+    results = [docs]
+    for _, stage in corpus_pipeline.STAGES:
+        results.append(written(stage(docs.sparkSession, results[-1], data_dir)))
+    return results
+
+
 def test_planted_documents_meet_their_fate(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents")
     good = docs.join(queries.read_table(spark, data_dir, "labels").where("quality = 1"), "doc_id").orderBy("doc_id")
@@ -23,16 +32,14 @@ def test_planted_documents_meet_their_fate(spark, data_dir):
     original, host = (" ".join(text.split()[::-1]) for text in list(varied)[:2])
     quoting = " ".join([*host.split()[:100], *original.split()[50:110], *host.split()[100:]])
     planted = [original, original, edited(original, 3, 0), quoting, host.upper().replace(" ", "!! ")]
-    rows = table(spark, [(PLANTED + at, text, "planted") for at, text in enumerate(planted)], DOCUMENT)
+    rows = [(PLANTED + at, text) for at, text in enumerate(planted)] + [(PLANTED, original), (None, None), (-1, "")]
 
-    results = [docs.unionByName(rows, allowMissingColumns=True)]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(written(stage(spark, results[-1], data_dir)))
-    assert all(result.dtypes == docs.dtypes for result in results[:-1])
+    results = staged(cluttered(docs.unionByName(table(spark, rows, DOCUMENT), allowMissingColumns=True)), data_dir)
+    assert all(result.dtypes == cluttered(docs).dtypes for result in results[:-1])
     raw, filtered, distinct, cut, mixed = (result.select("doc_id", "text").collect() for result in results[:-1])
 
     def planted_in(stage_rows: list) -> dict[int, str]:
-        return {doc_id - PLANTED: text for doc_id, text in stage_rows if doc_id >= PLANTED}
+        return {doc_id - PLANTED: text for doc_id, text in stage_rows if (doc_id or 0) >= PLANTED}
 
     assert 0.8 * len(raw) < len(filtered) < 0.95 * len(raw)
     assert planted_in(filtered) == dict(enumerate(planted[:4]))
@@ -45,3 +52,8 @@ def test_planted_documents_meet_their_fate(spark, data_dir):
 
     decoded = bpe.decode(results[-1], bpe.read_ranks(spark)).select("doc_id", F.col("decoded").cast("string"))
     assert sorted(decoded.collect()) == sorted(mixed)
+
+
+def test_an_empty_table_passes_every_stage(spark, data_dir):
+    tokens = staged(documents(spark, []), data_dir)[-1]
+    assert tokens.isEmpty() and tokens.columns == ["doc_id", "source", *CLASHING, "token_ids", "n_tokens"]

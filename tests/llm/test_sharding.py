@@ -73,7 +73,8 @@ def test_the_manifest_of_the_sample_documents(spark, data_dir):
     assert not runs_python(manifest)
     rows = manifest.collect()
     check_even(rows, 40)
-    texts = {row.doc_id: (row.text or "").encode() for row in queries.read_table(spark, data_dir, "documents").collect()}
+    docs = queries.read_table(spark, data_dir, "documents").collect()
+    texts = {row.doc_id: (row.text or "").encode() for row in docs}
     assert {row.doc_id: (row.size, row.text_crc32, row.law, row.grown_shard) for row in rows} == {
         doc_id: (len(text) + 16, zlib.crc32(text), "rows", None) for doc_id, text in texts.items()
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def test_emptied_documents_go_and_odd_ids_have_their_place(spark):
     left = drop_repeats(docs)
     assert left.dtypes == docs.dtypes
     expected = [(1, a, -1), (1, a, -1), (None, "own", 3), (None, b, -1), (None, b, -1), (3, "", -1), (4, None, -1)]
-    assert sorted(map(tuple, left.select("doc_id", "text", "n_chars").collect()), key=repr) == sorted(expected, key=repr)
+    assert Counter(left.select("doc_id", "text", "n_chars").collect()) == Counter(expected)
 
 
 def test_an_empty_table_stays_empty(spark):

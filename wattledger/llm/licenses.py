@@ -98,8 +98,8 @@ def _passages(text: Column, most_paragraphs: int) -> Column:
 
         return F.flatten(F.transform(paragraphs, starting_at))
 
-    paragraph_runs = _let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.array(text), F.split(text, "\n"), F.split(text, _SENTENCE_BREAK), paragraph_runs))
+    lines, sentences, paragraphs = (F.split(text, mark) for mark in ("\n", _SENTENCE_BREAK, _PARAGRAPH_BREAK))
+    return F.array_distinct(F.concat(F.array(text), lines, sentences, _let(paragraphs, runs)))
 
 
 def _closest_template(passage: Column, bigrams: Column, templates: Column, least_share: float) -> Column:
