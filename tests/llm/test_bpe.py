@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import sys
 import unicodedata
 
@@ -33,28 +34,34 @@ def library(ranks):
     return library_encoder(ranks)
 
 
-@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
-@given(parts=st.lists(st.sampled_from(FRAGMENTS), max_size=60), characters=st.integers(1, 9), size=st.integers(1, 5))
-def test_the_shape_of_the_tree_does_not_matter(ranks, library, parts, characters, size):
-    text = "".join(parts)
-    assert bpe.TreeEncoder(ranks, characters, size).encode(text).tolist() == library(text)
+@pytest.mark.parametrize(("leaf_characters", "leaf_bytes"), [(1, 1), (2, 3), (5, 2), (9, 5), (512, 16)])
+def test_the_shape_of_the_tree_does_not_matter(ranks, library, monkeypatch, leaf_characters, leaf_bytes):
+    monkeypatch.setattr(bpe, "_REMEMBERED_CHARACTERS", 2000)
+    encoder, chance = bpe.TreeEncoder(ranks, leaf_characters, leaf_bytes), random.Random(leaf_characters)
+    for _ in range(20):
+        texts = ["".join(chance.choices(FRAGMENTS, k=length)) for length in range(60)]
+        assert encoder.encode(texts).to_pylist() == [library(text) for text in texts]
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True), text=st.text("ab", min_size=20, max_size=90))
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=20, max_size=90))
 def test_windows_grow_as_far_as_any_vocabulary_needs(tokens, text):
-    made_up = {token: rank for rank, token in enumerate([bytes([b]) for b in range(256)] + [t.encode() for t in tokens])}
-    assert bpe.TreeEncoder(made_up, 3, 1).encode(text).tolist() == library_encoder(made_up)(text)
+    vocabulary = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
+    made_up = {token: rank for rank, token in enumerate(vocabulary)}
+    for leaf_bytes in (1, 100):
+        assert bpe.TreeEncoder(made_up, 3, leaf_bytes).encode([text]).to_pylist() == [library_encoder(made_up)(text)]
 
 
 def test_every_assigned_character_is_split_as_the_library_splits_it(ranks, library):
-    encoder, characters = bpe.TreeEncoder(ranks), map(chr, range(sys.maxunicode))
-    texts = (f"{character}'s" for character in characters if unicodedata.category(character) not in ("Cn", "Co", "Cs"))
-    assert [text for text in texts if encoder.encode(text).tolist() != library(text)] == []
+    characters = map(chr, range(sys.maxunicode))
+    texts = [f"{character}'s" for character in characters if unicodedata.category(character) not in ("Cn", "Co", "Cs")]
+    encoded = bpe.TreeEncoder(ranks).encode(texts).to_pylist()
+    assert [text for text, ids in zip(texts, encoded, strict=True) if ids != library(text)] == []
 
 
 def test_odd_texts_survive_the_round_trip(spark, ranks, library):
-    texts = [None, "", " ", "<|endoftext|>", "\x00\x1c\x85", "=" * 20_001, "語" * 5000, " " * 3000 + "x", prose(200_000, 1)]
+    texts = [None, "", " ", "<|endoftext|>", "\x00\x1c\x85"]
+    texts += ["=" * 20_001, "語" * 5000, " " * 3000 + "x", prose(200_000, 1)]
     rows = [*enumerate(texts), (None, "it's"), (None, "it's")]
     docs = documents(spark, rows).withColumn("token_ids", F.lit("replaced"))
     result = bpe.decode(bpe.encode(docs, ranks), ranks, leaf_ids=7).collect()

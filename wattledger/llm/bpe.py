@@ -19,10 +19,9 @@ from __future__ import annotations
 import base64
 import operator
 import os
-from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.llm.batches import as_lists, offsets_of, text_slices
+from wattledger.llm.merges import MergeTable, merge_by_rank
 from wattledger.llm.rows import readable
 from wattledger.sources import files
 
@@ -44,6 +44,9 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # A vocabulary travels to every task. The largest public ones have a quarter as many ids.
 MAX_IDS = 2**20
 
+# A task forgets the matches that it has encoded once they come to this much, which is about 80 MB.
+_REMEMBERED_CHARACTERS = 2**22
+
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -75,8 +78,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         encoder = TreeEncoder(ranks)
         for texts in batches:
             for part in text_slices(texts):
-                encoded = [encoder.encode(text) for text in texts[part].to_pylist()]
-                yield as_lists(np.concatenate(encoded), offsets_of([len(ids) for ids in encoded]))
+                yield encoder.encode(texts[part].to_pylist())
 
     # Calling it nondeterministic keeps Spark from encoding again for every use of the column.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(readable("text")))
@@ -139,55 +141,41 @@ def join_at_seam(redo: Callable[[list], list], margin: int, left: list, right: l
 
 
 class TreeEncoder:
-    """Encodes the texts of one task, remembering the ids of a bounded number of short matches."""
+    """Encodes the texts of one task, remembering the ids of a bounded number of matches."""
 
     def __init__(self, ranks: Mapping[bytes, int], leaf_characters: int = 1024, leaf_bytes: int = 16) -> None:
         self._ranks, self._leaf_characters, self._leaf_bytes = ranks, leaf_characters, leaf_bytes
-        self._split = split = regex.compile(SPLIT_PATTERN).findall
-        self._merge = merge = partial(_merge_by_rank, ranks)
+        self._split = split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+        self._merge = merge = partial(merge_by_rank, ranks)
         self._join_matches = partial(join_at_seam, lambda matches: split("".join(matches)), 2)
         self._join_tokens = partial(join_at_seam, lambda tokens: merge(b"".join(tokens)), 1)
-        self._packed_ids = _Memo(self._encode_match, 2**19).__getitem__
-
-    def encode(self, text: str) -> np.ndarray:
-        """The token ids of ``text``."""
-        matches = by_halves(text, self._leaf_characters, self._split, self._join_matches)
-        return np.frombuffer(b"".join(map(self._packed_ids, matches)), np.intc)
-
-    def _encode_match(self, match: str) -> bytes:
-        data = match.encode()
-        tokens = [data] if data in self._ranks else by_halves(data, self._leaf_bytes, self._merge, self._join_tokens)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-
-class _Memo(dict):
-    """The results of ``compute`` for short arguments, all forgotten when there are ``limit`` of them."""
-
-    def __init__(self, compute: Callable, limit: int) -> None:
-        self._compute, self._limit = compute, limit
-
-    def __missing__(self, key: str | bytes):
-        value = self._compute(key)
-        if len(key) <= 32:
-            if len(self) >= self._limit:
-                self.clear()
-            self[key] = value
-        return value
-
-
-def _merge_by_rank(ranks: Mapping[bytes, int], data: bytes) -> list[bytes]:
-    """Encode a leaf or window directly: keep merging the neighbours of lowest rank, the leftmost first."""
-    size, rank_of = len(data), ranks.get
-    stop_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
-    heapify(pairs)
-    while pairs:
-        _, start, stop = heappop(pairs)
-        middle = stop_of[start]
-        if 0 < middle < stop and stop_of[middle] == stop:
-            stop_of[start], stop_of[middle], start_before[stop] = stop, 0, start
-            if start and (rank := rank_of(data[start_before[start] : stop])) is not None:
-                heappush(pairs, (rank, start_before[start], stop))
-            if stop < size and (rank := rank_of(data[start : stop_of[stop]])) is not None:
-                heappush(pairs, (rank, start, stop_of[stop]))
-    return [data[start:stop] for start, stop in enumerate(stop_of) if stop]
+        self._merge_table = MergeTable(ranks)
+        self._packed_ids: dict[str, bytes] = {}
+        self._remembered = 0
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The token ids of each text."""
+        matches = [by_halves(text, self._leaf_characters, self._split, self._join_matches) for text in texts]
+        self._learn(set(chain.from_iterable(matches)))
+        packed = [b"".join(map(self._packed_ids.__getitem__, own)) for own in matches]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return as_lists(ids, offsets_of([len(own) for own in packed]) // ids.itemsize)
+
+    def _learn(self, matches: set[str]) -> None:
+        """Encode the matches that are new. Most are a single leaf, and those are merged side by side."""
+        if self._remembered > _REMEMBERED_CHARACTERS:
+            self._packed_ids, self._remembered = {}, 0
+        new, leaves = matches.difference(self._packed_ids), {}
+        self._remembered += sum(map(len, new))
+        for match in new:
+            data = match.encode()
+            if data in self._ranks:
+                self._packed_ids[match] = self._pack([data])
+            elif len(data) > self._leaf_bytes:
+                self._packed_ids[match] = self._pack(by_halves(data, self._leaf_bytes, self._merge, self._join_tokens))
+            else:
+                leaves[match] = data
+        self._packed_ids.update(zip(leaves, self._merge_table.packed_ids(list(leaves.values())), strict=True))
+
+    def _pack(self, tokens: list[bytes]) -> bytes:
+        return np.array([self._ranks[token] for token in tokens], np.int32).tobytes()

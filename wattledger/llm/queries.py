@@ -56,10 +56,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count and a digest of each result."""
     ranks = bpe.read_ranks(spark)
     round_trip = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    # Going through JSON spares making a string of every id.
+    spelt_out = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return round_trip.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelt_out, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
