@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids and their number."""
-    encoded = bpe.encode(docs, bpe.read_ranks(spark))
+    """Replace each text by its token ids and their number, after checking that they decode to it."""
+    encoded = bpe.encode(docs, bpe.read_ranks(spark), verify=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

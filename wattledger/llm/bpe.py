@@ -64,21 +64,24 @@ def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]
     return {base64.b64decode(token): int(rank) for token, rank in zip(cells[::2], cells[1::2], strict=True)}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: Mapping[bytes, int], verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. There are no special tokens.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Each row is
     encoded alone, in time near linear even for one endless word, so repeated rows stay repeated
-    and an empty table stays empty.
+    and an empty table stays empty. To ``verify`` is to decode every text again, and fail if it differs.
     """
     _check(ranks)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(ranks)
+        encoder, decoder = TreeEncoder(ranks), TreeDecoder(ranks)
         for texts in batches:
             for part in text_slices(texts):
-                yield encoder.encode(texts[part].to_pylist())
+                ids = encoder.encode(texts[part].to_pylist())
+                if verify and decoder.decode(ids) != texts[part].cast(pa.binary()):
+                    raise ValueError("some token ids do not decode to their text")
+                yield ids
 
     # Calling it nondeterministic keeps Spark from encoding again for every use of the column.
     return docs.withColumn("token_ids", token_ids.asNondeterministic()(readable("text")))
@@ -93,18 +96,10 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], leaf_ids: int = 512)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = np.full(max(ranks.values()) + 2, _REPLACEMENT, object)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-
-        def concatenated(row: pa.ListScalar) -> bytes:
-            ids = (row.values.fill_null(-1) if row.values.null_count else row.values).to_numpy()
-            known = np.clip(ids, -1, len(tokens) - 1)
-            return by_halves(known, leaf_ids, lambda leaf: b"".join(tokens[leaf].tolist()), operator.add)
-
+        decoder = TreeDecoder(ranks, leaf_ids)
         for lists in batches:
             for start in range(0, len(lists), 256):
-                yield pa.array([concatenated(row) for row in lists[start : start + 256]], pa.binary())
+                yield decoder.decode(lists[start : start + 256])
 
     return encoded.withColumn("decoded", decoded.asNondeterministic()(F.coalesce("token_ids", F.array())))
 
@@ -179,3 +174,22 @@ class TreeEncoder:
 
     def _pack(self, tokens: list[bytes]) -> bytes:
         return np.array([self._ranks[token] for token in tokens], np.int32).tobytes()
+
+
+class TreeDecoder:
+    """Decodes the ids of one task."""
+
+    def __init__(self, ranks: Mapping[bytes, int], leaf_ids: int = 512) -> None:
+        self._leaf_ids = leaf_ids
+        self._tokens = np.full(max(ranks.values()) + 2, _REPLACEMENT, object)
+        for token, rank in ranks.items():
+            self._tokens[rank] = token
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(self._tokens) - 1)
+        rows = np.split(ids, offsets_of(lists.value_lengths().to_numpy())[1:-1])
+        return pa.array([by_halves(row, self._leaf_ids, self._spell, operator.add) for row in rows], pa.binary())
+
+    def _spell(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._tokens[ids].tolist())
