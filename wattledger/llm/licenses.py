@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
+from wattledger.llm.expressions import let
 from wattledger.llm.license_templates import TEMPLATES, Template
 from wattledger.operators.scaling import evaluate_once
 
@@ -55,11 +56,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
         return F.arrays_overlap(_words(text), cues.cast("array<string>"))
 
     def closest(passage: Column) -> Column:
-        return _let(_bigrams(passage), lambda bigrams: _closest_template(passage, bigrams, known, least_share))
+        return let(_bigrams(passage), lambda bigrams: _closest_template(passage, bigrams, known, least_share))
 
     passages = _passages(F.col("text"), max((template["paragraphs"] for template in compiled), default=1))
     scored = F.transform(F.filter(passages, has_cue), closest)
-    found = _let(F.array_sort(F.filter(scored, lambda match: -match["minus_dice"] >= threshold)), _best_per_license)
+    found = let(F.array_sort(F.filter(scored, lambda match: -match["minus_dice"] >= threshold)), _best_per_license)
     matches = F.when(has_cue(F.col("text")), found).otherwise(F.array().cast(_MATCHES))
 
     scanned = evaluate_once(docs.select(F.struct("*").alias("row"), "text"), matches=matches)
@@ -69,11 +70,6 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     return scanned.select(row.withField("matches", F.col("matches")).alias("row")).select("row.*")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
 
@@ -85,7 +81,7 @@ def _bigrams(text: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.array_compact(F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after)))
 
-    return F.array_distinct(_let(_words(F.regexp_replace(F.lower(text), _HOLDER, " ")), pairs))
+    return F.array_distinct(let(_words(F.regexp_replace(F.lower(text), _HOLDER, " ")), pairs))
 
 
 def _passages(text: Column, most_paragraphs: int) -> Column:
@@ -99,7 +95,7 @@ def _passages(text: Column, most_paragraphs: int) -> Column:
         return F.flatten(F.transform(paragraphs, starting_at))
 
     lines, sentences, paragraphs = (F.split(text, mark) for mark in ("\n", _SENTENCE_BREAK, _PARAGRAPH_BREAK))
-    return F.array_distinct(F.concat(F.array(text), lines, sentences, _let(paragraphs, runs)))
+    return F.array_distinct(F.concat(F.array(text), lines, sentences, let(paragraphs, runs)))
 
 
 def _closest_template(passage: Column, bigrams: Column, templates: Column, least_share: float) -> Column:

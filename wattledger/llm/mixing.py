@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
+from wattledger.llm.expressions import let
 from wattledger.llm.rows import ROW_KEY, counted_join, keyed, shuffle_partitions, with_offset, with_text
 from wattledger.operators.scaling import running_total
 from wattledger.session import written
@@ -101,9 +102,12 @@ class Mix:
         """The mix in training order: ``shard``, ``slot``, ``source``, ``epoch``, ``words``, ``doc_ids``, ``text``."""
         cut = F.struct("shard", "slot", "epoch", "start", "first_word", "words")
         wanted = self._excerpts().groupBy(*ROW_KEY, *_PLACE).agg(F.collect_list(cut).alias("cuts"))
-        split = self._with_rows(wanted).withColumn("all_words", F.regexp_extract_all("row.text", F.lit(_WORD), 0))
-        filled = F.transform("cuts", lambda cut: cut.withField("text", _cut_out(F.col("all_words"), cut, " ")))
-        pieces = split.select("row.doc_id", "row.source", F.inline(filled))
+
+        def with_texts(words: Column) -> Column:
+            return F.transform("cuts", lambda cut: cut.withField("text", _cut_out(words, cut, " ")))
+
+        filled = let(F.regexp_extract_all("row.text", F.lit(_WORD), 0), with_texts)
+        pieces = self._with_rows(wanted).select("row.doc_id", "row.source", F.inline(filled))
         in_order = F.array_sort(F.collect_list(F.struct("start", "doc_id", "text")))
         return pieces.groupBy("shard", "slot", "source", "epoch").agg(
             F.sum("words").alias("words"),
@@ -119,8 +123,7 @@ class Mix:
         def drawn_parts(words: Column) -> Column:
             return F.array_join(F.transform("cuts", lambda cut: _cut_out(words, cut, "")), "")
 
-        # As the argument of a lambda, the text is split once rather than once for every cut.
-        parts = F.transform(F.array(F.regexp_extract_all("row.text", F.lit(_WORD_WITH_SPACE), 0)), drawn_parts)[0]
+        parts = let(F.regexp_extract_all("row.text", F.lit(_WORD_WITH_SPACE), 0), drawn_parts)
         text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(parts)
         drawn = self._with_rows(wanted).withColumn("drawn", text)
         return drawn.select(with_text(self._docs, F.col("drawn")).alias("row")).select("row.*")

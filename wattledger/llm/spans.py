@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.llm.expressions import let
 from wattledger.llm.rows import ROW_KEY
 
 SPANS = "array<struct<start: int, stop: int>>"
@@ -41,6 +42,5 @@ def without_spans(text: Column, spans: Column) -> Column:
 
         return F.concat(between(F.lit(0), spans[0]["start"]), F.array_join(F.transform(spans, after), ""))
 
-    # As the argument of a lambda, the text is split once rather than once for every span.
-    cut = F.transform(F.array(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)), remainder)[0]
+    cut = let(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0), remainder)
     return F.when(F.size(spans) > 0, cut).otherwise(text)
