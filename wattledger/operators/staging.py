@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import MAXYEAR, MINYEAR, date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,8 @@ def nameplate_kwh() -> Column:
 
 def near_months(feed: DataFrame, contract: FeedContract, months: Sequence[str]) -> DataFrame:
     """The lines whose label could fall in ``months``, chosen by tests on its text that reach the scan."""
+    if not all(MINYEAR < int(month[:4]) < MAXYEAR for month in months):
+        return feed
     label = F.col(f"`{contract.label_column}`")
 
     def spellings(number: int) -> set[str]:

@@ -93,7 +93,7 @@ def land_on_grid(inspected: DataFrame, providers: Providers, out: OutputFolder,
     A content counts once, at its first arrival, and the last reading of an interval wins. Files and
     lines that give no reading are set aside, and partly covered half-hours are listed.
     """
-    files = written(inspected.where("status = 'ok'").withColumn("content_hash", uploads.content_hash()).drop("body"))
+    files = inspected.where("status = 'ok'").withColumn("content_hash", uploads.content_hash())
     counted = files.join(written(uploads.first_carriers(files).select("upload_id")), "upload_id", "left_semi")
     lines = written(uploads.normalize_lines(uploads.scan_lines(counted, providers), providers))
     series = ["series_id", "provider"]
