@@ -17,6 +17,9 @@ from wattledger.sources.providers import Providers
 from wattledger.sources.sinks import OutputFolder
 from wattledger.sources.tables import Tables
 
+# Local time as a fixed offset. A wrong clock may name a year in which the zone kept solar time, off the grid.
+_LOCAL_OFFSET = "+02:00"
+
 
 def _inspect(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Providers]:
     tables = Tables(spark, data_dir)
@@ -87,7 +90,7 @@ def feed_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.audit_contracts(*_inspect(spark, data_dir))
 
 
-def land_on_grid(inspected: DataFrame, providers: Providers, out: OutputFolder, zone: str) -> DataFrame:
+def land_on_grid(inspected: DataFrame, providers: Providers, out: OutputFolder, zone: str = _LOCAL_OFFSET) -> DataFrame:
     """Write and return the half-hours of whole months for every provider and series in the ``inspected`` files.
 
     A content counts once, at its first arrival, and the last reading of an interval wins. Files and
@@ -115,7 +118,7 @@ def land_on_grid(inspected: DataFrame, providers: Providers, out: OutputFolder,
 
 def regrid_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every provider's files on the monthly half-hour grid, whatever their step and zone."""
-    return land_on_grid(*_inspect(spark, data_dir), OutputFolder(spark, out_dir), DEFAULT_POLICY.zone)
+    return land_on_grid(*_inspect(spark, data_dir), OutputFolder(spark, out_dir))
 
 
 def _present_series(tables: Tables, files: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def onboard_providers(spark: SparkSession, data_dir: str, out_dir: str | None =
     accepted = judged.where("reason IS NULL").selectExpr(
         *tables["onboarding_uploads"].columns, "lines", "array(family) AS fitting"
     )
-    half_hours = land_on_grid(uploads.inspect_lines(accepted, providers), providers, out, DEFAULT_POLICY.zone)
+    half_hours = land_on_grid(uploads.inspect_lines(accepted, providers), providers, out)
     checked = check_meters(half_hours.withColumnRenamed("series_id", "meter_id"), present)
     figures = checked.drop("provider").columns
     named = providers.with_terms(checked.select(*figures, "provider"), "header", "field_delimiter")
