@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm import bytenet
 from wattledger.llm.batches import text_slices
-from wattledger.llm.bytenet import Network, probabilities
+from wattledger.llm.bytenet import Network, probabilities, train, untrained
 from wattledger.llm.rows import readable
 
 # Below one half, because losing a good document costs more than keeping a doubtful one.
@@ -44,10 +43,19 @@ def fit_quality(
         .where(F.octet_length("text") <= max_bytes // 100)
         .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(Window.orderBy(*lot)))
         .where(F.col("bytes_so_far") <= max_bytes)
-        .toArrow()
-        .sort_by("doc_id")
     )
-    return bytenet.train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps)
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("doc_id")
+        network = train(examples["text"].combine_chunks(), examples["label"].to_numpy(), steps)
+        return pa.table({name: [weights.ravel()] for name, weights in network._asdict().items()})
+
+    # The bounded sample goes to one task, and only the weights come back.
+    schema = ", ".join(f"{name} array<float>" for name in Network._fields)
+    fitted, blank = sample.groupBy().applyInArrow(fit, schema).collect(), untrained()
+    if not fitted:
+        return blank
+    return Network(*[np.float32(weights).reshape(like.shape) for weights, like in zip(fitted[0], blank, strict=True)])
 
 
 def quality_score(network: Network, text: Column | str = "text") -> Column:
