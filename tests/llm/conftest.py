@@ -9,7 +9,8 @@ from wattledger.llm import rows, tiles
 
 @pytest.fixture
 def split_early(monkeypatch, settings):
-    """Make small tables take the paths of large ones: salted keys, several blocks, tiles across batches."""
+    """Make small tables take the paths of large ones: salted keys, no sieve, several blocks, tiles across batches."""
     monkeypatch.setattr(rows, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(rows, "MAX_SIEVE_KEYS", 0)
     monkeypatch.setattr(tiles, "BLOCK_WEIGHT", 16)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25", "spark.sql.autoBroadcastJoinThreshold": "-1"})

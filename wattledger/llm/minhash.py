@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.llm.batches import as_binary, as_lists, small_batches
-from wattledger.llm.rows import ROW_KEY, sharing_a_key
+from wattledger.llm.rows import ROW_KEY, sharing_a_key, sieved
 from wattledger.llm.tiles import Tile
 from wattledger.llm.words import Shingles
+from wattledger.session import written
 
 _VALUE_BYTES = 2
 
@@ -97,10 +98,10 @@ def with_shingles(sets: DataFrame, texts: DataFrame, shingle_words: int, by_line
             lists = as_lists(shingles.hashes.view(np.int64), shingles.offsets)
             yield pa.record_batch({"node": wanted.field("node"), "shingles": lists.take(units)}).drop_null()
 
-    wanted = sets.groupBy(F.col("holder").alias("row_hash")).agg(
-        F.collect_list(F.struct("node", "digest")).alias("wanted")
-    )
-    holders = texts.join(wanted.hint("shuffle_hash"), "row_hash").dropDuplicates(ROW_KEY)
+    sets = written(sets)
+    by_holder = sets.withColumnRenamed("holder", "row_hash")
+    wanted = by_holder.groupBy("row_hash").agg(F.collect_list(F.struct("node", "digest")).alias("wanted"))
+    holders = sieved(texts, by_holder, "row_hash").join(wanted.hint("shuffle_hash"), "row_hash").dropDuplicates(ROW_KEY)
     made = holders.select("text", "wanted").mapInArrow(shingle, "node long, shingles array<long>")
     distinct = made.withColumn("shingles", F.array_distinct("shingles"))
     return sets.join(distinct, "node").withColumn("weight", F.ceil(F.size("shingles") / _SHINGLES_PER_ROW))

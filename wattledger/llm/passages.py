@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.batches import as_lists, offsets_of, ranges, small_batches
-from wattledger.llm.rows import ROW_KEY, sharing_a_key
+from wattledger.llm.rows import ROW_KEY, sharing_a_key, sieved
 from wattledger.llm.words import Words, run_hashes, run_minima
 from wattledger.session import written
 
@@ -55,7 +55,8 @@ def repeated_windows(texts: DataFrame, removed: DataFrame, length: int) -> DataF
                 }
             )
 
-    holders = texts.join(wanted.join(removed, ROW_KEY, "left").hint("shuffle_hash"), ROW_KEY).dropDuplicates(ROW_KEY)
+    marks = wanted.join(removed, ROW_KEY, "left").hint("shuffle_hash")
+    holders = sieved(texts, wanted, "row_hash").join(marks, ROW_KEY).dropDuplicates(ROW_KEY)
     windows = written(holders.mapInArrow(fingerprint, "row_id long, row_hash long, start int, fingerprint long"))
     shared = sharing_a_key(windows, "fingerprint", ["row_hash", "start"], first=F.min("row_id"))
     return shared.where("row_id > first").select(*ROW_KEY, "start", (F.col("start") + length).alias("stop"))

@@ -19,6 +19,9 @@ LAST_ID = 2**63 - 1
 # A key with more rows than this is spread over several tasks in a join.
 ROWS_PER_SALT = 2000
 
+# So many 64-bit keys may be broadcast, which takes up to about 250 MB.
+MAX_SIEVE_KEYS = 2**22
+
 
 def row_hash(frame: DataFrame) -> Column:
     """A hash of all of a row's columns, whatever their names and types."""
@@ -69,6 +72,16 @@ def counted_join(
     return salted_join(many, few, hot_keys(few, [key], ROWS_PER_SALT, counted_in=count), spread_by, how)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` ahead of an inner join with the stored table ``wanted``, on a 64-bit ``key``.
+
+    While that table is small, rows without a partner are dropped where they are and not shuffled.
+    """
+    if wanted.count() > MAX_SIEVE_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def sharing_a_key(rows: DataFrame, key: str, spread_by: Sequence[str], **aggregates: Column) -> DataFrame:
     """The ``rows`` whose ``key`` occurs more than once, each with the ``aggregates`` over its key.
 
