@@ -164,7 +164,9 @@ class Mix:
         """
         length = self._block_words
         numbered = running_total(written(counts), "drawn", F.col("count"), order=["shard"], within=["source_key"])
-        draws = numbered.withColumn("draw", F.explode(F.expr("sequence(drawn - count, drawn - 1)")))
+        # Spark would leave these few rows in one task, not knowing that each stands for many draws.
+        by_shard = numbered.repartition(shuffle_partitions(counts), "shard")
+        draws = by_shard.withColumn("draw", F.explode(F.expr("sequence(drawn - count, drawn - 1)")))
         indexed = draws.withColumns({"epoch": F.expr("draw div blocks"), "index": F.expr("draw % blocks")})
         index, full_blocks = F.col("index"), F.expr(f"source_size div {length}")
         shuffled = permuted(index, full_blocks, F.xxhash64(self._seed, "source_key", "epoch"))
