@@ -8,10 +8,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # The arrays derived from this much text stay in the processor's cache.
 _SLICE_BYTES = 2**19
 
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 8 MB at a time unless a size was chosen; each side holds a batch several times over."""
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, "8m")
+
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of ``texts`` with about half a megabyte in each. A text is never divided."""

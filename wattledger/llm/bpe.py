@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
-from wattledger.llm.batches import as_lists, offsets_of, text_slices
+from wattledger.llm.batches import as_lists, limit_batches, offsets_of, text_slices
 from wattledger.llm.merges import MergeTable, merge_by_rank
 from wattledger.llm.rows import readable
 from wattledger.sources import files
@@ -72,6 +72,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], verify: bool = False) ->
     and an empty table stays empty. To ``verify`` is to decode every text again, and fail if it differs.
     """
     _check(ranks)
+    limit_batches(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -93,6 +94,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], leaf_ids: int = 512)
     A null or empty list gives no bytes, and a null or unknown id gives those of U+FFFD.
     """
     _check(ranks)
+    limit_batches(encoded.sparkSession)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -104,6 +106,23 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], leaf_ids: int = 512)
     return encoded.withColumn("decoded", decoded.asNondeterministic()(F.coalesce("token_ids", F.array())))
 
 
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    _check(ranks)
+    limit_batches(docs.sparkSession)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = TreeEncoder(ranks), TreeDecoder(ranks)
+        for texts in batches:
+            for part in text_slices(texts):
+                ids = encoder.encode(texts[part].to_pylist())
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("token_ids", token_ids.asNondeterministic()(readable("text")))
+    return both.withColumns({"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")})
+
+
 def _check(ranks: Mapping[bytes, int]) -> None:
     ids = set(ranks.values())
     complete = all(bytes([byte]) in ranks for byte in range(256))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
-from wattledger.llm.batches import as_binary, as_lists, small_batches
+from wattledger.llm.batches import as_binary, as_lists, limit_batches, small_batches
 from wattledger.llm.rows import ROW_KEY, sharing_a_key, sieved
 from wattledger.llm.tiles import Tile
 from wattledger.llm.words import Shingles
@@ -47,6 +47,7 @@ def sketched(texts: DataFrame, shingle_words: int, banding: Banding, by_line: bo
 
     A text without words gives one row in which these four are null.
     """
+    limit_batches(texts.sparkSession)
     carried = texts.drop("text").schema
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

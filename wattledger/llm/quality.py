@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import text_slices
+from wattledger.llm.batches import limit_batches, text_slices
 from wattledger.llm.bytenet import Network, probabilities, train, untrained
 from wattledger.llm.rows import readable
 
@@ -76,10 +76,12 @@ def score_quality(docs: DataFrame, network: Network, keep_from: float = KEEP_FRO
     Null, empty and long texts all get a score. Each row is scored alone, so repeated rows stay
     repeated and an empty table stays empty.
     """
+    limit_batches(docs.sparkSession)
     scored = docs.withColumn("score", quality_score(network))
     return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, network: Network, keep_from: float = KEEP_FROM) -> DataFrame:
     """The rows, unchanged, for which ``score_quality`` predicts 1."""
+    limit_batches(docs.sparkSession)
     return docs.where(quality_score(network) >= keep_from)

@@ -54,8 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count and a digest of each result."""
-    ranks = bpe.read_ranks(spark)
-    round_trip = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    round_trip = bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.read_ranks(spark))
     # Going through JSON spares making a string of every id.
     spelt_out = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return round_trip.select(
