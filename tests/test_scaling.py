@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import RECEIVED, at, records
 from tests.expected import Expected, assert_same_rows
 from wattledger.catalog import jobs
-from wattledger.operators import allocation, quality, scaling, uploads
+from wattledger.operators import allocation, portfolios, quality, scaling, uploads
 from wattledger.operators.scaling import Lookup, hot_keys, running_total, salted_join
 from wattledger.plans.run import Settlement
 from wattledger.plans.stored import settle_only
@@ -64,6 +64,7 @@ def test_a_running_total_is_that_of_a_window(lopsided, settings, within):
 def nothing_is_small(settings, monkeypatch):
     settings(AT_SCALE)
     monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(portfolios, "SITES_PER_TASK", 2)
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_spreads_a_flood_of_lines(spark, lopsided, nothing_is_small):
@@ -74,6 +75,20 @@ def test_a_lookup_that_is_too_large_to_broadcast_spreads_a_flood_of_lines(spark,
     assert largest_task(joined) < 1.5 * 3000 / 8
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_portfolio_with_a_third_of_the_sites_is_spread_over_the_tasks(spark, lopsided, nothing_is_small, how):
+    sites = lopsided.selectExpr("key AS portfolio_id", "id AS site_ord", "string(id % 2) AS billing_month")
+    months = spark.range(1, 6000).selectExpr("id div 2 AS portfolio_id", "string(id % 2) AS billing_month")
+    joined = portfolios.SiteJoins(sites).join(sites, months, how)
+    assert records(joined) == records(sites.join(months, months.columns, how))
+    assert largest_task(joined) < 1.5 * 2500 / 8
+
+
+@pytest.mark.parametrize("job", ["customer_savings", "allocation_shape", "site_load_bounds"])
+def test_site_reports_are_the_same_with_large_portfolios_salted(spark, data_dir, expected, nothing_is_small, job):
+    assert_same_rows(jobs()[job](spark, data_dir).toArrow(), expected[job])
+
+
 def test_invoices_are_the_same_with_every_join_shuffled_and_salted(spark, data_dir, expected, nothing_is_small):
     run = Settlement.of(spark, data_dir, audited=True)
     run.popular_series = allocation.popular_series(run.members, sites_per_salt=1)

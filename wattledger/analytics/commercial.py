@@ -9,19 +9,21 @@ from wattledger.functions.amounts import sum_known, sums_known, to_invoice
 from wattledger.functions.clock import local_day
 from wattledger.operators.billing import ENERGY_COLUMNS
 from wattledger.operators.keys import PORTFOLIO_MONTH, SITE_MONTH
+from wattledger.operators.portfolios import SiteJoins
+from wattledger.operators.scaling import Lookup
 
 
-def _with_energy_prices(rows: DataFrame, portfolios: DataFrame) -> DataFrame:
+def _energy_prices(portfolios: DataFrame) -> DataFrame:
     prices = [f"{price}_zar_per_kwh AS {price}" for price in ("buy", "sell", "levy")]
-    return rows.join(portfolios.selectExpr(*PORTFOLIO_MONTH, "tariff_id", *prices), list(PORTFOLIO_MONTH))
+    return portfolios.selectExpr(*PORTFOLIO_MONTH, "tariff_id", *prices)
 
 
-def price_savings(summary: DataFrame, portfolios: DataFrame, rates: DataFrame) -> DataFrame:
+def price_savings(summary: DataFrame, portfolios: DataFrame, rates: DataFrame, joins: SiteJoins) -> DataFrame:
     """Per statement line, the energy cost with and without wheeling. Unknown prices stay unknown."""
     grid_rates = rates.selectExpr("tariff_id", "tou", "grid_zar_per_kwh AS grid")
     costs = (
-        _with_energy_prices(summary, portfolios)
-        .join(grid_rates, ["tariff_id", "tou"])
+        Lookup(grid_rates, ["tariff_id", "tou"])
+        .join(joins.join(summary, _energy_prices(portfolios)), spread_by="meter_id")
         .selectExpr(
             *SITE_MONTH,
             "tou",
@@ -36,8 +38,9 @@ def price_savings(summary: DataFrame, portfolios: DataFrame, rates: DataFrame) -
 def price_margin(account: DataFrame, charges: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Per portfolio-month, the trader's result: it buys all output and sells what is allocated."""
     wheeling = charges.groupBy(*PORTFOLIO_MONTH).agg(F.sum("wheeling_zar").alias("wheeling"))
+    priced = account.join(wheeling, list(PORTFOLIO_MONTH)).join(_energy_prices(portfolios), list(PORTFOLIO_MONTH))
     margin = "allocated_kwh * sell - generation_kwh * buy"
-    return _with_energy_prices(account.join(wheeling, list(PORTFOLIO_MONTH)), portfolios).selectExpr(
+    return priced.selectExpr(
         *PORTFOLIO_MONTH,
         "allocated_kwh * (sell + levy) + wheeling AS revenue_zar",
         "allocated_kwh * levy + wheeling AS passed_on_zar",
@@ -88,13 +91,13 @@ def compare_netting(allocation: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def roll_up_fleet(summary: DataFrame, portfolios: DataFrame) -> DataFrame:
+def roll_up_fleet(summary: DataFrame, portfolios: DataFrame, joins: SiteJoins) -> DataFrame:
     """Energy and unrounded charges by bucket, with subtotals by tariff, by month and for the fleet."""
     levels = ["billing_month", "tariff_id", "tou"]
     amounts = [*ENERGY_COLUMNS, "wheeling_zar"]
     grain = F.expr("array('bucket', 'tariff', 'month', 'fleet')[bit_count(grouping_id())] AS grain")
     return (
-        summary.join(portfolios.select(*PORTFOLIO_MONTH, "tariff_id"), list(PORTFOLIO_MONTH))
+        joins.join(summary, portfolios.select(*PORTFOLIO_MONTH, "tariff_id"))
         .rollup(*levels)
         .agg(grain, F.count_distinct("meter_id").alias("meters"), *sums_known(*amounts))
         .select("grain", *levels, "meters", *amounts)

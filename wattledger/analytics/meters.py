@@ -12,6 +12,7 @@ from wattledger.functions import arrays, clock
 from wattledger.operators.allocation import SITES_PER_SALT
 from wattledger.operators.calendar import Calendar
 from wattledger.operators.keys import ARRIVAL, PORTFOLIO_MONTH, READING, SERIES
+from wattledger.operators.portfolios import SiteJoins
 from wattledger.operators.quality import trusted_kwh, warning_if
 from wattledger.operators.scaling import evaluate_once, hot_keys, salted_join
 from wattledger.policy import TOLERANCE
@@ -139,9 +140,9 @@ def find_steps(readings: DataFrame, zone: str, min_ratio: float = 1.5, min_readi
     )
 
 
-def check_site_bounds(series: DataFrame, portfolios: DataFrame, sites: DataFrame) -> DataFrame:
+def check_site_bounds(series: DataFrame, portfolios: DataFrame, sites: DataFrame, joins: SiteJoins) -> DataFrame:
     """Count each site's half-hours above its declared demand or below zero, and find its peak."""
-    listed = portfolios.select(*PORTFOLIO_MONTH).join(sites, "portfolio_id")
+    listed = joins.join(sites, portfolios.select(*PORTFOLIO_MONTH))
     loads = evaluate_once(series, peak=F.array_max("kwh"), negative=arrays.count_where("kwh", lambda kwh: kwh < 0))
     at_peak = arrays.positions_where(F.col("kwh"), lambda slot: F.col("peak") - F.get("kwh", slot) <= TOLERANCE)
     loads = loads.withColumn("peak_end", clock.slot_end(F.get(at_peak, 0)))

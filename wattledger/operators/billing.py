@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.amounts import sum_known, sums_known, to_cents, to_invoice
 from wattledger.operators.keys import PORTFOLIO_MONTH, SITE_MONTH
-from wattledger.operators.scaling import running_total, union_all
+from wattledger.operators.portfolios import SiteJoins
+from wattledger.operators.scaling import Lookup, running_total, union_all
 from wattledger.operators.series import ASSESSED_FLAGS
 
 ENERGY_COLUMNS = ("consumption_kwh", "allocated_kwh", "residual_kwh")
@@ -44,10 +45,10 @@ def decide_status(
     )
 
 
-def only_billed(rows: DataFrame, status: DataFrame) -> DataFrame:
+def only_billed(rows: DataFrame, status: DataFrame, joins: SiteJoins) -> DataFrame:
     """The rows whose portfolio-month is billed."""
     billed = status.where("status = 'billed'").select(*PORTFOLIO_MONTH)
-    return rows.join(billed, list(PORTFOLIO_MONTH), "left_semi")
+    return joins.join(rows, billed, "left_semi")
 
 
 def total_by_site(bucket_totals: DataFrame, members: DataFrame) -> DataFrame:
@@ -81,10 +82,10 @@ def statement_lines(
         F.row_number().over(tariff.orderBy("tou_ord", "tou")).alias("bucket_no"),
         F.count("*").over(tariff).alias("buckets"),
     )
+    sites = members.select(*SITE_MONTH, "site_ord", "site", "tariff_id")
     return (
-        members.select(*SITE_MONTH, "site_ord", "site", "tariff_id")
-        .join(site_numbers, ["portfolio_id", "site_ord"])
-        .join(buckets, "tariff_id")
+        Lookup(buckets, ["tariff_id"])
+        .join(sites.join(site_numbers, ["portfolio_id", "site_ord"]), spread_by="meter_id")
         .join(bucket_totals, [*SITE_MONTH, "tou"], "left")
         .selectExpr(
             *SITE_MONTH,
@@ -126,10 +127,10 @@ def split_by_flag(site_totals: DataFrame) -> DataFrame:
     return site_totals.select(*SITE_MONTH, "site", *_FLAG_COLUMNS)
 
 
-def describe_shape(site_totals: DataFrame, account: DataFrame) -> DataFrame:
+def describe_shape(site_totals: DataFrame, account: DataFrame, joins: SiteJoins) -> DataFrame:
     """How often consumption caps a site's allocation, and what is left over on either side."""
     unused = account.select(*PORTFOLIO_MONTH, "unallocated_pct")
-    return site_totals.join(unused, list(PORTFOLIO_MONTH)).selectExpr(
+    return joins.join(site_totals, unused).selectExpr(
         *SITE_MONTH,
         "100 * capped_intervals / intervals AS cap_binding_pct",
         "try_divide(100 * residual_kwh, consumption_kwh) AS residual_pct",

@@ -10,14 +10,39 @@ from pyspark.sql import functions as F
 from wattledger.functions.cells import is_blank, is_month
 from wattledger.operators.keys import PORTFOLIO_MONTH, SERIES
 from wattledger.operators.quality import warning_if
+from wattledger.operators.scaling import hot_keys, salted_join
 from wattledger.policy import TOLERANCE
+from wattledger.session import checkpoint
 
+# A portfolio with more sites than this is spread over several tasks in a join.
+SITES_PER_TASK = 20_000
 
-def claimed_meters(portfolios: DataFrame, sites: DataFrame) -> DataFrame:
+
+class SiteJoins:
+    """Joins of rows about sites with rows about portfolios, in which no portfolio has to fit one task.
+
+    The ``sites`` are counted once. Only the large portfolios are salted, so a fleet without any pays
+    for that count and nothing else.
+    """
+
+    def __init__(self, sites: DataFrame) -> None:
+        large = hot_keys(sites, ["portfolio_id"], SITES_PER_TASK)
+        self._large = None if large.isEmpty() else checkpoint(large)
+
+    def join(self, rows: DataFrame, portfolios: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the portfolio, and on the month if ``rows`` have one. No unmatched portfolio is kept."""
+        month = [name for name in ("billing_month",) if name in rows.columns]
+        site = [name for name in ("site_ord", "meter_id") if name in rows.columns]
+        if self._large is None or not site:
+            return rows.join(portfolios, ["portfolio_id", *month], how)
+        return salted_join(rows, portfolios, self._large, site, how, also_on=month)
+
+
+def claimed_meters(portfolios: DataFrame, sites: DataFrame, joins: SiteJoins) -> DataFrame:
     """A row for the plant's meter and for each site's meter of every portfolio-month, if not blank."""
     months = portfolios.select(*PORTFOLIO_MONTH, "invoiced_at", "generator_meter")
     plants = months.withColumns({"meter_id": F.col("generator_meter"), "is_site": F.lit(False)})
-    loads = months.join(sites.select("portfolio_id", "meter_id", F.lit(True).alias("is_site")), "portfolio_id")
+    loads = joins.join(sites, months).select(*months.columns, "meter_id", F.lit(True).alias("is_site"))
     return plants.unionByName(loads).where(~is_blank("meter_id")).drop("generator_meter")
 
 

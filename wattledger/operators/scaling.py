@@ -89,8 +89,9 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     hint: str | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on the keys of ``hot_keys``, spreading each hot key over several tasks.
+    """Join on the keys of ``hot_keys`` and on ``also_on``, spreading each hot key over several tasks.
 
     Rows of ``many`` pick a salt by the hash of ``spread_by``, and rows of ``few`` are copied to
     every salt of their key. Other keys have one salt, so the result is that of the plain join.
@@ -104,7 +105,7 @@ def salted_join(
 
     spread = salted(many, F.pmod(F.hash(*spread_by), salts))
     copied = salted(few, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint(hint) if hint else copied, [*keys, "salt"], how).drop("salt")
+    return spread.join(copied.hint(hint) if hint else copied, [*keys, *also_on, "salt"], how).drop("salt")
 
 
 class SplitWindow:

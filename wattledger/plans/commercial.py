@@ -16,7 +16,7 @@ from wattledger.session import checkpoint, concurrently, written
 def customer_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's energy cost with and without wheeling, and the saving, per bucket."""
     run = Settlement.of(spark, data_dir)
-    return commercial.price_savings(run.summary, run.portfolios, run.tables["tariff_rates"])
+    return commercial.price_savings(run.summary, run.portfolios, run.tables["tariff_rates"], run.site_joins)
 
 
 def trader_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def netting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide energy and charges, with subtotals by month, tariff and bucket."""
     run = Settlement.of(spark, data_dir)
-    return commercial.roll_up_fleet(run.summary, run.portfolios)
+    return commercial.roll_up_fleet(run.summary, run.portfolios, run.site_joins)
 
 
 def redistribute_unused_share(spark: SparkSession, data_dir: str) -> DataFrame:

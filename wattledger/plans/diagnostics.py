@@ -46,7 +46,7 @@ def step_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_load_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's readings against zero and against its declared maximum demand."""
     run = Assessment.of(spark, data_dir)
-    return meters.check_site_bounds(run.series, run.portfolios, run.tables["sites"])
+    return meters.check_site_bounds(run.series, run.portfolios, run.tables["sites"], run.site_joins)
 
 
 def resend_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,14 +231,20 @@ class Ingestion:
 class Assessment(Ingestion):
     """Ingestion, and then the quality checks and repairs of every configured meter."""
 
+    @shared_property
+    def site_joins(self) -> portfolios.SiteJoins:
+        """How sites are joined with their portfolios."""
+        return portfolios.SiteJoins(self.tables["sites"])
+
     @shared_property
     def claims(self) -> DataFrame:
         """The meters that each portfolio-month configures."""
-        return portfolios.claimed_meters(self.portfolios, self.tables["sites"])
+        return portfolios.claimed_meters(self.portfolios, self.tables["sites"], self.site_joins)
 
     @shared_property
     def configured(self) -> DataFrame:
         """The canonical series that some portfolio-month lists, with ``is_site`` and ``is_plant``."""
+        self.prepare("series", "claims")
         roles = portfolios.meter_roles(self.claims, self.series_key)
         return self.series.join(roles, list(self.series_key))
 
@@ -320,7 +326,7 @@ class Settlement(Assessment):
         the lines lets each portfolio-month see its own version of a meter.
         """
         other = Settlement(self.tables, policy or self.policy, feeds=feeds or self.feeds, months=self._months)
-        other.configuration = self.configuration
+        other.configuration, other.site_joins = self.configuration, self.site_joins
         if other.policy.zone == self.policy.zone:
             other.calendar = self.calendar
         stages = {
@@ -335,7 +341,7 @@ class Settlement(Assessment):
     @shared_property
     def configuration(self) -> ConfigurationChecks:
         """The checks of the tariffs and portfolios."""
-        return ConfigurationChecks(self.tables, self.portfolios)
+        return ConfigurationChecks(self.tables, self.portfolios, self.site_joins)
 
     @property
     def violations(self) -> DataFrame:
@@ -348,7 +354,7 @@ class Settlement(Assessment):
         everyone = self.configuration.members
         if self.portfolios is self.configuration.portfolio_months:
             return everyone
-        return everyone.join(self.portfolios, list(PORTFOLIO_MONTH), "left_semi")
+        return self.site_joins.join(everyone, self.portfolios, "left_semi")
 
     @shared_property
     def popular_series(self) -> DataFrame:
@@ -402,7 +408,7 @@ class Settlement(Assessment):
 
     def billed(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose portfolio-month is billed."""
-        return billing.only_billed(rows, self.status)
+        return billing.only_billed(rows, self.status, self.site_joins)
 
     def billed_summary(self, summary: DataFrame) -> DataFrame:
         """``billed`` for a summary of the allocation, which is worked out while the checks run."""
@@ -468,8 +474,9 @@ class Settlement(Assessment):
 class ConfigurationChecks:
     """What the configuration alone decides. It is worked out while the feeds are being read."""
 
-    def __init__(self, tables: Tables, portfolio_months: DataFrame) -> None:
+    def __init__(self, tables: Tables, portfolio_months: DataFrame, site_joins: portfolios.SiteJoins) -> None:
         self._tables = tables
+        self._site_joins = site_joins
         self.portfolio_months = portfolio_months
 
     @shared_property
@@ -488,4 +495,4 @@ class ConfigurationChecks:
         """One row per site of each portfolio-month without violations, with its tariff's prices."""
         sound = self.portfolio_months.join(self.violations, list(PORTFOLIO_MONTH), "left_anti")
         terms = sound.select(*PORTFOLIO_MONTH, "tariff_id", "generator_meter", "invoiced_at")
-        return checkpoint(terms.join(self.prices, "tariff_id").join(self._tables["sites"], "portfolio_id"))
+        return checkpoint(self._site_joins.join(self._tables["sites"], terms.join(self.prices, "tariff_id")))
