@@ -46,11 +46,16 @@ class Words:
 def _hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash ranges of bytes, reading them eight at a time."""
     eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
-    limbs = (lengths + 7) // 8
-    done = 8 * ranges(np.zeros_like(limbs), limbs)
-    left = np.repeat(lengths, limbs) - done
-    values = eights[np.repeat(starts, limbs) + done] & _LOW_BYTES[np.minimum(left, 8)]
-    return np.add.reduceat(mixed(values + left.astype(np.uint64) * _GOLDEN), offsets_of(limbs)[:-1])
+
+    def limb_hashes(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mixed((eights[places] & _LOW_BYTES.take(left, mode="clip")) + left.view(np.uint64) * _GOLDEN)
+
+    # Most words fit in their first limb, so only the others are taken apart.
+    hashes, long = limb_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, done = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, owners, limb_hashes(starts[owners] + done, lengths[owners] - done))
+    return hashes
 
 
 def _over_runs(values: np.ndarray, length: int, combine) -> np.ndarray:
