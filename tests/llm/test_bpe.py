@@ -5,9 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import sys
-import unicodedata
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose
 from wattledger.errors import ConfigurationError
 from wattledger.llm import bpe, queries
+from wattledger.llm.splitting import SPLIT_PATTERN
 
 FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "'", "s", "re", "l", "a", "the", "1", "0", "=", ".", "é", "語", "🙂"]
 
+# A letter and a digit that are newer than Unicode 16.
+NEWER = ["\u088f", "\U00011de0"]
+
 
 @pytest.fixture(scope="module")
 def ranks(spark) -> dict[bytes, int]:
@@ -26,7 +30,7 @@ def ranks(spark) -> dict[bytes, int]:
 
 
 def library_encoder(ranks: dict[bytes, int]):
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +43,8 @@ def test_the_shape_of_the_tree_does_not_matter(ranks, library, monkeypatch, leaf
     monkeypatch.setattr(bpe, "_REMEMBERED_CHARACTERS", 2000)
     encoder, chance = bpe.TreeEncoder(ranks, leaf_characters, leaf_bytes), random.Random(leaf_characters)
     for _ in range(20):
-        texts = ["".join(chance.choices(FRAGMENTS, k=length)) for length in range(60)]
+        choices = (FRAGMENTS, FRAGMENTS + NEWER)
+        texts = ["".join(chance.choices(fragments, k=length)) for length in range(60) for fragments in choices]
         assert encoder.encode(texts).to_pylist() == [library(text) for text in texts]
 
 
@@ -53,8 +58,8 @@ def test_windows_grow_as_far_as_any_vocabulary_needs(tokens, text):
 
 
 def test_every_assigned_character_is_split_as_the_library_splits_it(ranks, library):
-    characters = map(chr, range(sys.maxunicode))
-    texts = [f"{character}'s" for character in characters if unicodedata.category(character) not in ("Cn", "Co", "Cs")]
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode))))
+    texts = [f"{character}'s" for character in characters]
     encoded = bpe.TreeEncoder(ranks).encode(texts).to_pylist()
     assert [text for text, ids in zip(texts, encoded, strict=True) if ids != library(text)] == []
 

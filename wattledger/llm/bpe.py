@@ -25,7 +25,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +32,9 @@ from wattledger.errors import ConfigurationError
 from wattledger.llm.batches import as_lists, limit_batches, offsets_of, text_slices
 from wattledger.llm.merges import MergeTable, merge_by_rank
 from wattledger.llm.rows import readable
+from wattledger.llm.splitting import splitters
 from wattledger.sources import files
 
-# The split pattern that the rank files were made with. Its letters and digits are those that the
-# installed ``regex`` knows, so tools with an older Unicode can differ on the newest characters.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A vocabulary travels to every task. The largest public ones have a quarter as many ids.
@@ -159,9 +155,7 @@ class TreeEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int], leaf_characters: int = 1024, leaf_bytes: int = 16) -> None:
         self._ranks, self._leaf_characters, self._leaf_bytes = ranks, leaf_characters, leaf_bytes
-        self._split = split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
         self._merge = merge = partial(merge_by_rank, ranks)
-        self._join_matches = partial(join_at_seam, lambda matches: split("".join(matches)), 2)
         self._join_tokens = partial(join_at_seam, lambda tokens: merge(b"".join(tokens)), 1)
         self._merge_table = MergeTable(ranks)
         self._packed_ids: dict[str, bytes] = {}
@@ -169,12 +163,16 @@ class TreeEncoder:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
-        matches = [by_halves(text, self._leaf_characters, self._split, self._join_matches) for text in texts]
+        matches = list(map(self._matches, texts, splitters(texts)))
         self._learn(set(chain.from_iterable(matches)))
         packed = [b"".join(map(self._packed_ids.__getitem__, own)) for own in matches]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return as_lists(ids, offsets_of([len(own) for own in packed]) // ids.itemsize)
 
+    def _matches(self, text: str, split: Callable[[str], list[str]]) -> list[str]:
+        join = partial(join_at_seam, lambda matches: split("".join(matches)), 2)
+        return by_halves(text, self._leaf_characters, split, join)
+
     def _learn(self, matches: set[str]) -> None:
         """Encode the matches that are new. Most are a single leaf, and those are merged side by side."""
         if self._remembered > _REMEMBERED_CHARACTERS:
