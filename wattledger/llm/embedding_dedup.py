@@ -4,7 +4,8 @@ Each pass gives every vector 64 sign bits of random projections and sorts all ve
 string, which brings similar ones close together (Charikar, "Similarity Estimation Techniques from
 Rounding Algorithms", 2002). Every vector is compared with a bounded window of its successors, and
 the verified pairs of all passes are united into components. A group of copies can be much wider
-than the window, so the links within each component are then counted exactly.
+than the window, so the links within each component are then counted exactly. The angle is a metric,
+so in a large component the vectors close to its mean direction are counted all at once.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.llm import tiles
 from wattledger.llm.batches import as_matrix
 from wattledger.llm.components import as_nodes, connected_components, local_roots, with_classes
+from wattledger.llm.expressions import let
 from wattledger.llm.rows import LAST_ID, id_order
 from wattledger.llm.scratch import stored
 from wattledger.llm.tiles import Tile
@@ -33,6 +35,9 @@ _WINDOWS_PER_STRETCH = 16
 # Every pass moves all vectors, so only this many are on disk at a time.
 _PASSES_PER_SHUFFLE = 8
 
+# Keeps rounding from admitting a vector to a core that lies just outside it.
+_ROUNDING = 1e-9
+
 
 @stored
 def near_duplicate_vectors(
@@ -68,9 +73,14 @@ def near_duplicate_vectors(
         units = _unit_vectors(tile.rows["embedding"])
         return pairs & (units[tile.left] @ units[tile.right].T >= threshold)
 
+    def in_core(embedding: Column, centre: Column) -> Column:
+        of_half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
+        return _dot(_direction(embedding), centre) > of_half_angle * F.sqrt(_dot(centre, centre))
+
     linked = nodes.join(components.withColumnRenamed("component", "group"), "node")
     members = written(linked.select("group", "node", "copies", "embedding", F.lit(1).alias("weight")))
-    return with_classes(rows.drop("embedding"), nodes, components, tiles.count_links(members, verify)).select(
+    links = tiles.count_links(members, tiles.Core("embedding", _summed_directions, in_core), verify)
+    return with_classes(rows.drop("embedding"), nodes, components, links).select(
         "vec_id",
         "n_links",
         F.nullif(F.col("class_first"), F.lit(LAST_ID)).alias("component_id"),
@@ -95,6 +105,27 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def _direction(embedding: Column) -> Column:
+    """A usable ``embedding`` at length 1. It is scaled first, so that no square overflows or vanishes."""
+
+    def divided(vector: Column, divisor: Column) -> Column:
+        return let(divisor.cast("double"), lambda by: F.transform(vector, lambda value: value.cast("double") / by))
+
+    scaled = divided(embedding, F.greatest(F.array_max(embedding), -F.array_min(embedding)))
+    return let(scaled, lambda vector: divided(vector, F.sqrt(_dot(vector, vector))))
+
+
+def _summed_directions(embeddings: Column) -> Column:
+    def add(total: Column, embedding: Column) -> Column:
+        return F.zip_with(total, _direction(embedding), lambda x, y: x + y)
+
+    return F.aggregate(embeddings, F.array_repeat(F.lit(0.0), F.size(embeddings[0])), add)
+
+
 def _sorted_passes(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
     """Every node's ``rank`` in each pass. Only the bit strings are sorted, not the vectors."""
 

@@ -5,7 +5,8 @@ MinHash values are compared a few at a time, and a pair is dropped as soon as th
 probability that it reaches the threshold falls below a tolerance; see Satuluri and Parthasarathy,
 "Bayesian Locality Sensitive Hashing for Fast Similarity Search" (2012). The surviving pairs are not
 listed, since a group of near copies has quadratically many. They only join their sets into
-neighbourhoods, whose n-grams are then fetched once to verify every survivor exactly.
+neighbourhoods, whose n-grams are then fetched once to verify every survivor exactly. One minus the
+similarity is a metric, so in a large neighbourhood the sets close to its consensus are verified all at once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import accumulate
 from math import comb
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm import minhash, tiles
@@ -31,6 +32,9 @@ _MAX_VALUES = 192
 _VALUES_PER_STEP = 32
 _PAIRS_AT_ONCE = 2**15
 
+# Keeps rounding from admitting a set to a core that lies just outside it.
+_ROUNDING = 1e-9
+
 
 def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-6) -> DataFrame:
     """Per input row: ``doc_id``, ``class_id``, ``n_links`` and whether it is ``kept``.
@@ -99,7 +103,15 @@ def survivors(steps: list[tuple[slice, int]], tile: Tile, pairs: np.ndarray) ->
 def _classes(docs: DataFrame, threshold: float, shingle_words: int, tolerance: float) -> DataFrame:
     """Per row: ``doc_id``, its row key as ``place``, the first place of its class, and ``n_links``."""
     banding = minhash.tuned_banding(threshold, tolerance, _MAX_VALUES)
-    prune = partial(survivors, pruning_steps(banding.bands * banding.rows, threshold, tolerance))
+    values = banding.bands * banding.rows
+    steps = pruning_steps(values, threshold, tolerance)
+    prune, (_, fewest_matches) = partial(survivors, steps), steps[-1]
+
+    def is_hopeful(one: Column, other: Column) -> Column:
+        return minhash.agreement(one, other) >= fewest_matches / values
+
+    def in_core(shingles: Column, centre: Column) -> Column:
+        return minhash.jaccard(shingles, centre) >= (1 + threshold) / 2 + _ROUNDING
 
     def verify(tile: Tile, pairs: np.ndarray) -> np.ndarray:
         return exact_jaccard(tile, prune(tile, pairs)) >= threshold
@@ -111,10 +123,10 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, tolerance: f
 
     signed = sets.select("node", "digest", "copies", "signature", F.lit(1).alias("weight"))
     candidates = minhash.colliding(sets, banding).join(signed, "node")
-    hopeful = tiles.connect(candidates, "signature", lambda *pair: minhash.agreement(*pair) >= threshold, prune)
+    hopeful = tiles.connect(candidates, "signature", is_hopeful, prune)
     neighbours = sets.join(connected_components(hopeful).withColumnRenamed("component", "group"), "node")
 
     shingled = minhash.with_shingles(neighbours, texts, shingle_words, by_line=False)
     members = written(shingled.select("group", "node", "copies", "weight", "signature", "shingles"))
-    links = written(tiles.count_links(members, verify))
+    links = written(tiles.count_links(members, tiles.Core("shingles", minhash.consensus, in_core), verify))
     return with_classes(rows.select("doc_id", "place", "digest"), sets, connected_components(links), links)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.llm.batches import as_binary, as_lists, limit_batches, small_batches
+from wattledger.llm.expressions import let
 from wattledger.llm.rows import ROW_KEY, sharing_a_key, sieved
 from wattledger.llm.tiles import Tile
 from wattledger.llm.words import Shingles
@@ -86,6 +87,21 @@ def agreement(one: Column, other: Column) -> Column:
     return F.size(F.filter(places, lambda at: F.substr(one, at, width) == F.substr(other, at, width))) / F.size(places)
 
 
+def jaccard(one: Column, other: Column) -> Column:
+    """The Jaccard similarity of two arrays of distinct shingles, of which the first is not empty."""
+    return let(F.size(F.array_intersect(one, other)), lambda overlap: overlap / (F.size(one) + F.size(other) - overlap))
+
+
+def consensus(sets: Column) -> Column:
+    """The shingles that more than half of an array of ``sets`` have."""
+    half = F.shiftright(F.size(sets), 1)
+
+    def frequent(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda shingle, at: shingle == F.get(ordered, at + half)))
+
+    return let(F.sort_array(F.flatten(sets)), frequent)
+
+
 def with_shingles(sets: DataFrame, texts: DataFrame, shingle_words: int, by_line: bool) -> DataFrame:
     """Add the distinct ``shingles`` of ``sets`` and their ``weight`` in a tile, from the text of each ``holder``.
 

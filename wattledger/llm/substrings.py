@@ -74,8 +74,7 @@ def repeated_paragraphs(
     """Row key and ``spans`` of the documents with paragraphs whose cluster begins in an earlier document."""
 
     def resembles(one: Column, other: Column) -> Column:
-        overlap = F.size(F.array_intersect(one, other))
-        return overlap / (F.size(one) + F.size(other) - overlap) >= threshold
+        return minhash.jaccard(one, other) >= threshold
 
     def verify(tile: Tile, pairs: np.ndarray) -> np.ndarray:
         return exact_jaccard(tile, pairs) >= threshold

@@ -3,6 +3,8 @@
 A group is cut into blocks of bounded weight, and every two blocks meet as a tile in some task. A
 tile gives back one row per linked member, not one per link: how many links it has there, and the
 smallest member that they lead to, which is all that connected components need.
+
+Tiles are quadratic in their group, so members that are known to be linked are spared meeting.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.components import local_roots
@@ -23,6 +25,9 @@ from wattledger.session import written
 
 BLOCK_WEIGHT = 1024
 
+# So many members locate the centre of a group. Any centre gives the same links; a good one saves tiles.
+_VOTERS = 15
+
 
 class Tile(NamedTuple):
     """The ``rows`` of two blocks, which are the same on a group's diagonal."""
@@ -36,13 +41,55 @@ class Tile(NamedTuple):
 Comparison = Callable[[Tile, np.ndarray], np.ndarray]
 
 
-def count_links(members: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare all pairs within each ``group`` of a stored table with ``node``, ``copies`` and ``weight``.
+class Core(NamedTuple):
+    """The members whose ``payload`` lies within half the linking distance of their group's centre.
+
+    By the triangle inequality every two of them are linked. ``centre`` makes a centre of an array of
+    payloads, and ``holds`` says whether a payload is that close to a centre.
+    """
+
+    payload: str
+    centre: Callable[[Column], Column]
+    holds: Callable[[Column, Column], Column]
+
+
+def count_links(members: DataFrame, core: Core, compare: Comparison) -> DataFrame:
+    """Count all links within each ``group`` of a stored table with a unique ``node``, ``copies`` and ``weight``.
 
-    The result has ``node``, a ``root`` that it is connected with, and ``n_links``, the copies of its
-    partners, in one row for each tile in which the node has a link.
+    The result has ``node``, a ``root`` that it is connected with, and ``n_links``, which over a
+    node's rows add up to the copies of its partners. In a group of several blocks, the links within
+    the ``core`` are counted without comparing anything, so close copies cost time linear in their number.
     """
-    return _in_tiles(members.withColumn("settled", F.lit(False)), compare)
+    voters = written(_voters(members))
+    if voters.isEmpty():
+        return _in_tiles(members.withColumn("settled", F.lit(False)), compare)
+
+    votes = members.select("node", core.payload).join(voters, "node").groupBy("group", "members")
+    gathered = votes.agg(F.collect_list(core.payload).alias("votes"))
+    centres = written(gathered.select("group", "members", core.centre(F.col("votes")).alias("centre")))
+    centred = counted_join(members, centres, "group", "members", ["node"])
+    inside = written(centred.where(core.holds(F.col(core.payload), F.col("centre"))).select("group", "node", "copies"))
+
+    settled = inside.select("node", F.lit(True).alias("settled"))
+    judged = members.join(settled, "node", "left").fillna({"settled": False})
+    return _all_linked(inside).unionByName(_in_tiles(judged, compare))
+
+
+def _voters(members: DataFrame) -> DataFrame:
+    """A few nodes of each group that fills more than a block, with the group's number of ``members``."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+    draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
+    drawn = members.select("group", "node", draw.alias("draw")).where(F.col("draw") <= _VOTERS)
+    return drawn.join(sizes.where(F.col("weight") > BLOCK_WEIGHT), "group").select("group", "node", "members")
+
+
+def _all_linked(members: DataFrame) -> DataFrame:
+    """The result of ``count_links`` for groups in which every two members are linked."""
+    totals = members.groupBy("group").agg(
+        F.count("*").alias("members"), F.sum("copies").alias("all_copies"), F.min("node").alias("root")
+    )
+    linked = counted_join(members, totals.where("members > 1"), "group", "members", ["node"])
+    return linked.select("node", "root", (F.col("all_copies") - F.col("copies")).alias("n_links"))
 
 
 def connect(
