@@ -13,4 +13,5 @@ def split_early(monkeypatch, settings):
     monkeypatch.setattr(rows, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(rows, "MAX_SIEVE_KEYS", 0)
     monkeypatch.setattr(tiles, "BLOCK_WEIGHT", 16)
+    monkeypatch.setattr(tiles, "CROWD_BLOCKS", 1)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25", "spark.sql.autoBroadcastJoinThreshold": "-1"})

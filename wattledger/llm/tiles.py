@@ -25,6 +25,9 @@ from wattledger.session import written
 
 BLOCK_WEIGHT = 1024
 
+# The tiles of up to this many blocks cost less than the steps that find a core. Both give the same links.
+CROWD_BLOCKS = 4
+
 # So many members locate the centre of a group. Any centre gives the same links; a good one saves tiles.
 _VOTERS = 15
 
@@ -57,17 +60,15 @@ def count_links(members: DataFrame, core: Core, compare: Comparison) -> DataFram
     """Count all links within each ``group`` of a stored table with a unique ``node``, ``copies`` and ``weight``.
 
     The result has ``node``, a ``root`` that it is connected with, and ``n_links``, which over a
-    node's rows add up to the copies of its partners. In a group of several blocks, the links within
+    node's rows add up to the copies of its partners. In a group of many blocks, the links within
     the ``core`` are counted without comparing anything, so close copies cost time linear in their number.
     """
-    voters = written(_voters(members))
-    if voters.isEmpty():
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+    crowds = sizes.where((F.col("weight") > CROWD_BLOCKS * BLOCK_WEIGHT) & (F.col("members") > _VOTERS))
+    if crowds.isEmpty():
         return _in_tiles(members.withColumn("settled", F.lit(False)), compare)
 
-    votes = members.select("node", core.payload).join(voters, "node").groupBy("group", "members")
-    gathered = votes.agg(F.collect_list(core.payload).alias("votes"))
-    centres = written(gathered.select("group", "members", core.centre(F.col("votes")).alias("centre")))
-    centred = counted_join(members, centres, "group", "members", ["node"])
+    centred = counted_join(members, written(_centres(members, crowds, core)), "group", "members", ["node"])
     inside = written(centred.where(core.holds(F.col(core.payload), F.col("centre"))).select("group", "node", "copies"))
 
     settled = inside.select("node", F.lit(True).alias("settled"))
@@ -75,12 +76,14 @@ def count_links(members: DataFrame, core: Core, compare: Comparison) -> DataFram
     return _all_linked(inside).unionByName(_in_tiles(judged, compare))
 
 
-def _voters(members: DataFrame) -> DataFrame:
-    """A few nodes of each group that fills more than a block, with the group's number of ``members``."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+def _centres(members: DataFrame, crowds: DataFrame, core: Core) -> DataFrame:
+    """The ``group`` and number of ``members`` of the ``crowds``, each with the ``centre`` of a few of them."""
     draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
     drawn = members.select("group", "node", draw.alias("draw")).where(F.col("draw") <= _VOTERS)
-    return drawn.join(sizes.where(F.col("weight") > BLOCK_WEIGHT), "group").select("group", "node", "members")
+    voters = written(drawn.join(crowds, "group").select("group", "members", "node"))
+    votes = members.select("node", core.payload).join(voters, "node").groupBy("group", "members")
+    gathered = votes.agg(F.collect_list(core.payload).alias("votes"))
+    return gathered.select("group", "members", core.centre(F.col("votes")).alias("centre"))
 
 
 def _all_linked(members: DataFrame) -> DataFrame:
