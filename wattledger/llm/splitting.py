@@ -32,8 +32,7 @@ def splitters(texts: Sequence[str]) -> list[Callable[[str], list[str]]]:
     Excepting the newer characters slows the pattern down, so it is done only for texts that have one.
     """
     excepted = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{_NEWER_CHARACTERS}]", SPLIT_PATTERN)
-    plain, careful = (
-        partial(regex.compile(pattern, regex.V1).findall, concurrent=False) for pattern in (SPLIT_PATTERN, excepted)
-    )
+    plain = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+    careful = partial(regex.compile(excepted, regex.V1).findall, concurrent=False)
     has_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), _NEWER_CHARACTERS)
     return [careful if newer else plain for newer in has_newer.to_pylist()]
