@@ -33,6 +33,20 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, split_early)
     assert sorted(near_duplicate_vectors(table, window=32).collect()) == sorted(expected)
 
 
+def test_pairs_are_found_among_many_distinct_neighbours(spark):
+    random = np.random.default_rng(1)
+    topic = random.normal(size=64)
+    points = [at_cosine(topic, math.sqrt(0.88), random) for _ in range(1500)]
+    points += [at_cosine(point, 0.955, random) for point in points[:500]] + list(random.normal(size=(4000, 64)))
+    units = np.array([point / np.linalg.norm(point) for point in points])
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    components = smallest_reachable(list(range(len(points))), np.argwhere(linked).tolist())
+
+    table = vectors(spark, [(vec_id, point.tolist()) for vec_id, point in enumerate(points)])
+    expected = [(at, links, components[at], components[at] == at) for at, links in enumerate(linked.sum(1).tolist())]
+    assert sorted(near_duplicate_vectors(table, window=4).collect()) == expected
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))

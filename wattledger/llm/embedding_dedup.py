@@ -2,16 +2,19 @@
 
 Each pass gives every vector 64 sign bits of random projections and sorts all vectors by that bit
 string, which brings similar ones close together (Charikar, "Similarity Estimation Techniques from
-Rounding Algorithms", 2002). Every vector is compared with a bounded window of its successors, and
-the verified pairs of all passes are united into components. A group of copies can be much wider
-than the window, so the links within each component are then counted exactly. The angle is a metric,
-so in a large component the vectors close to its mean direction are counted all at once.
+Rounding Algorithms", 2002). Every vector is compared with a bounded window of its successors. Where
+more vectors share their leading bits than a window holds, it widens to that whole crowd, so the
+chance of finding a pair does not depend on how many others lie around it.
+
+The verified pairs of all passes are united into components, and the links within each component are
+then counted exactly. The angle is a metric, so in a large component the vectors close to its mean
+direction are counted all at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -24,7 +27,7 @@ from wattledger.llm import tiles
 from wattledger.llm.batches import as_matrix
 from wattledger.llm.components import as_nodes, connected_components, local_roots, with_classes
 from wattledger.llm.expressions import let
-from wattledger.llm.rows import LAST_ID, id_order
+from wattledger.llm.rows import LAST_ID, counted_join, id_order
 from wattledger.llm.scratch import stored
 from wattledger.llm.tiles import Tile
 from wattledger.operators.scaling import running_total, union_all
@@ -35,7 +38,7 @@ _WINDOWS_PER_STRETCH = 16
 # Every pass moves all vectors, so only this many are on disk at a time.
 _PASSES_PER_SHUFFLE = 8
 
-# Keeps rounding from admitting a vector to a core that lies just outside it.
+# Keeps rounding from admitting a vector that lies just outside a core or the threshold.
 _ROUNDING = 1e-9
 
 
@@ -47,7 +50,8 @@ def near_duplicate_vectors(
 
     Pairs found with a cosine of ``threshold`` or more, in double precision, are linked, and none
     below. ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that
-    links lead to, and the row with that id is kept. There are as many passes as ``passes_needed``.
+    links lead to, and the row with that id is kept. However the vectors are spread, a pair at or above
+    the threshold stays unfound with a probability of at most ``miss``.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing,
     and vectors of different lengths not with each other. Repeated rows are linked and get the same
@@ -61,18 +65,23 @@ def near_duplicate_vectors(
     rows = vectors.select("vec_id", "embedding", id_order("vec_id").alias("place"), digest.alias("digest"))
     nodes = as_nodes(rows, "embedding", first=F.min("place"))
 
-    passes = passes_needed(nodes.count(), threshold, window, miss)
-    ranked = written(_sorted_passes(nodes, passes, seed))
+    def verify(tile: Tile, pairs: np.ndarray) -> np.ndarray:
+        units = _unit_vectors(tile.rows["embedding"])
+        return pairs & (units[tile.left] @ units[tile.right].T >= threshold)
+
+    def resembles(embedding: Column, other: Column) -> Column:
+        return _dot(_direction(embedding), _direction(other)) > threshold + _ROUNDING
+
+    count = nodes.count()
+    passes = passes_needed(count, threshold, window, miss)
+    ranked = written(_sorted_passes(nodes, passes, _leading_bits(count, window), seed))
     found = [
         written(_compare_windows(ranked.where(F.col("pass_no").isin(*numbers)), nodes, threshold, window))
         for numbers in batched(range(passes), _PASSES_PER_SHUFFLE)
     ]
+    found += [_connect_crowds(crowds, resembles, verify) for crowds in _crowds(ranked, nodes, count, passes, window)]
     components = connected_components(union_all(found))
 
-    def verify(tile: Tile, pairs: np.ndarray) -> np.ndarray:
-        units = _unit_vectors(tile.rows["embedding"])
-        return pairs & (units[tile.left] @ units[tile.right].T >= threshold)
-
     def in_core(embedding: Column, centre: Column) -> Column:
         of_half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
         return _dot(_direction(embedding), centre) > of_half_angle * F.sqrt(_dot(centre, centre))
@@ -89,16 +98,19 @@ def near_duplicate_vectors(
 
 
 def passes_needed(vectors: int, threshold: float, window: int, miss: float) -> int:
-    """How many passes leave a lone pair at ``threshold`` unfound with about the probability ``miss``.
+    """How many passes leave a lone pair at ``threshold`` unfound with at most the probability ``miss``.
 
-    A pass finds the pair if it agrees on enough leading bits to narrow evenly spread vectors down to
-    half a window. Vectors that crowd into a narrow cone need a wider window or a smaller ``miss``.
+    A pass finds the pair whenever it agrees on the leading bits, which depends on its angle alone.
     """
-    bits = math.log2(max(2 * vectors / window, 2))
-    chance = (1 - math.acos(threshold) / math.pi) ** bits
+    chance = (1 - math.acos(threshold) / math.pi) ** _leading_bits(vectors, window)
     return math.ceil(math.log(miss) / math.log1p(-chance))
 
 
+def _leading_bits(vectors: int, window: int) -> int:
+    """How many bits narrow evenly spread vectors down to half a window."""
+    return math.ceil(math.log2(max(2 * vectors / window, 2)))
+
+
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     matrix = as_matrix(embeddings, np.float64)
     matrix = matrix / np.abs(matrix).max(1, keepdims=True)
@@ -126,8 +138,8 @@ def _summed_directions(embeddings: Column) -> Column:
     return F.aggregate(embeddings, F.array_repeat(F.lit(0.0), F.size(embeddings[0])), add)
 
 
-def _sorted_passes(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Every node's ``rank`` in each pass. Only the bit strings are sorted, not the vectors."""
+def _sorted_passes(nodes: DataFrame, passes: int, bits: int, seed: int) -> DataFrame:
+    """Every node's ``rank`` and ``prefix`` of ``bits`` in each pass. Only bit strings are sorted, not vectors."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +155,32 @@ def _sorted_passes(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
 
     keys = nodes.select("node", F.size("embedding").alias("length"), F.xxhash64("digest").alias("lot"), "embedding")
     codes = written(keys.mapInArrow(project, "node long, length int, lot long, pass_no int, code long"))
-    return running_total(codes, "rank", F.lit(1), order=["pass_no", "length", "code", "lot"]).drop("code", "lot")
+    ranked = running_total(codes, "rank", F.lit(1), order=["pass_no", "length", "code", "lot"])
+    return ranked.withColumn("prefix", F.shiftrightunsigned("code", 64 - bits)).drop("code", "lot")
+
+
+def _crowds(ranked: DataFrame, nodes: DataFrame, count: int, passes: int, window: int) -> Iterator[DataFrame]:
+    """A ``group`` for every prefix whose nodes span more than a window, in tables of some passes each."""
+    keyed = ranked.select("node", "rank", F.struct("pass_no", "length", "prefix").alias("crowd"))
+    sizes = keyed.groupBy("crowd").agg(F.count("*").alias("members"), F.min("rank").alias("group"))
+    crowds = written(sizes.where(F.col("members") > window + 1))
+
+    moved = crowds.agg(F.sum(F.col("members") * F.ceil(F.col("members") / tiles.BLOCK_WEIGHT))).first()[0] or 0
+    parts = min(math.ceil(moved / max(_PASSES_PER_SHUFFLE * count, 1)), passes)
+    for part in range(parts):
+        own = F.col("crowd.pass_no") % parts == part
+        members = counted_join(keyed.where(own), crowds.where(own), "crowd", "members", ["node"])
+        yield members.join(nodes, "node").select(
+            "group", "node", "digest", "copies", "embedding", F.lit(1).alias("weight")
+        )
+
+
+@stored
+def _connect_crowds(
+    crowds: DataFrame, resembles: Callable[[Column, Column], Column], verify: tiles.Comparison
+) -> DataFrame:
+    """Rows of ``node`` and ``root`` that connect all verified pairs within each crowd."""
+    return tiles.connect(crowds, "embedding", resembles, verify).where("node != root")
 
 
 def _compare_windows(ranked: DataFrame, nodes: DataFrame, threshold: float, window: int) -> DataFrame:
@@ -166,5 +203,6 @@ def _compare_windows(ranked: DataFrame, nodes: DataFrame, threshold: float, wind
 
     size = _WINDOWS_PER_STRETCH * window
     stretches = F.expr(f"sequence(greatest(rank - {window}, 0) div {size}, rank div {size})")
-    placed = ranked.withColumn("stretch", F.explode(stretches)).join(nodes.select("node", "embedding"), "node")
+    stretched = ranked.drop("prefix").withColumn("stretch", F.explode(stretches))
+    placed = stretched.join(nodes.select("node", "embedding"), "node")
     return placed.groupBy("pass_no", "length", "stretch").applyInArrow(compare, "node long, root long")
