@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+import textwrap
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,47 @@ def test_every_template_is_recognised_inside_a_longer_document(spark):
     assert [(row.license, row.family, row.dice) for row in rows] == [(*template[:2], 1.0) for template in TEMPLATES]
 
 
+def test_every_template_is_recognised_without_blank_lines_around_it(spark):
+    def layouts(text: str) -> list[str]:
+        paragraphs = [" ".join(paragraph.split()) for paragraph in text.split("\n\n")]
+        wrapped = textwrap.fill(" ".join(paragraphs), 30, break_long_words=False)
+        return ["\n".join(["", *paragraphs, ""]), f"\n{wrapped}\n", f". {' '.join(paragraphs)}. "]
+
+    cases = [(template, layout) for template in TEMPLATES for layout in layouts(template.text)]
+    rows = found(spark, [prose(300, 1) + layout + prose(300, 2) for _, layout in cases])
+    for row, (template, _) in zip(rows, cases, strict=True):
+        assert (template.license, 1.0) in [(match.license, match.dice) for match in row.matches]
+
+
+def test_a_part_of_a_wrapped_licence_is_not_taken_for_its_sibling(spark):
+    header = max((template.text for template in TEMPLATES if template.license == "GPL-3.0"), key=len)
+    passages = [textwrap.fill(text, 40) for text in (header, MIT)]
+    (row,) = found(spark, ["\n".join([prose(300, 1), *passages, prose(300, 2)])])
+    assert [(match.license, match.passage) for match in row.matches] == list(zip(("GPL-3.0", "MIT"), passages))
+
+
+def test_the_best_of_all_runs_of_lines_is_found(spark):
+    chance = random.Random(1)
+    templates = [Template(f"L{size:02}", "made-up", prose(size, size)) for size in (4, 7, 16, 40)]
+    texts = []
+    for seed in range(200):
+        notice = edited(chance.choice(templates).text, chance.randint(0, 3), seed)
+        words = f"{prose(9, (seed, 1))} {notice} {prose(9, (seed, 2))}".split()
+        lines = "".join(word + chance.choice("  \n") for word in words).split("\n")
+        texts.append("\n".join(line for line in lines for _ in range(chance.choice([1, 1, 1, 1, 5]))))
+
+    def best(text: str) -> float | None:
+        lines, others = text.split("\n"), [set(pairwise(template.text.split())) for template in templates]
+        spans = combinations(range(len(lines) + 1), 2)
+        runs = [set(pairwise(" ".join(lines[start:stop]).split())) for start, stop in spans]
+        dice = max(2 * len(own & other) / (len(own) + len(other)) for own in runs for other in others)
+        return dice if dice >= 0.8 else None
+
+    rows = found(spark, texts, templates=templates)
+    assert [row.dice for row in rows] == [best(text) for text in texts]
+    assert 20 < sum(row.dice is not None for row in rows) < 180
+
+
 def test_notices_are_found_however_they_are_written(spark):
     commented = "\n".join(f"# {line}" for line in f"Copyright (c) 2021 Made-up Ltd\n\n{MIT}".split("\n"))
     cases = {

@@ -1,7 +1,7 @@
 """Finding licences in texts by the Dice coefficient of their word bigrams with known wordings.
 
-A notice is usually a small part of its document, so every sentence, line and run of paragraphs is
-compared on its own. Two filters lose no match. A passage of ``n`` bigrams can only reach a
+A notice is usually a small part of its document, so its sentences, lines and paragraphs are compared
+on their own and in runs. Two filters lose no match. A passage of ``n`` bigrams can only reach a
 coefficient ``t`` with templates of ``n * t / (2 - t)`` to ``n * (2 - t) / t`` bigrams, and it has to
 contain one of a few cue words. The scan is a single expression over each row, with no shuffle.
 """
@@ -25,6 +25,7 @@ MAX_TEMPLATE_CHARACTERS = 2**23
 
 _WORD = r"[\p{L}\p{N}]+(?:\.[0-9]+){0,3}"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
+_SENTENCE_START = r"(?<=[.!?]\s|\n)"
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/]*\n\s*"
 _HOLDER = r"(?:copyright|\(c\)|©)(?: ?(?:\(c\)|©))? ?[0-9]{4}[^.\n]{0,80}?(?=[.\n]|all rights|$)"
 _COMPILED = "array<struct<license: string, family: string, bigrams: array<string>>>"
@@ -40,7 +41,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     ``matches`` lists each licence once, best first, with its ``family``, the ``dice`` coefficient
     and the ``passage`` that reached it. ``license``, ``family`` and ``dice`` repeat the first, or are
     null. Case, punctuation, the spelling "licence" and copyright holders are ignored. A passage
-    counts only for its closest template, and ties go to the identifier that sorts first.
+    counts only for its closest template, and ties go to the identifier that sorts first. Of runs of
+    lines or sentences that overlap the best counts, so a part of one licence is not taken for another.
 
     Null and empty texts have no matches, and long ones are scanned to the end. Each row is scanned
     alone, so repeated rows stay repeated and an empty table stays empty.
@@ -59,7 +61,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
         return let(_bigrams(passage), lambda bigrams: _closest_template(passage, bigrams, known, least_share))
 
     passages = _passages(F.col("text"), max((template["paragraphs"] for template in compiled), default=1))
-    scored = F.transform(F.filter(passages, has_cue), closest)
+    runs = _matching_runs(F.col("text"), known, least_share, threshold)
+    scored = F.concat(F.transform(F.filter(passages, has_cue), closest), runs)
     found = let(F.array_sort(F.filter(scored, lambda match: -match["minus_dice"] >= threshold)), _best_per_license)
     matches = F.when(has_cue(F.col("text")), found).otherwise(F.array().cast(_MATCHES))
 
@@ -74,14 +77,22 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
 
 
+def _wording(text: Column) -> Column:
+    """The words of ``text`` without its copyright holders."""
+    return _words(F.regexp_replace(F.lower(text), _HOLDER, " "))
+
+
 def _bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring words in the normalised ``text``."""
+    return _neighbours(_wording(text))
 
+
+def _neighbours(wording: Column) -> Column:
     def pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.array_compact(F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after)))
 
-    return F.array_distinct(let(_words(F.regexp_replace(F.lower(text), _HOLDER, " ")), pairs))
+    return F.array_distinct(let(wording, pairs))
 
 
 def _passages(text: Column, most_paragraphs: int) -> Column:
@@ -98,6 +109,93 @@ def _passages(text: Column, most_paragraphs: int) -> Column:
     return F.array_distinct(F.concat(F.array(text), lines, sentences, let(paragraphs, runs)))
 
 
+def _between(items: Column, first: Column, last: Column) -> Column:
+    return F.slice(items, first + 1, last - first + 1)
+
+
+def _matching_runs(text: Column, templates: Column, least_share: float, threshold: float) -> Column:
+    """The matches of runs of several sentences, where the end of a line also ends a sentence."""
+
+    def among(sentences: Column) -> Column:
+        def search(places: Column, words: Column) -> Column:
+            def match(run: Column) -> Column:
+                joined = F.array_join(_between(sentences, places[run["first"]], places[run["last"]]), "")
+                bigrams = _neighbours(F.flatten(_between(words, run["first"], run["last"])))
+                passage = F.btrim(joined, F.lit(" \t\r\n"))
+                closest = let(bigrams, lambda own: _closest_template(passage, own, templates, least_share))
+                return F.struct(closest.alias("match"), run["first"].alias("first"), run["last"].alias("last"))
+
+            runs = _promising_runs(words, templates, least_share)
+            matching = F.filter(F.transform(runs, match), lambda run: -run["match"]["minus_dice"] >= threshold)
+            apart = let(F.array_sort(matching), _without_overlaps)
+            return F.filter(apart, lambda run: run["first"] < run["last"])["match"]
+
+        split = F.transform(sentences, lambda one, place: F.struct(place.alias("place"), _wording(one).alias("words")))
+        worded = F.filter(split, lambda one: F.size(one["words"]) > 0)
+        columns = let(worded, lambda rows: F.struct(rows["place"].alias("places"), rows["words"].alias("words")))
+        return let(columns, lambda both: search(both["places"], both["words"]))
+
+    return let(F.split(text, _SENTENCE_START), among)
+
+
+def _promising_runs(words: Column, templates: Column, least_share: float) -> Column:
+    """The ``first`` and ``last`` sentence of each run that could be a best match, from the sentences' ``words``.
+
+    Only templates of which the whole text holds enough can match, and their sizes bound a run. An
+    outer sentence that adds none of their bigrams cannot raise a coefficient, so the run does without it.
+    """
+    final = F.size(words) - 1
+
+    def bigrams(first: Column, last: Column) -> Column:
+        return _neighbours(F.flatten(_between(words, first, last)))
+
+    def runs(wanted: Column, most_bigrams: Column) -> Column:
+        def closes(last: Column) -> Column:
+            before = F.when(last > 0, F.slice(words[last - 1], -1, 1)).otherwise(F.array())
+            return F.arrays_overlap(_neighbours(F.concat(before, words[last])), wanted)
+
+        def starting_at(own: Column, first: Column) -> Column:
+            def opened_by(opening: Column) -> Column:
+                def is_spent(rest: Column) -> Column:
+                    return (F.size(rest) > most_bigrams) | (F.size(F.array_except(opening, rest)) == 0)
+
+                def reach(found: Column, power: Column) -> Column:
+                    last = F.least(first + F.pow(F.lit(2), power), final).cast("int")
+                    return F.coalesce(found, F.when((last == final) | let(bigrams(first + 1, last), is_spent), last))
+
+                furthest = F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(None).cast("int"), reach)
+                lasts = F.when(F.size(opening) > 0, F.filter(F.sequence(first, furthest), closes)).otherwise(F.array())
+                return F.transform(lasts, lambda last: F.struct(first.alias("first"), last.alias("last")))
+
+            after = F.when(first < final, F.slice(words[first + 1], 1, 1)).otherwise(F.array())
+            return let(F.array_intersect(_neighbours(F.concat(own, after)), wanted), opened_by)
+
+        return F.flatten(F.transform(words, starting_at))
+
+    def within_reach(shared: Column) -> Column:
+        def is_held(template: Column) -> Column:
+            return F.size(F.array_intersect(template, shared)) >= F.size(template) * least_share
+
+        return F.filter(templates["bigrams"], is_held)
+
+    def bounds(held: Column) -> Column:
+        largest = F.array_max(F.transform(held, lambda template: F.size(template)))
+        return F.struct(F.array_distinct(F.flatten(held)).alias("wanted"), (largest / least_share).alias("most"))
+
+    shared = F.array_intersect(F.flatten(templates["bigrams"]), _neighbours(F.flatten(words)))
+    return let(let(let(shared, within_reach), bounds), lambda bound: runs(bound["wanted"], bound["most"]))
+
+
+def _without_overlaps(ranked: Column) -> Column:
+    """Those of the ``ranked`` runs that share no sentence with a better one that stays."""
+
+    def add(kept: Column, run: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (other["first"] <= run["last"]) & (run["first"] <= other["last"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(run)))
+
+    return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
+
+
 def _closest_template(passage: Column, bigrams: Column, templates: Column, least_share: float) -> Column:
     """The best match among the templates of a fitting size, as a struct that sorts best first."""
     size = F.size(bigrams)
