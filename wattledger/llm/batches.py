@@ -22,10 +22,10 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SIZE, "8m")
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of ``texts`` with about half a megabyte in each. A text is never divided."""
+def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of ``texts`` with about ``size`` bytes in each. A text is never divided."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    part = (np.cumsum(lengths) - lengths) // _SLICE_BYTES
+    part = (np.cumsum(lengths) - lengths) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
@@ -43,6 +43,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The reverse of ``text_bytes``: ``data`` cut at ``offsets``, without a copy."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments starts, and where the last stops."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

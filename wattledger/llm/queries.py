@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm import bpe
+from wattledger.llm import bpe, pair_index
+from wattledger.llm.alignment import Alignment
 from wattledger.llm.bytenet import Network
 from wattledger.llm.embedding_dedup import near_duplicate_vectors
 from wattledger.llm.jaccard import jaccard_join
@@ -14,6 +15,7 @@ from wattledger.llm.mixing import Mix, cycled_weights
 from wattledger.llm.quality import fit_quality, score_quality
 from wattledger.llm.sharding import assign_shards
 from wattledger.llm.substrings import remove_repeats
+from wattledger.llm.tokenizer_files import read_piece_model, read_vocabulary
 from wattledger.llm.top_k import quantized, top_k
 from wattledger.llm.url_filter import judge_urls
 
@@ -160,3 +162,25 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's component and number of links at a cosine of 0.95, and whether it is the one to keep."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def indexed_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by the pair index and decode it, and give its token count and a digest of each result."""
+    docs = read_table(spark, data_dir, "documents")
+    return pair_index.encode(docs, read_vocabulary(spark), packed=True, round_trip=True).selectExpr(
+        "doc_id",
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two default tokenizers' tokens line up in every document, with a digest of its groups if it has any."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise(groups)
+
+    docs = read_table(spark, data_dir, "documents")
+    alignment = Alignment(docs, read_vocabulary(spark), read_piece_model(spark), keep=digest)
+    return alignment.documents().withColumnRenamed("groups", "groups_sha256")
