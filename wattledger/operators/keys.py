@@ -1,5 +1,9 @@
 """The columns that identify each kind of row."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
 # One meter in one billing month.
 SERIES = ("billing_month", "meter_id")
 
@@ -11,3 +15,11 @@ ARRIVAL = ("received_at", "line_id")
 
 PORTFOLIO_MONTH = ("portfolio_id", "billing_month")
 SITE_MONTH = (*PORTFOLIO_MONTH, "meter_id")
+
+# Where portfolios lie in several time zones, this column joins the keys of lines, readings and series.
+ZONE = "zone_name"
+
+
+def zone_of(frame: DataFrame) -> list[str]:
+    """``ZONE`` if ``frame`` has it, to add to a key or a list of columns."""
+    return [ZONE] if ZONE in frame.columns else []

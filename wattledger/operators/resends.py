@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.keys import ARRIVAL, READING, SERIES
+from wattledger.operators.keys import ARRIVAL, READING, SERIES, zone_of
 from wattledger.operators.scaling import Lookup
 
 _REJECTIONS = ("unreadable_label", "outside_months", "no_meter", "off_grid")
@@ -52,7 +52,8 @@ def repeated_readings(resolved: DataFrame) -> DataFrame:
 
 def conflicting_lines(staged: DataFrame, repeated: DataFrame) -> DataFrame:
     """Every line of each ``repeated`` reading whose copies conflict, with the ``kept_kwh``."""
-    return Lookup(repeated.where("kind = 'conflict'").select(*READING, "kept_kwh"), READING).join(staged)
+    key = [*READING, *zone_of(staged)]
+    return Lookup(repeated.where("kind = 'conflict'").select(*key, "kept_kwh", "copies"), key, "copies").join(staged)
 
 
 def audit_duplicates(staged: DataFrame, repeated: DataFrame) -> DataFrame:

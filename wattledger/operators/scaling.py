@@ -20,6 +20,14 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # A table with a row per series, copied this often, is still a small fraction of the series' lines.
 _LOOKUP_SALTS = 64
 
+# Where the lines of each key have been counted, a key gets a salt for every so many.
+LINES_PER_SALT = 100_000
+
+# The 64-bit words of the Bloom filter that stands in for a table too large to broadcast.
+_SIEVE_WORDS = 2**21
+
+_ROWS_PER_STRETCH = 2**16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that some lack is null there."""
@@ -50,24 +58,41 @@ class Lookup:
     """A table to join raw lines with, which may be a stream and may largely share one key.
 
     The table is measured once. If it is small it is broadcast, and the lines are not shuffled at
-    all. Otherwise the join is salted.
+    all. Otherwise the join is salted. A table that grows with the lines must have a row per key and
+    say how many lines that has, in the column ``counted_in``, so that only its hot keys are copied.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self._table, self._keys, self._is_small = table, list(keys), _is_small(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> None:
+        self._table, self._keys = table.drop(counted_in) if counted_in else table, list(keys)
+        self._is_small = _is_small(self._table)
+        self._hot = None
+        if counted_in and not self._is_small:
+            self._hot = checkpoint(hot_keys(table, keys, LINES_PER_SALT, counted_in))
 
     def join(self, lines: DataFrame, how: str = "inner", spread_by: str = "line_id") -> DataFrame:
         """Join ``lines`` with the table, by any join that keeps no unmatched row of the table."""
         if self._is_small:
             return lines.join(F.broadcast(self._table), self._keys, how)
+        if self._hot is not None:
+            hopeful = lines if how in ("left", "left_anti") else self._sieved(lines)
+            return salted_join(hopeful, self._table, self._hot, [spread_by], how, hint="merge")
         spread = lines.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_LOOKUP_SALTS)))
         copied = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
         return spread.join(copied.hint("merge"), [*self._keys, "salt"], how).drop("salt")
 
+    def _sieved(self, lines: DataFrame) -> DataFrame:
+        """Drop most lines without a partner before the shuffle, by a Bloom filter of fixed size with one hash."""
+        digest = f"xxhash64({', '.join(self._keys)})"
+        word, bit = F.expr(f"pmod({digest} >> 6, {_SIEVE_WORDS})"), F.expr(f"1L << int({digest} & 63)")
+        sieve = self._table.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+        is_set = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
+        return lines.join(F.broadcast(sieve), is_set, "left_semi")
+
 
-def lines_of(lines: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``lines`` whose ``keys`` occur in ``wanted``."""
-    return Lookup(wanted.select(*keys), keys).join(lines, "left_semi")
+def lines_of(lines: DataFrame, wanted: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> DataFrame:
+    """The ``lines`` whose ``keys`` occur in ``wanted``. See ``Lookup`` for ``counted_in``."""
+    counts = [counted_in] if counted_in else []
+    return Lookup(wanted.select(*keys, *counts), keys, counted_in).join(lines, "left_semi")
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_salt: int, counted_in: str | None = None) -> DataFrame:
@@ -151,3 +176,15 @@ def running_total(
     """Add the running total of ``amount`` in ``order``, restarting in each ``within`` group of any size."""
     window = SplitWindow(frame, order, within)
     return window.with_running_total(window.rows, name, amount).select(*frame.columns, name)
+
+
+def without_gaps(frame: DataFrame, name: str) -> DataFrame:
+    """Renumber a stored table from 1, in the order of the integer column ``name``, which is unique and has few gaps.
+
+    Such numbers cut the rows into even ranges by themselves, so no sample and no checkpoint of them is needed.
+    """
+    ranged = frame.withColumn("stretch", F.expr(f"{name} div {_ROWS_PER_STRETCH}"))
+    through = running_total(checkpoint(ranged.groupBy("stretch").count()), "through", F.col("count"), ["stretch"])
+    earlier = through.selectExpr("stretch", "through - count AS earlier")
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy(name))
+    return ranged.join(earlier, "stretch").withColumn(name, F.col("earlier") + place).select(*frame.columns)
