@@ -1,4 +1,4 @@
-"""The command line. Bad data never fails a command; a structural fault ends it with exit code 2."""
+"""The command line. A structural fault ends a command with exit code 2, and bad data only a strict one."""
 
 from __future__ import annotations
 
@@ -11,18 +11,20 @@ from pyspark.sql import SparkSession
 
 from wattledger import __version__
 from wattledger.catalog import jobs
-from wattledger.errors import WattledgerError
+from wattledger.errors import ConfigurationError, WattledgerError
+from wattledger.plans.provider_files import load_bulk_export
 from wattledger.plans.reports import settle_landing
 from wattledger.plans.settlement import settle_month
 from wattledger.policy import DEFAULT_POLICY, Policy
 from wattledger.session import build_session
-from wattledger.sources.contracts import FEEDS
+from wattledger.sources.contracts import FEEDS, FeedContract, contract_table
 from wattledger.sources.landing import read_contracts
 from wattledger.sources.sinks import OutputFolder
 from wattledger.sources.store import DEFAULT_BUCKETS
 from wattledger.sources.tables import Tables
 from wattledger.streaming import meters, settlement, uploads
 from wattledger.streaming.job import FeedJob
+from wattledger.streaming.landing import LandingWatcher
 
 log = logging.getLogger(__name__)
 
@@ -46,16 +48,34 @@ def _policy(args: argparse.Namespace) -> Policy:
     return Policy(args.zone, args.interpolate_max, args.estimate_max, args.run_min)
 
 
+def _feeds(args: argparse.Namespace) -> Sequence[FeedContract]:
+    return read_contracts(_session(), args.contracts) if args.contracts else FEEDS
+
+
 def _run(args: argparse.Namespace) -> None:
     """Settle from providers' CSV files and a JSON configuration, into CSV and Markdown reports."""
-    spark = _session()
-    feeds = read_contracts(spark, args.contracts) if args.contracts else FEEDS
-    settle_landing(spark, args.config, args.data, args.out, feeds, _policy(args))
+    options = {"arrivals_dir": args.arrivals, "one_file": args.one_file, "strict": args.strict, "atomic": args.atomic}
+    settle_landing(_session(), args.config, args.data, args.out, _feeds(args), _policy(args), **options)
 
 
 def _settle(args: argparse.Namespace) -> None:
     """Settle from a folder of Parquet tables, into the seven report tables."""
-    settle_month(_session(), args.data, args.out, args.months, _policy(args), args.format)
+    settle_month(_session(), args.data, args.out, args.months, _policy(args), args.format, args.strict, args.atomic)
+
+
+def _watch(args: argparse.Namespace) -> None:
+    """Ingest providers' files as they land, keeping a manifest and the current readings."""
+    watcher = LandingWatcher(contract_table(_session(), _feeds(args)), args.out, args.one_file)
+    watcher.watch(args.data, args.every, args.max_bytes)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Load one provider's history from a few CSV files of any size."""
+    spark, contracts = _session(), {contract.provider: contract for contract in _feeds(args)}
+    if args.provider not in contracts:
+        raise ConfigurationError(f"there is no contract for {args.provider}")
+    out = OutputFolder(spark, args.out)
+    load_bulk_export(Tables(spark, args.data), args.export, out, contracts[args.provider], Policy(args.zone))
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -95,8 +115,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("--config", required=True, help="one JSON document, or a folder of JSON Lines tables")
-    run.add_argument("--data", required=True, help="the landing folder with the providers' CSV files")
-    run.add_argument("--contracts", help="JSON Lines with the providers' contracts, if not the built-in three")
+    run.add_argument("--arrivals", help="a folder in which to note when files arrive; else their names decide")
+
+    watch = command("watch", _watch)
+    watch.add_argument("--max-bytes", type=int, help="about the most that one batch reads")
+
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("--export", required=True, help="the folder with the provider's CSV files")
+    backfill.add_argument("--provider", default=FEEDS[0].provider, help="whose they are (default: %(default)s)")
 
     settle = command("settle", _settle)
     settle.add_argument("--months", nargs="+", metavar="YYYY-MM", help="by default, all configured months")
@@ -109,19 +135,28 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder with one subfolder of Parquet files per feed")
-    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; by default, catch up and stop")
     stream.add_argument("--max-files", type=int, help="the most files per feed in one batch")
     stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="one per 20,000 meters; cannot change")
 
     command("list", _list)
 
-    for each in (settle, job, stream):
+    for each in (run, watch):
+        each.add_argument("--data", required=True, help="the landing folder with the providers' CSV files")
+        each.add_argument("--one-file", action="store_true", help="fail unless each provider has exactly one file")
+    for each in (run, watch, backfill):
+        each.add_argument("--contracts", help="JSON Lines with the providers' contracts, if not the built-in three")
+    for each in (stream, watch):
+        each.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; by default, catch up and stop")
+    for each in (settle, job, stream, backfill):
         each.add_argument("--data", required=True, help="the folder with the <table>.parquet inputs")
-    for each in (run, settle, stream):
+    for each in (run, settle, stream, watch, backfill):
         each.add_argument("--out", required=True, help="the folder to write to")
+    for each in (run, settle, backfill):
+        each.add_argument("--zone", default=DEFAULT_POLICY.zone, help="an IANA zone (default: %(default)s)")
     for each in (run, settle):
+        each.add_argument("--strict", action="store_true", help="fail and publish nothing unless all is billed")
+        each.add_argument("--atomic", action="store_true", help="publish the tables together, as a numbered release")
         rules = each.add_argument_group("rules")
-        rules.add_argument("--zone", default=DEFAULT_POLICY.zone, help="an IANA zone (default: %(default)s)")
         for limit in ("interpolate_max", "estimate_max", "run_min"):
             flag, default = f"--{limit.replace('_', '-')}", getattr(DEFAULT_POLICY, limit)
             rules.add_argument(flag, type=int, default=default, help="in half-hours (default: %(default)s)")

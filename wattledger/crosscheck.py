@@ -28,12 +28,13 @@ def uses(sql: str) -> list[str]:
     return declared[1].split(", ") if declared else []
 
 
-def with_variants(sql: str) -> str:
+def with_variants(sql: str, definitions: Mapping[str, str] | None = None) -> str:
     """``sql`` with each ``{{...}}`` replaced by the subquery that it stands for."""
+    definitions = dict(definitions or statements())
 
     def subquery(variant: re.Match) -> str:
-        swapped = {old: statements()[new] for old, new in re.findall(r"(\w+) = (\w+)", variant[2])}
-        return f"({with_dependencies(statements()[variant[1]], statements() | swapped)})"
+        swapped = {old: definitions[new] for old, new in re.findall(r"(\w+) = (\w+)", variant[2])}
+        return f"({with_dependencies(definitions[variant[1]], definitions | swapped)})"
 
     return re.sub(r"\{\{(\w+):([^}]+)\}\}", subquery, sql)
 
@@ -47,7 +48,7 @@ def with_dependencies(sql: str, definitions: Mapping[str, str] | None = None) ->
         for used in uses(text):
             if used not in steps:
                 add(used, definitions[used])
-        steps[name] = f"{name} AS MATERIALIZED (\n{with_variants(text)})"
+        steps[name] = f"{name} AS MATERIALIZED (\n{with_variants(text, definitions)})"
 
     add("result", sql)
     return "WITH " + ",\n".join(steps.values()) + "\nSELECT * FROM result"

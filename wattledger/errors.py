@@ -1,9 +1,12 @@
 """Faults that stop a job.
 
 Bad *data* never raises: a line is quarantined, or a portfolio-month is withheld, and the job goes
-on. These errors are for structural faults, where no result would be trustworthy.
+on. These errors are for structural faults, where no result would be trustworthy, and for runs that
+were asked to be strict.
 """
 
+from pyspark.sql import DataFrame
+
 
 class WattledgerError(Exception):
     """Base class of every error that this library raises on purpose."""
@@ -19,3 +22,11 @@ class InputError(WattledgerError):
 
 class IntegrityError(WattledgerError):
     """A result breaks a rule that no input should be able to break, and must not be published."""
+
+
+class WithheldError(WattledgerError):
+    """A strict run has published nothing, because of the portfolio-months in the table ``withheld``."""
+
+    def __init__(self, message: str, withheld: DataFrame) -> None:
+        super().__init__(message)
+        self.withheld = withheld

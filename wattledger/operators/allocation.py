@@ -98,9 +98,12 @@ def allocate(paired: DataFrame, zone: str) -> DataFrame:
     A site is entitled to its share of the generation, and is allocated that or what it used,
     whichever is less. What it cannot use is neither stored nor passed on. Where either amount is
     unknown, so is the allocation.
+
+    Tariffs follow the clock of ``zone``, unless each row brings the ``price_slots`` of its own calendar.
     """
     source = ["cell.sources AS source"] if "sources" in paired.columns else []
-    cells = F.posexplode(F.arrays_zip("generation", "consumption", *_labels(paired))).alias("slot", "cell")
+    own_clock = ["price_slots"] if "price_slots" in paired.columns else []
+    cells = F.posexplode(F.arrays_zip("generation", "consumption", *_labels(paired), *own_clock)).alias("slot", "cell")
     half_hours = paired.select(*SITE_MONTH, "allocation_pct", "month_start", "prices", cells).select(
         *SITE_MONTH,
         "allocation_pct",
@@ -118,7 +121,7 @@ def allocate(paired: DataFrame, zone: str) -> DataFrame:
         {
             "allocated_kwh": allocated,
             "residual_kwh": without_noise(consumption - allocated),
-            "price_slot": price_slot("interval_end", zone),
+            "price_slot": F.col("cell.price_slots") if own_clock else price_slot("interval_end", zone),
         }
     ).selectExpr(
         *ALLOCATION_COLUMNS,

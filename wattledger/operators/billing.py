@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.amounts import sum_known, sums_known, to_cents, to_invoice
-from wattledger.operators.keys import PORTFOLIO_MONTH, SITE_MONTH
+from wattledger.operators.keys import PORTFOLIO_MONTH, SITE_MONTH, zone_of
 from wattledger.operators.portfolios import SiteJoins
 from wattledger.operators.scaling import Lookup, running_total, union_all
 from wattledger.operators.series import ASSESSED_FLAGS
@@ -57,7 +57,8 @@ def total_by_site(bucket_totals: DataFrame, members: DataFrame) -> DataFrame:
         *sums_known(*ENERGY_COLUMNS, "wheeling_zar", *_FLAG_COLUMNS),
         *[F.sum(name).alias(name) for name in _COUNT_COLUMNS],
     )
-    described = members.select(*SITE_MONTH, "site_ord", "site", "allocation_pct", "tariff_id", "invoiced_at")
+    terms = ("site_ord", "site", "allocation_pct", "tariff_id", "invoiced_at", *zone_of(members))
+    described = members.select(*SITE_MONTH, *terms)
     return described.join(totals, list(SITE_MONTH)).withColumn("invoice_zar", to_invoice(F.col("wheeling_zar")))
 
 

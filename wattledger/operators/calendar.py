@@ -9,17 +9,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.functions import clock
 from wattledger.functions.cells import MONTH_PATTERN, is_month
+from wattledger.operators.keys import ZONE
+from wattledger.policy import LOCAL_ZONE
 from wattledger.session import shared_property
 
 # Tables with an entry per half-hour take up to 200 kB a month, and are broadcast up to this size.
 _MAX_BROADCAST_MONTHS = 240
 
+# The bounds take a row a month, and one zone cannot have more months than this.
+_MAX_BROADCAST_BOUNDS = 120_000
+
 
 def with_month_bounds(months: DataFrame) -> DataFrame:
     """Add ``first_day``, ``month_start`` and ``half_hours`` to ``billing_month, zone_name`` rows."""
@@ -52,35 +57,53 @@ def labelled_grid(months: DataFrame) -> DataFrame:
     )
 
 
+def configured_months(portfolios: DataFrame) -> list[str]:
+    """The well-formed months of ``portfolios``. Their layout allows at most 120,000."""
+    months = portfolios.select("billing_month").where(is_month(F.col("billing_month")))
+    return [row[0] for row in months.distinct().collect()]
+
+
 class Calendar:
     """The billing months of one run, in one zone."""
 
-    def __init__(self, spark: SparkSession, months: Iterable[str], zone: str) -> None:
+    # What the calendar's tables are keyed by besides the month.
+    zone_key: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, months: Iterable[str], zone: Column | str) -> None:
         self.spark = spark
         self.months = sorted(set(months))
-        self.zone = zone
+        self.zone, self.zones = zone, [zone]
         for month in self.months:
             if not re.fullmatch(MONTH_PATTERN, month):
                 raise ConfigurationError(f"{month!r} is not a month like 2025-11")
 
     @classmethod
     def configured(cls, portfolios: DataFrame, zone: str) -> Calendar:
-        """The well-formed months of ``portfolios``. Their layout allows at most 120,000."""
-        months = portfolios.select("billing_month").where(is_month(F.col("billing_month")))
-        return cls(portfolios.sparkSession, [row[0] for row in months.distinct().collect()], zone)
+        """The calendar of the ``configured_months``."""
+        return cls(portfolios.sparkSession, configured_months(portfolios), zone)
 
     @property
     def latest_month(self) -> str | None:
         """The last month, if there is any."""
         return self.months[-1] if self.months else None
 
+    def key(self, column: str = "billing_month") -> list[str]:
+        """The columns on which to join a table of this calendar by its ``column``."""
+        return [column, *self.zone_key]
+
+    def label_zone(self, name: str) -> Column | str:
+        """The zone in which to read labels that are said to be in zone ``name``."""
+        return self.zone if name == LOCAL_ZONE else name
+
     @shared_property
     def _bounds(self) -> DataFrame:
-        months = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(self.months).cast("array<string>")).alias("billing_month"),
-            F.lit(self.zone).alias("zone_name"),
-        )
-        return with_month_bounds(months).drop("zone_name")
+        def each(values: list[str]) -> Column:
+            return F.explode(F.lit(values).cast("array<string>"))
+
+        months = self.spark.range(1, numPartitions=1).select(each(self.months).alias("billing_month"))
+        if self.zone_key:
+            return with_month_bounds(months.withColumn(ZONE, each(self.zones)))
+        return with_month_bounds(months.withColumn(ZONE, F.lit(self.zone))).drop(ZONE)
 
     @shared_property
     def span(self) -> tuple[int, int]:
@@ -91,29 +114,40 @@ class Calendar:
 
     def bounds(self) -> DataFrame:
         """Per month, to broadcast: ``first_day``, ``month_start`` and its number of ``half_hours``."""
-        return F.broadcast(self._bounds)
+        return self.for_lookup(self._bounds, _MAX_BROADCAST_BOUNDS)
 
     def grid(self) -> DataFrame:
         """One row per half-hour: ``billing_month``, ``slot`` (from 0) and ``interval_end``."""
-        return with_half_hours(self._bounds).select("billing_month", "slot", "interval_end")
+        return with_half_hours(self._bounds).select(*self.key(), "slot", "interval_end")
 
     def steps(self, seconds: int) -> DataFrame:
         """The ``interval_end`` of every interval of that length, with its month's ``first_day``."""
         ends = F.sequence(F.lit(seconds), F.col("half_hours") * clock.HALF_HOUR, F.lit(seconds))
         elapsed = self._bounds.withColumn("elapsed", F.explode(ends))
-        return elapsed.select("first_day", clock.shift("month_start", F.col("elapsed")).alias("interval_end"))
+        end = clock.shift("month_start", F.col("elapsed")).alias("interval_end")
+        return elapsed.select(*self.key("first_day"), end)
+
+    def by_slot(self, name: str, value: Column) -> DataFrame:
+        """Per month, the array ``name`` with the ``value`` of each row of the ``grid``."""
+        in_order = F.sort_array(F.collect_list(F.struct("slot", name)))[name].alias(name)
+        return self.for_lookup(self.grid().withColumn(name, value).groupBy(*self.key()).agg(in_order))
 
     def peers(self) -> DataFrame:
         """Per month, ``peers[slot]``: the slots that end on the same local weekday and time."""
-        alike = Window.partitionBy("billing_month", clock.time_of_week("interval_end", self.zone))
-        by_slot = F.sort_array(F.collect_list(F.struct("slot", "peers")))
-        return self.for_lookup(
-            self.grid()
-            .withColumn("peers", F.sort_array(F.collect_list("slot").over(alike)))
-            .groupBy("billing_month")
-            .agg(by_slot["peers"].alias("peers"))
-        )
-
-    def for_lookup(self, table: DataFrame) -> DataFrame:
-        """Mark a table made from this calendar for broadcast, unless it has too many months."""
-        return table.hint("broadcast" if len(self.months) <= _MAX_BROADCAST_MONTHS else "merge")
+        alike = Window.partitionBy(*self.key(), clock.time_of_week("interval_end", self.zone))
+        return self.by_slot("peers", F.sort_array(F.collect_list("slot").over(alike)))
+
+    def for_lookup(self, table: DataFrame, most_months: int | None = None) -> DataFrame:
+        """Mark a table made from this calendar for broadcast, unless its zones have too many months together."""
+        is_small = len(self.months) * len(self.zones) <= (most_months or _MAX_BROADCAST_MONTHS)
+        return table.hint("broadcast" if is_small else "merge")
+
+
+class ZonedCalendar(Calendar):
+    """The same months in each of several zones. Its tables, and the rows joined with them, name their zone."""
+
+    zone_key = (ZONE,)
+
+    def __init__(self, spark: SparkSession, months: Iterable[str], zones: Iterable[str]) -> None:
+        super().__init__(spark, months, F.col(ZONE))
+        self.zones = sorted(set(zones))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.arrays import count_where, positions_where
-from wattledger.functions.cells import is_month
+from wattledger.functions.cells import is_blank, is_month
 from wattledger.functions.clock import slot_end
+from wattledger.operators.keys import ARRIVAL, zone_of
 from wattledger.operators.quality import span_columns, warning_if
 from wattledger.operators.scaling import running_total, union_all
 from wattledger.operators.series import Flag, count_flag, feed_rank
@@ -48,6 +49,14 @@ _METER_CHECK_RANKS = {
 
 _NO_ACTION = "nothing to do"
 
+# By what is wrong with a line: the check that warns of it, what it found, and what was done.
+_LINE_CHECKS = {
+    "no_number": ("unparseable_value", "values that are no number", "taken as unknown"),
+    "ambiguous_time": ("ambiguous_local_time", "labels that a clock change skips or repeats", "quarantined"),
+    "off_grid": ("off_grid", "labels between the half-hours", "quarantined"),
+    "no_meter": ("missing_meter_id", "lines without a meter", "quarantined"),
+}
+
 
 def _finding(
     check: Column | str,
@@ -74,8 +83,8 @@ def _emit(subjects: DataFrame, about: Sequence[Column | str], *findings: Column)
     return subjects.select(*about, F.inline(F.array_compact(F.flatten(F.array_compact(F.array(*findings))))))
 
 
-def _about_series() -> list[Column | str]:
-    return ["billing_month", F.col("meter_id").alias("subject")]
+def _about_series(series: DataFrame) -> list[Column | str]:
+    return ["billing_month", F.col("meter_id").alias("subject"), *zone_of(series)]
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -88,6 +97,41 @@ def count_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def count_repeats(resolved: DataFrame) -> DataFrame:
+    """Per feed, how many readings were ``repeated`` and how many of those were ``exact``, to add to ``count_lines``."""
+    resent = resolved.where("copies > 1").groupBy("feed")
+    return resent.agg(F.count("*").alias("repeated"), F.count_if(F.col("kind") == "exact").alias("exact"))
+
+
+def line_warnings(lines: DataFrame) -> DataFrame:
+    """A warning per month, feed, meter and fault of its classified ``lines``, which points to the first such line.
+
+    A blank value is an honest unknown, and gets none. Lines without a meter have their feed as subject.
+    """
+    fault = F.coalesce("reason", F.when(F.isnull("kwh") & ~is_blank("value_text"), "no_number"))
+    faulty = lines.withColumns(
+        {"fault": fault, "meter_id": F.when(is_blank("meter_id"), F.col("feed")).otherwise(F.col("meter_id"))}
+    )
+    counted = (
+        faulty.where(F.col("fault").isin(*_LINE_CHECKS))
+        .groupBy("billing_month", "feed", "meter_id", "fault", *zone_of(lines))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("interval_end").alias("earliest"),
+            F.max("interval_end").alias("latest"),
+            F.min(F.struct(*ARRIVAL, "file_name")).alias("first"),
+        )
+    )
+
+    def warning(fault: str, check: str, found: str, action: str) -> Column:
+        detail = F.format_string(f"%d {found}, first line_id %d in %s", "lines", "first.line_id", "first.file_name")
+        finding = _finding(check, "warning", detail, action, *map(F.col, ("earliest", "latest", "lines")))
+        return F.when(F.col("fault") == fault, finding)
+
+    warnings = F.array(*[warning(fault, *texts) for fault, texts in _LINE_CHECKS.items()])
+    return _emit(counted, ["feed", *_about_series(counted)], warnings)
+
+
 def _whole_feed_findings(
     line_counts: DataFrame, feed_series: DataFrame, contracts: Sequence[FeedContract]
 ) -> DataFrame:
@@ -159,7 +203,7 @@ def _series_ingest_findings(feed_series: DataFrame, contracts: Sequence[FeedCont
     incomplete = positions_where(flags, lambda slot: flags[slot] == Flag.ESTIMATED.code)
     return _emit(
         feed_series.withColumn("impossible", F.when(feed_is("is_plant"), count_flag(Flag.SUSPECT))),
-        ["feed", *_about_series()],
+        ["feed", *_about_series(feed_series)],
         F.array(F.when(feed_is("overridden"), override), F.when(impossible.isNotNull(), bounds)),
         F.transform(F.filter("resends", lambda resend: resend["kind"] == "conflict"), conflict),
         F.when(feed_is("is_subdivided"), F.transform(incomplete, partial_pair)),
@@ -221,7 +265,7 @@ def assessment_findings(assessed: DataFrame) -> DataFrame:
     no_gaps = _finding("gaps", "info", "every half-hour has a value", _NO_ACTION)
     return _emit(
         series,
-        _about_series(),
+        _about_series(series),
         F.array(completeness, boundary),
         F.array(F.when(F.size("runs") == 0, no_runs), F.when(F.size("gaps") == 0, no_gaps)),
         F.transform("runs", run_finding),
@@ -232,7 +276,7 @@ def assessment_findings(assessed: DataFrame) -> DataFrame:
 def stranger_findings(unconfigured: DataFrame) -> DataFrame:
     """A warning for each series that no portfolio-month configures."""
     finding = _finding(_STRANGER_CHECK, "warning", "no portfolio lists this meter", "not billed")
-    return _emit(unconfigured, _about_series(), F.array(finding))
+    return _emit(unconfigured, _about_series(unconfigured), F.array(finding))
 
 
 def rival_feed_findings(series: DataFrame) -> DataFrame:
@@ -240,7 +284,7 @@ def rival_feed_findings(series: DataFrame) -> DataFrame:
     detail = F.format_string("supplied by %d feeds", "feed_count")
     action = F.format_string("only the %s feed is used", "feed")
     finding = _finding("meter_in_two_feeds", "warning", detail, action, n=F.col("feed_count"))
-    return _emit(series.where("feed_count > 1"), ["feed", *_about_series()], F.array(finding))
+    return _emit(series.where("feed_count > 1"), ["feed", *_about_series(series)], F.array(finding))
 
 
 def share_findings(shares: DataFrame) -> DataFrame:
@@ -286,7 +330,7 @@ def rank_findings(findings: DataFrame, feeds: Sequence[FeedContract] = FEEDS) ->
         "source_rank": F.when(is_about_portfolio(), F.col("subject").try_cast("long")).otherwise(feed_rank(feeds)),
         "feed_check_rank": F.array_position(F.lit(list(_FEED_CHECKS)), check),
     }
-    order = [*ranks, "subject", "billing_month", "meter_check_rank", "span_start"]
+    order = [*ranks, "subject", "billing_month", "meter_check_rank", "span_start", *zone_of(findings)]
     keyed = findings.withColumns({**ranks, "meter_check_rank": meter_ranks[check]})
     return running_total(keyed, "position", F.lit(1), order).select(
         "position",
@@ -295,4 +339,5 @@ def rank_findings(findings: DataFrame, feeds: Sequence[FeedContract] = FEEDS) ->
         (F.col("severity") != "info").alias("is_issue"),
         "detail",
         "action",
+        *zone_of(findings),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.cells import is_blank, is_month
-from wattledger.operators.keys import PORTFOLIO_MONTH, SERIES
+from wattledger.operators.keys import PORTFOLIO_MONTH, SERIES, zone_of
 from wattledger.operators.quality import warning_if
 from wattledger.operators.scaling import hot_keys, salted_join
 from wattledger.policy import TOLERANCE
@@ -40,7 +40,7 @@ class SiteJoins:
 
 def claimed_meters(portfolios: DataFrame, sites: DataFrame, joins: SiteJoins) -> DataFrame:
     """A row for the plant's meter and for each site's meter of every portfolio-month, if not blank."""
-    months = portfolios.select(*PORTFOLIO_MONTH, "invoiced_at", "generator_meter")
+    months = portfolios.select(*PORTFOLIO_MONTH, "invoiced_at", "generator_meter", *zone_of(portfolios))
     plants = months.withColumns({"meter_id": F.col("generator_meter"), "is_site": F.lit(False)})
     loads = joins.join(sites, months).select(*months.columns, "meter_id", F.lit(True).alias("is_site"))
     return plants.unionByName(loads).where(~is_blank("meter_id")).drop("generator_meter")

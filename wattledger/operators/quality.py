@@ -106,7 +106,7 @@ def repair_gaps(series: DataFrame, calendar: Calendar, policy: Policy = DEFAULT_
     """
     kwh, gaps = F.col("kwh"), F.col("gaps")
     holes = arrays.positions_where(kwh, lambda slot: kwh[slot].isNull())
-    series = evaluate_once(series, holes=holes).join(calendar.peers(), "billing_month")
+    series = evaluate_once(series, holes=holes).join(calendar.peers(), calendar.key())
     series = evaluate_once(series, gaps=_decide_gaps(arrays.stretches(F.col("holes")), policy))
 
     def values(gap: Column) -> Column:

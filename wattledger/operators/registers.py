@@ -1,17 +1,21 @@
-"""Turn cumulative register readings into energy per interval."""
+"""Turn cumulative register readings into energy per interval, and spread that over the half-hour grid."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.cells import is_blank, to_number
-from wattledger.functions.clock import DAY, HALF_HOUR
-from wattledger.operators.keys import ARRIVAL
+from wattledger.functions.cells import finite, is_blank, to_number
+from wattledger.functions.clock import DAY, HALF_HOUR, local_day, shift
+from wattledger.operators.calendar import Calendar
+from wattledger.operators.keys import ARRIVAL, SERIES
 from wattledger.operators.resends import latest
+from wattledger.operators.series import RESEND, Flag, flag_label
 from wattledger.operators.staging import raw_cells, with_label_instant
+from wattledger.policy import TOLERANCE
 from wattledger.sources.contracts import ENERGY
 
 REGISTER = replace(
@@ -28,21 +32,22 @@ def register_readings(feed: DataFrame) -> DataFrame:
     return latest(usable, ["label_at", "meter_id"]).where("value IS NOT NULL").drop(*ARRIVAL)
 
 
-def register_differences(readings: DataFrame, wraps_at: float = 1_000_000) -> DataFrame:
-    """The energy between each register reading and the one before it.
+def register_differences(
+    readings: DataFrame, wraps_at: float = 1_000_000, key: Sequence[str] = ("meter_id",), carried: Sequence[str] = ()
+) -> DataFrame:
+    """The energy between each register reading and the one before it, with the later one's ``carried`` columns.
 
     A fall from the top tenth of the register to its bottom tenth is a rollover. Any other fall is
     a reset, after which the energy is unknown. Nothing is spread over holes.
     """
     # Readings are put in order day by day, and only each day's first and last meet those of other days.
-    daily = readings.select(
-        "meter_id", F.floor(F.unix_seconds("label_at") / DAY).alias("day"), F.struct("label_at", "value").alias("now")
-    )
-    within_days = daily.withColumn("before", F.lag("now").over(Window.partitionBy("day", "meter_id").orderBy("now")))
+    day = F.floor(F.unix_seconds("label_at") / DAY).alias("day")
+    daily = readings.select(*key, day, F.struct("label_at", "value", *carried).alias("now"))
+    within_days = daily.withColumn("before", F.lag("now").over(Window.partitionBy("day", *key).orderBy("now")))
     across_days = (
-        daily.groupBy("day", "meter_id")
+        daily.groupBy("day", *key)
         .agg(F.min("now").alias("now"), F.max("now").alias("before"))
-        .withColumn("before", F.lag("before").over(Window.partitionBy("meter_id").orderBy("day")))
+        .withColumn("before", F.lag("before").over(Window.partitionBy(*key).orderBy("day")))
     )
     pairs = within_days.unionByName(across_days).where("before IS NOT NULL")
 
@@ -51,9 +56,113 @@ def register_differences(readings: DataFrame, wraps_at: float = 1_000_000) -> Da
     on_time = F.unix_seconds("now.label_at") - F.unix_seconds("before.label_at") == HALF_HOUR
     kind = F.when(now >= before, F.when(on_time, "regular").otherwise("irregular")).when(wrapped, "rollover")
     return pairs.select(
-        "meter_id",
+        *key,
         F.col("now.label_at").alias("interval_end"),
         F.col("before.label_at").alias("interval_start"),
         F.when(now >= before, now - before).when(wrapped, now - before + wraps_at).alias("kwh"),
         kind.otherwise("reset").alias("kind"),
+        *[f"now.{name}" for name in carried],
+    )
+
+
+def register_spans(resolved: DataFrame, series_key: Sequence[str] = SERIES) -> DataFrame:
+    """The ``register_differences`` of a cumulative feed's resolved readings. They reach across months."""
+    key = ["feed", *(name for name in series_key if name != "billing_month")]
+    known = resolved.where("kwh IS NOT NULL").selectExpr(
+        *key, "interval_end AS label_at", "kwh AS value", "cap_kwh", "concat(feed, ':', file_name) AS source"
+    )
+    return register_differences(known, key=key, carried=["cap_kwh", "source"])
+
+
+def _by_month(spans: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each span of so many ``seconds`` once per month that it overlaps, from second ``low`` of that to ``high``."""
+    first, last = local_day(shift("interval_start", 1), calendar.zone), local_day("interval_end", calendar.zone)
+    further = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+
+    def into_month(instant: str) -> Column:
+        return F.unix_seconds(instant) - F.unix_seconds("month_start")
+
+    clipped = {
+        "seconds": F.unix_seconds("interval_end") - F.unix_seconds("interval_start"),
+        "low": F.greatest(into_month("interval_start"), F.lit(0)),
+        "high": F.least(into_month("interval_end"), F.col("half_hours") * HALF_HOUR),
+    }
+    return (
+        spans.withColumn("further", F.explode(F.sequence(F.lit(0), further)))
+        .withColumn("first_day", F.add_months(F.trunc(first, "month"), "further"))
+        .join(calendar.bounds(), calendar.key("first_day"))
+        .withColumns(clipped)
+        .where("low < high")
+    )
+
+
+def spread_spans(spans: DataFrame, calendar: Calendar, series_key: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series and ``slot`` that ``register_spans`` overlap, each span's energy spread evenly over its time.
+
+    ``covered_seconds`` is the overlap with spans of known energy. Without any, the half-hour is
+    missing. Otherwise its energy is scaled up to the whole half-hour, and is estimated unless the
+    register was read at both its ends and not in between. A plant above its nameplate is suspect.
+    """
+    overlap, covered, known = F.col("overlap"), F.col("covered_seconds"), F.isnotnull("kwh")
+    flag = (
+        F.when(covered == 0, Flag.MISSING.code)
+        .when(F.expr("kwh > cap_kwh"), Flag.SUSPECT.code)
+        .when(F.col("measured"), Flag.ACTUAL.code)
+        .otherwise(Flag.ESTIMATED.code)
+    )
+    return (
+        _by_month(spans, calendar)
+        .repartition(*series_key)
+        .withColumn("slot", F.expr(f"explode(sequence(int(low div {HALF_HOUR}), int((high - 1) div {HALF_HOUR})))"))
+        .withColumn("overlap", F.expr(f"least(high, (slot + 1) * {HALF_HOUR}) - greatest(low, slot * {HALF_HOUR})"))
+        .groupBy("feed", *series_key, "slot")
+        .agg(
+            F.sum(F.col("kwh") * (overlap / F.col("seconds"))).alias("energy"),
+            F.sum(F.when(known, overlap).otherwise(0)).alias("covered_seconds"),
+            F.bool_or((overlap == HALF_HOUR) & (F.col("seconds") == HALF_HOUR)).alias("measured"),
+            F.max("cap_kwh").alias("cap_kwh"),
+            F.max_by("source", F.when(known, F.col("interval_end"))).alias("source"),
+        )
+        .withColumn("kwh", F.col("energy") * F.try_divide(F.lit(HALF_HOUR), covered))
+        .select("feed", *series_key, "slot", "kwh", flag.alias("flag"), "source", "covered_seconds")
+    )
+
+
+def register_half_hours(resolved: DataFrame, calendar: Calendar, series_key: Sequence[str] = SERIES) -> DataFrame:
+    """What ``series.to_half_hours`` is to other feeds, for the stored resolved readings of a cumulative one.
+
+    A re-sent reading is listed with the series of its month, if the meter has one.
+    """
+    key = ["feed", *series_key]
+    resent = resolved.where("copies > 1").groupBy(*key).agg(F.collect_list(F.expr(RESEND)).alias("resends"))
+    half_hours = spread_spans(register_spans(resolved, series_key), calendar, series_key)
+    opens_series = F.col("slot") == F.min("slot").over(Window.partitionBy(*key))
+    marked = half_hours.withColumn("opens_series", opens_series)
+    return marked.join(resent.withColumn("opens_series", F.lit(True)), [*key, "opens_series"], "left")
+
+
+def whole_months(half_hours: DataFrame, calendar: Calendar) -> DataFrame:
+    """Complete ``spread_spans`` rows with the other half-hours of their months, which are missing."""
+    grid = half_hours.select(*SERIES).distinct().join(calendar.for_lookup(calendar.grid()), "billing_month")
+    return grid.join(half_hours, [*SERIES, "slot"], "left").select(
+        "meter_id",
+        "interval_end",
+        "billing_month",
+        "kwh",
+        flag_label(F.coalesce("flag", Flag.MISSING.code)).alias("flag"),
+        F.coalesce("covered_seconds", F.lit(0)).alias("covered_seconds"),
+    )
+
+
+def energy_balance(spans: DataFrame, readings: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per meter and month: the ``registered_kwh`` of its spans, the ``landed_kwh`` before scaling, and if they agree."""
+    registered = _by_month(spans, calendar).selectExpr(*SERIES, "kwh * ((high - low) / seconds) AS registered_kwh")
+    landed = readings.selectExpr(*SERIES, f"kwh * (covered_seconds / {HALF_HOUR}) AS landed_kwh")
+    sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("registered_kwh", "landed_kwh")]
+    lost = F.coalesce(finite(F.expr("abs(landed_kwh - registered_kwh)")), F.lit(0.0))
+    return (
+        registered.unionByName(landed, allowMissingColumns=True)
+        .groupBy(*SERIES)
+        .agg(*sums)
+        .withColumn("conserved", lost <= TOLERANCE * (1 + F.abs("registered_kwh")))
     )

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from wattledger.errors import ConfigurationError
 from wattledger.functions import clock
 from wattledger.operators.calendar import Calendar
-from wattledger.operators.keys import ARRIVAL, SERIES
+from wattledger.operators.keys import ARRIVAL, SERIES, zone_of
 from wattledger.operators.scaling import evaluate_once
 from wattledger.sources.contracts import FEEDS, FeedContract
 
 _SLOT_BITS = 11
 
+# What a series keeps of a resolved reading that came more than once.
+RESEND = "struct(interval_end, copies, kind, kwh AS kept_kwh)"
+
 
 class Flag(IntEnum):
     """How far a half-hour's value can be trusted. A series stores it in one byte."""
@@ -92,11 +95,11 @@ def to_half_hours(
 
     # This one shuffle serves both the summing of parts and ``pack_series``.
     key, by_series = ["feed", *series_key], resolved.repartition(*series_key)
-    readings = by_series.join(calendar.bounds(), "billing_month").selectExpr(
+    readings = by_series.join(calendar.bounds(), calendar.key()).selectExpr(
         "*",
         f"int((unix_seconds(interval_end) - unix_seconds(month_start) - 1) div {clock.HALF_HOUR}) AS slot",
         "concat(feed, ':', file_name) AS source",
-        "if(copies > 1, struct(interval_end, copies, kind, kwh AS kept_kwh), NULL) AS resend",
+        f"if(copies > 1, {RESEND}, NULL) AS resend",
     )
     if parts > 1:
         return _combine_parts(readings, key, parts)
@@ -138,9 +141,7 @@ def pack_series(
         F.array_except(F.sequence(F.lit(0), F.col("half_hours") - 1), F.col("cells.slot")),
         lambda slot: F.struct(slot.alias("slot"), *[v.alias(name) for name, v in absent.items()]),
     )
-    dense = gathered.join(calendar.bounds(), "billing_month").withColumn(
-        "cells", F.sort_array(F.concat("cells", holes))
-    )
+    dense = gathered.join(calendar.bounds(), calendar.key()).withColumn("cells", F.sort_array(F.concat("cells", holes)))
     return evaluate_once(dense, **arrays).select("feed", *series_key, "month_start", *arrays, "resends")
 
 
@@ -187,7 +188,7 @@ def with_month(series: DataFrame, meters: DataFrame, month: str | None, calendar
 
 def list_resends(feed_series: DataFrame) -> DataFrame:
     """One row per reading that was sent more than once: its ``copies``, ``kind`` and ``kept_kwh``."""
-    return feed_series.select("feed", *SERIES, F.inline("resends"))
+    return feed_series.select("feed", *SERIES, *zone_of(feed_series), F.inline("resends"))
 
 
 def unpack_series(series: DataFrame, *carried: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import clock, labels
 from wattledger.functions.cells import is_blank, to_number
 from wattledger.operators.calendar import Calendar
-from wattledger.operators.keys import PORTFOLIO_MONTH
+from wattledger.operators.keys import PORTFOLIO_MONTH, zone_of
 from wattledger.operators.scaling import Lookup, evaluate_once
 from wattledger.sources.contracts import FeedContract
 
@@ -69,7 +69,7 @@ def near_months(feed: DataFrame, contract: FeedContract, months: Sequence[str])
     return feed.where(reduce(operator.or_, [reduce(operator.or_, around(month)) for month in months], F.lit(False)))
 
 
-def raw_cells(feed: DataFrame, contract: FeedContract, *carried: Column) -> DataFrame:
+def raw_cells(feed: DataFrame, contract: FeedContract, *carried: Column | str) -> DataFrame:
     """A provider's lines with common names for their cells, which stay unread.
 
     The cells are ``label_text``, ``value_text`` and ``meter_id``. A feed without a meter column has
@@ -94,27 +94,31 @@ def raw_cells(feed: DataFrame, contract: FeedContract, *carried: Column) -> Data
     )
 
 
-def with_label_instant(cells: DataFrame, contract: FeedContract, column: str = "label_text") -> DataFrame:
-    """Add ``label_at``, null if the label is unreadable, and whether it is ``ambiguous``."""
+def with_label_instant(
+    cells: DataFrame, contract: FeedContract, column: str = "label_text", zone: Column | str | None = None
+) -> DataFrame:
+    """Add ``label_at``, null if the label is unreadable, and whether it is ``ambiguous`` in its ``zone``."""
     label, wall = F.col(column), F.col("wall")
-    zone = contract.zone_name
+    zone = contract.zone_name if zone is None else zone
     if contract.label_layout != "iso":
         label_at, ambiguous = clock.to_instant(wall, zone), clock.is_ambiguous(wall, zone)
     else:
         label_at = labels.label_instant(label, wall, zone)
-        ambiguous = F.lit(False) if zone == "UTC" else labels.label_is_ambiguous(label, wall, zone)
+        ambiguous = F.lit(False) if contract.zone_name == "UTC" else labels.label_is_ambiguous(label, wall, zone)
     read = evaluate_once(cells, wall=labels.label_wall_time(label, contract.label_layout))
     return evaluate_once(read, label_at=label_at, ambiguous=ambiguous).drop("wall")
 
 
 def _expected_labels(contract: FeedContract, calendar: Calendar) -> DataFrame:
     """The usual spelling of each unambiguous label in the calendar, and where it belongs."""
-    zone = "UTC" if contract.label_layout == "iso" else contract.zone_name
+    zone_name = "UTC" if contract.label_layout == "iso" else contract.zone_name
+    zone = calendar.label_zone(zone_name)
     label_at = clock.shift("interval_end", -contract.seconds_to_end)
     steps = evaluate_once(calendar.steps(contract.interval_minutes * 60), wall=clock.wall_time(label_at, zone))
-    if zone != "UTC":
+    if zone_name != "UTC":
         steps = steps.where(~clock.is_ambiguous(F.col("wall"), zone))
     return steps.select(
+        *calendar.zone_key,
         labels.usual_label(F.col("wall"), contract.label_layout).alias("label_text"),
         F.col("interval_end").alias("expected_end"),
         F.col("first_day").alias("expected_first_day"),
@@ -128,33 +132,46 @@ def _with_interval_end(cells: DataFrame, contract: FeedContract, calendar: Calen
     cheaper than parsing it. Only unusual spellings and labels outside the calendar are parsed.
     """
     expected = calendar.for_lookup(_expected_labels(contract, calendar))
-    lines = cells.join(expected, "label_text", "left").withColumn(
+    lines = cells.join(expected, calendar.key("label_text"), "left").withColumn(
         "unexpected", F.expr("if(expected_end IS NULL, label_text, NULL)")
     )
     end = clock.shift("label_at", contract.seconds_to_end)
     return evaluate_once(
-        with_label_instant(lines, contract, "unexpected"),
+        with_label_instant(lines, contract, "unexpected", calendar.label_zone(contract.zone_name)),
         interval_end=F.coalesce("expected_end", end),
         first_day=F.coalesce("expected_first_day", F.trunc(clock.local_day(end, calendar.zone), "month")),
     )
 
 
-def classify_lines(feed: DataFrame, contract: FeedContract, portfolios: DataFrame, calendar: Calendar) -> DataFrame:
+def _with_opening_readings(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    """Let a register reading at a month's first instant open that month, unless it closes one of the calendar."""
+    closes = F.left(F.col("first_day").cast("string"), F.lit(7)).isin(calendar.months)
+    opened = F.trunc(clock.date_of(clock.wall_time("interval_end", calendar.zone)), "month")
+    return evaluate_once(lines, first_day=F.when(closes, F.col("first_day")).otherwise(opened))
+
+
+def classify_lines(
+    feed: DataFrame, contract: FeedContract, portfolios: DataFrame, calendar: Calendar, carried: Sequence[str] = ()
+) -> DataFrame:
     """Read every line of a feed, which may be a stream, by its contract.
 
     Each line gets its meter, the instant at which its interval ends, that instant's billing month,
     and its energy in kWh. ``reason`` is null if the line can be placed on the grid, and otherwise
     the first thing that prevents it. A value that is no number prevents nothing: it is placed as
-    unknown, and so can withdraw an earlier reading.
+    unknown, and so can withdraw an earlier reading. A line of a cumulative register has the instant
+    of its label as its end, and the running total as its kWh.
 
     A plant's lines take their meter, and ``cap_kwh``, from their portfolio-month. ``cells`` maps
-    the feed's column names to all the raw cells of a line that has a reason.
+    the feed's column names to all the raw cells of a line that has a reason. The ``carried`` columns
+    stay as they are, and must include the line's zone if the calendar has several.
     """
     names = ["portfolio_id", *contract.columns] if contract.is_plant else contract.columns
     untouched = [F.col(f"`{name}`").alias(f"cell_{place}") for place, name in enumerate(names)]
     cells = F.map_from_arrays(F.lit(names), F.array(*[F.expr(f"string(cell_{place})") for place in range(len(names))]))
-    lines = _with_interval_end(raw_cells(feed, contract, *untouched), contract, calendar)
-    lines = lines.join(calendar.bounds(), "first_day", "left")
+    lines = _with_interval_end(raw_cells(feed, contract, *untouched, *carried), contract, calendar)
+    if contract.is_cumulative:
+        lines = _with_opening_readings(lines, calendar)
+    lines = lines.join(calendar.bounds(), calendar.key("first_day"), "left")
 
     if contract.is_plant:
         plants = portfolios.select(
@@ -172,29 +189,31 @@ def classify_lines(feed: DataFrame, contract: FeedContract, portfolios: DataFram
         WHEN billing_month IS NULL THEN 'outside_months'
         WHEN ambiguous THEN 'ambiguous_time'
         WHEN unmetered THEN 'no_meter'
-        WHEN NOT ({contract.is_subdivided} OR {on_grid}) THEN 'off_grid'
+        WHEN NOT ({contract.is_subdivided or contract.is_cumulative} OR {on_grid}) THEN 'off_grid'
     END AS reason"""
     mark = None if contract.decimal_mark == "." else F.lit(contract.decimal_mark)
-    kwh = to_number(F.col("value_text"), mark) * contract.kwh_per_unit
+    kwh = contract.to_kwh(to_number(F.col("value_text"), mark))
     classified = lines.withColumns({"kwh": kwh, "unmetered": is_blank("meter_id"), "cells": cells}).selectExpr(
-        *STAGED_COLUMNS, "cap_kwh", reason, "label_text", "value_text", "cells"
+        *STAGED_COLUMNS, "cap_kwh", reason, "label_text", "value_text", "cells", *carried
     )
     return classified.withColumn("cells", F.expr("if(reason IS NULL, NULL, cells)"))
 
 
 def without_placed_cells(lines: DataFrame) -> DataFrame:
-    """``classify_lines`` rows with raw text only where the quarantine needs it."""
-    return lines.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in QUARANTINE_COLUMNS[-2:]})
+    """``classify_lines`` rows with raw text only where the quarantine or a warning needs it."""
+    rejected = F.isnotnull("reason")
+    needed = {"label_text": rejected, "value_text": rejected | F.isnull("kwh")}
+    return lines.withColumns({name: F.when(wanted, F.col(name)) for name, wanted in needed.items()})
 
 
 def placed(lines: DataFrame) -> DataFrame:
     """The *staged* lines: those of ``classify_lines`` that fit the grid, repeats included."""
-    return lines.where("reason IS NULL").selectExpr(*STAGED_COLUMNS, "cap_kwh")
+    return lines.where("reason IS NULL").selectExpr(*STAGED_COLUMNS, "cap_kwh", *zone_of(lines))
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
     """The other lines, with their reason and all that is needed to read them again."""
-    return lines.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS, "received_at", "cells")
+    return lines.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS, "received_at", "cells", *zone_of(lines))
 
 
 def as_delivered(quarantine: DataFrame, contract: FeedContract) -> DataFrame:

@@ -19,7 +19,7 @@ _RANGE = r"([0-9]{1,2}):([0-9]{2})\s*-\s*([0-9]{1,2}):([0-9]{2})"
 WEEKEND = clock.SLOTS_PER_DAY
 
 
-def price_slot(interval_end: Column | str, zone: str) -> Column:
+def price_slot(interval_end: Column | str, zone: Column | str) -> Column:
     """Which of the 49 kinds a half-hour is, judged by the local time at which it starts."""
     working = clock.is_workday(clock.local_day(interval_end, zone))
     return F.when(working, clock.slot_of_day(interval_end, zone)).otherwise(WEEKEND)

@@ -133,8 +133,11 @@ def scan_lines(inspected: DataFrame, providers: Providers) -> DataFrame:
 
 
 def normalize_lines(scanned: DataFrame, providers: Providers) -> DataFrame:
-    """Add each line's ``outcome`` and, if that is ``ok``, its ``interval_end`` and ``kwh``."""
-    terms = ("label_layout", "zone_name", "is_plant", "seconds_to_end", "kwh_per_unit")
+    """Add each line's ``outcome`` and, if that is ``ok``, its ``interval_end`` and ``kwh``.
+
+    A line of a cumulative register is no interval's energy, and has the outcome ``running_total``.
+    """
+    terms = ("label_layout", "zone_name", "is_plant", "is_cumulative", "seconds_to_end", "kwh_per_unit")
     label, wall, zone = F.col("label_text"), F.col("wall"), F.col("zone_name")
     lines = evaluate_once(
         providers.with_terms(scanned, *terms), wall=labels.label_wall_time(label, F.col("label_layout"))
@@ -144,6 +147,7 @@ def normalize_lines(scanned: DataFrame, providers: Providers) -> DataFrame:
         .when(wall.isNull(), "unreadable_label")
         .when(labels.label_is_ambiguous(label, wall, zone), "ambiguous_time")
         .when(is_blank("meter_id") & ~F.col("is_plant"), "no_meter")
+        .when(F.col("is_cumulative"), "running_total")
         .otherwise("ok")
     )
     ok = F.col("outcome") == "ok"

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.analytics import commercial, outages, shares
+from wattledger.analytics import commercial, disputes, outages, shares
 from wattledger.operators import allocation, tariffs
 from wattledger.operators.corrections import compare_invoices
 from wattledger.plans.run import Settlement
@@ -81,3 +81,9 @@ def label_override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     as_documented.series_by_feed = usual | reread
     documented, asserted = concurrently(spark, lambda: as_documented.invoices, lambda: run.invoices)
     return compare_invoices(documented=documented, asserted=asserted)
+
+
+def double_billed_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that several portfolios together bill for more energy than they used, and the price of that."""
+    run = Settlement.of(spark, data_dir)
+    return disputes.double_billing(run.site_totals, run.billed(run.paired), run.popular_series, run.policy.zone)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.errors import ConfigurationError
+from wattledger.functions.clock import local_day
 from wattledger.operators import findings, quality, registers, resends
 from wattledger.operators.series import grid_violations, unpack_series
-from wattledger.operators.staging import QUARANTINE_COLUMNS, STAGED_COLUMNS
+from wattledger.operators.staging import QUARANTINE_COLUMNS, STAGED_COLUMNS, quarantined
 from wattledger.plans.run import Ingestion
 from wattledger.session import require_empty, written
 from wattledger.sources.contracts import ENERGY, GENERATION, POWER, FeedContract
@@ -87,3 +90,32 @@ def register_to_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy per interval from cumulative registers, through rollovers, resets and holes."""
     readings = written(registers.register_readings(Tables(spark, data_dir)["register_feed"]))
     return registers.register_differences(readings)
+
+
+def ingest_register_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, contract: FeedContract = registers.REGISTER
+) -> DataFrame:
+    """Land a feed of cumulative registers on the grid, conserving its energy through rollovers and holes.
+
+    Beside the readings it writes each rollover and reset, each meter's energy balance, and the lines
+    that give no reading, those without a number included. If a balance is off, it writes nothing.
+    """
+    if not contract.is_cumulative:
+        raise ConfigurationError(f"{contract.provider}: its values are not those of a cumulative register")
+    run = Ingestion.of(spark, data_dir, feeds=[contract], accounted=True, verbatim=True)
+    spans = written(registers.register_spans(written(run.resolved)))
+    readings = written(registers.whole_months(written(registers.spread_spans(spans, run.calendar)), run.calendar))
+    balance = written(registers.energy_balance(spans, readings, run.calendar))
+    require_empty(balance.where("NOT conserved"), "the half-hours do not add up to what the registers counted")
+
+    valueless = run.lines.where("reason IS NULL AND kwh IS NULL").withColumn("reason", F.lit("no_value"))
+    month = F.left(local_day("interval_end", run.policy.zone).cast("string"), F.lit(7))
+    outputs = {
+        "readings": readings,
+        "events": spans.where("kind IN ('rollover', 'reset')").withColumn("billing_month", month).drop("cap_kwh"),
+        "balance": balance,
+        "quarantine": run.quarantine.unionByName(quarantined(valueless)),
+    }
+    named = {f"{contract.provider}_{name}": rows for name, rows in outputs.items()}
+    OutputFolder(spark, out_dir).publish(run.owned_months, **named)
+    return readings

@@ -9,28 +9,35 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators import allocation, billing, findings, portfolios, quality, staging, tariffs
-from wattledger.operators.calendar import Calendar
-from wattledger.operators.keys import PORTFOLIO_MONTH, SERIES
+from wattledger.errors import ConfigurationError, WithheldError
+from wattledger.functions.cells import is_month
+from wattledger.operators import allocation, billing, findings, portfolios, quality, registers, staging, tariffs, zones
+from wattledger.operators.calendar import Calendar, configured_months
+from wattledger.operators.keys import ARRIVAL, PORTFOLIO_MONTH, SERIES, ZONE, zone_of
 from wattledger.operators.resends import conflicting_lines, resolve_resends
 from wattledger.operators.scaling import Lookup, broadcast_if_small, union_all
 from wattledger.operators.series import actual_readings, list_resends, one_feed_per_series, pack_series, to_half_hours
 from wattledger.policy import DEFAULT_POLICY, Policy
 from wattledger.session import checkpoint, concurrently, shared_property, written
+from wattledger.sources import stamps
 from wattledger.sources.contracts import FEEDS, FeedContract, collect_contracts, contract_table
 from wattledger.sources.sinks import NO_MONTH, OutputFolder
 from wattledger.sources.tables import CONFIGURATION_KEYS, Tables
 
 log = logging.getLogger(__name__)
 
+# How many portfolio-months the error of a strict run spells out.
+_NAMED_IN_ERROR = 100
+
 
 class Ingestion:
     """Feed lines on their way to one series per meter and month.
@@ -68,7 +75,9 @@ class Ingestion:
         self.feeds = [self._localised(feed) for feed in feeds]
         self.series_key: Sequence[str] = SERIES
         self._months = months
-        self._pruned = pruned and months is not None
+        # The reading that opens a register's month may lie any time before it.
+        self._can_prune = months is not None and not any(feed.is_cumulative for feed in feeds)
+        self._pruned = pruned and self._can_prune
         self._audited = audited or accounted
         self._accounted = accounted
         self._traced = traced
@@ -86,18 +95,51 @@ class Ingestion:
         """Work out independent stages side by side."""
         concurrently(self.spark, *[partial(getattr, self, stage) for stage in stages])
 
+    @shared_property
+    def fleet(self) -> DataFrame:
+        """The portfolio-months of all months."""
+        table = self.tables["portfolios"]
+        if others := zones.other_zones(table, self.policy.zone):
+            raise ConfigurationError(f"this job works in {self.policy.zone} alone, but portfolios lie in {others}")
+        return table.drop(ZONE)
+
     @shared_property
     def portfolios(self) -> DataFrame:
         """The portfolio-months that the run covers."""
-        table = self.tables["portfolios"]
-        return table if self._months is None else table.where(F.col("billing_month").isin(*self._months))
+        return self.fleet if self._months is None else self.fleet.where(F.col("billing_month").isin(*self._months))
+
+    def _calendar_of(self, months: Sequence[str]) -> Calendar:
+        return Calendar(self.spark, months, self.policy.zone)
 
     @shared_property
     def calendar(self) -> Calendar:
         """The months that the run covers."""
-        if self._months is None:
-            return Calendar.configured(self.portfolios, self.policy.zone)
-        return Calendar(self.spark, self._months, self.policy.zone)
+        return self._calendar_of(configured_months(self.portfolios) if self._months is None else self._months)
+
+    @shared_property
+    def input_stamp(self) -> str:
+        """Changes with anything that decides the rows without a month: the lines, the configuration, the rules.
+
+        Feeds are only ever added to, so their lines are told apart by two narrow columns.
+        """
+        inputs = {name: self.tables[name] for name in CONFIGURATION_KEYS}
+        inputs |= {feed.table: self.tables[feed.table].select(*ARRIVAL) for feed in self.feeds}
+        unconfigured = sorted(set(self._months) - set(configured_months(self.fleet))) if self._months else []
+        return stamps.stamp(inputs, repr([self.policy, self.feeds, unconfigured]))
+
+    @contextmanager
+    def updating(self, out: OutputFolder, name: str) -> Iterator[None]:
+        """Surrounds all the work of a run that replaces its ``owned_months`` of the output ``name`` in ``out``.
+
+        If the rows without a month were written from these very inputs, a run of some months leaves them
+        alone and reads only its own lines. After any change, be it one new line, it reads all and renews them.
+        """
+        self.tables.require(*CONFIGURATION_KEYS, *(feed.table for feed in self.feeds))
+        if self._can_prune and (earlier := out.read_text(f"_inputs/{name}")):
+            self._pruned = earlier == self.input_stamp
+        yield
+        if not self._pruned:
+            out.write_text(f"_inputs/{name}", self.input_stamp)
 
     @property
     def owned_months(self) -> list[str]:
@@ -112,22 +154,24 @@ class Ingestion:
     @shared_property
     def deliveries(self) -> DataFrame:
         """The feed, file and time of receipt of every raw line."""
-        cells = self.each_feed(lambda feed: staging.raw_cells(self.tables[feed.table], feed))
+        cells = self.each_feed(lambda feed: staging.raw_cells(feed.adapt(self.tables[feed.table]), feed))
         return union_all(cells.values()).select("feed", "file_name", "received_at")
 
     @shared_property
     def _whole_calendar(self) -> Calendar:
         if self._months is None or self._pruned:
             return self.calendar
-        configured = Calendar.configured(self.tables["portfolios"], self.policy.zone)
-        return Calendar(self.spark, [*configured.months, *self._months], self.policy.zone)
+        return self._calendar_of([*configured_months(self.fleet), *self._months])
+
+    def _place(self, table: DataFrame, feed: FeedContract) -> DataFrame:
+        return staging.classify_lines(table, feed, self.fleet, self._whole_calendar)
 
     def _classify(self, feed: FeedContract) -> DataFrame:
         """A feed's classified lines. Their ``shelf`` is their month if they can be placed, else ``NO_MONTH``."""
-        table = self.tables[feed.table]
+        table = feed.adapt(self.tables[feed.table])
         if self._pruned:
             table = staging.near_months(table, feed, self.calendar.months)
-        lines = staging.classify_lines(table, feed, self.tables["portfolios"], self._whole_calendar)
+        lines = self._place(table, feed)
         lines = lines.withColumn("shelf", F.expr(f"if(reason IS NULL, billing_month, '{NO_MONTH}')"))
         if not self._accounted:
             return lines
@@ -146,8 +190,12 @@ class Ingestion:
 
     @shared_property
     def staged_by_feed(self) -> dict[str, DataFrame]:
-        """Each feed's lines that fit the grid, repeats included."""
-        return {feed: staging.placed(self.of_own_months(lines)) for feed, lines in self.lines_by_feed.items()}
+        """Each feed's lines that fit the grid, repeats included. Registers need those of other months too."""
+        cumulative = {feed.provider for feed in self.feeds if feed.is_cumulative}
+        return {
+            feed: staging.placed(lines if feed in cumulative else self.of_own_months(lines))
+            for feed, lines in self.lines_by_feed.items()
+        }
 
     @shared_property
     def resolved_by_feed(self) -> dict[str, DataFrame]:
@@ -177,7 +225,11 @@ class Ingestion:
 
     def land(self, feed: FeedContract) -> DataFrame:
         """One feed's readings on the grid, as one series per meter and month."""
-        half_hourly = to_half_hours(self.resolved_by_feed[feed.provider], feed, self.calendar, self.series_key)
+        resolved = self.resolved_by_feed[feed.provider]
+        if feed.is_cumulative:
+            half_hourly = registers.register_half_hours(written(resolved), self.calendar, self.series_key)
+        else:
+            half_hourly = to_half_hours(resolved, feed, self.calendar, self.series_key)
         packed = pack_series(half_hourly, self.calendar, self.series_key, self._traced)
         return packed if self._audited else packed.drop("resends")
 
@@ -201,13 +253,29 @@ class Ingestion:
         """Every line of each reading that was sent with differing values, beside the value that was kept."""
         return conflicting_lines(self.staged, list_resends(self.feed_series)).drop("cap_kwh")
 
+    @property
+    def _lines_once(self) -> DataFrame:
+        return self.lines
+
     @shared_property
     def line_counts(self) -> DataFrame:
-        """How many lines of each feed were read and rejected, any table of ``malformed_lines`` included."""
-        outcomes = [self.lines.select("feed", "reason")]
+        """How many lines of each feed were read and rejected, any table of ``malformed_lines`` included.
+
+        They are counts of whole feeds, so they also have the repeats in the months that the run skips.
+        """
+        outcomes = [self._lines_once.select("feed", "reason")]
         if "malformed_lines" in self.tables:
             outcomes.append(self.tables["malformed_lines"].selectExpr("feed", "'malformed' AS reason"))
-        return checkpoint(findings.count_lines(union_all(outcomes)))
+        counts = [findings.count_lines(union_all(outcomes))]
+        if skipped := sorted(set(self._whole_calendar.months) - set(self.calendar.months)):
+            others = staging.placed(self.lines.where(F.col("shelf").isin(skipped)))
+            counts.append(findings.count_repeats(resolve_resends(others, series_key=self.series_key)))
+        return checkpoint(union_all(counts))
+
+    @property
+    def warnings(self) -> DataFrame:
+        """What is wrong with lines of the run's months: no number, no single instant, no half-hour or no meter."""
+        return findings.line_warnings(self.lines.where(F.col("billing_month").isin(self.calendar.months)))
 
     @shared_property
     def feed_findings(self) -> DataFrame:
@@ -278,7 +346,7 @@ class Assessment(Ingestion):
     @shared_property
     def reconciliation(self) -> DataFrame:
         """Each assessed series' half-hours by flag."""
-        return quality.reconcile_intervals(self.assessed)
+        return quality.reconcile_intervals(self.assessed, *self.calendar.zone_key)
 
     @shared_property
     def meter_findings(self) -> DataFrame:
@@ -400,11 +468,39 @@ class Settlement(Assessment):
         self.prepare("bucket_totals", "pool_totals")
         return allocation.check_invariants(self.bucket_totals, self.pool_totals)
 
+    @shared_property
+    def _decision(self) -> tuple[DataFrame, Observation]:
+        invariants, seen = self.invariants, Observation()
+        status = billing.decide_status(self.portfolios, self.violations, self.missing_meters, invariants)
+        return checkpoint(status.observe(seen, F.count_if(F.col("status") != "billed").alias("withheld"))), seen
+
     @shared_property
     def status(self) -> DataFrame:
         """Whether each portfolio-month is billed or withheld."""
-        invariants = self.invariants
-        return checkpoint(billing.decide_status(self.portfolios, self.violations, self.missing_meters, invariants))
+        return self._decision[0]
+
+    @property
+    def withheld_count(self) -> int:
+        """How many portfolio-months are not billed, as observed while their status was stored."""
+        return self._decision[1].get.get("withheld", 0)
+
+    def require_all_billed(self) -> None:
+        """Raise a ``WithheldError`` that names the portfolio-months that are not billed, if there are any."""
+        if self.withheld_count:
+            withheld = self.status.where("status != 'billed'")
+            first = withheld.orderBy(*PORTFOLIO_MONTH).take(_NAMED_IN_ERROR)
+            named = [f"portfolio {row.portfolio_id} in {row.billing_month} ({row.status})" for row in first]
+            more = " and more" if self.withheld_count > len(named) else ""
+            message = f"{self.withheld_count} portfolio-month(s) cannot be billed: {', '.join(named)}{more}"
+            raise WithheldError(message, withheld)
+
+    def _withheld_findings(self) -> DataFrame:
+        """A run of some months also lists the malformed ones, which no run could ask for."""
+        if self._months is None or self._pruned:
+            return findings.withheld_findings(self.status)
+        monthless = ConfigurationChecks(self.tables, self.fleet.where(~is_month(F.col("billing_month"))), self.site_joins)
+        faults = monthless.violations.groupBy(*PORTFOLIO_MONTH).agg(F.count("*").alias("problems"))
+        return findings.withheld_findings(self.status.unionByName(faults.withColumn("status", F.lit("invalid_config"))))
 
     def billed(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose portfolio-month is billed."""
@@ -454,21 +550,25 @@ class Settlement(Assessment):
             "billed_by_flag": lambda: billing.split_by_flag(self.site_totals),
         }
 
-    def publish(self, out: OutputFolder, **more: DataFrame | Callable[[], DataFrame]) -> None:
-        """Write the report tables, what was ``withheld``, the ``quarantine``, the ``conflicts`` and any ``more``.
+    def publish(self, out: OutputFolder, strict: bool = False, **more: DataFrame | Callable[[], DataFrame]) -> None:
+        """Write the report tables, ``withheld``, ``quarantine``, ``conflicts``, ``warnings`` and any ``more``.
 
-        Every input is opened first, so that an absent table or column stops the run before it has
-        replaced anything. Each run numbers its own findings, so their key is ``run`` and ``position``.
+        An absent table or column stops the run before it has written anything, and in a ``strict``
+        run so does a portfolio-month that cannot be billed. Each run numbers its own findings, so
+        their key is ``run`` and ``position``.
         """
-        self.tables.require(*CONFIGURATION_KEYS, *(feed.table for feed in self.feeds))
-        run = "all months" if self._months is None else f"{' '.join(self.calendar.months)} {uuid.uuid4().hex[:8]}"
-        tables = self.report_tables() | {
-            "findings": lambda: self.ranked_findings.withColumn("run", F.lit(run)),
-            "withheld": lambda: findings.withheld_findings(self.status),
-            "quarantine": lambda: self.quarantine.withColumn("cells", F.to_json("cells")),
-            "conflicts": lambda: self.conflicts,
-        }
-        out.publish(self.owned_months, **tables, **more)
+        with self.updating(out, "settlement"):
+            if strict:
+                self.require_all_billed()
+            run = "all months" if self._months is None else f"{' '.join(self.calendar.months)} {uuid.uuid4().hex[:8]}"
+            tables = self.report_tables() | {
+                "findings": lambda: self.ranked_findings.withColumn("run", F.lit(run)),
+                "withheld": self._withheld_findings,
+                "quarantine": lambda: self.quarantine.withColumn("cells", F.to_json("cells")),
+                "conflicts": lambda: self.conflicts,
+                "warnings": lambda: self.warnings,
+            }
+            concurrently(self.spark, lambda: out.publish(self.owned_months, **tables | more), lambda: self.input_stamp)
 
 
 class ConfigurationChecks:
@@ -494,5 +594,5 @@ class ConfigurationChecks:
     def members(self) -> DataFrame:
         """One row per site of each portfolio-month without violations, with its tariff's prices."""
         sound = self.portfolio_months.join(self.violations, list(PORTFOLIO_MONTH), "left_anti")
-        terms = sound.select(*PORTFOLIO_MONTH, "tariff_id", "generator_meter", "invoiced_at")
+        terms = sound.select(*PORTFOLIO_MONTH, "tariff_id", "generator_meter", "invoiced_at", *zone_of(sound))
         return checkpoint(self._site_joins.join(self._tables["sites"], terms.join(self.prices, "tariff_id")))

@@ -8,7 +8,7 @@ WITH walls AS (
                OR timezone(zone_name, timezone(zone_name, wall) + INTERVAL 1 HOUR) = wall AS ambiguous
     FROM walls
 ), ended AS (
-    SELECT l.*, t.ambiguous,
+    SELECT l.*, t.ambiguous, (SELECT min(interval_end) FROM half_hour_grid) AS grid_origin,
            coalesce(l.wall - to_minutes(offset_minutes), t.instant)
                + to_minutes(CASE feed WHEN 'power' THEN 15 WHEN 'generation' THEN plant_shift
                    ELSE 0 END) AS interval_end
@@ -20,7 +20,7 @@ WITH walls AS (
            if(feed = 'generation', p.generator_meter, serial) AS meter_id
     FROM ended e
     LEFT JOIN half_hour_grid g
-        ON g.interval_end = time_bucket(INTERVAL 30 MINUTE, e.interval_end + INTERVAL 1799 SECOND)
+        ON g.interval_end = time_bucket(INTERVAL 30 MINUTE, e.interval_end + INTERVAL 1799 SECOND, e.grid_origin)
     LEFT JOIN stored_portfolios p ON p.portfolio_id = e.folder AND p.billing_month = g.billing_month
 )
 SELECT feed, line_id, meter_id, billing_month, interval_end, if(feed = 'power', reading * 0.25, reading) AS kwh,

@@ -1,8 +1,8 @@
--- uses: labelled_lines
+-- uses: register_lines
 WITH winners AS (
     SELECT serial AS meter_id, wall - to_minutes(offset_minutes) AS interval_end, reading
-    FROM labelled_lines
-    WHERE feed = 'register' AND wall IS NOT NULL AND trim(serial, ' ') != ''
+    FROM register_lines
+    WHERE wall IS NOT NULL AND trim(serial, ' ') != ''
     QUALIFY row_number() OVER (PARTITION BY meter_id, interval_end ORDER BY received_at DESC, line_id DESC) = 1
 ), steps AS (
     SELECT *, lag(interval_end) OVER meter AS interval_start, lag(reading) OVER meter AS earlier

@@ -11,6 +11,9 @@ from wattledger.errors import ConfigurationError
 # Energy and share comparisons ignore differences up to this size: they are floating-point noise.
 TOLERANCE = 1e-9
 
+# As the zone of a feed's labels, this stands for the wall clock of wherever the meter is settled.
+LOCAL_ZONE = "local"
+
 
 @cache
 def zone_names() -> frozenset[str]:
@@ -23,7 +26,8 @@ class Policy:
     """How readings are placed, chosen and repaired.
 
     Attributes:
-        zone: The zone whose wall clock defines months, days, weekdays and tariff periods.
+        zone: The zone whose wall clock defines months, days, weekdays and tariff periods, unless a
+            portfolio names its own.
         interpolate_max: The longest gap, in half-hours, that a straight line may bridge.
         estimate_max: The longest gap that the meter's typical week may fill.
         run_min: How many equal readings in a row make a meter look stuck.

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.errors import ConfigurationError
+from wattledger.errors import ConfigurationError, InputError
 from wattledger.functions.labels import LAYOUTS
 
 # The fields that say what a provider's numbers mean, as shown in reports.
@@ -24,8 +24,11 @@ TERMS = (
     "decimal_mark",
 )
 
-_CHOICES = {
+# The values that ingestion knows how to obey.
+CHOICES = {
     "unit": ("kwh", "kw"),
+    "register_kind": ("interval", "cumulative"),
+    "sign_rule": ("positive", "negative"),
     "convention": ("beginning", "ending"),
     "label_layout": tuple(LAYOUTS),
 }
@@ -37,6 +40,10 @@ class FeedContract:
 
     ``convention`` says whether a label begins or ends its interval, and is what ingestion obeys.
     ``documented_convention`` is what the provider claims; a difference is reported as an override.
+
+    ``register_kind`` says whether a value is that of one ``interval``, or the ``cumulative`` total at
+    the instant of its label. ``sign_rule`` says whether the energy that a site uses or a plant makes
+    is written as a ``positive`` or a ``negative`` number.
     """
 
     provider: str
@@ -57,9 +64,11 @@ class FeedContract:
     value_column: str
 
     def __post_init__(self) -> None:
-        for name, choices in _CHOICES.items():
+        for name, choices in CHOICES.items():
             if getattr(self, name) not in choices:
                 raise ConfigurationError(f"{self.provider}: {name} must be one of {choices}")
+        if self.is_cumulative and self.unit != "kwh":
+            raise ConfigurationError(f"{self.provider}: a cumulative register counts kwh")
 
     @property
     def table(self) -> str:
@@ -68,10 +77,24 @@ class FeedContract:
 
     @property
     def columns(self) -> list[str]:
-        """The header names that every file must have."""
+        """The names of the cells that a line is read from."""
         names = (self.meter_column, self.label_column, self.clock_column, self.value_column)
         return [name for name in names if name is not None]
 
+    @property
+    def file_columns(self) -> list[str]:
+        """The header names that every file must have."""
+        return self.columns
+
+    def adapt(self, lines: DataFrame) -> DataFrame:
+        """A provider's lines, which have its ``file_columns``, as lines with one reading in ``columns``."""
+        return lines
+
+    @property
+    def is_cumulative(self) -> bool:
+        """Whether energy is the difference between readings, which may be taken at any time."""
+        return self.register_kind == "cumulative"
+
     @property
     def is_plant(self) -> bool:
         """Whether these are a plant's own files, which name no meter."""
@@ -80,17 +103,17 @@ class FeedContract:
     @property
     def is_subdivided(self) -> bool:
         """Whether it takes several readings to cover a half-hour."""
-        return self.interval_minutes < 30
+        return self.interval_minutes < 30 and not self.is_cumulative
 
     @property
     def seconds_to_end(self) -> int:
         """The elapsed time from a label to the end of its interval."""
-        return self.interval_minutes * 60 if self.convention == "beginning" else 0
+        return self.interval_minutes * 60 if self.convention == "beginning" and not self.is_cumulative else 0
 
-    @property
-    def kwh_per_unit(self) -> float:
-        """The factor that turns a reading into energy."""
-        return self.interval_minutes / 60 if self.unit == "kw" else 1.0
+    def to_kwh(self, number: Column) -> Column:
+        """A number as the provider writes it, in kWh that are positive when used or made."""
+        kwh = number * (self.interval_minutes / 60 if self.unit == "kw" else 1.0)
+        return 0.0 - kwh if self.sign_rule == "negative" else kwh
 
     @property
     def overridden(self) -> bool:
@@ -98,6 +121,35 @@ class FeedContract:
         return self.documented_convention not in (None, self.convention)
 
 
+@dataclass(frozen=True, kw_only=True)
+class AdaptedContract(FeedContract):
+    """The contract of a provider whose lines have some other shape than one reading each.
+
+    Attributes:
+        header: The names that the provider's files must have.
+        adapter: A ``DataFrame.transform`` step. It gets those cells as text, with ``line_id``,
+            ``file_name`` and ``received_at``, and ``portfolio_id`` for a plant. It returns the latter
+            columns and a row per reading, as text that the rest of the contract describes. Rows from
+            one line may share its ``line_id``.
+    """
+
+    header: tuple[str, ...]
+    adapter: Callable[[DataFrame], DataFrame]
+
+    @property
+    def file_columns(self) -> list[str]:
+        return list(self.header)
+
+    def adapt(self, lines: DataFrame) -> DataFrame:
+        if absent := [name for name in self.header if name not in lines.columns]:
+            raise InputError(f"{self.table} lacks the required column(s) {', '.join(absent)}")
+        adapted = lines.transform(self.adapter)
+        needed = ["line_id", "file_name", "received_at", *self.columns, *(["portfolio_id"] if self.is_plant else [])]
+        if absent := [name for name in needed if name not in adapted.columns]:
+            raise ConfigurationError(f"{self.provider}: its adapter does not return {', '.join(absent)}")
+        return adapted
+
+
 ENERGY = FeedContract(
     provider="energy",
     file_glob="energy_*.csv",

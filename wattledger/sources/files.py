@@ -44,6 +44,26 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def new_draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name inside ``parent``, and remove just that one if the block fails."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, own_folder = _resolve(spark, path)
+    file_system.mkdirs(own_folder)
+    try:
+        yield path
+    except BaseException:
+        file_system.delete(own_folder, True)
+        raise
+
+
+def qualified(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The full URI of ``path``, and how many names deep that lies in its file system."""
+    file_system, location = _resolve(spark, path)
+    full = file_system.makeQualified(location)
+    return full.toString(), full.depth()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.errors import ConfigurationError
 from wattledger.operators.scaling import Lookup
+from wattledger.sources.contracts import CHOICES
 
 # A file name is tried only against the globs that begin like it, up to this many characters.
 _STEM_LENGTH = 24
@@ -15,7 +17,8 @@ _DERIVED = {
     "columns": "array_compact(array(meter_column, label_column, clock_column, value_column))",
     "is_plant": "meter_column IS NULL",
     "seconds_to_end": "if(convention = 'beginning', interval_minutes * 60, 0)",
-    "kwh_per_unit": "if(unit = 'kw', interval_minutes / 60, 1D)",
+    "kwh_per_unit": "if(unit = 'kw', interval_minutes / 60, 1D) * if(sign_rule = 'negative', -1, 1)",
+    "is_cumulative": "register_kind = 'cumulative'",
     "overridden": "coalesce(documented_convention != convention, false)",
 }
 
@@ -24,6 +27,9 @@ class Providers:
     """The rows of a ``provider_contracts`` table, which is broadcast only if it is measured to be small."""
 
     def __init__(self, contracts: DataFrame) -> None:
+        obeyed = [F.col(name).isin(*CHOICES[name]) for name in ("register_kind", "sign_rule")]
+        if odd := contracts.where(~F.coalesce(obeyed[0] & obeyed[1], F.lit(False))).first():
+            raise ConfigurationError(f"{odd.provider}: unknown register_kind or sign_rule in {odd.asDict()}")
         self.table = contracts.withColumns({name: F.expr(rule) for name, rule in _DERIVED.items()})
         self._terms = Lookup(self.table.select("provider", F.struct("*").alias("terms")), ["provider"])
 

@@ -73,6 +73,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The columns that a table may have besides.
+OPTIONAL_COLUMNS = {"portfolios": _text("zone_name")}
+
 # The configuration tables, and the columns that identify a row of each.
 CONFIGURATION_KEYS = {
     "portfolios": ["portfolio_id", "billing_month"],
@@ -83,14 +86,14 @@ CONFIGURATION_KEYS = {
 
 
 def schema_of(name: str) -> str:
-    """The schema of an input table as DDL text."""
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+    """The schema of an input table as DDL text, its optional columns included."""
+    return ", ".join(f"{column} {kind}" for column, kind in (SCHEMAS[name] | OPTIONAL_COLUMNS.get(name, {})).items())
 
 
 def conform(frame: DataFrame, name: str) -> DataFrame:
     """Check that ``frame`` has the columns of table ``name``, and give them its types.
 
-    Extra columns are dropped. NaN and infinite numbers become null, which means unknown.
+    Unknown columns are dropped. NaN and infinite numbers become null, which means unknown.
     """
     absent = [column for column in SCHEMAS[name] if column not in frame.columns]
     if absent:
@@ -100,7 +103,8 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
         value = f"CAST({column} AS {kind})"
         return f"if(abs({value}) < double('inf'), {value}, NULL)" if kind == "double" else value
 
-    return frame.selectExpr(*[f"{typed(column, kind)} AS {column}" for column, kind in SCHEMAS[name].items()])
+    known = SCHEMAS[name] | {one: kind for one, kind in OPTIONAL_COLUMNS.get(name, {}).items() if one in frame.columns}
+    return frame.selectExpr(*[f"{typed(column, kind)} AS {column}" for column, kind in known.items()])
 
 
 class Tables:
@@ -132,6 +136,10 @@ class Tables:
             self._frames[name] = conform(self.spark.read.parquet(self._path(name)), name)
         return self._frames[name]
 
+    def with_frames(self, frames: Mapping[str, DataFrame]) -> Tables:
+        """The same tables, with ``frames`` added or in the place of those of their names."""
+        return Tables(self.spark, self._folder, self._frames | dict(frames))
+
     def require(self, *names: str) -> None:
         """Open these tables now, which raises if one is absent or lacks a column."""
         concurrently(self.spark, *[partial(self.__getitem__, name) for name in names])

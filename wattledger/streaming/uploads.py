@@ -9,11 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.operators import uploads
 from wattledger.session import concurrently, written
 from wattledger.sources.providers import Providers
+from wattledger.sources.sinks import OutputFolder
 from wattledger.sources.store import StoredTable
 from wattledger.sources.tables import Tables
 from wattledger.streaming.job import StreamJob
 
 
+def upload_readings(out: OutputFolder) -> StoredTable:
+    """The table in ``out`` with the current reading of every provider, series and interval."""
+    schema = """provider string, series_id string, interval_end timestamp, kwh double, upload_id bigint,
+        line_no bigint, received_at timestamp"""
+    # Weeks wrap around after some ten years, so that wrong clocks cannot add partitions without end.
+    week = "pmod(floor(unix_seconds(interval_end) / (7 * 86400)), 512)"
+    return StoredTable(out.spark, out.table_path("upload_readings"), schema, week, uploads.last_readings)
+
+
 class UploadIngest(StreamJob):
     """Keeps the current reading of every provider, series and interval from files as they arrive.
 
@@ -26,12 +36,7 @@ class UploadIngest(StreamJob):
     def __init__(self, tables: Tables, folder: str | None = None) -> None:
         super().__init__(tables, folder)
         self.providers = Providers(tables["provider_contracts"])
-        schema = """provider string, series_id string, interval_end timestamp, kwh double, upload_id bigint,
-            line_no bigint, received_at timestamp"""
-        # Weeks wrap around after some ten years, so that wrong clocks cannot add partitions without end.
-        week = "pmod(floor(unix_seconds(interval_end) / (7 * 86400)), 512)"
-        path = self.out.table_path("upload_readings")
-        self.table = StoredTable(self.spark, path, schema, week, uploads.last_readings)
+        self.table = upload_readings(self.out)
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         return streams["raw_uploads"].withColumn("content_hash", uploads.content_hash())
