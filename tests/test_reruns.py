@@ -14,7 +14,10 @@ from wattledger.errors import ConfigurationError
 from wattledger.plans import corrections
 from wattledger.plans.audit import publish_audit_trail
 from wattledger.plans.ingest import ingest_energy_feed
+from wattledger.plans.run import Settlement
 from wattledger.plans.settlement import settle_month
+from wattledger.session import concurrently
+from wattledger.sources.sinks import NO_MONTH, OutputFolder
 from wattledger.sources.store import StoredTable
 from wattledger.streaming.meters import DailyEnergy, MeterSilences
 from wattledger.streaming.settlement import Resettlement
@@ -59,6 +62,75 @@ def test_a_first_run_of_one_month_does_not_reject_the_lines_of_another(spark, in
     assert records(spark.read.parquet(f"{tmp_path}/out/quarantine"), "label_text") == [("never",)]
 
 
+def monthly_deliveries(inputs: Inputs, folder: Path) -> tuple[str, str]:
+    """The tables after June, with one line that is early for July, and after July with its faulty lines."""
+    inputs.portfolio(1, {"M": 100})
+    inputs.portfolio(2, month="June")
+    for label in ("2026-06-02 10:00", "2026-06-02 10:00", "2026-07-02 10:00"):
+        inputs.energy("M", at(label), 1)
+    after_june = inputs.write(folder / JUNE)
+    inputs.portfolio(1, month=JULY)
+    for meter, label in (("M", "garbled"), ("M", at("2026-07-02 10:10")), (None, at("2026-07-02 11:00"))):
+        inputs.energy(meter, label, 1)
+    return after_june, inputs.write(folder / JULY)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (settle_month, ["quarantine", "findings", "withheld", "warnings"]),
+        (publish_audit_trail, ["audit_trail", "feed_checks"]),
+    ],
+)
+def test_month_by_month_publishes_what_one_run_over_all_does(spark, inputs, tmp_path, job, tables):
+    after_june, after_july = monthly_deliveries(inputs, tmp_path)
+
+    def month_by_month() -> None:
+        job(spark, after_june, f"{tmp_path}/monthly", [JUNE])
+        job(spark, after_july, f"{tmp_path}/monthly", [JULY])
+
+    def published(folder: str, name: str) -> list[str]:
+        return sorted(map(str, spark.read.parquet(f"{tmp_path}/{folder}/{name}").drop("run", "position").collect()))
+
+    concurrently(spark, month_by_month, lambda: job(spark, after_july, f"{tmp_path}/whole"))
+    for name in tables:
+        assert published("monthly", name) == published("whole", name) != []
+    rejected = " ".join(published("monthly", tables[0]))
+    assert all(reason in rejected for reason in ("unreadable_label", "off_grid", "no_meter"))
+    assert "outside_months" not in rejected
+
+
+def test_only_a_rerun_on_unchanged_inputs_leaves_the_rows_without_a_month_alone(spark, inputs, tmp_path):
+    def owned(delivery: str) -> list[str]:
+        run = Settlement(inputs.tables(spark, tmp_path / delivery), months=[JUNE])
+        with run.updating(OutputFolder(spark, f"{tmp_path}/out"), "anything"):
+            return run.owned_months
+
+    inputs.portfolio(1)
+    assert [owned("first"), owned("unchanged")] == [[JUNE, NO_MONTH], [JUNE]]
+    inputs.energy("M", "garbled", 1)
+    assert owned("one more line") == [JUNE, NO_MONTH]
+
+
+def test_a_resumed_settlement_follows_the_configuration(spark, tmp_path):
+    inputs = invoiced_fleet()
+    inputs.plant_month(4, lambda slot: 100)
+    inputs.load_month("M4", lambda slot: 2)
+    inputs.tariff(2, anytime=(None, 1.0))
+    inputs.rows["portfolios"][1]["tariff_id"] = 2
+    corrections.resettle_touched_months(spark, inputs.write(tmp_path / "before"), f"{tmp_path}/out")
+
+    inputs.rows["sites"][0]["allocation_pct"] = 0.5
+    inputs.rows["tariff_rates"][1]["rate_zar_per_kwh"] = 3.0
+    del inputs.rows["portfolios"][2]
+    inputs.portfolio(4, {"M4": 100})
+    inputs.energy("M4", ENDS[10], 52, received=LATE)
+    result = corrections.resettle_touched_months(spark, inputs.write(tmp_path / "after"), f"{tmp_path}/out")
+    totals = records(result, "portfolio_id", "new_lines", "total_cents")
+    assert totals == [(1, 0, 71_000), (2, 0, 426_000), (4, 1, 293_000)]
+    assert_same_rows(result.toArrow(), Expected(f"{tmp_path}/after")["resettle_touched_months"])
+
+
 def test_a_quarantine_that_has_emptied_reads_back_empty(spark, inputs, tmp_path):
     inputs.energy("M", at("2026-07-02 10:00"), 1)
     for month, rejected in ((JUNE, 1), (JULY, 0)):
