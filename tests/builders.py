@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.sources.contracts import FEEDS, FeedContract
-from wattledger.sources.tables import SCHEMAS, Tables
+from wattledger.sources.tables import OPTIONAL_COLUMNS, SCHEMAS, Tables
 
 LOCAL = ZoneInfo("Africa/Johannesburg")
 HALF_HOUR = timedelta(minutes=30)
@@ -61,7 +61,7 @@ class Inputs:
 
     def add(self, table: str, **cells) -> None:
         """Add a row; cells that are left out are null."""
-        assert set(cells) <= set(SCHEMAS[table])
+        assert set(cells) <= {*SCHEMAS[table], *OPTIONAL_COLUMNS.get(table, ())}
         self.rows[table].append(cells)
 
     def line(self, feed: str, received: datetime = RECEIVED, file: str | None = None, **cells) -> None:
@@ -126,8 +126,10 @@ class Inputs:
         self.add(inbox, upload_id=len(self.rows[inbox]) + 1, file_name=file_name, received_at=received, body=body)
 
     def arrow(self, name: str) -> pa.Table:
-        """One table."""
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
+        """One table, with those optional columns that some row has."""
+        optional = OPTIONAL_COLUMNS.get(name, {}).items()
+        used = {column: kind for column, kind in optional if any(column in row for row in self.rows[name])}
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in (SCHEMAS[name] | used).items()})
         return pa.Table.from_pylist(self.rows[name], schema)
 
     def write(self, folder: Path) -> str:

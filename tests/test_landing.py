@@ -85,6 +85,11 @@ def test_a_provider_without_files_is_an_error(command, tmp_path, caplog):
     assert "matches kw_*.csv" in caplog.text
 
 
+def test_the_one_file_option_rejects_a_second_file(command, caplog):
+    assert main([*command, "--one-file"]) == 2
+    assert "energy should have one file" in caplog.text
+
+
 def test_an_invalid_document_is_refused_with_its_fault(command, tmp_path, caplog):
     write(tmp_path / "config.json", json.dumps(sound_document(timezone="somewhere")))
     assert main(command) == 2
@@ -115,9 +120,9 @@ def test_a_quoted_cell_may_hold_line_breaks_but_a_stray_quote_joins_nothing(spar
     write(tmp_path / "energy_a.csv", ",".join(ENERGY.columns), *quoted)
     strays = ['5" pipe,label,1', "E,label,2", '6" pipe,label,3', '"F,,4']
     write(tmp_path / "energy_b.csv", ",".join(ENERGY.columns), *strays)
-    feed = landing.read_feed(spark, str(tmp_path), ENERGY)
-    assert [serial for _, serial in records(feed.lines, "line_id", "meter_serial")] == [*serials, "E"]
-    assert records(feed.malformed, "line") == [('"F,,4',), ('5" pipe,label,1',), ('6" pipe,label,3',)]
+    feed, unquoted = landing.read_feed(spark, str(tmp_path), ENERGY), ['5" pipe', "E", '6" pipe']
+    assert [serial for _, serial in records(feed.lines, "line_id", "meter_serial")] == [*serials, *unquoted]
+    assert records(feed.malformed, "line") == [('"F,,4',)]
 
 
 def test_any_job_can_be_listed_and_run(spark, inputs, tmp_path, capsys):

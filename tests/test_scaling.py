@@ -174,3 +174,27 @@ def test_a_rerun_picks_its_month_in_the_scan_and_loses_no_line(spark, data_dir,
         assert all(feed.label_column in pushed_filters(staged, feed.table)[0] for feed in FEEDS)
         stated = expected.query(f"-- uses: stage_readings\nFROM stage_readings WHERE billing_month = '{month}'")
         assert_same_rows(staged.toArrow(), stated)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_counted_lookup_copies_only_its_hot_keys(spark, nothing_is_small, monkeypatch, how):
+    monkeypatch.setattr(scaling, "LINES_PER_SALT", 100)
+    lines = spark.range(9000).selectExpr("id AS line_id", "if(id % 3 = 0, -1, id) AS key")
+    table = lines.where("key % 2 != 0").groupBy("key").agg(F.count("*").alias("copies"), F.max("line_id").alias("last"))
+    joined = Lookup(table, ["key"], "copies").join(lines, how).withColumn("task", F.spark_partition_id())
+    rows = joined.collect()
+    plain = lines.join(table, "key", how)
+    assert sorted((row.line_id, row.last) for row in rows) == records(plain, "line_id", "last")
+    assert len({row.task for row in rows if row.key == -1}) > 4
+    assert generated_rows(joined._jdf.queryExecution().executedPlan()) == 3000 + 3000 // 100
+
+
+def generated_rows(step) -> int:
+    """How many rows the generators of an executed plan gave."""
+    if step.nodeName() == "Generate":
+        return step.metrics().apply("numOutputRows").value()
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return generated_rows(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return generated_rows(step.plan())
+    return sum(generated_rows(step.children().apply(place)) for place in range(step.children().size()))
