@@ -58,14 +58,20 @@ def inbox(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def proposed(spark, inbox):
-    rows = {row.header: row for row in uploads.infer_feed_contracts(spark, inbox).collect()}
+def proposed(spark, inbox, tmp_path_factory):
+    out = tmp_path_factory.mktemp("proposals")
+    returned = uploads.infer_feed_contracts(spark, inbox, str(out))
+    stored = spark.read.parquet(f"{out}/proposed_contracts")
+    assert records(returned) == records(stored, *returned.columns)
+    rows = {row.header: row for row in stored.collect()}
+    assert None not in rows
     return lambda header, *terms: tuple(rows[header][term] for term in terms)
 
 
 def test_a_parallel_run_gives_away_zone_unit_and_value_column(proposed):
     terms = "status", "zone_name", "interval_minutes", "unit", "convention", "meter_column", "value_column"
     assert proposed("a;kWh;c;d;e", *terms) == ("confirmed", "Asia/Kathmandu", 15, "kw", "beginning", "e", "d")
+    assert proposed("a;kWh;c;d;e", "compared", "matches") == (141, 94)
 
 
 def test_step_and_convention_do_not_depend_on_the_order_of_lines(proposed):
@@ -84,12 +90,22 @@ def test_a_clock_change_in_the_labels_gives_the_zone_away(proposed, season):
     assert "Europe/London" not in proposed(f"{season};kW", "equal_zones")[0]
 
 
-def test_every_unreadable_family_gets_a_reason(proposed):
-    assert [proposed(header, "status", "reason") for header in (None, "name,desk", "when;what")] == [
-        ("unreadable", "the files are empty"),
-        ("unreadable", "no column holds time labels"),
-        ("unreadable", "no column holds numbers"),
-    ]
+def test_every_unusable_family_gets_a_reason(proposed):
+    terms = "status", "reason", "interval_minutes", "matches"
+    assert proposed("name,desk", *terms) == ("unreadable", "no column holds time labels", None, None)
+    assert proposed("when;what", *terms) == ("proposed", "no column holds numbers", 30, None)
+
+
+def test_a_provider_may_send_a_file_for_each_interval(spark, inputs, tmp_path):
+    inputs.portfolio(1)
+    for meter in ("E-1", "E-2"):
+        inputs.load_month(meter, lambda slot: load(slot) if slot < 20 else None)
+    for slot in range(14):
+        readings = [("E-1", load(slot)), *([("E-2", 10 * load(slot))] if slot < 2 else [])]
+        lines = [f"{meter},{ENDS[slot]:%Y-%m-%dT%H:%M:%SZ},{kwh}" for meter, kwh in readings]
+        inputs.upload(f"tick_{slot}.csv", "\n".join(["a,b,c", *lines]), inbox="onboarding_uploads")
+    checked = uploads.onboard_providers(spark, inputs.write(tmp_path))
+    assert records(checked, "meter_id", "compared", "verdict") == [("E-1", 14, "pass"), ("E-2", 2, "fail")]
 
 
 def test_every_meter_of_a_confirmed_family_is_checked(spark, inbox, tmp_path):
@@ -130,9 +146,9 @@ def test_the_contracts_of_held_out_providers_are_recovered(spark, data_dir):
 def test_a_proposal_can_be_put_in_force_as_it_is(spark, inputs, tmp_path):
     lines = [f"ok|S-{meter}|{hour}:00|2/6/2026|{meter},5" for hour in range(1, 24) for meter in (1, 2)]
     inputs.upload("hourly-0602.dat", "\n".join(["state|unit|time|date|mean kW", *lines]))
-    inputs.upload("power_0602.csv", "start;kWh\n2026-06-02 00:00;1\n2026-06-02 00:30;2")
-    data_dir = inputs.write(tmp_path / "before")
-    free, taken = uploads.infer_feed_contracts(spark, data_dir).orderBy("file_glob").collect()
+    inputs.upload("power_0602.csv", "start;kWh\n2026-06-02 00:00;1\n2026-06-02 00:30;2", inbox="onboarding_uploads")
+    uploads.infer_feed_contracts(spark, inputs.write(tmp_path / "before"), f"{tmp_path}/out")
+    free, taken = spark.read.parquet(f"{tmp_path}/out/proposed_contracts").orderBy("file_glob").collect()
     assert (free.glob_is_taken, taken.glob_is_taken) == (False, True)
 
     terms = {name: value for name, value in free.asDict().items() if name in asdict(POWER)}

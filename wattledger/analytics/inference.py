@@ -29,16 +29,19 @@ _POWER_WORDS = r"(?i)kw(?!h)|power|load|demand"
 _USUAL_ZONES = ("UTC", "Europe/London", "Europe/Berlin", "America/New_York", "America/Chicago", "America/Denver")
 
 # A parallel run confirms a contract with this many agreeing half-hours, and this share of those compared.
-_LEAST_EVIDENCE, _LEAST_AGREEMENT = 12, 0.3
+_LEAST_MATCHES, _LEAST_MATCH_PCT = 12, 30
 
 _HOUR = 3600
 
+# A meter's clock may keep an offset that no zone has. These are all quarter-hours from -12:00 to +14:00.
+_FIXED_OFFSETS = [f"{'-' if at < 0 else '+'}{abs(at) // 60:02}:{abs(at) % 60:02}" for at in range(-720, 841, 15)]
+
 
 def sort_into_families(uploads: DataFrame, cells_span_lines: bool = False) -> DataFrame:
     """Add each upload's ``lines``, its ``header`` line, that line's ``delimiter``, and their hash as ``family``."""
     return (
         sniff_dialect(uploads, cells_span_lines)
-        .selectExpr(*uploads.columns, "lines", "get(lines, 0) AS header", "delimiter")
+        .selectExpr(*uploads.columns, "lines", "get(lines, 0) AS header", "coalesce(delimiter, ',') AS delimiter")
         .withColumn("family", F.expr("md5(to_json(struct(delimiter, header)))"))
     )
 
@@ -63,19 +66,55 @@ def _cells_of(line: str) -> Column:
 
 def _split_lines(files: DataFrame) -> DataFrame:
     """The ``cells`` of every data line that has no more of them than its header has ``names``."""
-    headed = evaluate_once(files.where("delimiter IS NOT NULL"), names=_cells_of("header"))
+    headed = evaluate_once(files.where("header IS NOT NULL"), names=_cells_of("header"))
     lines = data_lines(headed, "received_at", "family", "delimiter", "names")
     return evaluate_once(lines, cells=_cells_of("line")).where("size(cells) <= size(names)").drop("line")
 
 
-def serial_candidates(files: DataFrame) -> DataFrame:
-    """As ``meter_id``, every cell that recurs within some file, as a serial does."""
-    cells = _split_lines(files).select("upload_id", F.explode("cells").alias("meter_id"))
-    return cells.groupBy("upload_id", "meter_id").count().where("count > 1").select("meter_id").distinct()
+def mentioned_meters(files: DataFrame, meters: DataFrame) -> DataFrame:
+    """Those distinct ``meter_id`` of ``meters`` that any cell of ``files`` holds."""
+    cells = _split_lines(files).select(F.explode("cells").alias("meter_id")).distinct()
+    return meters.distinct().join(cells, "meter_id", "left_semi")
+
+
+def _choose_labels(lines: DataFrame) -> DataFrame:
+    """Per family, the ``label`` and any ``clock`` column that make the most lines readable, the leftmost on a tie."""
+
+    def readable(layout: str, before: str = "", after: str = "") -> Column:
+        def place(cell: Column, position: Column) -> Column:
+            label = F.concat(F.lit(before), cell, F.lit(after))
+            return F.when(labels.label_wall_time(label, layout).isNotNull(), position)
+
+        return F.array_compact(F.transform("cells", place))
+
+    def way(layout: str, columns: Column, clocks: Column) -> Column:
+        return F.struct(F.lit(layout).alias("kind"), columns.alias("positions"), clocks.alias("clocks"))
+
+    no_clock = F.lit([-1])
+    ways = F.array(
+        way("iso", readable("iso"), no_clock),
+        way("year_first", readable("year_first"), no_clock),
+        way("day_first", readable("day_first", after=" 0:00"), readable("day_first", before="1/1/2000 ")),
+    )
+    return (
+        lines.select("family", "names", F.inline(ways))
+        .withColumn("position", F.explode("positions"))
+        .withColumn("clock", F.explode("clocks"))
+        .withColumns({"name": F.expr("names[position]"), "clock_name": F.expr("get(names, clock)")})
+        .groupBy("family", "position", "clock", "kind", "name", "clock_name")
+        .count()
+        .groupBy("family")
+        .agg(F.expr("min(struct(-count, position, clock, kind, name, clock_name)) AS best"))
+        .selectExpr(
+            "family",
+            "struct(best.position, best.name, best.kind) AS label",
+            "struct(best.clock AS position, best.clock_name AS name) AS clock",
+        )
+    )
 
 
 def _choose_columns(lines: DataFrame, present: DataFrame) -> DataFrame:
-    """Per family, its best ``label``, ``clock`` and ``meter`` column, and its ``values`` with the likeliest first."""
+    """Per family, its best ``meter`` column, and its ``values`` with the likeliest first."""
     column = ["family", "position", "name"]
     serials = present.select(F.col("meter_id").alias("cell"), F.lit(True).alias("is_serial")).distinct()
 
@@ -112,9 +151,7 @@ def _choose_columns(lines: DataFrame, present: DataFrame) -> DataFrame:
     serial_like = holds_serials | F.expr("filled AND kind = 'text' AND 2 * with_digits > votes")
     named_so = kind.isin("text", "number") & names_meter & ~names_unit & F.expr("commas + points = 0")
     return columns.groupBy("family").agg(
-        F.get(ranked(kind.isin(*labels.LAYOUTS), "votes"), 0).alias("label"),
-        F.get(ranked(kind == "clock", "votes"), 0).alias("clock"),
-        F.get(ranked(serial_like | named_so, holds_serials, names_meter), 0).alias("meter"),
+        F.get(ranked(serial_like | named_so, holds_serials, "serials", names_meter), 0).alias("meter"),
         ranked(kind == "number", names_unit, ~names_meter, F.expr("commas + points")).alias("values"),
     )
 
@@ -143,7 +180,7 @@ def _read_labels(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _measure_rhythm(read: DataFrame, default_zone: str) -> DataFrame:
-    """Per family: its usual ``step``, the ``convention`` that its files' spans show, and its ``jumps``.
+    """Per family: the ``convention`` that its files' spans show, whether labels are ``absolute``, and its ``jumps``.
 
     A jump is a label at which the clock seems to have been put forward or ``back`` by an hour.
     """
@@ -164,15 +201,14 @@ def _measure_rhythm(read: DataFrame, default_zone: str) -> DataFrame:
     shown = F.when(at_midnight & F.isnull("step"), "beginning").when(at_midnight & F.col("closes"), "ending")
     jumped = F.isnull("offset") & (F.col("back") | F.col("step").between(_HOUR + 1, 2 * _HOUR))
     return stepped.groupBy("family").agg(
-        F.mode(F.when(F.col("step").between(60, clock.DAY), F.col("step")), deterministic=True).alias("step"),
         F.mode(shown, deterministic=True).alias("convention"),
         F.expr("2 * count(offset) > count(*) AS absolute"),
         F.collect_set(F.when(jumped & (F.col("wall") % _HOUR == 0), F.struct("wall", "back"))).alias("jumps"),
     )
 
 
-def _all_zones() -> Column:
-    return F.split(F.lit(" ".join(sorted(zone_names()))), " ")
+def _all_zones(*more: str) -> Column:
+    return F.split(F.lit(" ".join([*sorted(zone_names()), *more])), " ")
 
 
 def _zones_by_clock_changes(rhythm: DataFrame) -> DataFrame:
@@ -193,13 +229,23 @@ def _zones_by_clock_changes(rhythm: DataFrame) -> DataFrame:
     )
 
 
+def _usual_steps(read: DataFrame) -> DataFrame:
+    """Per family, the commonest ``step`` of a minute or more between a file's distinct labels; else a half-hour."""
+    in_time = Window.partitionBy("family", "upload_id").orderBy("label")
+    instants = read.where("wall IS NOT NULL").selectExpr("family", "upload_id", "wall - coalesce(offset, 0) AS label")
+    stepped = instants.distinct().withColumn("step", F.col("label") - F.lag("label").over(in_time))
+    commonest = F.mode(F.when(F.col("step") >= 60, F.col("step")), deterministic=True)
+    return stepped.groupBy("family").agg(F.coalesce(commonest, F.lit(clock.HALF_HOUR)).alias("step"))
+
+
 def _best_fit(read: DataFrame, rhythm: DataFrame, present: DataFrame) -> DataFrame:
-    """Per family that a parallel run confirms, the ``fit``: its reading rule, ``zones`` and ``agreement``.
+    """Per family with any match in a parallel run, the ``fit`` with the most: its reading rule and ``zones``.
 
-    Local labels keep the convention that their span shows, since another would only mimic another zone.
+    On a tie the labels keep the convention that their span shows, since another only mimics another zone.
     """
-    conventions = "explode(if(absolute OR convention IS NULL, array('beginning', 'ending'), array(convention)))"
-    ways = rhythm.where("step IS NOT NULL").selectExpr("family", "step", "absolute", f"{conventions} AS convention")
+    ways = rhythm.where(F.col("step") <= clock.DAY).selectExpr(
+        "family", "step", "absolute", "explode(array('beginning', 'ending')) AS convention"
+    )
     readings = (
         read.where("wall IS NOT NULL AND meter_id IS NOT NULL")
         .select("*", F.posexplode("numbers").alias("value", "number"))
@@ -208,20 +254,22 @@ def _best_fit(read: DataFrame, rhythm: DataFrame, present: DataFrame) -> DataFra
     )
     weighed = written(weigh_readings(Lookup(ways, ["family"]).join(readings, spread_by="wall"), present))
 
-    noon = clock.midnight("day") + clock.DAY // 2
-    zone_days = weighed.select("day").distinct().withColumn("zone", F.explode(_all_zones()))
-    offsets = zone_days.withColumn("offset", noon - F.unix_seconds(clock.to_instant(noon, F.col("zone"))))
-    fit = F.struct("evidence", "unit", (-F.col("value")).alias("first"), "convention", "value", "zones", "agreement")
+    hour, zone = F.col("hour"), F.col("zone")
+    zone_hours = weighed.select("hour").distinct().withColumn("zone", F.explode(_all_zones(*_FIXED_OFFSETS)))
+    offsets = zone_hours.where(~clock.is_ambiguous(hour, zone)).withColumn(
+        "offset", hour - F.unix_seconds(clock.to_instant(hour, zone))
+    )
+    named_first = F.sort_array(F.collect_list(F.struct(zone.isin(_FIXED_OFFSETS), zone)))["zone"]
+    fit = "struct(matches, convention <=> shown AS as_shown, unit, -value AS first, convention, value, zones)"
     return (
-        weighed.join(offsets, ["day", "offset"])
+        weighed.join(offsets, ["hour", "offset"])
         .groupBy(*READING_RULE, "zone")
-        .agg(F.sum(F.col("evidence").cast("decimal(20, 3)")).alias("evidence"), F.sum("compared").alias("compared"))
-        .groupBy(*READING_RULE, "evidence")
-        .agg(F.sort_array(F.collect_list("zone")).alias("zones"), F.max("compared").alias("compared"))
-        .withColumn("agreement", F.try_divide(F.col("evidence").cast("double"), "compared"))
+        .agg(F.sum("matches").alias("matches"))
+        .groupBy(*READING_RULE, "matches")
+        .agg(named_first.alias("zones"))
+        .join(rhythm.selectExpr("family", "convention AS shown"), "family")
         .groupBy("family")
-        .agg(F.max(fit).alias("fit"))
-        .where((F.col("fit.evidence") >= _LEAST_EVIDENCE) & (F.col("fit.agreement") >= _LEAST_AGREEMENT))
+        .agg(F.expr(f"max({fit}) AS fit"))
     )
 
 
@@ -248,8 +296,9 @@ def _describe_files(files: DataFrame, known: Providers) -> DataFrame:
 def propose_contracts(files: DataFrame, known: Providers, present: DataFrame, default_zone: str) -> DataFrame:
     """One row per family of a stored table of ``sort_into_families``, with a contract unless it is unreadable.
 
-    ``status`` is ``confirmed`` where the readings agree with the ``present`` series of the same
-    meters, by ``agreement_pct``. Otherwise it is ``proposed`` or ``unreadable``, with a ``reason``.
+    ``status`` is ``proposed`` or, without any readable label, ``unreadable``; ``reason`` says what keeps
+    it from being confirmed. A contract ``has_fit`` if any of its readings agree with the ``present``
+    series of the same meters. Those are worth trying out, and passing to ``confirm_contracts``.
 
     ``zone_basis`` says whether the zone comes from the labels' own ``offset``, the ``parallel_run``, a
     ``clock_change`` in the labels or a ``similar_provider``, or is only the ``default``. Such evidence
@@ -259,9 +308,9 @@ def propose_contracts(files: DataFrame, known: Providers, present: DataFrame, de
     ``readable_pct`` is the share of lines that the proposal reads.
     """
     spark, lines = files.sparkSession, written(_split_lines(files))
-    chosen = written(_choose_columns(lines, present))
-    read = written(_read_labels(lines, chosen.where("label IS NOT NULL")))
-    rhythm = written(_measure_rhythm(read, default_zone))
+    chosen = written(_choose_labels(lines).join(_choose_columns(lines, present), "family"))
+    read = written(_read_labels(lines, chosen))
+    rhythm = written(_measure_rhythm(read, default_zone).join(_usual_steps(read), "family"))
     fits, changing = concurrently(
         spark, lambda: written(_best_fit(read, rhythm, present)), lambda: written(_zones_by_clock_changes(rhythm))
     )
@@ -290,11 +339,9 @@ def _contracts(families: DataFrame, default_zone: str) -> DataFrame:
     )
     fault = """CASE
         WHEN header IS NULL THEN 'the files are empty'
-        WHEN delimiter IS NULL THEN 'the header has a single cell'
         WHEN label IS NULL THEN 'no column holds time labels'
-        WHEN size(values) = 0 THEN 'no column holds numbers'
-        WHEN step IS NULL THEN 'no file has two labels of a meter within a day'
     END"""
+    doubt = "if(size(values) = 0, 'no column holds numbers', 'no parallel run bears out its zone and unit')"
     agreeing = "coalesce(nullif(array_intersect(fit.zones, changing_zones), array()), fit.zones)"
     zones = f"""CASE
         WHEN absolute THEN struct('offset' AS basis, array('UTC') AS names)
@@ -306,10 +353,12 @@ def _contracts(families: DataFrame, default_zone: str) -> DataFrame:
     preferred = F.concat(F.array("similar.zone_name"), F.lit([default_zone, *_USUAL_ZONES]), "zones.names")
     terms = {
         "zone_name": F.get(F.array_intersect(preferred, "zones.names"), 0),
-        "interval_minutes": F.expr("int(step / 60)"),
+        "interval_minutes": F.expr("try_cast(step div 60 AS int)"),
         "unit": F.coalesce(F.when(F.col("step") != _HOUR, F.col("fit.unit")), named_unit, "similar.unit", F.lit("kwh")),
         "convention": F.expr("coalesce(fit.convention, convention, similar.convention, 'ending')"),
         "decimal_mark": F.expr("get(values, value_no).decimal_mark"),
+        "register_kind": F.lit("interval"),
+        "sign_rule": F.lit("positive"),
         "label_layout": F.col("label.kind"),
         "meter_column": F.col("meter.name"),
         "label_column": F.col("label_column"),
@@ -323,13 +372,29 @@ def _contracts(families: DataFrame, default_zone: str) -> DataFrame:
         "family",
         "header",
         F.col("delimiter").alias("field_delimiter"),
-        F.expr("if(fault IS NOT NULL, 'unreadable', if(fit IS NULL, 'proposed', 'confirmed')) AS status"),
-        F.expr("coalesce(fault, if(fit IS NULL, 'no parallel run bears out its zone and unit', NULL)) AS reason"),
+        F.expr("if(fault IS NOT NULL, 'unreadable', 'proposed') AS status"),
+        F.expr(f"coalesce(fault, {doubt}) AS reason"),
         "usual.file_glob",
         *[F.when(F.isnull("fault"), term).alias(name) for name, term in terms.items()],
         "glob_is_taken",
         "files",
         "data_rows",
         F.expr("try_divide(100 * coalesce(read, 0), data_rows) AS readable_pct"),
-        F.expr("100 * fit.agreement AS agreement_pct"),
+        F.expr("fit IS NOT NULL AS has_fit"),
     )
+
+
+def confirm_contracts(proposals: DataFrame, checked: DataFrame) -> DataFrame:
+    """Call those proposals ``confirmed`` whose meters, ``checked`` under the family's name, agree well enough.
+
+    These have no ``reason``, and the number of half-hours ``compared`` and of ``matches`` among them.
+    """
+    counts = checked.groupBy(F.col("provider").alias("family")).agg(
+        *[F.sum(name).alias(name) for name in ("compared", "matches")]
+    )
+    convincing = counts.where(f"matches >= {_LEAST_MATCHES} AND 100 * matches >= {_LEAST_MATCH_PCT} * compared")
+    verdict = {
+        "status": F.expr("if(matches IS NULL, status, 'confirmed')"),
+        "reason": F.expr("if(matches IS NULL, reason, NULL)"),
+    }
+    return proposals.join(convincing, "family", "left").withColumns(verdict).drop("has_fit")

@@ -16,17 +16,17 @@ READING_RULE = ("family", "value", "convention", "unit")
 # The world's clocks run from 12 hours behind UTC to 14 ahead, in steps of a quarter of an hour.
 _HALF_HOURS_AHEAD = (-24, 28)
 
-# A half-hour counts as evidence in full if the two sides are equal, and not at all from this far apart.
-_EVIDENCE_RANGE = 0.1
+# Two readings of a half-hour match if the new one is within this share of the present one.
+TOLERANCE_PCT = 1
 
 
 def weigh_readings(readings: DataFrame, present: DataFrame) -> DataFrame:
-    """How well each ``READING_RULE`` and clock ``offset`` fit the ``present`` series, day by day.
+    """How well each ``READING_RULE`` and clock ``offset`` fit the ``present`` series, hour by hour.
 
     ``readings`` has one row per family, candidate ``value`` column and ``convention``, meter and
     label, with the label's ``wall`` time, the ``number`` and the family's ``step``. Where labels are
-    ``absolute``, the wall time is that of UTC. The result has the half-hours ``compared`` and the
-    ``evidence`` among them.
+    ``absolute``, the wall time is that of UTC. The result has the ``matches`` in each ``hour`` of
+    the labels' clock, where there are any.
     """
     begins = F.expr("if(convention = 'beginning', step, 0)")
     key = ["family", "value", "convention", "meter_id", "absolute", "step", "quarter"]
@@ -37,32 +37,32 @@ def weigh_readings(readings: DataFrame, present: DataFrame) -> DataFrame:
         F.col("number").alias("kwh"),
     )
     whole = spread_over_half_hours(shifted, key).where(F.col("covered_seconds") == clock.HALF_HOUR)
-    dated = whole.withColumn("day", clock.local_day("interval_end", "UTC"))
+    wall = F.unix_seconds("interval_end") - 1
+    dated = whole.withColumn("hour", wall - F.pmod(wall, F.lit(2 * clock.HALF_HOUR)))
+    near = [F.left(clock.date_of(wall + days * clock.DAY).cast("string"), F.lit(7)) for days in (-1, 1)]
 
     ahead = F.when(F.col("absolute"), F.lit([0])).otherwise(F.sequence(*map(F.lit, _HALF_HOURS_AHEAD)))
     slot = F.expr(f"int((unix_seconds(interval_end) - unix_seconds(month_start)) div {clock.HALF_HOUR}) - ahead - 1")
-    known = F.nullif(F.get("kwh", slot), F.lit(0))
-
-    def evidence(kwh: Column) -> Column:
-        return F.sum(F.greatest(1 - F.abs(kwh / F.col("known") - 1) / _EVIDENCE_RANGE, F.lit(0)))
-
+    units = {"kwh": F.col("energy"), "kw": F.expr("energy * step / 3600")}
+    way = ["family", "value", "convention", "hour", "offset"]
     return (
-        dated.withColumn("billing_month", F.expr("left(string(day), 7)"))
+        dated.withColumn("billing_month", F.explode(F.array_distinct(F.array(*near))))
         .join(present.select(*SERIES, "month_start", "kwh"), list(SERIES))
         .withColumn("ahead", F.explode(ahead))
-        .withColumns({"known": known, "offset": F.col("ahead") * clock.HALF_HOUR + F.col("quarter")})
-        .groupBy("family", "value", "convention", "day", "offset")
-        .agg(
-            F.count("known").alias("compared"),
-            evidence(F.col("energy")).alias("kwh"),
-            evidence(F.expr("energy * step / 3600")).alias("kw"),
-        )
-        .unpivot(["family", "value", "convention", "day", "offset", "compared"], ["kwh", "kw"], "unit", "evidence")
+        .withColumns({"known": F.get("kwh", slot), "offset": F.col("ahead") * clock.HALF_HOUR + F.col("quarter")})
+        .groupBy(*way)
+        .agg(*[F.count_if(_matches(kwh, TOLERANCE_PCT)).alias(unit) for unit, kwh in units.items()])
+        .unpivot(way, list(units), "unit", "matches")
+        .where("matches > 0")
     )
 
 
+def _matches(kwh: Column, tolerance_pct: float) -> Column:
+    return F.abs(kwh - F.col("known")) <= F.abs("known") * (tolerance_pct / 100)
+
+
 def check_meters(
-    half_hours: DataFrame, present: DataFrame, tolerance_pct: float = 1, pass_pct: float = 90
+    half_hours: DataFrame, present: DataFrame, tolerance_pct: float = TOLERANCE_PCT, pass_pct: float = 90
 ) -> DataFrame:
     """Per ``provider`` and ``meter_id`` of regridded half-hours: what it read, and how that compares.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ from wattledger.sources.tables import Tables
 # Local time as a fixed offset. A wrong clock may name a year in which the zone kept solar time, off the grid.
 _LOCAL_OFFSET = "+02:00"
 
+_PROPOSAL_COLUMNS = (
+    *("header", "field_delimiter", "status"),
+    *("label_layout", "label_column", "clock_column", "interval_minutes"),
+    *("meter_column", "value_column", "decimal_mark", "unit", "convention", "zone_name"),
+    *("compared", "matches"),
+)
+
 
 def _inspect(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Providers]:
     tables = Tables(spark, data_dir)
@@ -90,55 +99,89 @@ def feed_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.audit_contracts(*_inspect(spark, data_dir))
 
 
-def land_on_grid(inspected: DataFrame, providers: Providers, out: OutputFolder, zone: str = _LOCAL_OFFSET) -> DataFrame:
-    """Write and return the half-hours of whole months for every provider and series in the ``inspected`` files.
+class Regridded:
+    """The ``half_hours`` of whole months for every provider and series in the ``inspected`` files, and their ``lines``.
 
-    A content counts once, at its first arrival, and the last reading of an interval wins. Files and
-    lines that give no reading are set aside, and partly covered half-hours are listed.
+    A content counts once, at its first arrival, and the last reading of an interval wins.
     """
-    files = inspected.where("status = 'ok'").withColumn("content_hash", uploads.content_hash())
-    counted = files.join(written(uploads.first_carriers(files).select("upload_id")), "upload_id", "left_semi")
-    lines = written(uploads.normalize_lines(uploads.scan_lines(counted, providers), providers))
-    series = ["series_id", "provider"]
-    needed = uploads.series_readings(lines).select(*series, "interval_end", "kwh", *uploads.UPLOAD_ARRIVAL, "line_no")
-    readings = providers.with_terms(uploads.last_readings(needed), "interval_minutes")
-    spread = regrid.spread_over_half_hours(readings.withColumn("seconds", F.col("interval_minutes") * 60), series)
-
-    half_hours = written(regrid.with_flags(written(spread), ["provider", "series_id"], zone))
-    months = [row[0] for row in half_hours.select("billing_month").distinct().collect()]
-    partly_covered = half_hours.where("flag = 'estimated'")
-    concurrently(
-        out.spark,
-        lambda: out.publish(months, half_hour_readings=half_hours, partly_covered=partly_covered),
-        lambda: out.write("rejected_uploads", uploads.rejected_uploads(inspected)),
-        lambda: out.write("rejected_lines", uploads.rejected_lines(lines)),
-    )
-    return half_hours
+
+    def __init__(self, inspected: DataFrame, providers: Providers, zone: str = _LOCAL_OFFSET) -> None:
+        self.inspected = inspected
+        files = inspected.where("status = 'ok'").withColumn("content_hash", uploads.content_hash())
+        counted = files.join(written(uploads.first_carriers(files).select("upload_id")), "upload_id", "left_semi")
+        self.lines = written(uploads.normalize_lines(uploads.scan_lines(counted, providers), providers))
+
+        series, order = ["series_id", "provider"], [*uploads.UPLOAD_ARRIVAL, "line_no"]
+        needed = uploads.series_readings(self.lines).select(*series, "interval_end", "kwh", *order)
+        readings = providers.with_terms(uploads.last_readings(needed), "interval_minutes")
+        spread = regrid.spread_over_half_hours(readings.withColumn("seconds", F.col("interval_minutes") * 60), series)
+        self.half_hours = written(regrid.with_flags(written(spread), ["provider", "series_id"], zone))
+
+    def publish(self, out: OutputFolder, chosen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write the half-hours, the partly covered ones, and the files and lines that gave no reading.
+
+        ``chosen`` may narrow each of these tables down by its ``provider``.
+        """
+        half_hours = chosen(self.half_hours)
+        months = [row[0] for row in half_hours.select("billing_month").distinct().collect()]
+        partly_covered = half_hours.where("flag = 'estimated'")
+        concurrently(
+            out.spark,
+            lambda: out.publish(months, half_hour_readings=half_hours, partly_covered=partly_covered),
+            lambda: out.write("rejected_uploads", uploads.rejected_uploads(chosen(self.inspected))),
+            lambda: out.write("rejected_lines", uploads.rejected_lines(chosen(self.lines))),
+        )
 
 
 def regrid_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every provider's files on the monthly half-hour grid, whatever their step and zone."""
-    return land_on_grid(*_inspect(spark, data_dir), OutputFolder(spark, out_dir))
+    regridded = Regridded(*_inspect(spark, data_dir))
+    regridded.publish(OutputFolder(spark, out_dir))
+    return regridded.half_hours
 
 
-def _present_series(tables: Tables, files: DataFrame) -> DataFrame:
-    """The energy feed's series of the meters that ``files`` mention. Other lines are dropped before any shuffle."""
-    run = Ingestion(tables, feeds=[ENERGY])
-    mentioned = written(inference.serial_candidates(files))
-    run.staged_by_feed = {feed: lines_of(rows, mentioned, ["meter_id"]) for feed, rows in run.staged_by_feed.items()}
-    return run.feed_series
+class _Trial:
+    """Infers the ``proposals`` for families of ``files``, and tries out those that a parallel run speaks for.
 
+    Their files are ``regridded`` by the proposed contract, with the family as provider, and every meter
+    is ``checked`` against the energy feed. That outcome, and no estimate, confirms a contract.
+    """
 
-def infer_feed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed contract, or the reason for none, for each family of files that no contract in force can read."""
+    def __init__(self, tables: Tables, files: DataFrame, known: Providers) -> None:
+        present = self._present_series(tables, files)
+        guesses = written(inference.propose_contracts(files, known, present, DEFAULT_POLICY.zone))
+        promising = guesses.where("has_fit").withColumn("documented_convention", F.expr("string(NULL)"))
+        providers = Providers(promising.withColumnRenamed("family", "provider"))
+        tried = Lookup(promising.select("family"), ["family"]).join(files, "left_semi", "upload_id")
+        fitted = tried.withColumn("fitting", F.array("family")).drop("family", "header", "delimiter")
+        self.regridded = Regridded(uploads.inspect_lines(fitted, providers), providers)
+        half_hours = self.regridded.half_hours.withColumnRenamed("series_id", "meter_id")
+        self.checked = written(check_meters(half_hours, present))
+        self.proposals = written(inference.confirm_contracts(guesses, self.checked))
+
+    @staticmethod
+    def _present_series(tables: Tables, files: DataFrame) -> DataFrame:
+        """The energy feed's series of the meters that ``files`` mention. Other lines are not shuffled."""
+        run, serials = Ingestion(tables, feeds=[ENERGY]), tables[ENERGY.table].select(ENERGY.meter_column)
+        mentioned = written(inference.mentioned_meters(files, serials.toDF("meter_id")))
+        run.staged_by_feed = {ENERGY.provider: lines_of(run.staged, mentioned, ["meter_id"])}
+        return run.feed_series
+
+
+def infer_feed_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A contract for each family of files that are being onboarded or fit no provider, unless it has no labels.
+
+    The table ``proposed_contracts`` also has the evidence for each, and the reason if it is not confirmed.
+    """
     tables, (inspected, providers) = Tables(spark, data_dir), _inspect(spark, data_dir)
-    unread = [inference.sort_into_families(inspected.where("status != 'ok'").select(*tables["raw_uploads"].columns))]
+    unmatched = inspected.where("status = 'unmatched'").select(*tables["raw_uploads"].columns)
+    unread = [inference.sort_into_families(unmatched)]
     if "onboarding_uploads" in tables:
         unread.append(inference.sort_into_families(tables["onboarding_uploads"], cells_span_lines=True))
     # The two inboxes number their uploads independently.
-    apart = [rows.withColumn("upload_id", F.struct(F.lit(inbox), "upload_id")) for inbox, rows in enumerate(unread)]
-    files = written(union_all(apart).drop("body"))
-    return inference.propose_contracts(files, providers, _present_series(tables, files), DEFAULT_POLICY.zone)
+    apart = [rows.withColumn("upload_id", F.struct("upload_id", F.lit(inbox))) for inbox, rows in enumerate(unread)]
+    trial = _Trial(tables, written(union_all(apart).where("header IS NOT NULL")), providers)
+    return OutputFolder(spark, out_dir).write("proposed_contracts", trial.proposals).select(*_PROPOSAL_COLUMNS)
 
 
 def onboard_providers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,19 +192,19 @@ def onboard_providers(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     files = written(inference.sort_into_families(tables["onboarding_uploads"], cells_span_lines=True))
-    present, nobody = _present_series(tables, files), Providers(contract_table(spark, []))
-    proposals = written(inference.propose_contracts(files, nobody, present, DEFAULT_POLICY.zone))
+    trial = _Trial(tables, files, Providers(contract_table(spark, [])))
+    contracts = trial.proposals.where("status = 'confirmed'").withColumnRenamed("family", "provider")
+    confirmed = Lookup(contracts.select("provider", "header", "field_delimiter"), ["provider"])
+    reasons = Lookup(trial.proposals.where("reason IS NOT NULL").select("family", "reason"), ["family"])
 
-    confirmed = proposals.where("status = 'confirmed'").withColumnRenamed("family", "provider")
-    providers = Providers(out.write("contracts", confirmed.withColumn("documented_convention", F.expr("string(NULL)"))))
-    judged = Lookup(proposals.select("family", "reason"), ["family"]).join(files, spread_by="upload_id")
-    out.write("unconfirmed_uploads", judged.where("reason IS NOT NULL").drop("lines"))
+    def taken_on(rows: DataFrame) -> DataFrame:
+        return confirmed.join(rows, "left_semi", "upload_id" if "upload_id" in rows.columns else "interval_end")
 
-    accepted = judged.where("reason IS NULL").selectExpr(
-        *tables["onboarding_uploads"].columns, "lines", "array(family) AS fitting"
+    set_aside = reasons.join(files.drop("lines"), spread_by="upload_id")
+    concurrently(
+        spark,
+        lambda: out.publish(contracts=contracts, unconfirmed_uploads=set_aside),
+        lambda: trial.regridded.publish(out, taken_on),
     )
-    half_hours = land_on_grid(uploads.inspect_lines(accepted, providers), providers, out)
-    checked = check_meters(half_hours.withColumnRenamed("series_id", "meter_id"), present)
-    figures = checked.drop("provider").columns
-    named = providers.with_terms(checked.select(*figures, "provider"), "header", "field_delimiter")
-    return named.select("header", "field_delimiter", *figures)
+    checked = confirmed.join(trial.checked, spread_by="meter_id")
+    return checked.select("header", "field_delimiter", *trial.checked.drop("provider").columns)
