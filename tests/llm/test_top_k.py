@@ -7,6 +7,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpus import vectors
 from wattledger.llm import queries
@@ -39,11 +40,24 @@ def test_ties_negative_scores_and_copies(spark, lists):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, -0.01]), (1, [-1.0, 2.0]), (1, [-1.0, 2.0]), (2, [0.5, 0.5])]
-    unusable = [(5, None), (10, [1.0, None]), (15, [math.nan, 1.0]), (3, [math.inf]), (4, [1e30]), (None, [1.0, 1.0])]
+    unusable = [(5, None), (10, [1.0, None]), (15, [math.nan, 1.0]), (3, [math.inf]), (None, [1.0, 1.0])]
     assert searched(spark, usable + unusable, 20, block_rows=1) == [(0, 1, 2, 2016), (0, 2, 1, -4224)]
     assert searched(spark, [], 20) == []
 
 
+def test_large_vectors_are_scored_exactly(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [2e7, 0.0]), (20, [2e7, 1.0])]
+    assert len(scored_in_full(rows, 20)) == 6
+    assert searched(spark, rows, 20) == scored_in_full(rows, 20)
+
+
+def test_only_a_returned_score_has_to_fit(spark):
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [1e30, 3.0, -1e30]), (2, [1.0]), (3, [-1e30])]
+    assert searched(spark, rows, 2) == [(0, 1, 1, 3 * 4096), (0, 2, 2, 4096)]
+    with pytest.raises(SparkRuntimeException, match="score of 3 for 0"):
+        searched(spark, rows, 3)
+
+
 def test_the_sample_embeddings_agree_with_sql(spark, data_dir):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW embeddings AS FROM '{data_dir}/embeddings.parquet'")

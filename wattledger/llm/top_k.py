@@ -11,11 +11,15 @@ Top-K Query Calculation in Distributed Networks" (2004).
 
 Partial scores can be negative, so a partial sum is no lower bound, and the first phase resolves its
 totals too. Queries grow with the data; they and their cutoffs reach the lists in blocks.
+
+A *wide* vector is so long that its sums may not fit 64 bits. It stays out of the lists, and all its
+scores are resolved in integers of any size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -32,21 +36,22 @@ from wattledger.session import written
 # Between vectors with a smaller squared length, every score and partial sum fits in 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**60
 
+# A score of this size or more is cut to it, and cannot be returned.
+_OVERFLOW = 2**63 - 2
+
 _TILE = ["query_block", "row_block"]
 _ENTRIES = "query_id long, query_block int, row_block int, vec_ids array<long>, partials array<long>"
 _PAIRS_AT_ONCE = 2**12
 
 
 def quantized(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` with the components ``floor(scale * x)`` of ``embedding``.
+    """``vec_id`` and the ``vector`` of whole numbers ``floor(scale * x)``, computed and kept as doubles.
 
-    Left out are vectors that are null, hold a null or non-finite component, or are so large that a
-    score could overflow 64 bits.
+    Left out are the vectors that are null, or in which one of those numbers is null or not finite.
     """
     scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    vector = F.transform(scaled, lambda value: F.floor(value)).alias("vector")
-    return vectors.where(squared_length < _MAX_SQUARED_LENGTH).select("vec_id", vector)
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2**53, F.floor(x).cast("double")).otherwise(x))
+    return vectors.where(F.forall(scaled, lambda x: F.abs(x) < math.inf)).select("vec_id", whole.alias("vector"))
 
 
 class _Layout(NamedTuple):
@@ -70,7 +75,8 @@ def top_k(
     Both tables are as ``quantized`` returns them. Ties go to the smaller id, and a candidate with
     the query's own id is skipped. A shorter vector counts as filled up with zeros. Rows without an
     id take no part, and of rows with the same id the least vector stands for all. If either table
-    is empty, so is the result.
+    is empty, so is the result. Vectors may have any size, but it is an error if a score in the
+    result does not fit 64 bits.
     """
     if min(k, lists, block_queries, block_rows) < 1:
         raise ConfigurationError("k, the number of lists and the block sizes must be 1 or more")
@@ -83,12 +89,15 @@ def top_k(
     last = F.max(F.struct("rank", "score", "vec_id"))
     opening = _best(queries, candidates, layout).groupBy("query_id")
     cutoffs = opening.agg(last["score"].alias("cutoff"), last["vec_id"].alias("cutoff_id"))
-    return _best(written(queries.join(cutoffs, "query_id")), candidates, layout)
+    best = _best(written(queries.join(cutoffs, "query_id")), candidates, layout)
+    too_large = F.raise_error(F.format_string("the score of %d for %d does not fit 64 bits", "vec_id", "query_id"))
+    return best.withColumn("score", F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(too_large))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     named = vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return named.agg(F.min("vector").alias("vector"))
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+    return named.agg(F.min("vector").alias("vector")).withColumn("wide", squared_length >= _MAX_SQUARED_LENGTH)
 
 
 def _blocks(rows: DataFrame, size: int) -> int:
@@ -114,7 +123,7 @@ def _best(queries: DataFrame, candidates: DataFrame, layout: _Layout) -> DataFra
 
     def by_list(rows: DataFrame) -> DataFrame:
         dealt = F.filter("vector", lambda _, dimension: dimension % layout.lists == F.col("list_no"))
-        return rows.withColumn("list_no", every(layout.lists)).withColumn("vector", dealt)
+        return rows.where("NOT wide").withColumn("list_no", every(layout.lists)).withColumn("vector", dealt)
 
     lists = candidate_tiles(by_list(candidates)).groupBy(*_TILE, "list_no")
     asked = query_tiles(by_list(queries)).groupBy(*_TILE, "list_no")
@@ -130,7 +139,7 @@ def _best(queries: DataFrame, candidates: DataFrame, layout: _Layout) -> DataFra
 
 def _matrices(queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The vectors of both tables, cut to the dimensions that both have."""
-    left, right = (as_matrix(table["vector"].combine_chunks(), np.int64) for table in (queries, candidates))
+    left, right = (as_matrix(table["vector"].combine_chunks(), np.float64) for table in (queries, candidates))
     width = min(left.shape[1], right.shape[1])
     return left[:, :width], right[:, :width]
 
@@ -178,18 +187,36 @@ def _resolve(layout: _Layout, gathered: pa.Table, candidates: pa.Table) -> pa.Ta
     (query, row), scores = np.divmod(pairs, len(vec_ids)), np.zeros(len(pairs), np.int64)
     np.add.at(scores, pair_of_entry, partials.flatten().to_numpy())
 
-    needed, alive = np.iinfo(np.int64).min, np.ones(len(pairs), bool)
+    alive = np.ones(len(pairs), bool)
     if "cutoff" in queries.column_names:
-        needed = _score_needed(queries, query, vec_ids[row])
+        needed = _score_needed(queries, query, vec_ids[row]).clip(-(2**62), 2**62)
         alive = scores + (layout.lists - seen) * ((needed - 1) // layout.lists) >= needed
 
     left, right = _matrices(queries, candidates)
     unresolved = np.flatnonzero(alive & (seen < layout.lists))
     for start in range(0, len(unresolved), _PAIRS_AT_ONCE):
         part = unresolved[start : start + _PAIRS_AT_ONCE]
-        scores[part] = np.einsum("pd,pd->p", left[query[part]], right[row[part]])
+        scores[part] = np.einsum("pd,pd->p", left[query[part]].astype(np.int64), right[row[part]].astype(np.int64))
 
-    best = np.flatnonzero(alive & (scores >= needed))
+    found = [(query[alive], row[alive], scores[alive]), *_wide_scores(queries, candidates, left, right, layout.k)]
+    query, row, scores = map(np.concatenate, zip(*found, strict=True))
+    best = np.flatnonzero(query_ids[query] != vec_ids[row])
+    if "cutoff" in queries.column_names:
+        best = best[scores[best] >= _score_needed(queries, query[best], vec_ids[row[best]])]
     best = best[np.lexsort((row[best], -scores[best], query[best]))]
     best = best[np.arange(len(best)) - np.searchsorted(query[best], query[best]) < layout.k]
     return pa.table({"query_id": query_ids[query[best]], "vec_id": vec_ids[row[best]], "score": scores[best]})
+
+
+def _wide_scores(
+    queries: pa.Table, candidates: pa.Table, left: np.ndarray, right: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query by query, the best of a tile's pairs with a wide vector: query numbers, row numbers and scores."""
+    wide_queries, wide_rows = queries["wide"].to_numpy(), np.flatnonzero(candidates["wide"].to_numpy())
+    as_integers = np.frompyfunc(int, 1, 1)
+    for query in range(len(queries)) if len(wide_rows) else np.flatnonzero(wide_queries):
+        rows = np.arange(len(candidates)) if wide_queries[query] else wide_rows
+        scores = (as_integers(right[rows]) * as_integers(left[query])).sum(axis=1, initial=0)
+        scores = scores.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
+        best = np.argsort(-scores, kind="stable")[: k + 1]
+        yield np.full(len(best), query), rows[best], scores[best]
