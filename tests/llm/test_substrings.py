@@ -79,8 +79,11 @@ def test_emptied_documents_go_and_odd_ids_have_their_place(spark):
     a, b = prose(60, "a"), prose(60, "b")
     rows = [(1, a), (1, a), (2, a), (None, f"{a}\nown"), (None, b), (None, b), (3, ""), (4, None)]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1).cast("long"))
+    own = ("removed_words", "removed_spans", "spans", "remainder")
+    docs = docs.withColumns(dict.fromkeys(own, F.lit("mine")))
     left = drop_repeats(docs)
     assert left.dtypes == docs.dtypes
+    assert set(left.select(*own).collect()) == {("mine",) * 4}
     expected = [(1, a, -1), (1, a, -1), (None, "own", 3), (None, b, -1), (None, b, -1), (3, "", -1), (4, None, -1)]
     assert Counter(left.select("doc_id", "text", "n_chars").collect()) == Counter(expected)
 

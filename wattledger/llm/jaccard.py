@@ -48,7 +48,8 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
     A text with fewer words is a single shingle; a null or blank one links with nothing. A null id
     comes after all others and is the ``class_id`` only of a class without any other. Rows with a
     repeated id are compared like any others, and a hash of the row decides which is kept; identical
-    rows are linked and get the same result. An empty table gives an empty result.
+    rows are linked and get the same result. Very long texts are compared whole, and an empty table
+    gives an empty result.
     """
     classes = _classes(docs, threshold, shingle_words, tolerance)
     class_id = F.nullif(F.col("class_first.row_id"), F.lit(LAST_ID)).alias("class_id")

@@ -35,29 +35,35 @@ def remove_repeats(
     a Jaccard similarity of ``threshold`` or more; the bands are tuned to ``miss`` at most that share
     of the pairs exactly at it. Repeated paragraphs go where, alone or in a row, they come to
     ``min_words``, so a common short line stays. So does whatever repeats only within one document.
-    Any other run of ``min_words`` words goes if an earlier document has it word for word. Case and
-    the kind of white space are ignored throughout.
+    Any other run of ``min_words`` words goes if an earlier document has the same words, as far as a
+    64-bit hash can tell. Case and the kind of white space are ignored, and long texts are read to the end.
 
     Every row comes back, with ``removed_spans`` (word numbers from 0, ``stop`` excluded) and their
     total as ``removed_words``. Rows that lose nothing, such as null and empty texts, are unchanged;
     in the others ``n_chars``, if there is one, is renewed. Rows with one id count as one document,
     and those without an id as the last. An empty table gives an empty result.
     """
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    reported = F.col("row").withField("removed_words", words).withField("removed_spans", F.col("spans"))
+    return _cut(docs, min_words, threshold, shingle_words, miss).select(reported.alias("row")).select("row.*")
+
+
+def drop_repeats(
+    docs: DataFrame, min_words: int = 50, threshold: float = 0.8, shingle_words: int = 5, miss: float = 1e-3
+) -> DataFrame:
+    """What ``remove_repeats`` leaves, without the rows that lost every word. It adds and replaces no column."""
+    cut = _cut(docs, min_words, threshold, shingle_words, miss)
+    return cut.where("size(spans) = 0 OR row.text != ''").select("row.*")
+
+
+def _cut(docs: DataFrame, min_words: int, threshold: float, shingle_words: int, miss: float) -> DataFrame:
+    """Each ``row`` as a struct without its repeated ``spans``, which stay outside it."""
     found = _repeated_spans(keyed_texts(docs), min_words, threshold, shingle_words, miss)
     spans = F.coalesce("spans", F.array().cast(SPANS))
     marked = keyed(docs).join(found.hint("shuffle_hash"), ROW_KEY, "left").withColumn("spans", spans)
     cut = evaluate_once(marked, remainder=without_spans(F.col("row.text"), F.col("spans")))
-
-    words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     row = F.when(F.size("spans") > 0, with_text(docs, F.col("remainder"))).otherwise(F.col("row"))
-    reported = F.col("row").withField("removed_words", words).withField("removed_spans", F.col("spans"))
-    return evaluate_once(cut, row=row).select(reported.alias("row")).select("row.*")
-
-
-def drop_repeats(docs: DataFrame, **options) -> DataFrame:
-    """What ``remove_repeats`` leaves, in the columns of ``docs`` and without the rows that lost every word."""
-    cleaned = remove_repeats(docs, **options).where((F.col("removed_words") == 0) | (F.col("text") != ""))
-    return cleaned.drop(*{"removed_words", "removed_spans"} - set(docs.columns))
+    return evaluate_once(cut, row=row)
 
 
 @stored

@@ -35,9 +35,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", rules
     the longer host, then ``block``. With none, ``rule`` is null and the verdict is ``default``. A
     rule without a host, with an unknown verdict or with a path that lacks its ``/`` raises.
 
-    Each row is judged alone, so repeated rows stay repeated, and either table may be empty. The
-    filters that a task receives take under 12 bytes per rule; a list of more than ``rules_per_pass``
-    is applied in several passes, with the same result.
+    Each row is judged alone, however long its URL, so repeated rows stay repeated, and either table
+    may be empty. The filters that a task receives take under 12 bytes per rule; a list of more than
+    ``rules_per_pass`` is applied in several passes, with the same result.
     """
     rules = written(_checked(rules, default))
     shapes = F.to_json(F.collect_set(F.struct("labels", "path_length")))
