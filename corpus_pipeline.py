@@ -5,7 +5,8 @@ return the columns of the documents, further ones included.
 
 A null text is scored and tokenised as an empty one, has no duplicates, and gives the mix no words.
 Null is a source like any other, and a null id comes after all others. Of identical rows, only one
-passes the second stage. An empty table stays empty.
+passes the second stage, and of copies or repeated passages the one with the smallest id stays. Very
+long texts are read whole by every stage. An empty table stays empty.
 """
 
 from __future__ import annotations
