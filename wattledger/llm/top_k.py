@@ -42,6 +42,7 @@ _OVERFLOW = 2**63 - 2
 _TILE = ["query_block", "row_block"]
 _ENTRIES = "query_id long, query_block int, row_block int, vec_ids array<long>, partials array<long>"
 _PAIRS_AT_ONCE = 2**12
+_SCORES_AT_ONCE = 2**22
 
 
 def quantized(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -67,8 +68,8 @@ def top_k(
     candidates: DataFrame,
     k: int,
     lists: int = 2,
-    block_queries: int = 1024,
-    block_rows: int = 4096,
+    block_queries: int = 8192,
+    block_rows: int = 16384,
 ) -> DataFrame:
     """The ``k`` best candidates of each query, or all if there are fewer: ``query_id, rank, vec_id, score``.
 
@@ -150,13 +151,20 @@ def _score_needed(queries: pa.Table, query: np.ndarray, vec_ids: np.ndarray) ->
 
 
 def _read_list(layout: _Layout, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """One list's entries for each query: its best ``k``, or all that reach their share of the cutoff."""
+    """One list's entries for each query. A tile is large to save shuffling, so it is scored a few queries at a time."""
     left, right = _matrices(queries, candidates)
     largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1]
-    exact_type = np.float64 if largest < 2**53 else np.int64
-    partials = (left.astype(exact_type) @ right.astype(exact_type).T).astype(np.int64)
-    vec_ids = candidates["vec_id"].to_numpy()
+    if largest >= 2**53:
+        left, right = left.astype(np.int64), right.astype(np.int64)
+    vec_ids, step = candidates["vec_id"].to_numpy(), _SCORES_AT_ONCE // (len(candidates) + 1) + 1
+    parts = (slice(start, start + step) for start in range(0, max(len(queries), 1), step))
+    return pa.concat_tables(
+        _entries(layout, queries[part], vec_ids, (left[part] @ right.T).astype(np.int64)) for part in parts
+    )
+
 
+def _entries(layout: _Layout, queries: pa.Table, vec_ids: np.ndarray, partials: np.ndarray) -> pa.Table:
+    """Of each query's ``partials``, its best ``k``, or all that reach their share of its cutoff."""
     if "cutoff" in queries.column_names:
         shares = -(-queries["cutoff"].to_numpy() // layout.lists)
         query, row = np.nonzero(partials >= shares[:, None])
