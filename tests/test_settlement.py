@@ -128,7 +128,8 @@ def test_a_rerun_replaces_its_months_even_with_nothing(spark, inputs, tmp_path):
         return [month for (month,) in records(spark.read.parquet(f"{out}/{table}"), "billing_month")]
 
     settle_month(spark, inputs.write(tmp_path / "first"), str(out))
-    assert {path.name for path in out.iterdir()} == {*CONTROL_COLUMNS, "withheld", "quarantine", "conflicts"}
+    beside = {"withheld", "quarantine", "conflicts", "warnings", "_inputs"}
+    assert {path.name for path in out.iterdir()} == {*CONTROL_COLUMNS, *beside}
     assert months_in("site_totals") == [JUNE, "2026-07"]
 
     inputs.energy("M", at("2026-07-02 10:00"), -1)

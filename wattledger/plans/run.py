@@ -15,7 +15,7 @@ from dataclasses import replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError, WithheldError
@@ -120,8 +120,11 @@ class Ingestion:
     def input_stamp(self) -> str:
         """Changes with anything that decides the rows without a month: the lines, the configuration, the rules.
 
-        Feeds are only ever added to, so their lines are told apart by two narrow columns.
+        Feeds are only ever added to, so their lines are told apart by two narrow columns. A feed that
+        is no stored table would have to be worked out once more for that, and always counts as changed.
         """
+        if not all(self.tables.is_stored(feed.table) for feed in self.feeds):
+            return uuid.uuid4().hex
         inputs = {name: self.tables[name] for name in CONFIGURATION_KEYS}
         inputs |= {feed.table: self.tables[feed.table].select(*ARRIVAL) for feed in self.feeds}
         unconfigured = sorted(set(self._months) - set(configured_months(self.fleet))) if self._months else []
@@ -135,7 +138,7 @@ class Ingestion:
         alone and reads only its own lines. After any change, be it one new line, it reads all and renews them.
         """
         self.tables.require(*CONFIGURATION_KEYS, *(feed.table for feed in self.feeds))
-        if self._can_prune and (earlier := out.read_text(f"_inputs/{name}")):
+        if self._can_prune and not self._pruned and (earlier := out.read_text(f"_inputs/{name}")):
             self._pruned = earlier == self.input_stamp
         yield
         if not self._pruned:
@@ -468,21 +471,17 @@ class Settlement(Assessment):
         self.prepare("bucket_totals", "pool_totals")
         return allocation.check_invariants(self.bucket_totals, self.pool_totals)
 
-    @shared_property
-    def _decision(self) -> tuple[DataFrame, Observation]:
-        invariants, seen = self.invariants, Observation()
-        status = billing.decide_status(self.portfolios, self.violations, self.missing_meters, invariants)
-        return checkpoint(status.observe(seen, F.count_if(F.col("status") != "billed").alias("withheld"))), seen
-
     @shared_property
     def status(self) -> DataFrame:
         """Whether each portfolio-month is billed or withheld."""
-        return self._decision[0]
+        invariants = self.invariants
+        return checkpoint(billing.decide_status(self.portfolios, self.violations, self.missing_meters, invariants))
 
-    @property
+    @shared_property
     def withheld_count(self) -> int:
-        """How many portfolio-months are not billed, as observed while their status was stored."""
-        return self._decision[1].get.get("withheld", 0)
+        """How many portfolio-months are not billed. It takes the stored status, and no pass over readings."""
+        # Not an Observation: in Spark 4.1 one makes the session unserialisable, which breaks MLlib models in it.
+        return self.status.where("status != 'billed'").count()
 
     def require_all_billed(self) -> None:
         """Raise a ``WithheldError`` that names the portfolio-months that are not billed, if there are any."""
@@ -498,8 +497,9 @@ class Settlement(Assessment):
         """A run of some months also lists the malformed ones, which no run could ask for."""
         if self._months is None or self._pruned:
             return findings.withheld_findings(self.status)
-        monthless = ConfigurationChecks(self.tables, self.fleet.where(~is_month(F.col("billing_month"))), self.site_joins)
-        faults = monthless.violations.groupBy(*PORTFOLIO_MONTH).agg(F.count("*").alias("problems"))
+        monthless = self.fleet.where(~is_month(F.col("billing_month")))
+        violations = ConfigurationChecks(self.tables, monthless, self.site_joins).violations
+        faults = violations.groupBy(*PORTFOLIO_MONTH).agg(F.count("*").alias("problems"))
         return findings.withheld_findings(self.status.unionByName(faults.withColumn("status", F.lit("invalid_config"))))
 
     def billed(self, rows: DataFrame) -> DataFrame:

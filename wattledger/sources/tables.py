@@ -122,7 +122,8 @@ class Tables:
     ) -> None:
         self.spark = tuned(spark)
         self._folder = folder
-        self._frames = dict(frames or {})
+        self._given = dict(frames or {})
+        self._frames = dict(self._given)
 
     def __contains__(self, name: str) -> bool:
         if name in self._frames:
@@ -136,9 +137,13 @@ class Tables:
             self._frames[name] = conform(self.spark.read.parquet(self._path(name)), name)
         return self._frames[name]
 
+    def is_stored(self, name: str) -> bool:
+        """Whether a table is read from the folder, and not given as a frame."""
+        return name not in self._given
+
     def with_frames(self, frames: Mapping[str, DataFrame]) -> Tables:
         """The same tables, with ``frames`` added or in the place of those of their names."""
-        return Tables(self.spark, self._folder, self._frames | dict(frames))
+        return Tables(self.spark, self._folder, self._given | dict(frames))
 
     def require(self, *names: str) -> None:
         """Open these tables now, which raises if one is absent or lacks a column."""
