@@ -16,11 +16,12 @@ from wattledger.plans.audit import publish_audit_trail
 from wattledger.plans.ingest import ingest_energy_feed
 from wattledger.plans.run import Settlement
 from wattledger.plans.settlement import settle_month
+from wattledger.plans.stored import CurrentReadings
 from wattledger.session import concurrently
 from wattledger.sources.sinks import NO_MONTH, OutputFolder
 from wattledger.sources.store import StoredTable
 from wattledger.streaming.meters import DailyEnergy, MeterSilences
-from wattledger.streaming.settlement import Resettlement
+from wattledger.streaming.settlement import LiveAllocation, Resettlement
 
 JULY = "2026-07"
 
@@ -218,6 +219,24 @@ def test_one_corrected_line_reads_and_rewrites_only_its_own_buckets(spark, tmp_p
         Resettlement(after, str(state), buckets=8).result()
 
 
+def test_the_live_allocation_redoes_a_day_or_the_month_of_a_meter_that_changes_feed(spark, tmp_path, monkeypatch):
+    inputs, read, by_feed_on_days = invoiced_fleet(), {}, CurrentReadings.by_feed_on_days
+    LiveAllocation(inputs.tables(spark, tmp_path / "before"), f"{tmp_path}/state").backfill()
+
+    def watched(readings: CurrentReadings, wanted):
+        by_feed = by_feed_on_days(readings, wanted)
+        for rows in by_feed.values():
+            read.update(records(rows.groupBy("meter_id").count()))
+        return by_feed
+
+    monkeypatch.setattr(CurrentReadings, "by_feed_on_days", watched)
+    inputs.energy("M1", ENDS[10], 51, received=LATE)
+    inputs.power("M2", "5/6/2026 10:00", 4, received=LATE)
+    result = LiveAllocation(inputs.tables(spark, tmp_path / "after"), f"{tmp_path}/state").backfill()
+    assert read == {"M1": 48, "G1": 48, "M2": 1, "G2": 1440}
+    assert_same_rows(result.toArrow(), Expected(f"{tmp_path}/after")["stream_live_allocation"])
+
+
 @pytest.mark.parametrize(("job", "relation"), [(DailyEnergy, "daily_energy"), (MeterSilences, "meter_silences")])
 def test_lines_that_came_before_their_month_count_once_it_is_configured(spark, inputs, tmp_path, job, relation):
     inputs.portfolio(1)
