@@ -130,7 +130,8 @@ def test_day_rows_replace_only_what_they_fill(spark, tmp_path):
     assert records(settle_day_rows(tables, str(folder), contract, out)) == [(1, JUNE, "D", 3, 48, 52, 52, 5200)]
     conflicts = spark.read.parquet(out.table_path("conflicts"))
     assert records(conflicts, "interval_end", "kwh") == [(at("2026-06-30 00:30"), kwh) for kwh in (1, 5)]
-    assert ("days", "negative") in records(spark.read.parquet(out.table_path("feed_contracts")), "provider", "sign_rule")
+    in_force = spark.read.parquet(out.table_path("feed_contracts"))
+    assert ("days", "negative") in records(in_force, "provider", "sign_rule")
 
     write(folder / "days_3.csv", ",".join(["meter", "day", *VALUE_COLUMNS[:-1]]))
     with pytest.raises(InputError, match=r"days_3.csv lacks the required column\(s\) 24:00"):

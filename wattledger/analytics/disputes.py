@@ -61,7 +61,7 @@ def with_measured(paired: DataFrame, assessed: DataFrame, popular: DataFrame) ->
 
 
 def explain_changes(old: DataFrame, new: DataFrame, zone: str) -> DataFrame:
-    """Per site-month of both ``with_measured`` tables and ``cause``: its half-hours, and their energy and charge in each.
+    """Per site-month of both ``with_measured`` tables and ``cause``: its half-hours, energies and charges.
 
     The causes, of which the first that applies counts: both the plant's and the site's value changed,
     the plant's did, or neither did; the site's reading came late, was withdrawn or was corrected; or the

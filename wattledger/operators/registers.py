@@ -155,7 +155,7 @@ def whole_months(half_hours: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def energy_balance(spans: DataFrame, readings: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per meter and month: the ``registered_kwh`` of its spans, the ``landed_kwh`` before scaling, and if they agree."""
+    """Per meter and month: its spans' ``registered_kwh``, the ``landed_kwh`` before scaling, and if they agree."""
     registered = _by_month(spans, calendar).selectExpr(*SERIES, "kwh * ((high - low) / seconds) AS registered_kwh")
     landed = readings.selectExpr(*SERIES, f"kwh * (covered_seconds / {HALF_HOUR}) AS landed_kwh")
     sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("registered_kwh", "landed_kwh")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.operators.scaling import Lookup
+from wattledger.policy import DEFAULT_POLICY, LOCAL_ZONE
 from wattledger.sources.contracts import CHOICES
 
 # A file name is tried only against the globs that begin like it, up to this many characters.
@@ -14,6 +15,7 @@ _STEM_LENGTH = 24
 
 # What follows from a contract's fields, as in ``FeedContract``.
 _DERIVED = {
+    "zone_name": f"if(zone_name = '{LOCAL_ZONE}', '{DEFAULT_POLICY.zone}', zone_name)",
     "columns": "array_compact(array(meter_column, label_column, clock_column, value_column))",
     "is_plant": "meter_column IS NULL",
     "seconds_to_end": "if(convention = 'beginning', interval_minutes * 60, 0)",

@@ -40,7 +40,8 @@ class LandingWatcher:
 
     The manifest is written last and says which files are done. All other writes can be repeated, so the
     job may stop anywhere and go on, even with a copy of the landing folder. A file must appear whole and
-    then stay as it is; names that begin with ``.`` or ``_`` are left alone for that purpose.
+    then stay as it is; names that begin with ``.`` or ``_`` are left alone for that purpose. It may
+    appear late with an old time, but a copy of it that has been read by then keeps its readings.
 
     Args:
         contracts: A table like ``provider_contracts``.
