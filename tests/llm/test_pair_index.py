@@ -26,7 +26,7 @@ from wattledger.llm.batches import as_lists
 from wattledger.llm.queries import indexed_bpe_round_trip
 from wattledger.llm.tokenizer_files import DEFAULT_VOCABULARY, parse_vocabulary
 
-FRAGMENTS = [*"ast'1!é中 \n\t\xa0 \x85\x1c\0", "re", "ll", "'ve", "  ", "😀", "<|endoftext|>", "<|", "the", "...", "٣"]
+FRAGMENTS = [*"ast'1!é中 \n\t\xa0\u2003\x85\x1c\0", "re", "ll", "'ve", "  ", "😀", "<|endoftext|>", "<|", "the", "...", "٣"]
 
 ODD_TEXTS = [
     None,
@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "before <|endoftext|> after<|endoftext|><|endoftext|>'s",
     "a" * 20_001,
     "=" * 999 + "0" * 777 + " " * 333,
-    "naïve 中文 😀👍🏽 ﻿�",
+    "naïve 中文 😀👍🏽 \ufeff\ufffd",
     prose(30_000, "long"),
     *["twice the same"] * 2,
 ]
@@ -98,7 +98,8 @@ def test_odd_rows_encode_and_decode(spark, vocabulary, library, packed):
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     chance = random.Random(1)
     lists = [[chance.choice([chance.randrange(256), chance.randrange(50_300)]) for _ in range(9)] for _ in range(300)]
-    table = spark.createDataFrame([(ids,) for ids in [*lists, [], None, [64, None, -5, 50_256]]], "token_ids array<int>")
+    lists += [[], None, [64, None, -5, 50_256]]
+    table = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
     for row in pair_index.decode(table, vocabulary).collect():
         usable = [number for number in row.token_ids or [] if number is not None and number >= 0]
         assert row.decoded == library.decode(usable, skip_special_tokens=False)
@@ -108,7 +109,7 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
 
 def test_broken_bytes_and_an_empty_table(spark, vocabulary):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert pair_index.encode(broken, vocabulary, round_trip=True).first().decoded == "a�b"
+    assert pair_index.encode(broken, vocabulary, round_trip=True).first().decoded == "a\ufffdb"
     assert pair_index.encode(documents(spark, []), vocabulary, round_trip=True).collect() == []
 
 

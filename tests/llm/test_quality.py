@@ -29,6 +29,29 @@ def network(spark) -> bytenet.Network:
     return fit_quality(docs, labels, steps=60)
 
 
+def test_the_forward_pass_agrees_with_plain_loops():
+    random = np.random.default_rng(1)
+    network = bytenet.Network(*[part + random.normal(0, 0.3, part.shape) for part in bytenet.untrained()])
+    size, taps = bytenet.CHUNK_BYTES, bytenet.FILTER_BYTES
+
+    def hidden(chunk: bytes) -> np.ndarray:
+        symbols = [*chunk, *[256] * (size - len(chunk))]
+        windows = [symbols[at : at + taps] for at in range(size - taps + 1)]
+        responses = [sum(network.filters[tap, symbol] for tap, symbol in enumerate(window)) for window in windows]
+        features = [*(np.max(responses, axis=0) - 1), np.log((1 + len(chunk)) / (1 + size))]
+        return np.maximum(features @ network.hidden + network.hidden_bias, 0)
+
+    def probability(data: bytes) -> float:
+        last = max(len(data) - size, 0)
+        chunks = [data[start : start + size] for start in [*range(0, last, bytenet.CHUNK_STRIDE), last]]
+        logit = np.mean([hidden(chunk) for chunk in chunks], axis=0) @ network.output + network.output_bias[0]
+        return 1 / (1 + np.exp(-logit))
+
+    texts = ["", "é", "x" * size, "y" * (size + 1), example(88), prose(400, "long")]
+    wanted = [probability(text.encode()) for text in texts]
+    assert bytenet.probabilities(network, pa.array(texts)) == pytest.approx(wanted)
+
+
 def test_the_gradient_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     network = bytenet.Network(*[part + random.normal(0, 0.1, part.shape) for part in bytenet.untrained()])

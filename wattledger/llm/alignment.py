@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wattledger.errors import ConfigurationError
 from wattledger.llm import spill
@@ -67,7 +67,7 @@ class Alignment:
             raise ConfigurationError(f"a tokenizer may have {2**spill.ID_BITS} ids at most")
         limit_batches(docs.sparkSession)
         spaced = F.when(F.is_valid_utf8("text") & (F.col("text") != ""), F.concat(F.lit(" "), "text")).otherwise("")
-        schema = StructType([*StructType().add("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(_SPILLED)])
+        schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(_SPILLED)])
         spilled = docs.select("doc_id", spaced.alias("text")).mapInArrow(
             partial(_align_partition, vocabulary._replace(added={}), piece_model, radix_bits), schema
         )
@@ -81,12 +81,13 @@ class Alignment:
         counts the links whose count is the highest of their B id, ties included, and ``count_sum`` adds
         up the counts of all. ``groups`` lists the ids as ``a1,a2|b1;a3|b2,b3``; see ``parse_groups``.
         """
-        rows = self._spilled.where("document IS NOT NULL").join(self._counts.by_document(), ["spill", "document"], "left")
+        described = self._spilled.where("document IS NOT NULL")
+        rows = described.join(self._counts.by_document(), ["spill", "document"], "left")
         shares = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
         return rows.select("doc_id", *_SIZES, *shares, "groups")
 
     def pairs(self) -> DataFrame:
-        """The table for translating ids: each linked ``a_id`` and ``b_id``, its ``count``, and whether it ``is_best``."""
+        """For translating ids: each linked ``a_id`` and ``b_id``, its ``count``, and whether it ``is_best``."""
         return self._counts.pairs().selectExpr("int(minor) AS a_id", "int(major) AS b_id", "count", "is_best")
 
 

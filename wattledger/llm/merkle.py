@@ -138,12 +138,13 @@ class _Trees:
             nodes = tiers[-1].withColumn("block", self._block).repartition("tree", "block")
             for _ in range(self._levels):
                 runs = nodes.groupBy("tree", "block", self._parent.alias("parent"))
-                nodes = runs.agg(*[child.alias(name) for name, child in self._pivot.items()]).withColumns(self._level_up)
+                spread = runs.agg(*[child.alias(name) for name, child in self._pivot.items()])
+                nodes = spread.withColumns(self._level_up)
             tiers.append(written(nodes.select("tree", "place", "node")))
         return tiers
 
     def prove(self, tiers: Sequence[DataFrame], above: DataFrame, inherited: Sequence[str]) -> DataFrame:
-        """The first of ``tiers`` with each node's ``proof``, given that and the ``inherited`` columns of the tier ``above``."""
+        """Hand the ``proof`` and ``inherited`` columns of the tier ``above`` down to the first of ``tiers``."""
         for nodes in reversed(tiers):
             tops = above.selectExpr("tree", "place AS block", "proof AS rest", *inherited).hint("merge")
             rows = nodes.withColumns({"block": self._block, "start": F.col("place")}).join(tops, ["tree", "block"])

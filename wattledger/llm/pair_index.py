@@ -140,7 +140,8 @@ def decode_tokens(tokens: Tokens, vocabulary: Vocabulary) -> pa.StringArray:
     known = (tokens.ids >= 0) & (tokens.ids < len(vocabulary.tokens))
     if not known.all():
         tokens = Tokens(tokens.ids[known], offsets_of(known)[tokens.offsets])
-    return pa.array([data.decode(errors="replace") for data in tokens.spelt(vocabulary.tokens).to_pylist()], pa.string())
+    spelt = tokens.spelt(vocabulary.tokens).to_pylist()
+    return pa.array([data.decode(errors="replace") for data in spelt], pa.string())
 
 
 def by_distinct_words(

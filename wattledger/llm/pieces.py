@@ -48,4 +48,6 @@ class PieceEncoder:
 
     def _spell(self, number: int) -> bytes:
         piece = self._processor.id_to_piece(number)
-        return bytes.fromhex(piece[3:5]) if self._processor.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
+        if self._processor.is_byte(number):
+            return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
+        return piece.replace(_SPACE_MARK, " ").encode()

@@ -91,7 +91,7 @@ class PairCounts:
         return self._totals.mapInArrow(_list_pairs, "major long, minor long, count long, is_best boolean")
 
     def by_document(self) -> DataFrame:
-        """Per ``spill`` and ``document``, over its occurrences: the ``count_sum``, and the ``n_best`` of a best pair."""
+        """Per ``spill`` and ``document``: the ``count_sum`` of its pairs, and how many, ``n_best``, are best."""
         copies = self._totals.withColumn("bundle", F.explode(F.expr(f"sequence(0L, {self._bundles - 1}L)")))
         bundled = self._runs.select("spill", "radix", self._bundle(), "tally", "postings").groupBy("radix", "bundle")
         shares = bundled.cogroup(copies.groupBy("radix", "bundle")).applyInArrow(
@@ -165,7 +165,8 @@ def _merge_radix(tallies: pa.Table) -> pa.Table:
 def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for frame in (frame for batch in batches for frame in batch["totals"]):
         for pair, count, best in (block.T for block in _blocks(frame.as_py())):
-            yield pa.record_batch({"major": pair >> ID_BITS, "minor": pair & _ID_MASK, "count": count, "is_best": best > 0})
+            ids = {"major": pair >> ID_BITS, "minor": pair & _ID_MASK}
+            yield pa.record_batch(ids | {"count": count, "is_best": best > 0})
 
 
 def _contributions(runs: pa.Table, totals: pa.Table) -> pa.Table:
