@@ -41,9 +41,9 @@ def test_every_template_is_recognised_without_blank_lines_around_it(spark):
 
 def test_a_part_of_a_wrapped_licence_is_not_taken_for_its_sibling(spark):
     header = max((template.text for template in TEMPLATES if template.license == "GPL-3.0"), key=len)
-    passages = [textwrap.fill(text, 40) for text in (header, MIT)]
+    passages = [textwrap.fill(text, 40) for text in (MIT, header)]
     (row,) = found(spark, ["\n".join([prose(300, 1), *passages, prose(300, 2)])])
-    assert [(match.license, match.passage) for match in row.matches] == list(zip(("GPL-3.0", "MIT"), passages))
+    assert [(match.license, match.passage) for match in row.matches] == list(zip(("MIT", "GPL-3.0"), passages))
 
 
 def test_the_best_of_all_runs_of_lines_is_found(spark):
@@ -83,6 +83,25 @@ def test_notices_are_found_however_they_are_written(spark):
     assert [row.license for row in found(spark, cases)] == list(cases.values())
 
 
+def test_a_grant_outranks_the_reservation_that_heads_it(spark):
+    bsd = max((template.text for template in TEMPLATES if template.license == "BSD-3-Clause"), key=len)
+    heading = "Copyright (c) 2020 Made-up Ltd. All rights reserved."
+    rows = found(spark, [f"{heading}\n\n{text}" for text in (MIT, edited(bsd, 9, 0))])
+    assert [(row.license, row.family, row.matches[-1].family) for row in rows] == [
+        ("MIT", "permissive", "reserved"),
+        ("BSD-3-Clause", "permissive", "reserved"),
+    ]
+
+
+def test_a_long_licence_and_an_endlessly_repeated_notice_are_scanned_whole(spark):
+    long = "\n\n".join(textwrap.fill(prose(48, paragraph), 72) for paragraph in range(100))
+    templates = [Template("Long", "made-up", long), Template("Short", "made-up", prose(8, "notice"))]
+    texts = [f"{prose(50, 'a')}\n{long}\n{prose(50, 'b')}", f"{textwrap.fill(templates[1].text, 30)}\n" * 1500]
+    rows = found(spark, texts, templates=templates)
+    assert [(row.license, row.dice) for row in rows] == [("Long", 1.0), ("Short", 1.0)]
+    assert rows[0].matches[0].passage == long
+
+
 def test_several_licences_are_listed_once_each_with_ties_in_name_order(spark):
     lines = [f"Licensed under the {name}." for name in ("MIT License", "ISC License", "MIT License too")]
     (row,) = found(spark, ["\n".join(lines)])

@@ -1,4 +1,4 @@
-"""The wordings that a licence scan looks for by default: one-line notices, file headers and short licences."""
+"""The wordings that a licence scan looks for by default: notices, file headers, short licences, long ones' titles."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ class Template(NamedTuple):
     text: str
 
 
+# The family of notices that grant nothing.
+RESERVED = "reserved"
+
 # SPDX identifier: the licence's family, and the names that notices use for it.
 _LICENSES = {
     "MIT": ("permissive", ["the MIT License"]),
@@ -48,7 +51,7 @@ _LICENSES = {
     ),
     "CC0-1.0": ("public_domain", ["CC0 1.0 Universal"]),
     "Unlicense": ("public_domain", []),
-    "LicenseRef-All-Rights-Reserved": ("reserved", []),
+    "LicenseRef-All-Rights-Reserved": (RESERVED, []),
 }
 
 # How a one-line notice introduces the name of a licence.
@@ -126,7 +129,19 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+# The titles under which the full texts of the long licences are published.
+_TITLES = {
+    "Apache-2.0": "Apache License\nVersion 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0\n\n1. Definitions",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007",
+    "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+}
+
 _WORDINGS = (
+    *_TITLES.items(),
     *[
         (license, notice.format(name))
         for license, (_, names) in _LICENSES.items()

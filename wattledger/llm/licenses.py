@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import ConfigurationError
 from wattledger.llm.expressions import let
-from wattledger.llm.license_templates import TEMPLATES, Template
+from wattledger.llm.license_runs import improving_runs
+from wattledger.llm.license_templates import RESERVED, TEMPLATES, Template
 from wattledger.operators.scaling import evaluate_once
 
 # The templates travel to every task. All licences on the SPDX list together take about half of this.
@@ -40,9 +41,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     ``matches`` lists each licence once, best first, with its ``family``, the ``dice`` coefficient
     and the ``passage`` that reached it. ``license``, ``family`` and ``dice`` repeat the first, or are
-    null. Case, punctuation, the spelling "licence" and copyright holders are ignored. A passage
-    counts only for its closest template, and ties go to the identifier that sorts first. Of runs of
-    lines or sentences that overlap the best counts, so a part of one licence is not taken for another.
+    null. A notice that reserves all rights comes last, since it often heads a licence that grants them.
+
+    Case, punctuation, the spelling "licence" and copyright holders are ignored. A passage counts only
+    for its closest template. Ties go to the match with more bigrams, then to the identifier that sorts
+    first. Of runs of lines or sentences that overlap the best counts, so a part of one licence is not
+    taken for another.
 
     Null and empty texts have no matches, and long ones are scanned to the end. Each row is scanned
     alone, so repeated rows stay repeated and an empty table stays empty.
@@ -60,9 +64,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     def closest(passage: Column) -> Column:
         return let(_bigrams(passage), lambda bigrams: _closest_template(passage, bigrams, known, least_share))
 
-    passages = _passages(F.col("text"), max((template["paragraphs"] for template in compiled), default=1))
     runs = _matching_runs(F.col("text"), known, least_share, threshold)
-    scored = F.concat(F.transform(F.filter(passages, has_cue), closest), runs)
+    scored = F.concat(F.transform(F.filter(_passages(F.col("text")), has_cue), closest), runs)
     found = let(F.array_sort(F.filter(scored, lambda match: -match["minus_dice"] >= threshold)), _best_per_license)
     matches = F.when(has_cue(F.col("text")), found).otherwise(F.array().cast(_MATCHES))
 
@@ -95,97 +98,33 @@ def _neighbours(wording: Column) -> Column:
     return F.array_distinct(let(wording, pairs))
 
 
-def _passages(text: Column, most_paragraphs: int) -> Column:
-    """The whole text, its lines, its sentences, and its runs of up to ``most_paragraphs`` paragraphs."""
-
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, index: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(most_paragraphs), F.size(paragraphs) - index))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(paragraphs, index + 1, length), "\n\n"))
-
-        return F.flatten(F.transform(paragraphs, starting_at))
-
-    lines, sentences, paragraphs = (F.split(text, mark) for mark in ("\n", _SENTENCE_BREAK, _PARAGRAPH_BREAK))
-    return F.array_distinct(F.concat(F.array(text), lines, sentences, let(paragraphs, runs)))
-
-
-def _between(items: Column, first: Column, last: Column) -> Column:
-    return F.slice(items, first + 1, last - first + 1)
+def _passages(text: Column) -> Column:
+    """The whole text, its lines, its sentences and its paragraphs."""
+    parts = (F.split(text, mark) for mark in ("\n", _SENTENCE_BREAK, _PARAGRAPH_BREAK))
+    return F.array_distinct(F.concat(F.array(text), *parts))
 
 
 def _matching_runs(text: Column, templates: Column, least_share: float, threshold: float) -> Column:
     """The matches of runs of several sentences, where the end of a line also ends a sentence."""
 
     def among(sentences: Column) -> Column:
-        def search(places: Column, words: Column) -> Column:
+        def search(worded: Column) -> Column:
             def match(run: Column) -> Column:
-                joined = F.array_join(_between(sentences, places[run["first"]], places[run["last"]]), "")
-                bigrams = _neighbours(F.flatten(_between(words, run["first"], run["last"])))
-                passage = F.btrim(joined, F.lit(" \t\r\n"))
-                closest = let(bigrams, lambda own: _closest_template(passage, own, templates, least_share))
-                return F.struct(closest.alias("match"), run["first"].alias("first"), run["last"].alias("last"))
+                first, last = (worded[run[end]]["place"] for end in ("first", "last"))
+                joined = F.array_join(F.slice(sentences, first + 1, last - first + 1), "")
+                ranked = [run[name].alias(name) for name in ("minus_dice", "minus_shared", "license", "family")]
+                return F.struct(*ranked, F.btrim(joined, F.lit(" \t\r\n")).alias("passage"))
 
-            runs = _promising_runs(words, templates, least_share)
-            matching = F.filter(F.transform(runs, match), lambda run: -run["match"]["minus_dice"] >= threshold)
-            apart = let(F.array_sort(matching), _without_overlaps)
-            return F.filter(apart, lambda run: run["first"] < run["last"])["match"]
+            runs = let(worded["words"], lambda words: improving_runs(words, templates, least_share, threshold))
+            apart = let(F.sort_array(runs), _without_overlaps)
+            return F.transform(F.filter(apart, lambda run: run["first"] < run["last"]), match)
 
         split = F.transform(sentences, lambda one, place: F.struct(place.alias("place"), _wording(one).alias("words")))
-        worded = F.filter(split, lambda one: F.size(one["words"]) > 0)
-        columns = let(worded, lambda rows: F.struct(rows["place"].alias("places"), rows["words"].alias("words")))
-        return let(columns, lambda both: search(both["places"], both["words"]))
+        return let(F.filter(split, lambda one: F.size(one["words"]) > 0), search)
 
     return let(F.split(text, _SENTENCE_START), among)
 
 
-def _promising_runs(words: Column, templates: Column, least_share: float) -> Column:
-    """The ``first`` and ``last`` sentence of each run that could be a best match, from the sentences' ``words``.
-
-    Only templates of which the whole text holds enough can match, and their sizes bound a run. An
-    outer sentence that adds none of their bigrams cannot raise a coefficient, so the run does without it.
-    """
-    final = F.size(words) - 1
-
-    def bigrams(first: Column, last: Column) -> Column:
-        return _neighbours(F.flatten(_between(words, first, last)))
-
-    def runs(wanted: Column, most_bigrams: Column) -> Column:
-        def closes(last: Column) -> Column:
-            before = F.when(last > 0, F.slice(words[last - 1], -1, 1)).otherwise(F.array())
-            return F.arrays_overlap(_neighbours(F.concat(before, words[last])), wanted)
-
-        def starting_at(own: Column, first: Column) -> Column:
-            def opened_by(opening: Column) -> Column:
-                def is_spent(rest: Column) -> Column:
-                    return (F.size(rest) > most_bigrams) | (F.size(F.array_except(opening, rest)) == 0)
-
-                def reach(found: Column, power: Column) -> Column:
-                    last = F.least(first + F.pow(F.lit(2), power), final).cast("int")
-                    return F.coalesce(found, F.when((last == final) | let(bigrams(first + 1, last), is_spent), last))
-
-                furthest = F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(None).cast("int"), reach)
-                lasts = F.when(F.size(opening) > 0, F.filter(F.sequence(first, furthest), closes)).otherwise(F.array())
-                return F.transform(lasts, lambda last: F.struct(first.alias("first"), last.alias("last")))
-
-            after = F.when(first < final, F.slice(words[first + 1], 1, 1)).otherwise(F.array())
-            return let(F.array_intersect(_neighbours(F.concat(own, after)), wanted), opened_by)
-
-        return F.flatten(F.transform(words, starting_at))
-
-    def within_reach(shared: Column) -> Column:
-        def is_held(template: Column) -> Column:
-            return F.size(F.array_intersect(template, shared)) >= F.size(template) * least_share
-
-        return F.filter(templates["bigrams"], is_held)
-
-    def bounds(held: Column) -> Column:
-        largest = F.array_max(F.transform(held, lambda template: F.size(template)))
-        return F.struct(F.array_distinct(F.flatten(held)).alias("wanted"), (largest / least_share).alias("most"))
-
-    shared = F.array_intersect(F.flatten(templates["bigrams"]), _neighbours(F.flatten(words)))
-    return let(let(let(shared, within_reach), bounds), lambda bound: runs(bound["wanted"], bound["most"]))
-
-
 def _without_overlaps(ranked: Column) -> Column:
     """Those of the ``ranked`` runs that share no sentence with a better one that stays."""
 
@@ -205,9 +144,13 @@ def _closest_template(passage: Column, bigrams: Column, templates: Column, least
         return F.least(size, other) >= F.greatest(size, other) * least_share
 
     def match(template: Column) -> Column:
-        dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (size + F.size(template["bigrams"]))
-        named = [template[name].alias(name) for name in ("license", "family")]
-        return F.struct((-dice).alias("minus_dice"), *named, passage.alias("passage"))
+        def ranked(shared: Column) -> Column:
+            dice = 2 * shared / (size + F.size(template["bigrams"]))
+            merits = (-dice).alias("minus_dice"), (-shared).alias("minus_shared")
+            named = [template[name].alias(name) for name in ("license", "family")]
+            return F.struct(*merits, *named, passage.alias("passage"))
+
+        return let(F.size(F.array_intersect(bigrams, template["bigrams"])), ranked)
 
     return F.array_min(F.transform(F.filter(templates, fits), match))
 
@@ -217,7 +160,8 @@ def _best_per_license(ranked: Column) -> Column:
         match = F.element_at(ranked, F.array_position(ranked["license"], license).cast("int"))
         return F.struct(license, match["family"], -match["minus_dice"], match["passage"])
 
-    return F.transform(F.array_distinct(ranked["license"]), best).cast(_MATCHES)
+    grants = F.filter(ranked, lambda match: match["family"] != RESERVED)
+    return F.transform(F.array_union(grants["license"], ranked["license"]), best).cast(_MATCHES)
 
 
 def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
@@ -226,8 +170,7 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     rows = spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(listed, "array<struct<license: string, family: string, text: string>>"))
     )
-    paragraphs = F.size(F.split("text", _PARAGRAPH_BREAK)).alias("paragraphs")
-    compiled = rows.select("license", "family", _bigrams(F.col("text")).alias("bigrams"), paragraphs)
+    compiled = rows.select("license", "family", _bigrams(F.col("text")).alias("bigrams"))
     return [template.asDict() for template in compiled.collect() if template.bigrams]
 
 
