@@ -26,7 +26,8 @@ from wattledger.llm.batches import as_lists
 from wattledger.llm.queries import indexed_bpe_round_trip
 from wattledger.llm.tokenizer_files import DEFAULT_VOCABULARY, parse_vocabulary
 
-FRAGMENTS = [*"ast'1!é中 \n\t\xa0\u2003\x85\x1c\0", "re", "ll", "'ve", "  ", "😀", "<|endoftext|>", "<|", "the", "...", "٣"]
+FRAGMENTS = [*"ast'1!é中 \n\t\xa0\u2003\x85\x1c\0", "re", "ll", "'ve", "  ", "😀"]
+FRAGMENTS += ["<|endoftext|>", "<|", "the", "...", "٣"]
 
 ODD_TEXTS = [
     None,
