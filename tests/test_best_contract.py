@@ -45,7 +45,7 @@ def number_of(cell: str, mark: str) -> float | None:
 def lines_of(bodies: list[str], contract: Row) -> list[tuple[str, datetime, dict[str, str]]]:
     """The meter, label and cells of the family's usable lines, in arrival order."""
     found = []
-    for text in (body.removeprefix("﻿") for body in dict.fromkeys(bodies)):
+    for text in (body.removeprefix("\ufeff") for body in dict.fromkeys(bodies)):
         if text.strip("\r\n").splitlines()[:1] == [contract.header]:
             names, *rows = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=contract.field_delimiter))
             named = [dict(zip(names, row, strict=False)) for row in rows if len(row) <= len(names)]

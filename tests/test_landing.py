@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import json
+import os
+import time
 from dataclasses import asdict, replace
 from pathlib import Path
 
@@ -15,6 +17,7 @@ from wattledger.cli import main
 from wattledger.errors import ConfigurationError
 from wattledger.sources import landing
 from wattledger.sources.contracts import ENERGY, GENERATION, POWER
+from wattledger.sources.releases import ReleaseFolder
 
 
 def write(path: Path, *lines: str) -> Path:
@@ -85,6 +88,14 @@ def test_a_provider_without_files_is_an_error(command, tmp_path, caplog):
     assert "matches kw_*.csv" in caplog.text
 
 
+def test_a_run_with_a_ledger_bills_the_later_file_though_its_name_sorts_first(spark, command, tmp_path):
+    correction = write(tmp_path / "data" / "energy_0.csv", ",".join(ENERGY.columns), "E1,2026-06-01T06:00:00Z,8")
+    os.utime(correction, (time.time() + 60,) * 2)
+    assert main([*command, "--arrivals", f"{tmp_path}/state", "--atomic", "--strict"]) == 0
+    invoices = ReleaseFolder(spark, f"{tmp_path}/out").release().read("site_totals")
+    assert records(invoices, "site", "invoice_zar") == [("Dairy", 380), ("Mill Süd", 20)]
+
+
 def test_the_one_file_option_rejects_a_second_file(command, caplog):
     assert main([*command, "--one-file"]) == 2
     assert "energy should have one file" in caplog.text

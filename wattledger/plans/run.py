@@ -138,11 +138,12 @@ class Ingestion:
         alone and reads only its own lines. After any change, be it one new line, it reads all and renews them.
         """
         self.tables.require(*CONFIGURATION_KEYS, *(feed.table for feed in self.feeds))
-        if self._can_prune and not self._pruned and (earlier := out.read_text(f"_inputs/{name}")):
+        written_from = stamps.Stamps(out, name)
+        if self._can_prune and not self._pruned and (earlier := written_from.last()):
             self._pruned = earlier == self.input_stamp
         yield
         if not self._pruned:
-            out.write_text(f"_inputs/{name}", self.input_stamp)
+            written_from.add(self.input_stamp)
 
     @property
     def owned_months(self) -> list[str]:

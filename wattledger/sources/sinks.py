@@ -90,12 +90,6 @@ class OutputFolder:
         """Make a folder hold one text file with ``text``."""
         self.spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(self.table_path(name))
 
-    def read_text(self, name: str) -> str:
-        """What ``write_text`` wrote; empty if it never did."""
-        folder = self.table_path(name)
-        parts = [f"{folder}/{part}" for part in files.list_names(self.spark, folder) if part.startswith("part-")]
-        return "".join(files.read_text(self.spark, part) for part in parts).removesuffix("\n")
-
     def write_documents(self, documents: DataFrame, kinds: Sequence[str]) -> None:
         """Write each document as a text file in a folder of its month, portfolio and ``kind``.
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.scaling import union_all
+from wattledger.sources import files
+from wattledger.sources.sinks import OutputFolder
 
 
 def checksum(*columns: str) -> Column:
@@ -22,3 +24,24 @@ def stamp(tables: Mapping[str, DataFrame], terms: str) -> str:
         rows.select(F.lit(name).alias("name"), checksum(*rows.columns).alias("sum")) for name, rows in tables.items()
     )
     return hashlib.sha256(repr([terms, sorted(map(tuple, sums.collect()))]).encode()).hexdigest()
+
+
+class Stamps:
+    """The stamps of the inputs from which the output ``name`` in ``out`` has been written. They are only added to."""
+
+    def __init__(self, out: OutputFolder, name: str) -> None:
+        self._spark, self._folder = out.spark, out.table_path(f"_inputs/{name}")
+
+    def last(self) -> str | None:
+        """The latest stamp, if there is any."""
+        names = self._names()
+        return files.read_text(self._spark, f"{self._folder}/{names[-1]}") if names else None
+
+    def add(self, digest: str) -> None:
+        """Note that the output now stands for the inputs with this stamp."""
+        if digest != self.last():
+            number = max((int(name.removesuffix(".txt")) for name in self._names()), default=0) + 1
+            files.create_text(self._spark, f"{self._folder}/{number:09d}.txt", digest)
+
+    def _names(self) -> list[str]:
+        return [name for name in files.list_names(self._spark, self._folder) if name.endswith(".txt")]
