@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import RECEIVED, at, records
 from tests.expected import Expected, assert_same_rows
 from wattledger.catalog import jobs
-from wattledger.operators import allocation, portfolios, quality, scaling, uploads
+from wattledger.operators import allocation, portfolios, quality, resends, scaling, uploads
 from wattledger.operators.scaling import Lookup, hot_keys, running_total, salted_join
 from wattledger.plans.run import Settlement
 from wattledger.plans.stored import settle_only
@@ -123,26 +123,33 @@ def test_a_large_upload_is_read_by_several_tasks_and_keeps_its_order(spark, inpu
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.provider)
-def test_the_way_from_lines_to_assessed_series_does_nothing_twice(spark, data_dir, settings, feed):
+def test_the_way_from_lines_to_assessed_series_does_nothing_twice(spark, data_dir, settings, monkeypatch, feed):
     settings({"spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "1000"})
     run = Settlement.of(spark, data_dir)
     plan = physical_plan(quality.assess(run.land(feed), run.calendar))
 
     (scanned_columns,) = re.findall(r"FileScan .*_feed\.parquet.*ReadSchema: (.*)", plan)
     assert "file_name" not in scanned_columns
-    # One label and one number are parsed, and copies collapse before their shuffle.
+    # One label and one number are parsed, and lines are packed before their shuffle.
     assert plan.count("RLIKE") == 2
-    assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plan)
-    # The only other shuffle gathers the series; pairing, checks and repairs add none.
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_collect_list", plan)
+    # That shuffle gathers the series; re-sends, pairing, checks and repairs add none.
+    assert plan.count("Exchange hashpartitioning") == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
+    # The copies in flooded series collapse before any shuffle.
+    monkeypatch.setattr(resends, "MAX_SERIES_LINES", 10)
+    flooded = physical_plan(Settlement.of(spark, data_dir, feeds=[feed]).land(feed))
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", flooded)
+    assert flooded.count("Exchange hashpartitioning") == 2
+
 
 def test_resettling_a_few_portfolios_drops_other_meters_before_any_shuffle(spark, data_dir):
     run = Settlement.of(spark, data_dir)
     touched = run.portfolios.where("portfolio_id % 2 = 0")
     plan = physical_plan(settle_only(run, touched, run.resolved_by_feed).land(ENERGY))
     assert plan.index("partial_max_by") < plan.index("LeftSemi")
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
 def pushed_filters(frame, table: str) -> list[str]:
