@@ -7,6 +7,7 @@ import pytest
 from tests.builders import records
 from tests.test_scaling import physical_plan
 from wattledger.operators import resends, scaling
+from wattledger.session import written
 
 
 def shuffles(frame) -> int:
@@ -54,3 +55,9 @@ def test_a_flooded_series_is_resolved_like_any_other(staged, monkeypatch, last_w
         ("M1", None, 2, "blank"),
         ("M2", None if last_wins else 2, 2, "exact"),
     ]
+
+
+def test_working_tables_are_compressed_tightly(staged):
+    table = written(staged)
+    assert records(table) == records(staged)
+    assert {name.split(".")[-2] for name in table.inputFiles()} == {"zstd"}
