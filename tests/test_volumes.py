@@ -6,8 +6,9 @@ import pytest
 
 from tests.builders import records
 from tests.test_scaling import physical_plan
-from wattledger.operators import resends, scaling
+from wattledger.operators import corrections, resends, scaling
 from wattledger.session import written
+from wattledger.sources.store import StoredTable
 
 
 def shuffles(frame) -> int:
@@ -61,3 +62,19 @@ def test_working_tables_are_compressed_tightly(staged):
     table = written(staged)
     assert records(table) == records(staged)
     assert {name.split(".")[-2] for name in table.inputFiles()} == {"zstd"}
+
+
+def test_a_table_of_lines_is_written_without_a_shuffle(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", "id % 2", rebalanced=False)
+    table.upsert(spark.range(12, numPartitions=3))
+    assert records(table.read()) == [(n,) for n in range(12)]
+    assert len(table.read().inputFiles()) == 3 * 2
+
+
+def test_readings_are_versioned_from_packed_lines(staged, monkeypatch):
+    plans = []
+    monkeypatch.setattr(corrections, "written", lambda rows: plans.append(physical_plan(rows)) or written(rows))
+    versions = records(corrections.version_readings(staged), "version_no", "meter_id", "kwh")
+    assert "partial_collect_list" in plans[0] and plans[0].count("Exchange hashpartitioning") == 1
+    assert len(versions) == 30 + 40 + 1
+    assert [row for row in versions if row[0] == 2] == [(2, "M0", 60), (2, "M2", None)]
