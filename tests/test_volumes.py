@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.builders import records
-from tests.test_scaling import physical_plan
+from tests.test_scaling import AT_SCALE, physical_plan
 from wattledger.operators import corrections, resends, scaling
 from wattledger.session import written
+from wattledger.sources import landing
+from wattledger.sources.contracts import ENERGY
 from wattledger.sources.store import StoredTable
 
 
@@ -78,3 +80,11 @@ def test_readings_are_versioned_from_packed_lines(staged, monkeypatch):
     assert "partial_collect_list" in plans[0] and plans[0].count("Exchange hashpartitioning") == 1
     assert len(versions) == 30 + 40 + 1
     assert [row for row in versions if row[0] == 2] == [(2, "M0", 60), (2, "M2", None)]
+
+
+def test_landed_lines_meet_their_headers_without_a_shuffle(spark, tmp_path, settings):
+    settings(AT_SCALE)
+    (tmp_path / "energy_1.csv").write_text(",".join(ENERGY.columns) + "\nM,label,1\nM,label,2\n")
+    lines = landing.read_feed(spark, str(tmp_path), ENERGY).lines
+    assert records(lines, "consumption_kwh") == [("1",), ("2",)]
+    assert shuffles(lines) == 0
