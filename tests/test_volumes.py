@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import records
 from tests.test_scaling import AT_SCALE, physical_plan
@@ -88,3 +89,15 @@ def test_landed_lines_meet_their_headers_without_a_shuffle(spark, tmp_path, sett
     lines = landing.read_feed(spark, str(tmp_path), ENERGY).lines
     assert records(lines, "consumption_kwh") == [("1",), ("2",)]
     assert shuffles(lines) == 0
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_lines_without_a_partner_in_a_large_lookup_stay_where_they_are(spark, settings, monkeypatch, how):
+    settings(AT_SCALE)
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", -1)
+    lines = spark.range(300, numPartitions=1).selectExpr("id AS line_id", "nullif(id, 7) AS key")
+    table = spark.range(0, 300, 100).selectExpr("id AS key", "1L AS copies", "-id AS last")
+    joined = scaling.Lookup(table, ["key"], "copies").join(lines, how)
+    assert records(joined) == records(lines.join(table.drop("copies"), "key", how))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.line_id % 100}) == 1
