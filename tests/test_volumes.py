@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tests.builders import records
 from tests.test_scaling import AT_SCALE, physical_plan
 from wattledger.operators import corrections, resends, scaling
+from wattledger.operators.keys import SERIES
+from wattledger.plans.run import Ingestion
+from wattledger.plans.stored import CurrentReadings
 from wattledger.session import written
 from wattledger.sources import landing
 from wattledger.sources.contracts import ENERGY
 from wattledger.sources.store import StoredTable
+from wattledger.sources.tables import Tables
 
 
 def shuffles(frame) -> int:
@@ -101,3 +105,15 @@ def test_lines_without_a_partner_in_a_large_lookup_stay_where_they_are(spark, se
     assert records(joined) == records(lines.join(table.drop("copies"), "key", how))
     placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in placed if row.line_id % 100}) == 1
+
+
+def test_stored_readings_of_some_days_come_by_series_in_one_shuffle(spark, staged, tmp_path, settings):
+    settings(AT_SCALE)
+    readings = CurrentReadings(Ingestion(Tables(spark), feeds=[ENERGY]), str(tmp_path))
+    readings.merge(staged.where("line_id >= 30"))
+    later_day = staged.withColumn("interval_end", F.expr("timestamp_seconds(1780500600)"))
+    readings.merge(staged.where("line_id < 30").union(later_day))
+    first_day = readings.with_day(staged).where("meter_id != 'M1'").select("feed", *SERIES, "local_day")
+    resolved = readings.by_feed_on_days(written(first_day))["energy"]
+    assert records(resolved, "line_id") == [(n,) for n in [*range(32, 60), 99] if n % 3 != 1]
+    assert shuffles(resolved.groupBy("feed", *SERIES).agg(F.sum("kwh"))) == 1
