@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import records
 from tests.test_scaling import AT_SCALE, physical_plan
+from wattledger.analytics import meters
 from wattledger.operators import corrections, resends, scaling
+from wattledger.operators.calendar import Calendar
 from wattledger.operators.keys import SERIES
 from wattledger.plans.run import Ingestion
 from wattledger.plans.stored import CurrentReadings
@@ -117,3 +119,16 @@ def test_stored_readings_of_some_days_come_by_series_in_one_shuffle(spark, stage
     resolved = readings.by_feed_on_days(written(first_day))["energy"]
     assert records(resolved, "line_id") == [(n,) for n in [*range(32, 60), 99] if n % 3 != 1]
     assert shuffles(resolved.groupBy("feed", *SERIES).agg(F.sum("kwh"))) == 1
+
+
+def test_the_backtest_sorts_no_half_hours(spark):
+    # The load rises by 1 a half-hour. Only three are known in the first week, and one a week later.
+    series = spark.range(1).selectExpr(
+        "'2026-06' AS billing_month",
+        "'M' AS meter_id",
+        "transform(sequence(0, 1439), slot -> double(slot)) AS kwh",
+        "transform(sequence(0, 1439), slot -> if(slot IN (0, 1, 2, 337), 0Y, 3Y)) AS flags",
+    )
+    errors = meters.backtest_fills(written(series), Calendar(spark, ["2026-06"], "UTC"))
+    assert "Sort" not in physical_plan(errors).partition("BroadcastExchange")[0]
+    assert records(errors) == [("2026-06", "M", 1, 1, 0, 336)]

@@ -56,13 +56,21 @@ def _neighbour(offset: int) -> Column:
     return F.when(adjacent, F.lead("kwh", offset).over(in_time))
 
 
-def backtest_fills(readings: DataFrame, zone: str) -> DataFrame:
-    """Per series, the mean error of both gap rules on every reading that both could have guessed."""
-    alike = Window.partitionBy(clock.time_of_week("interval_end", zone), *SERIES)
-    others = F.try_divide(F.sum("kwh").over(alike) - F.col("kwh"), F.count("*").over(alike) - 1)
-    guesses = readings.withColumns({"line": (_neighbour(-1) + _neighbour(1)) / 2, "profile": others})
+def backtest_fills(series: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per series, the mean error of both gap rules on every reading that both could have guessed.
+
+    Both guesses come from the series' own arrays, so a task holds one series at a time and sorts nothing.
+    """
+
+    def guesses(slot: Column) -> Column:
+        others = F.transform(F.array_remove(F.col("peers")[slot], slot), trusted_kwh)
+        line = (trusted_kwh(slot - 1) + trusted_kwh(slot + 1)) / 2
+        return F.struct(trusted_kwh(slot).alias("kwh"), line.alias("line"), arrays.mean(others).alias("profile"))
+
+    slots = F.sequence(F.lit(0), F.size("kwh") - 1)
+    points = series.join(calendar.peers(), calendar.key()).select(*SERIES, F.inline(F.transform(slots, guesses)))
     return (
-        guesses.where("line IS NOT NULL AND profile IS NOT NULL")
+        points.where("kwh IS NOT NULL AND line IS NOT NULL AND profile IS NOT NULL")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("points"),

@@ -28,7 +28,7 @@ def worst_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong the two gap-filling rules would be on readings that are actually known."""
     run = Assessment.of(spark, data_dir)
-    return meters.backtest_fills(actual_readings(run.screened), run.policy.zone)
+    return meters.backtest_fills(run.screened, run.calendar)
 
 
 def spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
