@@ -2,28 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from wattledger.session import temporary_work, work_folder
-
-_SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a step's shuffle files once its table is written, not at some later garbage collection."""
-    chosen = spark.conf.get(_SHUFFLE_CLEAN_UP, None)
-    if chosen is None:
-        spark.conf.set(_SHUFFLE_CLEAN_UP, "true")
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(_SHUFFLE_CLEAN_UP)
+from wattledger.session import short_lived_shuffles, temporary_work, work_folder
 
 
 def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -36,7 +20,7 @@ def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
         spark = frame.sparkSession
         path = work_folder(spark, job.__name__.strip("_"))
-        with _short_lived_shuffles(spark), temporary_work(spark):
+        with short_lived_shuffles(spark), temporary_work(spark):
             result = job(frame, *args, **kwargs)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
