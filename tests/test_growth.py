@@ -49,3 +49,13 @@ def test_explaining_shuffles_each_side_of_an_invoice_once(spark, inputs, tmp_pat
     inputs_of = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: (.*)", steps))
     carried = [inputs_of[number] for number in re.findall(r" Exchange \((\d+)\)", final)]
     assert sum(bool(re.search(r"\b(consumption|old|new)#", columns)) for columns in carried) == 2
+
+
+def test_a_backfill_stores_its_inbox_and_batches_tightly(spark, inputs, tmp_path, monkeypatch):
+    inputs.portfolio(1, {"M": 100})
+    inputs.energy("M", at("2026-06-05 10:00"), 1)
+    job, batches = FrozenRuns(inputs.tables(spark, tmp_path), str(tmp_path / "out")), []
+    monkeypatch.setattr(job, "process", lambda batch, batch_id: batches.extend(batch.inputFiles()))
+    job.backfill()
+    for names in (batches, map(str, Path(job.out.table_path("inbox")).rglob("part-*.parquet"))):
+        assert {name.split(".")[-2] for name in names} == {"zstd"}
