@@ -59,3 +59,17 @@ def test_a_backfill_stores_its_inbox_and_batches_tightly(spark, inputs, tmp_path
     job.backfill()
     for names in (batches, map(str, Path(job.out.table_path("inbox")).rglob("part-*.parquet"))):
         assert {name.split(".")[-2] for name in names} == {"zstd"}
+
+
+@pytest.mark.parametrize("most_lines", [100, 30])
+def test_the_last_records_are_chosen_from_packed_lines(staged, monkeypatch, most_lines):
+    monkeypatch.setattr(resends, "MAX_SERIES_LINES", most_lines)
+    last = resends.last_records(staged.withColumn("remark", F.expr("if(line_id = 31, 'x', NULL)")), ["remark"])
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_collect_list", physical_plan(last))
+    assert shuffles(last) == (1 if most_lines == 100 else 2)
+    assert last.count() == 30
+    assert records(last.where("line_id IN (31, 33, 99)"), "line_id", "kwh", "copies", "remark") == [
+        (31, None, 2, "x"),
+        (33, 3, 2, None),
+        (99, 99, 42, None),
+    ]
