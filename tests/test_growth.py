@@ -61,6 +61,12 @@ def test_a_backfill_stores_its_inbox_and_batches_tightly(spark, inputs, tmp_path
         assert {name.split(".")[-2] for name in names} == {"zstd"}
 
 
+def test_readings_are_resolved_series_by_series(staged):
+    meters = [row.meter_id for row in resends.resolve_resends(staged).collect()]
+    assert len(meters) == 30
+    assert sum(one != other for one, other in zip(meters, meters[1:])) == 2
+
+
 @pytest.mark.parametrize("most_lines", [100, 30])
 def test_the_last_records_are_chosen_from_packed_lines(staged, monkeypatch, most_lines):
     monkeypatch.setattr(resends, "MAX_SERIES_LINES", most_lines)
