@@ -79,3 +79,12 @@ def test_the_last_records_are_chosen_from_packed_lines(staged, monkeypatch, most
         (33, 3, 2, None),
         (99, 99, 42, None),
     ]
+
+
+def test_a_job_by_month_notes_each_touched_series_once(spark, inputs, staged, tmp_path, monkeypatch):
+    inputs.portfolio(1, {"M0": 100})
+    job, wanted = FrozenRuns(inputs.tables(spark, tmp_path), str(tmp_path / "out")), []
+    of_series = job.readings.of_series
+    monkeypatch.setattr(job.readings, "of_series", lambda rows: wanted.append(rows.count()) or of_series(rows))
+    job.update(staged.withColumn("interval_end", F.expr("timestamp_seconds(1780300800 + 18000 * line_id)")), 0)
+    assert wanted == [3]
