@@ -88,3 +88,21 @@ def test_a_job_by_month_notes_each_touched_series_once(spark, inputs, staged, tm
     monkeypatch.setattr(job.readings, "of_series", lambda rows: wanted.append(rows.count()) or of_series(rows))
     job.update(staged.withColumn("interval_end", F.expr("timestamp_seconds(1780300800 + 18000 * line_id)")), 0)
     assert wanted == [3]
+
+
+def test_current_readings_are_stored_series_by_series(spark, staged, tmp_path):
+    readings = CurrentReadings(Ingestion(Tables(spark), feeds=[ENERGY]), str(tmp_path), buckets=1)
+    readings.merge(staged)
+    meters = [row.meter_id for row in readings.table.read().collect()]
+    assert len(meters) == 30
+    assert sum(one != other for one, other in zip(meters, meters[1:])) == 2
+
+
+def test_a_flood_is_picked_out_in_the_scan(spark, inputs, tmp_path, monkeypatch, full_plans):
+    monkeypatch.setattr(resends, "MAX_SERIES_LINES", 2)
+    inputs.portfolio(1, {"M": 100})
+    for meter in "MMMN":
+        inputs.energy(meter, at("2026-06-05 10:00"), 1)
+    resolved = Ingestion(inputs.tables(spark, tmp_path), feeds=[ENERGY]).resolved
+    assert sum("EqualTo(meter_serial,M)" in pushed for pushed in pushed_filters(resolved, "energy_feed")) == 1
+    assert records(resolved, "meter_id", "copies") == [("M", 3), ("N", 1)]
