@@ -106,3 +106,13 @@ def test_a_flood_is_picked_out_in_the_scan(spark, inputs, tmp_path, monkeypatch,
     resolved = Ingestion(inputs.tables(spark, tmp_path), feeds=[ENERGY]).resolved
     assert sum("EqualTo(meter_serial,M)" in pushed for pushed in pushed_filters(resolved, "energy_feed")) == 1
     assert records(resolved, "meter_id", "copies") == [("M", 3), ("N", 1)]
+
+
+def test_alerts_shuffle_only_the_earlier_lines_of_changed_readings(spark, staged, settings, monkeypatch):
+    settings(AT_SCALE)
+    claims = staged.select(*SERIES).distinct().selectExpr("*", "1L AS portfolio_id", "timestamp_seconds(4) invoiced_at")
+    compared, latest = [], corrections.latest
+    monkeypatch.setattr(corrections, "latest", lambda rows, key: compared.append(rows.count()) or latest(rows, key))
+    alerts = corrections.changes_after_invoicing(staged.where("line_id = 60"), staged.where("line_id < 60"), claims)
+    assert records(alerts, "line_id", "previous_kwh", "kwh", "kind") == [(60, 0, 60, "revised")]
+    assert compared == [2]
