@@ -116,3 +116,12 @@ def test_alerts_shuffle_only_the_earlier_lines_of_changed_readings(spark, staged
     alerts = corrections.changes_after_invoicing(staged.where("line_id = 60"), staged.where("line_id < 60"), claims)
     assert records(alerts, "line_id", "previous_kwh", "kwh", "kind") == [(60, 0, 60, "revised")]
     assert compared == [2]
+
+
+def test_canonical_readings_choose_among_feeds_once(spark, inputs, tmp_path):
+    inputs.portfolio(1, {"M": 100})
+    inputs.energy("M", at("2026-06-05 10:00"), 1)
+    inputs.power("M", "5/6/2026 10:00", 4)
+    readings = canonical_readings(spark, inputs.write(tmp_path))
+    assert shuffles(readings) == 0
+    assert records(readings.where("kwh IS NOT NULL"), "feed", "feed_count", "kwh") == [("power", 2, 2)]
