@@ -26,6 +26,18 @@ from wattledger.streaming.meters import FrozenRuns
 __all__ = ["full_plans", "staged"]
 
 
+def shuffled_bytes(step) -> list[tuple[int, int]]:
+    """The rows and bytes that each shuffle of an executed plan wrote."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(step.plan())
+    below = [one for place in range(step.children().size()) for one in shuffled_bytes(step.children().apply(place))]
+    if step.nodeName() != "Exchange":
+        return below
+    return [tuple(step.metrics().apply(f"shuffle{what}Written").value() for what in ("Records", "Bytes")), *below]
+
+
 def test_more_lines_are_shared_among_more_partitions(spark, staged, monkeypatch):
     monkeypatch.setattr(session, "LINES_PER_TASK", 5)
     try:
@@ -125,3 +137,21 @@ def test_canonical_readings_choose_among_feeds_once(spark, inputs, tmp_path):
     readings = canonical_readings(spark, inputs.write(tmp_path))
     assert shuffles(readings) == 0
     assert records(readings.where("kwh IS NOT NULL"), "feed", "feed_count", "kwh") == [("power", 2, 2)]
+
+
+def test_gathered_instants_and_numbers_take_under_three_bytes_a_line(spark):
+    lines = spark.range(28_800, numPartitions=2).selectExpr(
+        "id div 1440 AS key", "id AS line_id", "timestamp_seconds(1780300800 + 1800 * (id % 1440)) AS interval_end"
+    )
+    packed = scaling.gathered(lines, ["key"])
+    assert len(packed.collect()) == 28_800
+    ((rows, size),) = shuffled_bytes(packed._jdf.queryExecution().executedPlan())
+    assert rows == 20 and size < 3 * 28_800
+
+
+def test_gathering_restores_extreme_instants_and_numbers(spark):
+    extremes = [-(2**63), -86_400_000_001, -86_400_000_000, -129, -128, -1, 0, 127, 86_400_000_000, 2**63 - 1, None]
+    numbers = spark.range(1).select(F.explode(F.array(*[F.lit(one).cast("long") for one in extremes])).alias("number"))
+    rows = numbers.selectExpr("number % 2 AS key", "number", "timestamp_micros(number) AS instant")
+    restored = scaling.gathered(rows, ["key"]).selectExpr("number", "unix_micros(instant)").collect()
+    assert len(restored) == len(extremes) and set(map(tuple, restored)) == {(one, one) for one in extremes}
