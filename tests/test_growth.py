@@ -26,6 +26,14 @@ from wattledger.streaming.meters import FrozenRuns
 __all__ = ["full_plans", "staged"]
 
 
+@pytest.fixture(autouse=True)
+def usual_task_counts(spark):
+    """Undo what ``make_room`` did to the session."""
+    yield
+    for name in (session._INITIAL_PARTITIONS, *session._FEWEST_TASKS):
+        spark.conf.unset(name)
+
+
 def shuffled_bytes(step) -> list[tuple[int, int]]:
     """The rows and bytes that each shuffle of an executed plan wrote."""
     if step.nodeName() == "AdaptiveSparkPlan":

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import arrays
 from wattledger.functions.amounts import lesser, sum_known
 from wattledger.operators.keys import PORTFOLIO_MONTH, SITE_MONTH
+from wattledger.operators.scaling import broadcast_if_small
 from wattledger.session import checkpoint
 
 
@@ -92,7 +93,9 @@ def propose_shares(paired: DataFrame, precision: float = 0.001) -> DataFrame:
     )
     granted = """aggregate(pieces, 0D, (points, piece) -> points + piece.points * CASE
         WHEN piece.grade > last.grade THEN 1 WHEN piece.grade = last.grade THEN last.fraction ELSE 0 END)"""
-    proposals = curves.join(last_grade, list(PORTFOLIO_MONTH)).selectExpr(*SITE_MONTH, f"{granted} AS proposed_pct")
+    # These two tables have a few bytes where their partners have a month's arrays, which are best left in place.
+    graded = curves.join(broadcast_if_small(checkpoint(last_grade)), list(PORTFOLIO_MONTH))
+    proposals = broadcast_if_small(checkpoint(graded.selectExpr(*SITE_MONTH, f"{granted} AS proposed_pct")))
 
     def yield_at(share: str) -> Column:
         matched = F.zip_with("generation", "consumption", lambda made, used: lesser(made * (F.col(share) / 100), used))
