@@ -12,6 +12,10 @@ from wattledger.operators import portfolios, quality, scaling, series
 from wattledger.operators.keys import SERIES
 from wattledger.session import checkpoint
 
+ASSESSING_JOBS = [
+    "conflict_money_impact",
+]
+
 
 class Reached(Exception):
     """Ends a job at the step under test, with the number of shuffles that its series took to get there."""
@@ -44,3 +48,9 @@ def test_feeds_and_roles_are_decided_on_keys(spark, settings, monkeypatch, most_
         ("plant", "generation", 1, False, True),
         ("site", "energy", 1, True, False),
     ]
+
+
+@pytest.mark.parametrize("job", ASSESSING_JOBS)
+def test_series_are_assessed_without_a_shuffle(spark, inputs, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(quality, "assess", stop)
+    assert shuffles_until_stop(job, spark, inputs, tmp_path) == 0
