@@ -54,3 +54,8 @@ def test_feeds_and_roles_are_decided_on_keys(spark, settings, monkeypatch, most_
 def test_series_are_assessed_without_a_shuffle(spark, inputs, tmp_path, monkeypatch, job):
     monkeypatch.setattr(quality, "assess", stop)
     assert shuffles_until_stop(job, spark, inputs, tmp_path) == 0
+
+
+def test_series_are_not_shuffled_before_a_forecast_groups_them(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattledger.plans.learning.with_month", stop)
+    assert shuffles_until_stop("forecast_site_load", spark, inputs, tmp_path) == 0
