@@ -15,6 +15,7 @@ from wattledger.session import checkpoint
 ASSESSING_JOBS = [
     "conflict_money_impact",
     "resettle_touched_months",
+    "learned_gap_estimates",
 ]
 
 
