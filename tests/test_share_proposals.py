@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.builders import records
+from tests.test_growth import shuffled_bytes
 from tests.test_scaling import AT_SCALE
 from tests.test_volumes import shuffles
+from wattledger.analytics import shares
 from wattledger.analytics.shares import propose_shares
 from wattledger.session import checkpoint
 
@@ -26,3 +30,20 @@ def test_yields_are_worked_out_where_the_readings_lie(spark, settings):
         ("M1", 40, 20, 40),
         ("M2", 60, 40, 80),
     ]
+
+
+def test_only_the_grades_of_one_band_are_shuffled(spark, settings, monkeypatch):
+    settings(AT_SCALE)
+    paired = spark.range(2).selectExpr(
+        "1L AS portfolio_id",
+        "'2026-06' AS billing_month",
+        "concat('M', id) AS meter_id",
+        "50D AS allocation_pct",
+        "array_repeat(1000D, 1000) AS generation",
+        "transform(sequence(1, 1000), slot -> double(slot)) AS consumption",
+    )
+    jobs = []
+    monkeypatch.setattr(shares, "checkpoint", lambda rows: jobs.append(rows) or checkpoint(rows))
+    proposed = propose_shares(checkpoint(paired)).collect()
+    assert [row.proposed_pct for row in proposed] == pytest.approx([50, 50])
+    assert max(rows for job in jobs for rows, _ in shuffled_bytes(job._jdf.queryExecution().executedPlan())) < 250
