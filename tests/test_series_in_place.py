@@ -16,6 +16,7 @@ ASSESSING_JOBS = [
     "conflict_money_impact",
     "resettle_touched_months",
     "learned_gap_estimates",
+    "publish_report_tables",
 ]
 
 
