@@ -17,6 +17,7 @@ ASSESSING_JOBS = [
     "resettle_touched_months",
     "learned_gap_estimates",
     "publish_report_tables",
+    "render_report_documents",
 ]
 
 
